@@ -1,0 +1,55 @@
+"""The stream of CSV deliveries."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from crashlake.functions.basics import known_sums
+from crashlake.operators.lookup import lookup
+from crashlake.operators.top import later_than
+from crashlake.schemas import CURATED, INSTANT, LONG, TEXT, columns, joined
+from crashlake.scratch import pin
+from crashlake.sources.lakehouse import Lakehouse
+from crashlake.sources.partitioned import PartitionedStore
+from crashlake.streaming.replay import replay_table
+from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
+from crashlake.warehouse.curation import curate
+from crashlake.warehouse.deliveries import LANDING_ORDER, latest_landings, raw_records
+
+ORIGIN = columns(file_name=TEXT, file_id=LONG)
+
+
+def delivered_records(lake: Lakehouse) -> PartitionedStore:
+    """The curated records of the latest landing of every file name, and no others."""
+    return batch_store(lake, "delivered_records", joined(ORIGIN, CURATED))
+
+
+def deliveries_writer(files: DataFrame, lake: Lakehouse) -> DataStreamWriter:
+    """Load each landing that is the latest of its name so far, and remove the records that it replaces.
+
+    Only the folders that hold replaced records are rewritten. Landings are listed apart from their
+    records, so that one without any still keeps older landings out.
+    """
+    records = delivered_records(lake)
+    landings = batch_store(lake, "loaded_landings", joined(ORIGIN, columns(landed_at=INSTANT)))
+
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        earlier = stored_before(landings, batch_id)
+        accepted = pin(later_than(latest_landings(arrived), earlier, ["file_name"], LANDING_ORDER))
+        names = accepted.select("file_name")
+
+        outdated = records.partitions_of(latest_landings(earlier.join(names, "file_name", "left_semi")))
+        remaining = lookup(records.read().where(records.within(outdated)), names, ["file_name"], "left_anti")
+        records.replace_partitions(outdated, remaining)
+        records.replace_partition(batch_id, curate(raw_records(accepted, ORIGIN.names), keep=ORIGIN.names))
+        landings.replace_partition(batch_id, accepted)
+
+    return per_batch_writer(files, lake, "delivered_records", load)
+
+
+def stream_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load CSV files as they land, and total the stored records by file name and year."""
+    lake = Lakehouse.at(spark, out_dir)
+    replay_table(data_dir, "landed_files", lake, deliveries_writer)
+    stored = delivered_records(lake).read()
+    return stored.groupBy("file_name", "year", "file_id").agg(F.count("*").alias("n_rows"), *known_sums("fatalities"))

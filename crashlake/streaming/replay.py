@@ -1,0 +1,52 @@
+"""Feeding a streaming job from a folder of arriving files, and backfilling it from a stored table."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from crashlake.schemas import INPUT_TABLES
+from crashlake.sources.filesystem import exists
+from crashlake.sources.lakehouse import Lakehouse
+from crashlake.sources.tables import read_table
+
+# The numbered deliveries that arrive before each run of a backfill.
+RUNS = ((0, 1), (2,))
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``inbox``, as a stream in the schema of ``table``."""
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).parquet(inbox)
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Start or resume a stream, let it process everything that has arrived, and stop it."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay_table(
+    data_dir: str, table: str, lake: Lakehouse, writer_of: Callable[[DataFrame, Lakehouse], DataStreamWriter]
+) -> None:
+    """Deliver every row of a stored table once, unchanged, and run the stream after each set of deliveries.
+
+    The stream stops between runs and resumes from its checkpoint, as a scheduled job would.
+    Deliveries that an earlier backfill completed are not made again.
+    """
+    spark, inbox = lake.spark, lake.folder(f"inbox/{table}")
+    n_deliveries = sum(map(len, RUNS))
+    delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(n_deliveries))
+    rows = read_table(spark, data_dir, table).withColumn("delivery", delivery)
+    for run_no, deliveries in enumerate(RUNS):
+        folder = f"{inbox}/run-{run_no}"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            rows.where(F.col("delivery").isin(*deliveries)).write.parquet(folder, mode="append", partitionBy="delivery")
+        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files_per_batch = max(1, math.ceil(n_files / len(deliveries)))
+        drain(writer_of(read_inbox(spark, inbox, table, files_per_batch), lake))
