@@ -1,9 +1,13 @@
 """Recurring themes in the crash narratives, found without labels.
 
-A narrative tells several things: how the flight went, what failed, what happened afterwards. Its
-sentences are therefore clustered one by one, which gives themes that are each about one thing.
+A narrative tells several things in turn: where the flight was, what went wrong, what happened
+afterwards. Its sentences are therefore clustered one by one, so that a theme is about one thing.
+K-means is asked for far more clusters than there are themes, which keeps unrelated sentences from
+sharing one, and clusters with similar words are then merged. The number of themes follows from the
+data. Only the vocabulary and the cluster centres, both of fixed size, leave the cluster.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +16,95 @@ from pyspark.sql import functions as F
 from crashlake.estimates.traits import words_of
 from crashlake.functions.basics import is_filled
 from crashlake.operators.lookup import lookup
+from crashlake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from crashlake.scratch import pin
+from crashlake.sources.tables import no_rows
 from crashlake.warehouse.curation import read_crashes
 
+SENTENCE = r"[^.!?]++"
+VOCABULARY_SIZE = 5_000
+N_CLUSTERS = 100
+MAX_ITERATIONS = 10
+# Groups of clusters merge while the mean cosine between their centres is at least this.
+MERGE_SIMILARITY = 0.15
+WORDS_IN_NAME = 5
+
+THEME_SHARES = columns(theme=TEXT, part=TEXT, decade=INT, n_crashes=LONG, share=DOUBLE)
+
+
+def merge_similar(centres: np.ndarray) -> list[list[int]]:
+    """Group the rows of ``centres`` by average linkage and return the row numbers of each group."""
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    groups = [[index] for index in range(len(centres))]
+    while True:
+        means = np.array([directions[group].mean(axis=0) for group in groups])
+        similarity = np.triu(means @ means.T, k=1)
+        first, second = np.unravel_index(similarity.argmax(), similarity.shape)
+        if similarity[first, second] < MERGE_SIMILARITY:
+            return groups
+        groups[first] += groups.pop(second)
+
+
+def _theme_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each cluster, the heaviest words of its theme; empty for sentences without any known word."""
+    names = [""] * len(centres)
+    for group in merge_similar(centres):
+        weights = centres[group].sum(axis=0)
+        heaviest = np.argsort(-weights, kind="stable")[:WORDS_IN_NAME]
+        for cluster in group:
+            names[cluster] = " ".join(vocabulary[index] for index in heaviest if weights[index] > 0)
+    return names
+
+
+def _sentences(narrated: DataFrame) -> DataFrame:
+    """Every sentence as its sorted content ``words``, with its ``place`` in the narrative from 0."""
+    numbered = F.posexplode(F.regexp_extract_all("summary", F.lit(SENTENCE), 0)).alias("place", "sentence")
+    split = narrated.select("report_id", "decade", numbered).withColumn("all_words", words_of("sentence"))
+    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(split)
+    return content.select("report_id", "decade", "place", F.sort_array("words").alias("words"))
+
+
+def _with_theme(sentences: DataFrame) -> DataFrame:
+    phrasings = pin(sentences.groupBy("words").count())
+    frequencies = phrasings.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
+    vocabulary = [row.word for row in frequencies.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts", binary=True)
+
+    def vectorised(rows: DataFrame) -> DataFrame:
+        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
+
+    model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0).fit(vectorised(phrasings))
+    names = _theme_names(np.array(model.clusterCenters()), vocabulary)
+    return model.transform(vectorised(sentences)).withColumn("theme", F.lit(names)[F.col("prediction")])
+
+
+def theme_shares(crashes: DataFrame) -> DataFrame:
+    """Per theme and decade, the crashes whose narrative touches it and their share of those with one.
+
+    ``part`` goes by where a theme's sentences stand on average: "circumstances" open a narrative,
+    the "cause" follows, and the rest is "aftermath".
+    """
+    narrated = crashes.where(is_filled("summary"))
+    sentences = pin(_sentences(narrated)).where(F.size("words") > 0)
+    if sentences.isEmpty():
+        return no_rows(crashes.sparkSession, THEME_SHARES)
+    mentions = pin(
+        _with_theme(sentences)
+        .groupBy("theme", "decade")
+        .agg(
+            F.count_distinct("report_id").alias("n_crashes"),
+            F.count("*").alias("n_sentences"),
+            F.sum("place").alias("places"),
+        )
+    ).where(is_filled("theme"))
+    mean_place = F.sum("places") / F.sum("n_sentences")
+    part = F.when(mean_place < 0.5, "circumstances").when(mean_place < 1.5, "cause").otherwise("aftermath")
+    parts = mentions.groupBy("theme").agg(part.alias("part"))
+    totals = narrated.groupBy("decade").agg(F.count("*").alias("n_narrated"))
+    described = lookup(lookup(mentions, parts, ["theme"]), totals, ["decade"])
+    return described.withColumn("share", F.col("n_crashes") / F.col("n_narrated")).select(THEME_SHARES.names)
+
 
 def crash_cause_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_crashes(spark, data_dir).limit(1)
+    """Discover the recurring causes in the narratives, named by their words, and their share by decade."""
+    return theme_shares(read_crashes(spark, data_dir)).where(F.col("part") == "cause").drop("part")

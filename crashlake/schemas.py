@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, LONG = StringType(), IntegerType(), LongType()
+TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 DATE, INSTANT, FLAG = DateType(), TimestampType(), BooleanType()
 
 
