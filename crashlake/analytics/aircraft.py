@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from crashlake.functions.basics import is_filled, known_sum, known_sums, percent
 from crashlake.functions.derived import decade_of, has_plausible_counts
 from crashlake.operators.day_runs import with_run_start
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich, lookup
+from crashlake.scratch import pin
+from crashlake.sources.lakehouse import Lakehouse
 from crashlake.warehouse.curation import read_crashes
-from crashlake.warehouse.models import Star, read_staging_rows
+from crashlake.warehouse.models import Star, build_star, read_staging_rows
 
 
 def maker_summary(star: Star) -> DataFrame:
@@ -17,8 +19,7 @@ def maker_summary(star: Star) -> DataFrame:
     Head counts enter the survival rate only where they are plausible.
     """
     facts = star.fact.drop("year").withColumnsRenamed({"crash_date": "date", "aircraft_type": "full_type"})
-    facts = lookup(facts, star.dates, ["date"])
-    facts = lookup(facts, star.aircraft, ["full_type"])
+    facts = enrich(facts, (star.dates, ["date"]), (star.aircraft, ["full_type"]))
     # The operator dimension grows with the data, so the facts are totalled before they meet it.
     cells = facts.groupBy("aircraft_maker", decade_of("year").alias("decade"), "full_type", "country", "operator").agg(
         F.count("*").alias("n_crashes"),
@@ -38,9 +39,9 @@ def maker_summary(star: Star) -> DataFrame:
     return totals.withColumn("survival_rate", percent("survivors", "aboard"))
 
 
-def star_maker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare aircraft makers' survival rates by decade, from the fact and its three dimensions."""
-    return maker_summary(Star.from_staging(read_staging_rows(spark, data_dir)))
+def star_maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the fact and its three dimensions, and compare makers' survival rates by decade from them."""
+    return maker_summary(build_star(read_staging_rows(spark, data_dir), Lakehouse.at(spark, out_dir)))
 
 
 def top_types(crashes: DataFrame, n: int = 10) -> DataFrame:
@@ -76,15 +77,16 @@ def crash_spells(crashes: DataFrame, max_gap_days: int = 30, min_crashes: int =
     """Runs of crashes of one type in which each follows the last within ``max_gap_days``."""
     typed = crashes.where(is_filled("type")).withColumnRenamed("type", "aircraft_type")
     day = ["aircraft_type", "crash_date"]
-    days = with_run_start(typed.select(day).distinct(), ["aircraft_type"], "crash_date", max_gap_days)
+    cells = pin(typed.groupBy(*day, "operator").agg(F.count("*").alias("n_crashes"), *known_sums("fatalities")))
+    days = with_run_start(cells.select(day).distinct(), ["aircraft_type"], "crash_date", max_gap_days)
     spells = (
-        lookup(typed, days, day)
+        lookup(cells, days, day)
         .groupBy("aircraft_type", F.col("run_start").alias("start_date"))
         .agg(
             F.max("crash_date").alias("end_date"),
-            F.count("*").alias("n_crashes"),
+            F.sum("n_crashes").alias("n_crashes"),
             F.count_distinct("operator").alias("n_operators"),
-            *known_sums("fatalities"),
+            F.sum("fatalities").alias("fatalities"),
         )
     )
     return spells.where(F.col("n_crashes") >= min_crashes)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.basics import known_sums, most_frequent
-from crashlake.functions.derived import SEVERITIES, has_plausible_counts
+from crashlake.functions.derived import SEVERITIES
 from crashlake.operators.lookup import lookup
 from crashlake.operators.ordered import max_before, position, scan_groups, sum_after, sum_before
-from crashlake.warehouse.curation import read_crashes
+from crashlake.scratch import pin
+from crashlake.warehouse.curation import plausible, read_crashes
 
 TRAILING_DAYS = 365
 
@@ -121,8 +122,8 @@ def operator_toll_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 def excess_fatalities(crashes: DataFrame) -> DataFrame:
     """Observed deaths against those expected at the fatality rate of the same maker in the same decade."""
     peer_group = ["aircraft_maker", "decade"]
-    cells = (
-        crashes.where(has_plausible_counts())
+    cells = pin(
+        plausible(crashes)
         .groupBy("operator", *peer_group)
         .agg(F.count("*").alias("n_crashes"), *known_sums("aboard", "fatalities"))
     )

@@ -40,7 +40,8 @@ def aboard_estimates(crashes: DataFrame) -> DataFrame:
 
     cases = described.where(F.col("role") != "training").withColumn("estimate", F.lit(None).cast("double"))
     for keys, min_examples in PEER_GROUPS:
-        peers = examples.dropna(subset=keys).groupBy(*keys).agg(_median_aboard().alias("median"), F.count("*").alias("n"))
+        groups = examples.dropna(subset=keys).groupBy(*keys)
+        peers = groups.agg(_median_aboard().alias("median"), F.count("*").alias("n"))
         matched = lookup(cases, peers.where(F.col("n") >= min_examples), keys, "left")
         cases = matched.withColumn("estimate", F.coalesce("estimate", "median")).select(cases.columns)
     estimate = F.coalesce("estimate", examples.agg(_median_aboard()).scalar(), F.lit(1.0))

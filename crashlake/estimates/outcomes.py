@@ -7,37 +7,38 @@ from crashlake.estimates.traits import is_holdout, words_of
 from crashlake.functions.derived import SEVERITIES, has_plausible_counts
 from crashlake.functions.parsing import parse_hour
 from crashlake.operators.classifier import class_probabilities
-from crashlake.warehouse.curation import read_crashes
+from crashlake.warehouse.curation import plausible, read_crashes
 
-NUMBERS = ("log_aboard", "era")
+ERA_STEPS = (1940, 1960, 1980)
 
 # With up to this many aboard, the exact number decides which shares of deaths are possible at all.
 FEW_ABOARD = 4
 
 
-def _with_circumstances(crashes: DataFrame, *more_tags: Column) -> DataFrame:
+def _circumstances() -> Column:
+    """Tags for the size of the flight, its era, time, place, aircraft and operator."""
     aboard = F.when(F.col("aboard") > 0, F.col("aboard"))
     traits = {
         "size": F.floor(F.log2(aboard) * 2),
+        "size_class": F.floor(F.log2(aboard) / 2),
         "few": F.when(aboard <= FEW_ABOARD, aboard),
         "watch": F.floor(parse_hour("time") / 6),
         "at_sea": F.isnull("country"),
         "maker": F.col("aircraft_maker"),
+        # Steps instead of periods, so that years after the last example keep the latest level.
+        **{f"since_{year}": F.col("year") >= year for year in ERA_STEPS},
     }
-    tags = F.concat(
+    return F.concat(
         F.array([F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]),
         F.transform(words_of("operator"), lambda word: F.concat(F.lit("operator="), word)),
-        *more_tags,
     )
-    numbers = {"log_aboard": F.zeroifnull(F.log(aboard)), "era": (F.col("year") - 2000) / 25}
-    return crashes.withColumns({"tags": tags, **numbers})
 
 
 def survival_chances(crashes: DataFrame, first_scored_year: int = 2000) -> DataFrame:
     """The chance of any survivor in each crash from ``first_scored_year`` on, learnt from those before."""
-    known = _with_circumstances(crashes.where(has_plausible_counts())).withColumn("had_survivors", F.col("survivors") > 0)
+    known = plausible(crashes).withColumns({"tags": _circumstances(), "had_survivors": F.col("survivors") > 0})
     examples = known.where(F.col("year") < first_scored_year).withColumn("label", F.col("had_survivors").cast("int"))
-    scored = class_probabilities(examples, known.where(F.col("year") >= first_scored_year), 2, NUMBERS)
+    scored = class_probabilities(examples, known.where(F.col("year") >= first_scored_year), n_classes=2)
     return scored.select("report_id", "had_survivors", F.col("probabilities")[1].alias("probability"))
 
 
@@ -53,10 +54,10 @@ def severity_chances(crashes: DataFrame) -> DataFrame:
         .when(has_plausible_counts() & is_holdout(), "holdout")
         .when(has_plausible_counts(), "training")
     )
-    described = _with_circumstances(crashes, words_of("summary")).withColumn("role", role)
+    described = crashes.withColumns({"tags": F.concat(_circumstances(), words_of("summary")), "role": role})
     label = F.array_position(F.lit(list(SEVERITIES)), F.col("crash_severity")) - 1
     examples = described.where(F.col("role") == "training").withColumn("label", label)
-    scored = class_probabilities(examples, described.where(F.col("role") != "training"), len(SEVERITIES), NUMBERS)
+    scored = class_probabilities(examples, described.where(F.col("role") != "training"), len(SEVERITIES))
     return scored.select(
         "report_id",
         "role",

@@ -6,9 +6,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.functions.derived import has_plausible_counts
 from crashlake.scratch import pin
-from crashlake.warehouse.curation import read_crashes
+from crashlake.warehouse.curation import plausible, read_crashes
 
 FEATURES = ("mean_year", "mean_log_aboard", "fatality_share")
 
@@ -16,7 +15,8 @@ FEATURES = ("mean_year", "mean_log_aboard", "fatality_share")
 def operator_profiles(crashes: DataFrame, min_crashes: int = 5) -> DataFrame:
     """Era, aircraft size and deadliness of the operators with enough crashes that have plausible counts."""
     profiles = (
-        crashes.where(has_plausible_counts() & F.isnotnull("operator"))
+        plausible(crashes)
+        .where(F.isnotnull("operator"))
         .groupBy("operator")
         .agg(
             F.count("*").alias("n_crashes"),

@@ -52,7 +52,8 @@ def toll_quantiles(crashes: DataFrame) -> DataFrame:
             F.percentile_approx("people", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    return summaries.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
+    return summaries.withColumns(quantiles).drop("quantiles")
 
 
 def approx_toll_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

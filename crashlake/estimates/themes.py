@@ -4,7 +4,7 @@ A narrative tells several things in turn: where the flight was, what went wrong,
 afterwards. Its sentences are therefore clustered one by one, so that a theme is about one thing.
 K-means is asked for far more clusters than there are themes, which keeps unrelated sentences from
 sharing one, and clusters with similar words are then merged. The number of themes follows from the
-data. Only the vocabulary and the cluster centres, both of fixed size, leave the cluster.
+data. Only the vocabulary and the cluster centres, both of fixed size, are collected.
 """
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlake.estimates.traits import words_of
 from crashlake.functions.basics import is_filled
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich, lookup
 from crashlake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from crashlake.scratch import pin
 from crashlake.sources.tables import no_rows
@@ -46,7 +46,7 @@ def merge_similar(centres: np.ndarray) -> list[list[int]]:
 
 
 def _theme_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each cluster, the heaviest words of its theme; empty for sentences without any known word."""
+    """For each cluster, the heaviest words of the theme that it is merged into."""
     names = [""] * len(centres)
     for group in merge_similar(centres):
         weights = centres[group].sum(axis=0)
@@ -57,25 +57,28 @@ def _theme_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
 
 
 def _sentences(narrated: DataFrame) -> DataFrame:
-    """Every sentence as its sorted content ``words``, with its ``place`` in the narrative from 0."""
+    """Every ``sentence`` with its hash as ``sentence_id`` and its ``place`` in the narrative from 0."""
     numbered = F.posexplode(F.regexp_extract_all("summary", F.lit(SENTENCE), 0)).alias("place", "sentence")
-    split = narrated.select("report_id", "decade", numbered).withColumn("all_words", words_of("sentence"))
-    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(split)
-    return content.select("report_id", "decade", "place", F.sort_array("words").alias("words"))
+    return narrated.select("report_id", "decade", numbered).withColumn("sentence_id", F.xxhash64("sentence"))
 
 
-def _with_theme(sentences: DataFrame) -> DataFrame:
-    phrasings = pin(sentences.groupBy("words").count())
-    frequencies = phrasings.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
-    vocabulary = [row.word for row in frequencies.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts", binary=True)
+def _phrasings(sentences: DataFrame) -> DataFrame:
+    """The distinct sentences that have content ``words``, each with its ``count``. Boilerplate shrinks to a row."""
+    counted = sentences.groupBy("sentence_id", "sentence").count().withColumn("all_words", words_of("sentence"))
+    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(counted)
+    return pin(content.select("sentence_id", "count", "words")).where(F.size("words") > 0)
 
-    def vectorised(rows: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
 
-    model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0).fit(vectorised(phrasings))
+def _themes_of(phrasings: DataFrame) -> DataFrame:
+    """The ``theme`` of each ``sentence_id``. A sentence of rare words only has none."""
+    uses = phrasings.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
+    vocabulary = [row.word for row in uses.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
+    vectors = Normalizer(inputCol="present", outputCol="features").transform(counter.transform(phrasings))
+    vectors = vectors.where(F.exists("words", lambda word: word.isin(vocabulary)))
+    model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0).fit(vectors)
     names = _theme_names(np.array(model.clusterCenters()), vocabulary)
-    return model.transform(vectorised(sentences)).withColumn("theme", F.lit(names)[F.col("prediction")])
+    return model.transform(vectors).select("sentence_id", F.lit(names)[F.col("prediction")].alias("theme"))
 
 
 def theme_shares(crashes: DataFrame) -> DataFrame:
@@ -85,18 +88,19 @@ def theme_shares(crashes: DataFrame) -> DataFrame:
     the "cause" follows, and the rest is "aftermath".
     """
     narrated = crashes.where(is_filled("summary"))
-    sentences = pin(_sentences(narrated)).where(F.size("words") > 0)
-    if sentences.isEmpty():
+    sentences = _sentences(narrated)
+    phrasings = _phrasings(sentences)
+    if phrasings.isEmpty():
         return no_rows(crashes.sparkSession, THEME_SHARES)
     mentions = pin(
-        _with_theme(sentences)
+        enrich(sentences, (pin(_themes_of(phrasings)), ["sentence_id"]))
         .groupBy("theme", "decade")
         .agg(
             F.count_distinct("report_id").alias("n_crashes"),
             F.count("*").alias("n_sentences"),
             F.sum("place").alias("places"),
         )
-    ).where(is_filled("theme"))
+    )
     mean_place = F.sum("places") / F.sum("n_sentences")
     part = F.when(mean_place < 0.5, "circumstances").when(mean_place < 1.5, "cause").otherwise("aftermath")
     parts = mentions.groupBy("theme").agg(part.alias("part"))

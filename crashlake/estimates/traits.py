@@ -14,8 +14,8 @@ def is_holdout() -> Column:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The distinct lower-cased words of a whole text; none for null."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0))
+    """The lower-cased words of a whole text; none for null."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+"), "")
 
 
 def model_family() -> Column:

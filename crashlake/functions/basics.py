@@ -19,6 +19,15 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The value of ``costly`` as a column that filters are not pushed into.
+
+    Spark moves a filter below a projection by repeating the projected expression in it, which would
+    parse each text twice or more. It never moves one below a generator, here of exactly one row.
+    """
+    return F.explode(F.array(costly))
+
+
 def known_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the values that are known, 0 if none is."""
     return F.coalesce(F.sum(value), F.lit(0))

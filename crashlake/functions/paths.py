@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlake.functions.basics import ColumnOrName, as_column
+from crashlake.functions.basics import ColumnOrName, as_column, null_if_empty
 
 
 def folder_of(path: ColumnOrName) -> Column:
@@ -27,4 +27,4 @@ def is_data_file(path: ColumnOrName) -> Column:
 
 def number_in(path: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """The number captured by the first match of ``pattern``; null without a match."""
-    return F.regexp_extract(path, pattern, group).try_cast("int")
+    return null_if_empty(F.regexp_extract(path, pattern, group)).cast("int")

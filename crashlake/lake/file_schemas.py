@@ -57,7 +57,8 @@ def column_differences(objects: DataFrame, tables: DataFrame) -> DataFrame:
     compared = (
         lookup(per_root, roots, ["root"])
         .withColumn("column_name", F.explode(F.array_union("declared.name", "stored.name")))
-        .withColumns({"file_type": _type_in("stored", "column_name"), "declared_type": _type_in("declared", "column_name")})
+        .withColumn("file_type", _type_in("stored", "column_name"))
+        .withColumn("declared_type", _type_in("declared", "column_name"))
         .where(~F.col("file_type").eqNullSafe(F.col("declared_type")))
     )
     issue = F.when(F.isnull("file_type"), "missing").when(F.isnull("declared_type"), "extra").otherwise("retyped")
@@ -66,4 +67,5 @@ def column_differences(objects: DataFrame, tables: DataFrame) -> DataFrame:
 
 def column_contract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where stored files depart from their table's declared columns, with an example file."""
-    return column_differences(read_table(spark, data_dir, "lake_objects"), read_table(spark, data_dir, "catalog_tables"))
+    objects = read_table(spark, data_dir, "lake_objects")
+    return column_differences(objects, read_table(spark, data_dir, "catalog_tables"))

@@ -1,5 +1,7 @@
 """From the regions, districts and former names that end a location to present countries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,11 @@ def enclosing_countries(places: DataFrame) -> DataFrame:
     return walks.where(F.isnotnull("resolved_country")).select("place_id", "resolved_country", "hops")
 
 
-def resolved_countries(crashes: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per country text of the crashes. Of places that share its name, a country is preferred."""
+def resolved_countries(crashes: DataFrame, places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Totals per country text and ``by``, resolved. Of places that share a name, a country is preferred."""
     texts = (
         crashes.where(F.isnotnull("country"))
-        .groupBy("country")
+        .groupBy(*by, "country")
         .agg(F.count("*").alias("n_crashes"), *known_sums("fatalities"))
         .withColumn("name", F.lower("country"))
     )
@@ -53,10 +55,18 @@ def resolved_countries(crashes: DataFrame, places: DataFrame) -> DataFrame:
     gazetteer = best.select("name", "place_id").join(enclosing_countries(places), "place_id", "left")
     status = F.when(F.isnull("place_id"), "unknown").when(F.isnull("hops"), "no_country").otherwise("resolved")
     return texts.join(gazetteer, "name", "left").select(
-        "country", status.alias("status"), "resolved_country", "hops", "n_crashes", "fatalities"
+        *by, "country", status.alias("status"), "resolved_country", "hops", "n_crashes", "fatalities"
     )
 
 
 def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every text in the fact's country column to a present country, through the gazetteer."""
     return resolved_countries(read_crashes(spark, data_dir), read_table(spark, data_dir, "place_names"))
+
+
+def present_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes and deaths per present country and decade. Texts that lead to no country share a null one."""
+    resolved = resolved_countries(read_crashes(spark, data_dir), read_table(spark, data_dir, "place_names"), ["decade"])
+    return resolved.groupBy("resolved_country", "decade").agg(
+        F.count("*").alias("n_spellings"), *known_sums("n_crashes", "fatalities")
+    )

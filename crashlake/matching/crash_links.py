@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.functions.basics import is_filled
+from crashlake.functions.basics import is_filled, known_sums
 from crashlake.operators.components import with_component
 from crashlake.operators.day_runs import with_run_start
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.operators.ordered import position, scan_groups
 from crashlake.scratch import pin
 from crashlake.warehouse.curation import read_crashes
@@ -34,13 +34,13 @@ def _cluster_members(memberships: DataFrame) -> DataFrame:
     in two groups links them, so the graph has one node per group and not one per crash.
     """
     ends = pin(memberships.groupBy("report_id", "crash_date").agg(F.min("group").alias("a"), F.max("group").alias("b")))
-    members = pin(with_component(ends, "a", ends.select("a", "b")).select("report_id", "crash_date", "component"))
+    members = with_component(ends, "a", links=ends).select("report_id", "crash_date", "component")
     clusters = members.groupBy("component").agg(
         F.min("report_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.min("crash_date").alias("first_date"),
     )
-    return lookup(members, clusters, ["component"]).drop("component")
+    return enrich(members, (pin(clusters), ["component"])).drop("component")
 
 
 def accident_clusters(crashes: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def accident_clusters(crashes: DataFrame) -> DataFrame:
     groups = with_run_start(days, CLUE, "crash_date", max_gap_days=1).select(
         *day, F.min("least_id").over(run).alias("group"), F.sum("n_crashes").over(run).alias("group_size")
     )
-    members = _cluster_members(lookup(clues, groups.where(F.col("group_size") > 1), day))
+    members = _cluster_members(enrich(clues, (pin(groups.where(F.col("group_size") > 1)), day)))
     return crashes.join(members.drop("crash_date"), "report_id", "left").select(
         "report_id",
         F.coalesce("cluster_id", "report_id").alias("cluster_id"),
@@ -67,11 +67,28 @@ def same_crash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return accident_clusters(read_crashes(spark, data_dir))
 
 
+def accident_totals(crashes: DataFrame) -> DataFrame:
+    """Yearly totals as reported, and with each accident counted once at the highest toll reported for it."""
+    told = accident_clusters(crashes).join(crashes.select("report_id", "fatalities"), "report_id")
+    accidents = told.groupBy("cluster_id", F.year("first_date").alias("year")).agg(
+        F.count("*").alias("n_reports"),
+        F.sum("fatalities").alias("reported_fatalities"),
+        F.max("fatalities").alias("fatalities"),
+    )
+    totals = known_sums("n_reports", "fatalities", "reported_fatalities")
+    return accidents.groupBy("year").agg(F.count("*").alias("n_accidents"), *totals)
+
+
+def distinct_accident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per year by how much repeated and retold reports inflate the crashes and deaths."""
+    return accident_totals(read_crashes(spark, data_dir))
+
+
 def airframes(crashes: DataFrame) -> DataFrame:
     """Cluster crashes that share their registration, or their serial number and maker, at any dates."""
     clues = _clues(crashes, _mark("registration"), (_mark("serial_no"), F.col("aircraft_maker")))
     groups = clues.groupBy(CLUE).agg(F.min("report_id").alias("group"), F.count("*").alias("group_size"))
-    members = _cluster_members(lookup(clues, groups.where(F.col("group_size") > 1), CLUE))
+    members = _cluster_members(enrich(clues, (pin(groups.where(F.col("group_size") > 1)), CLUE)))
     numbered = scan_groups(members, ["cluster_id"], ["crash_date", "report_id"], report_no=position())
     return crashes.select("report_id").join(numbered, "report_id", "left").select(
         "report_id",

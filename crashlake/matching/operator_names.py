@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.basics import is_filled, most_frequent
 from crashlake.operators.components import with_component
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.scratch import pin
 from crashlake.sources.tables import read_table
 
@@ -45,11 +45,11 @@ def canonical_spellings(reports: DataFrame) -> DataFrame:
     counted = reports.groupBy("operator").agg(F.count("*").alias("n_reports"))
     spellings = pin(counted.withColumn("name", plain)).where(is_filled("name"))
     links = one_edit_links(spellings.where(F.length("name") >= MIN_TYPO_LENGTH).select("name").distinct())
-    grouped = pin(with_component(spellings.withColumn("name", _handle(F.col("name"))), "name", links))
+    grouped = with_component(spellings.withColumn("name", _handle(F.col("name"))), "name", links)
     groups = grouped.groupBy("component").agg(
         most_frequent("operator", "n_reports").alias("canonical"), F.sum("n_reports").alias("group_reports")
     )
-    return lookup(grouped, groups, ["component"]).select("operator", "n_reports", "canonical", "group_reports")
+    return enrich(grouped, (pin(groups), ["component"])).select("operator", "n_reports", "canonical", "group_reports")
 
 
 def operator_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Class probabilities from numbers and tags, by logistic regression."""
-
-from collections.abc import Sequence
+"""Class probabilities from sets of tags, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +11,24 @@ from crashlake.scratch import pin
 # Tags are hashed, which fixes the size of the model however many there are and accepts unseen ones.
 HASHED_TAGS = 2**14
 # The penalty on coefficients, in examples: a tag needs about this many before it counts for much.
-PRIOR_EXAMPLES = 20
+PRIOR_EXAMPLES = 10
 MAX_ITERATIONS = 30
 
 
-def class_probabilities(
-    examples: DataFrame, cases: DataFrame, n_classes: int, numbers: Sequence[str]
-) -> DataFrame:
-    """Learn ``label`` (from 0) from ``examples`` and add an array of ``probabilities`` to ``cases``.
+def class_probabilities(examples: DataFrame, cases: DataFrame, n_classes: int) -> DataFrame:
+    """Learn ``label`` (from 0) from the ``tags`` of ``examples``; add ``probabilities`` to ``cases``.
 
-    Both need an array column ``tags`` and the columns ``numbers``, which are non-null and of the order
-    of 1. One blank example per class keeps every probability above 0, also without any other example.
+    Equal examples are merged into one of greater weight before the many passes of the fit. One blank
+    example per class keeps every probability above 0, even when there is no other example.
     """
-
-    def vectorised(rows: DataFrame) -> DataFrame:
-        hashed = HashingTF(inputCol="tags", outputCol="hashed", numFeatures=HASHED_TAGS, binary=True).transform(rows)
-        return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
-
-    blanks = examples.sparkSession.range(n_classes, numPartitions=1).select(
-        F.col("id").alias("label"), F.array().cast("array<string>").alias("tags"), *[F.lit(0.0).alias(name) for name in numbers]
-    )
-    # The fit makes many passes, so the examples are prepared once and spread evenly.
-    training = pin(examples.select(blanks.columns).unionByName(blanks).hint("rebalance"))
+    hasher = HashingTF(inputCol="tags", outputCol="features", numFeatures=HASHED_TAGS, binary=True)
+    labels = examples.sparkSession.range(n_classes, numPartitions=1).toDF("label")
+    blanks = labels.withColumn("tags", F.array().cast("array<string>"))
+    merged = examples.select("label", "tags").unionByName(blanks).groupBy("label", "tags").count()
+    training = pin(hasher.transform(merged).drop("tags"))
+    (n_examples,) = training.agg(F.sum("count")).first()
     regression = LogisticRegression(
-        regParam=PRIOR_EXAMPLES / training.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        weightCol="count", regParam=PRIOR_EXAMPLES / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    scored = regression.fit(vectorised(training)).transform(vectorised(cases))
+    scored = regression.fit(training).transform(hasher.transform(cases))
     return scored.select(*cases.columns, vector_to_array(F.col("probability")).alias("probabilities"))

@@ -1,9 +1,9 @@
 """Connected components by repeated contraction of the graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.scratch import pin
 
 
@@ -22,18 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         merges = pin(_merges(edges, seed=len(passes)))
-        edges = pin(_simple_edges(_relabel(_relabel(edges, "a", merges), "b", merges)))
+        edges = pin(_simple_edges(_relabel(edges, ["a", "b"], merges)))
         passes.append(merges)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     while passes:
-        labels = _relabel(passes.pop(), "component", labels)
+        labels = pin(_relabel(passes.pop(), ["component"], labels))
     return labels
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is a component of its own."""
-    return _relabel(rows.withColumn("component", F.col(node)), "component", connected_components(links))
+    return _relabel(rows.withColumn("component", F.col(node)), ["component"], connected_components(links))
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     preferred = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -50,7 +50,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, nodes: list[str], labels: DataFrame) -> DataFrame:
+    """Replace the values in the columns ``nodes`` by their labels, where they have one."""
+    labelled = enrich(rows, *[(labels.toDF(node, f"_{node}_label"), [node]) for node in nodes], how="left")
+    return labelled.withColumns({node: F.coalesce(f"_{node}_label", node) for node in nodes}).select(rows.columns)

@@ -1,19 +1,53 @@
-"""Joining many rows to the one row that describes their group."""
+"""Joining many rows to the one row that describes their group, where null matches null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with this share of the rows is spread over all shuffle partitions. At most 100 can have it.
+HOT_SHARE = 0.01
+
+SALT = "_salt"
+
 
 def lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``groups`` on ``keys``, where null matches null.
+    """Join ``rows`` to ``groups`` on ``keys``, lazily, leaving skew to adaptive execution.
 
-    The null-safe condition also guards against skew. Adaptive execution splits a hot key only if
-    both sides of a join come straight from a shuffle, and a plain join would reuse the shuffle of
-    the aggregation that made ``groups``. Null-safe keys always get a shuffle of their own, or a
-    broadcast when Spark has measured ``groups`` to be small.
+    That splits a large partition only if both sides of the join come straight from a shuffle. A plain
+    join would reuse the shuffle of the aggregation that made ``groups``; null-safe keys get their own.
     """
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def enrich(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], how: str = "inner") -> DataFrame:
+    """``lookup`` of unaggregated rows in stored tables, each given with its keys, without a hot task.
+
+    A table small enough for Spark to broadcast is joined as it is. For a larger one, a pass over the
+    keys finds the hot ones; their rows are salted and their table rows repeated for every salt.
+    Adaptive execution alone misses copies of one row, since it looks at compressed sizes.
+    """
+    enriched = rows
+    for table, keys in tables:
+        if _will_be_broadcast(table):
+            enriched = lookup(enriched, table, keys, how)
+            continue
+        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys)), n_salts).otherwise(1)
+        # The task number is the same when a task is retried, which a random salt would not be.
+        salted = enriched.withColumn(SALT, F.spark_partition_id() % salts)
+        repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        enriched = lookup(salted, repeated, [*keys, SALT], how).drop(SALT)
+    return enriched
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Every hot key's hash, from a fixed-size summary. The few others that slip in do no harm."""
+    return rows.select(F.xxhash64(*keys).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]

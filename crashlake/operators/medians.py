@@ -1,27 +1,36 @@
-"""Exact medians that never hold a group's values in one place."""
+"""Exact medians from counts per value. An even number of values gives the mean of the middle two."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.basics import ColumnOrName, as_column
 from crashlake.operators.ordered import scan_groups, sum_after, sum_before
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str, weight: str | None = None
-) -> DataFrame:
+def _is_middle(below: Column, own: Column, above: Column) -> Column:
+    return F.abs(below - above) <= own
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
     """One row per group with a known value: ``keys`` and the median under ``name``.
 
-    An even number of values gives the mean of the middle two. With ``weight``, a row stands for that
-    many values. Spark's own median gathers all distinct values of a group in one task's memory.
+    It suits values that may all differ, which Spark's own median would gather in one task's memory.
     """
-    histogram = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, as_column(value).alias("value"))
-        .agg(F.sum(weight or F.lit(1)).alias("n"))
-    )
-    placed = scan_groups(histogram, keys, ["value"], below=sum_before("n"), above=sum_after("n"))
-    middle = placed.where(F.abs(F.col("below") - F.col("above")) <= F.col("n"))
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, as_column(value).alias("value")).count()
+    placed = scan_groups(histogram, keys, ["value"], below=sum_before("count"), above=sum_after("count"))
+    middle = placed.where(_is_middle(F.col("below"), F.col("count"), F.col("above")))
     return middle.groupBy(*keys).agg(F.avg("value").alias(name))
+
+
+def with_histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each group's median under ``name`` to a histogram whose rows stand for ``count`` values each.
+
+    It suits values from a small domain, such as head counts: a window holds one group's histogram.
+    """
+    group = Window.partitionBy(*keys)
+    own = F.col("count")
+    so_far = F.sum(own).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    middle = F.when(_is_middle(so_far - own, own, F.sum(own).over(group) - so_far), F.col(value).cast("double"))
+    return histogram.withColumn(name, middle).withColumn(name, (F.min(name).over(group) + F.max(name).over(group)) / 2)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.operators.lookup import lookup
+from crashlake.scratch import pin
 
 BIN_BITS = 14
 
@@ -20,7 +21,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     drawn_by = F.xxhash64(F.lit(seed), row_id)
     binned = rows.withColumn("_bin", F.shiftright(drawn_by, 64 - BIN_BITS))
     stratum = Window.partitionBy(*strata)
-    bins = (
+    bins = pin(
         binned.groupBy(*strata, "_bin")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_before", F.sum("_rows").over(stratum.orderBy("_bin")) - F.col("_rows"))
@@ -29,5 +30,6 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
         .where(F.col("_before") < F.col("_quota"))
     )
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*strata, "_bin").orderBy(drawn_by, row_id))
-    drawn = lookup(binned, bins, [*strata, "_bin"]).withColumn("_place", place).where(F.col("_place") <= F.col("_quota"))
+    candidates = lookup(binned, bins, [*strata, "_bin"]).withColumn("_place", place)
+    drawn = candidates.where(F.col("_place") <= F.col("_quota"))
     return drawn.select(*rows.columns, "stratum_size", (F.col("stratum_size") / F.col("_quota")).alias("weight"))

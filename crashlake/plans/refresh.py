@@ -59,7 +59,8 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     def totals(stage: Stage) -> DataFrame:
         deaths = known_sum("fatalities") if stage.layer in LAYERS_WITH_FATALITIES else F.lit(None).cast("long")
-        return stage.read().agg(F.lit(stage.layer).alias("layer"), F.count("*").alias("n_rows"), deaths.alias("fatalities"))
+        layer = F.lit(stage.layer).alias("layer")
+        return stage.read().agg(layer, F.count("*").alias("n_rows"), deaths.alias("fatalities"))
 
     return reduce(DataFrame.unionByName, map(totals, stages))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.basics import row_digest
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.schemas import REPORT_TEXT_COLUMNS
 from crashlake.scratch import pin
 from crashlake.sources.tables import read_table
@@ -17,7 +17,7 @@ def exact_copies(reports: DataFrame) -> DataFrame:
     """
     digests = pin(reports.select("report_id", F.unhex(row_digest(*REPORT_TEXT_COLUMNS)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("report_id").alias("kept_report_id"), F.count("*").alias("n_copies"))
-    copies = lookup(digests, groups.where(F.col("n_copies") > 1), ["digest"])
+    copies = enrich(digests, (pin(groups.where(F.col("n_copies") > 1)), ["digest"]))
     return copies.where(F.col("report_id") != F.col("kept_report_id")).drop("digest")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.basics import known_sum
 from crashlake.operators.lookup import lookup
-from crashlake.warehouse.models import Star, read_staging_rows
+from crashlake.sources.lakehouse import Lakehouse
+from crashlake.warehouse.models import Star, build_star, read_staging_rows
 
 
 def uniqueness(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,6 +42,6 @@ def check_star(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, named).withColumn("passed", F.col("n_failed") == 0)
 
 
-def dimension_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test that the dimensions are unique and that every fact row finds its dimension rows."""
-    return check_star(Star.from_staging(read_staging_rows(spark, data_dir)))
+def dimension_key_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the star, then test that its dimensions are unique and that every fact finds its members."""
+    return check_star(build_star(read_staging_rows(spark, data_dir), Lakehouse.at(spark, out_dir)))

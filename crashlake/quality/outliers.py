@@ -1,11 +1,11 @@
 """Head counts that do not fit their aircraft."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.basics import is_filled
-from crashlake.operators.lookup import lookup
-from crashlake.operators.medians import exact_median
+from crashlake.operators.lookup import enrich
+from crashlake.operators.medians import with_histogram_median
 from crashlake.scratch import pin
 from crashlake.warehouse.curation import read_crashes
 
@@ -16,17 +16,17 @@ def implausible_aboard(crashes: DataFrame, min_crashes: int = 10, max_deviations
     The deviation counts as at least one person. Both medians are exact and come from one histogram
     of head counts per type, so the crashes themselves are never sorted.
     """
-    key = ["aircraft_type"]
-    counted = crashes.where((F.col("aboard") > 0) & is_filled("type")).withColumnRenamed("type", "aircraft_type")
-    histogram = pin(counted.groupBy(*key, "aboard").count())
-    common = histogram.groupBy(key).agg(F.sum("count").alias("n")).where(F.col("n") >= min_crashes)
-    histogram = lookup(histogram, common, key, "left_semi")
-
-    centred = pin(lookup(histogram, exact_median(histogram, key, "aboard", "median_aboard", weight="count"), key))
-    distance = F.abs(F.col("aboard") - F.col("median_aboard"))
-    norms = exact_median(centred, [*key, "median_aboard"], distance, "median_deviation", weight="count")
-    outliers = lookup(counted, norms, key).where(distance > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
-    return outliers.select("report_id", *key, "aboard", "median_aboard", "median_deviation")
+    counted = crashes.where((F.col("aboard") > 0) & is_filled("type"))
+    counted = counted.select("report_id", F.col("type").alias("aircraft_type"), "aboard")
+    histogram = counted.groupBy("aircraft_type", "aboard").count()
+    sized = histogram.withColumn("n_crashes", F.sum("count").over(Window.partitionBy("aircraft_type")))
+    common = sized.where(F.col("n_crashes") >= min_crashes)
+
+    centred = with_histogram_median(common, ["aircraft_type"], "aboard", "median_aboard")
+    distances = centred.withColumn("distance", F.abs(F.col("aboard") - F.col("median_aboard")))
+    judged = with_histogram_median(distances, ["aircraft_type"], "distance", "median_deviation")
+    outlying = judged.where(F.col("distance") > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
+    return enrich(counted, (pin(outlying.drop("count", "n_crashes", "distance")), ["aircraft_type", "aboard"]))
 
 
 def aboard_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def profile_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named text column, also for a table without rows. All figures are exact."""
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    every_column = rows.sparkSession.tvf.explode(F.lit(list(names))).toDF("column_name")
     counts = value_counts(rows, names).unionByName(every_column, allowMissingColumns=True)
     return counts.groupBy("column_name").agg(
         known_sum(F.when(F.isnull("value"), F.col("n"))).alias("n_null"),

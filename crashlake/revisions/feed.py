@@ -14,6 +14,10 @@ REVISION_ORDER = ("revised_at", "revision_id")
 LATE_AFTER_SECONDS = 3600
 
 
+def read_reports_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "crash_reports"), read_table(spark, data_dir, "report_revisions")
+
+
 def is_usable() -> Column:
     """Whether a revision has a known kind and a time of change. Never null."""
     return F.coalesce(F.col("change_kind").isin("upsert", "delete"), F.lit(False)) & F.isnotnull("revised_at")

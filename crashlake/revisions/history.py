@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.operators.ordered import following, previous, scan_groups, sum_before
-from crashlake.revisions.feed import REVISION_ORDER, is_upsert, is_usable, usable_revisions
+from crashlake.revisions.feed import REVISION_ORDER, is_upsert, is_usable, read_reports_and_feed, usable_revisions
 from crashlake.schemas import RAW_COLUMNS
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.tables import read_table
 
 
 def _texts() -> Column:
@@ -16,16 +15,17 @@ def _texts() -> Column:
 
 
 def _revised_ids(feed: DataFrame) -> DataFrame:
-    return feed.where(is_usable()).select("report_id").distinct()
+    """Stored, so that a small feed is known to be small and the published reports are not shuffled."""
+    return pin(feed.where(is_usable()).select("report_id").distinct())
 
 
-def report_steps(reports: DataFrame, feed: DataFrame) -> DataFrame:
+def _steps(reports: DataFrame, feed: DataFrame, revised_ids: DataFrame) -> DataFrame:
     """The steps of every revised report: its publication, if any, and then its usable revisions.
 
     ``state`` holds the raw texts after a step and ``old_state`` those before it. Either is null
     while the report is absent. A publication has no revision id and no time, so it sorts first.
     """
-    published = reports.join(_revised_ids(feed), "report_id", "left_semi").select("report_id", _texts().alias("state"))
+    published = reports.join(revised_ids, "report_id", "left_semi").select("report_id", _texts().alias("state"))
     revised = usable_revisions(feed).select("report_id", *REVISION_ORDER, F.when(is_upsert(), _texts()).alias("state"))
     steps = revised.unionByName(published, allowMissingColumns=True)
     return scan_groups(steps, ["report_id"], REVISION_ORDER, old_state=previous("state"))
@@ -33,16 +33,17 @@ def report_steps(reports: DataFrame, feed: DataFrame) -> DataFrame:
 
 def report_versions(reports: DataFrame, feed: DataFrame) -> DataFrame:
     """Every stretch in which a report stood unchanged. Only revised reports are sorted."""
-    changes = report_steps(reports, feed).where(~F.col("state").eqNullSafe(F.col("old_state"))).drop("old_state")
+    revised_ids = _revised_ids(feed)
+    changes = _steps(reports, feed, revised_ids).where(~F.col("state").eqNullSafe(F.col("old_state")))
     present = F.isnotnull("state")
     stretches = scan_groups(
-        pin(changes),
+        changes.drop("old_state"),
         ["report_id"],
         REVISION_ORDER,
         earlier_versions=sum_before(present.cast("int")),
         valid_to=following("revised_at"),
     )
-    unrevised = reports.join(_revised_ids(feed), "report_id", "left_anti").select("report_id", _texts().alias("state"))
+    unrevised = reports.join(revised_ids, "report_id", "left_anti").select("report_id", _texts().alias("state"))
     versions = stretches.where(present).unionByName(unrevised, allowMissingColumns=True)
     return versions.select(
         "report_id",
@@ -56,13 +57,13 @@ def report_versions(reports: DataFrame, feed: DataFrame) -> DataFrame:
 
 def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each report with the period in which it was valid."""
-    versions = report_versions(read_table(spark, data_dir, "crash_reports"), read_table(spark, data_dir, "report_revisions"))
+    versions = report_versions(*read_reports_and_feed(spark, data_dir))
     return Lakehouse.at(spark, out_dir).replace_table("report_history", versions, "Every version of every report")
 
 
 def field_changes(reports: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per upsert and raw text that it changed. Additions and withdrawals change no field."""
-    corrections = report_steps(reports, feed).where(F.isnotnull("state") & F.isnotnull("old_state"))
+    corrections = _steps(reports, feed, _revised_ids(feed)).where(F.isnotnull("state") & F.isnotnull("old_state"))
     fields = [
         F.struct(
             F.lit(name).alias("field"),
@@ -78,4 +79,4 @@ def field_changes(reports: DataFrame, feed: DataFrame) -> DataFrame:
 
 def revision_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit log of which field each correction changed, from what to what."""
-    return field_changes(read_table(spark, data_dir, "crash_reports"), read_table(spark, data_dir, "report_revisions"))
+    return field_changes(*read_reports_and_feed(spark, data_dir))

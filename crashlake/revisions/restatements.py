@@ -1,14 +1,15 @@
-"""Totals as they were known at earlier times."""
+"""How the feed restates the published totals."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.functions.basics import known_sum
+from crashlake.functions.basics import known_sum, known_sums
 from crashlake.functions.instants import utc_month
 from crashlake.functions.parsing import parse_count, parse_date
 from crashlake.operators.top import latest_row
-from crashlake.revisions.feed import REVISION_ORDER, is_upsert, is_usable
-from crashlake.sources.tables import read_table
+from crashlake.revisions.feed import REVISION_ORDER, deciding_revisions, is_upsert, is_usable, read_reports_and_feed
+from crashlake.scratch import pin
+from crashlake.warehouse.curation import curate
 
 
 def _entry() -> Column:
@@ -21,8 +22,8 @@ def _bookings(reports: DataFrame, feed: DataFrame) -> DataFrame:
     which a report was revised, the reversal of its old entry and its new one.
     """
     published = reports.select("report_id", _entry().alias("published"))
-    received = feed.where(is_usable()).select(
-        "report_id", utc_month("received_at").alias("month"), *REVISION_ORDER, F.when(is_upsert(), _entry()).alias("entry")
+    received = feed.where(is_usable()).withColumns(
+        {"month": utc_month("received_at"), "entry": F.when(is_upsert(), _entry())}
     )
     # With one row per report and month, the calendar bounds this window.
     by_month = Window.partitionBy("report_id").orderBy("month")
@@ -31,7 +32,8 @@ def _bookings(reports: DataFrame, feed: DataFrame) -> DataFrame:
     )
     moves = standing.withColumn("before", F.lag("now").over(by_month)).join(published, "report_id", "left")
     old_entry = F.when(F.isnull("before"), F.col("published")).otherwise(F.col("before.entry"))
-    revised = moves.select("month", F.stack(F.lit(2), F.lit(-1), old_entry, F.lit(1), "now.entry").alias("sign", "entry"))
+    out_and_in = F.stack(F.lit(2), F.lit(-1), old_entry, F.lit(1), "now.entry")
+    revised = moves.select("month", out_and_in.alias("sign", "entry"))
     opening = published.select(F.lit(1).alias("sign"), F.col("published").alias("entry"))
     return revised.unionByName(opening, allowMissingColumns=True).select("month", "sign", "entry.*")
 
@@ -44,11 +46,12 @@ def totals_as_known(reports: DataFrame, feed: DataFrame) -> DataFrame:
     """
     # The calendar bounds the months, so they fit in one array.
     months = feed.agg(F.collect_set(utc_month("received_at"))).scalar()
+    signed_fatalities = F.col("sign") * F.col("fatalities").cast("long")
     net = (
         _bookings(reports, feed)
         .where(F.isnotnull("year"))
         .groupBy("month", "year")
-        .agg(F.sum("sign").alias("n_crashes"), known_sum(F.col("sign") * F.col("fatalities").cast("long")).alias("fatalities"))
+        .agg(F.sum("sign").alias("n_crashes"), known_sum(signed_fatalities).alias("fatalities"))
     )
     known = net.withColumn("months", months).withColumn("known_month", F.explode("months"))
     return (
@@ -61,4 +64,26 @@ def totals_as_known(reports: DataFrame, feed: DataFrame) -> DataFrame:
 
 def restated_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the yearly totals as they were known at the end of each month."""
-    return totals_as_known(read_table(spark, data_dir, "crash_reports"), read_table(spark, data_dir, "report_revisions"))
+    return totals_as_known(*read_reports_and_feed(spark, data_dir))
+
+
+def severity_moves(reports: DataFrame, feed: DataFrame) -> DataFrame:
+    """Revised reports by their severity as published and as it stands; null means that there is no report."""
+
+    def outcome(raw: DataFrame, side: str) -> DataFrame:
+        curated = curate(raw, keep=["report_id"]).select("report_id", "crash_severity", "fatalities")
+        return curated.toDF("report_id", f"{side}_severity", f"{side}_fatalities")
+
+    deciding = pin(deciding_revisions(feed))
+    return (
+        deciding.select("report_id")
+        .join(outcome(deciding.where(is_upsert()), "current"), "report_id", "left")
+        .join(outcome(reports, "published"), "report_id", "left")
+        .groupBy("published_severity", "current_severity")
+        .agg(F.count("*").alias("n_reports"), *known_sums("published_fatalities", "current_fatalities"))
+    )
+
+
+def severity_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the feed moves reports between severity bands, and which it adds and withdraws."""
+    return severity_moves(*read_reports_and_feed(spark, data_dir))

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +53,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. DataFrames that read them stop working."""
-    while _made_folders:
-        filesystem, path = hadoop_path(spark, _made_folders.pop())
-        filesystem.delete(path, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this process made during it.
+
+    Results may read those folders, so use or save them inside the block.
+    """
+    n_earlier = len(_made_folders)
+    try:
+        yield
+    finally:
+        while len(_made_folders) > n_earlier:
+            filesystem, path = hadoop_path(spark, _made_folders.pop())
+            filesystem.delete(path, True)

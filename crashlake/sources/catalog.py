@@ -1,13 +1,17 @@
 """Catalog entries over stored folders. Every table is external, so no statement here removes data."""
 
+import json
 import logging
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from crashlake.schemas import INPUT_TABLES
 from crashlake.sources.filesystem import subfolders
 from crashlake.sources.partitioned import PartitionedStore
 
@@ -37,9 +41,14 @@ class ExternalTable:
     Partition lists pass through Python here; four-digit years bound them to 10,000 entries.
     """
 
-    name: str
+    database: str
+    table: str
     store: PartitionedStore
 
+    @property
+    def name(self) -> str:
+        return sql_name(self.database, self.table)
+
     def read(self) -> DataFrame:
         return self.store.spark.table(self.name)
 
@@ -88,5 +97,24 @@ class ExternalTable:
             return years
         return []
 
+    def export(self) -> tuple[DataFrame, DataFrame]:
+        """What the catalog holds on this table, as ``catalog_tables`` and ``catalog_partitions`` rows."""
+
+        def as_rows(table: str, entries: list[dict]) -> DataFrame:
+            named = [{"schemaname": self.database, "tablename": self.table, **entry} for entry in entries]
+            return self.store.spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(INPUT_TABLES[table])))
+
+        declared = [{"name": name, "dtype": dtype} for name, dtype in self.read().drop("year").dtypes]
+        partitions = [
+            {"partition_year": year, "location": self._location(f"PARTITION (year = {year})")}
+            for year in self.registered_years()
+        ]
+        entry = {"location": self._location(), "declared_schema": declared}
+        return as_rows("catalog_tables", [entry]), as_rows("catalog_partitions", partitions)
+
+    def _location(self, partition: str = "") -> str:
+        (description,) = self._sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON").collect()[0]
+        return json.loads(description)["location"]
+
     def _sql(self, statement: str) -> DataFrame:
         return self.store.spark.sql(statement)

@@ -41,7 +41,7 @@ class Lakehouse:
 
     def external_table(self, name: str, store: PartitionedStore) -> ExternalTable:
         create_database(self.spark, self.database, self.folder("managed"))
-        return ExternalTable(self.table_name(name), store)
+        return ExternalTable(self.database, name, store)
 
     def table_name(self, name: str) -> str:
         return sql_name(self.database, name)

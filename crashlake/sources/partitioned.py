@@ -61,7 +61,8 @@ class PartitionedStore:
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows``, which need no partition column, the content of one partition."""
-        rows.select(self.schema.names[:-1]).write.parquet(self.folder(partition), mode="overwrite", compression="snappy")
+        content = rows.select(self.schema.names[:-1])
+        content.write.parquet(self.folder(partition), mode="overwrite", compression="snappy")
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none, and touch no other.

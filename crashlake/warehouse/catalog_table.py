@@ -18,7 +18,8 @@ def curated_table(lake: Lakehouse) -> ExternalTable:
     return lake.external_table("curated_crashes", curated_store(lake))
 
 
-def _publish(spark: SparkSession, data_dir: str, out_dir: str | None) -> ExternalTable:
+def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None) -> ExternalTable:
+    """Curate the published reports and rebuild the table over them."""
     lake = Lakehouse.at(spark, out_dir)
     store_curated(read_table(spark, data_dir, "crash_reports"), lake)
     table = curated_table(lake)
@@ -28,7 +29,7 @@ def _publish(spark: SparkSession, data_dir: str, out_dir: str | None) -> Externa
 
 def rebuild_catalog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate the reports, recreate the external table over them and total each year that it shows."""
-    table = _publish(spark, data_dir, out_dir)
+    table = publish_reports(spark, data_dir, out_dir)
     return (
         table.read()
         .groupBy("year")
@@ -67,4 +68,4 @@ def reset_partitions(table: ExternalTable) -> DataFrame:
 
 def drop_table_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unregister and restore every partition of the curated table, showing that no file is harmed."""
-    return reset_partitions(_publish(spark, data_dir, out_dir))
+    return reset_partitions(publish_reports(spark, data_dir, out_dir))

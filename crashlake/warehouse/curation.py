@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.functions.derived import country_of, decade_of, maker_of, severity_of
+from crashlake.functions.basics import evaluated_once
+from crashlake.functions.derived import country_of, decade_of, has_plausible_counts, maker_of, severity_of
 from crashlake.functions.parsing import parse_count, parse_date
 from crashlake.schemas import COUNT_COLUMNS, CURATED
 from crashlake.sources.lakehouse import Lakehouse
@@ -30,8 +31,8 @@ def curate(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     No row is lost: a date or count that cannot be read becomes null.
     """
-    typed = {"crash_date": parse_date("date"), **{name: parse_count(name) for name in COUNT_COLUMNS}}
-    return add_derived_columns(raw.withColumns(typed), keep)
+    dated = raw.withColumn("crash_date", evaluated_once(parse_date("date")))
+    return add_derived_columns(dated.withColumns({name: parse_count(name) for name in COUNT_COLUMNS}), keep)
 
 
 def dated_crashes(reports: DataFrame) -> DataFrame:
@@ -44,6 +45,11 @@ def dated_crashes(reports: DataFrame) -> DataFrame:
     return dated.withColumns({"country": country_of("location"), "decade": decade_of("year")})
 
 
+def plausible(crashes: DataFrame) -> DataFrame:
+    """The crashes whose head counts can enter a rate."""
+    return crashes.withColumn("plausible", evaluated_once(has_plausible_counts())).where("plausible").drop("plausible")
+
+
 def read_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_crashes(read_table(spark, data_dir, "crash_reports"))
 

@@ -1,27 +1,28 @@
 """The star schema with surrogate keys in place of the long texts that the plain fact repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.operators.surrogate_keys import with_surrogate_key
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.warehouse.curation import read_crashes
 from crashlake.warehouse.models import OUTCOME_COLUMNS, aircraft_members, date_members, operator_members
 
-KEYS = ("date_key", "aircraft_key", "operator_key")
+# Each key of the fact with the table that it leads to.
+KEYS = {"date_key": "keyed_date", "aircraft_key": "keyed_aircraft", "operator_key": "keyed_operator"}
 
 
-def date_key(day: str):
+def date_key(day: str) -> Column:
     """A day as the number yyyymmdd, which the fact can compute without a join."""
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long")
 
 
 def write_keyed_star(crashes: DataFrame, lake: Lakehouse) -> None:
     """Store the three keyed dimensions and a fact of keys and measures. An unknown member has a null key."""
-    aircraft_type = F.col("type").alias("aircraft_type_full")
-    staged = pin(crashes.select("report_id", "crash_date", "location", "country", "operator", aircraft_type, *OUTCOME_COLUMNS))
+    members = ("crash_date", "location", "country", "operator", F.col("type").alias("aircraft_type_full"))
+    staged = pin(crashes.select("report_id", *members, *OUTCOME_COLUMNS))
 
     dates = date_members(staged).withColumn("date_key", date_key("date"))
     lake.replace_table("keyed_date", dates, "Days with a crash, by date_key")
@@ -30,18 +31,16 @@ def write_keyed_star(crashes: DataFrame, lake: Lakehouse) -> None:
     operators = with_surrogate_key(operator_members(staged), "operator_key")
     operators = lake.replace_table("keyed_operator", operators, "Operators and countries, by operator_key")
 
-    fact = staged.withColumns({"date_key": date_key("crash_date"), "full_type": F.col("aircraft_type_full")})
-    fact = lookup(fact, aircraft, ["full_type"], "left")
-    fact = lookup(fact, operators, ["country", "operator"], "left")
-    lake.replace_table("keyed_fact", fact.select("report_id", *KEYS, *OUTCOME_COLUMNS), "Crashes as keys and measures")
+    facts = staged.withColumns({"date_key": date_key("crash_date"), "full_type": F.col("aircraft_type_full")})
+    keyed = enrich(facts, (aircraft, ["full_type"]), (operators, ["country", "operator"]), how="left")
+    lake.replace_table("keyed_fact", keyed.select("report_id", *KEYS, *OUTCOME_COLUMNS), "Crashes as keys and measures")
 
 
 def read_keyed_star(lake: Lakehouse) -> DataFrame:
     """The stored fact with the attributes that its keys lead to."""
-    fact = lake.table("keyed_fact")
-    for key, dimension in zip(KEYS, ("keyed_date", "keyed_aircraft", "keyed_operator")):
-        fact = lookup(fact, lake.table(dimension), [key], "left")
-    return fact.withColumnsRenamed({"date": "crash_date", "full_type": "aircraft_type"})
+    dimensions = [(lake.table(name), [key]) for key, name in KEYS.items()]
+    resolved = enrich(lake.table("keyed_fact"), *dimensions, how="left")
+    return resolved.withColumnsRenamed({"date": "crash_date", "full_type": "aircraft_type"})
 
 
 def keyed_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ curated files, so Parquet statistics let a reader skip the years that it does no
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,8 @@ def fact_rows(staging: DataFrame) -> DataFrame:
 
 
 def aircraft_members(staging: DataFrame) -> DataFrame:
-    types = staging.select(F.col("aircraft_type_full").alias("full_type"))
-    maker = maker_of("full_type")
-    return types.where(F.isnotnull("full_type")).distinct().withColumns({"aircraft_maker": maker, "model_prefix": maker})
+    types = staging.select(F.col("aircraft_type_full").alias("full_type")).where(F.isnotnull("full_type")).distinct()
+    return types.withColumns({"aircraft_maker": maker_of("full_type"), "model_prefix": maker_of("full_type")})
 
 
 def operator_members(staging: DataFrame) -> DataFrame:
@@ -83,27 +84,24 @@ MARTS = (FACT, DIM_AIRCRAFT, DIM_OPERATOR, DIM_DATE)
 
 
 class Star(NamedTuple):
-    """The fact and its dimensions, for checks and analyses that join them."""
+    """The stored fact and dimensions, for checks and analyses that join them."""
 
     fact: DataFrame
     aircraft: DataFrame
     operators: DataFrame
     dates: DataFrame
 
-    @classmethod
-    def from_staging(cls, staging: DataFrame) -> Self:
-        return cls(*[mart.build(staging) for mart in MARTS])
 
-    @classmethod
-    def stored_in(cls, lake: Lakehouse) -> Self:
-        return cls(*[mart.read(lake) for mart in MARTS])
+def build_star(staging: DataFrame, lake: Lakehouse) -> Star:
+    """Write the fact and the dimensions. They do not depend on each other, so their jobs run side by side."""
+    with ThreadPoolExecutor(len(MARTS)) as pool:
+        writes = [pool.submit(inheritable_thread_target(lake.spark)(mart.write), staging, lake) for mart in MARTS]
+        return Star(*[write.result() for write in writes])
 
 
-def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = None) -> None:
+def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = None) -> Star:
     """Write staging, then the fact and the dimensions from it."""
-    staging = STAGING.write(curated, lake, min_year=min_year)
-    for mart in MARTS:
-        mart.write(staging, lake)
+    return build_star(STAGING.write(curated, lake, min_year=min_year), lake)
 
 
 def read_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +142,4 @@ def build_models_since_year(
     """Rebuild all five models for recent years only and return the fact. Earlier folders are not read."""
     lake = Lakehouse.at(spark, out_dir)
     store_curated(read_table(spark, data_dir, "crash_reports"), lake)
-    build_models(curated_store(lake).read(), lake, min_year)
-    return lake.table(FACT.name)
+    return build_models(curated_store(lake).read(), lake, min_year).fact
