@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("crashlake").setLevel(logging.INFO)
 
     spark = build_session(master)
-    with scratch_scope(spark):
+    with scratch_scope():
         result = job(spark, **options)
         if save:
             result.write.parquet(save)

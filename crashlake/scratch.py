@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,25 @@ from crashlake.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_folders: list[str] = []
+# Kept per thread, so that jobs and micro-batches running side by side never clean up after each other.
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made during it.
+
+    Results may read those folders, so use or save them inside the block.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
+
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Run ``cleanup`` when the innermost ``scratch_scope`` ends; never, outside of one."""
+    if cleanups := _scope.get():
+        cleanups.callback(cleanup)
 
 
 @cache
@@ -37,7 +56,12 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder in the shared scratch space."""
     folder = f"{shared_folder(spark)}/crashlake-{label}-{uuid.uuid4().hex}"
-    _made_folders.append(folder)
+
+    def remove() -> None:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
+
+    at_scope_end(remove)
     return folder
 
 
@@ -51,18 +75,3 @@ def pin(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "pinned")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this process made during it.
-
-    Results may read those folders, so use or save them inside the block.
-    """
-    n_earlier = len(_made_folders)
-    try:
-        yield
-    finally:
-        while len(_made_folders) > n_earlier:
-            filesystem, path = hadoop_path(spark, _made_folders.pop())
-            filesystem.delete(path, True)

@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be known before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Reports come roughly in date order, so a task sends most of its rows to one year. Spark has to
+    # record the true size of such a shuffle block, not an average, to split the year evenly.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
+SQL_DEFAULTS = {
     # Adaptive execution splits hot join keys and hot years, and sizes shuffles and output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,13 +25,31 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions but never splits an aggregation, so start with many.
+MIN_CLUSTER_PARTITIONS = 2_000
+PARTITIONS_PER_CORE = 4
+
+
+def _sized_defaults(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        return {"spark.sql.shuffle.partitions": str(max(MIN_CLUSTER_PARTITIONS, PARTITIONS_PER_CORE * cores))}
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists a century of year folders faster than a job to list them can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("crashlake").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session. SQL settings from ``settings`` or spark-submit win over the defaults here."""
+    builder = SparkSession.builder.appName("crashlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for name, value in {**SQL_DEFAULTS, **_sized_defaults(spark)}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -10,6 +10,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme. Writers and the catalog resolve relative paths differently."""
+    filesystem, located = hadoop_path(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, located = hadoop_path(spark, path)
     return filesystem.exists(located)

@@ -7,13 +7,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crashlake.scratch import fresh_folder
+from crashlake.scratch import at_scope_end, fresh_folder
 from crashlake.sources.catalog import ExternalTable, create_database, sql_name, sql_text
+from crashlake.sources.filesystem import qualified
 from crashlake.sources.partitioned import PartitionedStore
 
 DATABASE_SETTING = "spark.crashlake.database"
 
 
+def _database_of(root: str) -> str:
+    return f"crashlake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Jobs write only to named folders below ``root``, never to the root itself."""
@@ -24,14 +29,23 @@ class Lakehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> Self:
-        """The lakehouse in ``out_dir``, or a new one in the shared scratch space for a trial run.
+        """The lakehouse in ``out_dir``, or a ``trial`` one without it.
 
         Unless the session names a database, the name follows from the root, so that a rerun finds
         its tables again and two lakehouses never share any.
         """
-        root = out_dir.rstrip("/") if out_dir else fresh_folder(spark, "lakehouse")
-        derived = f"crashlake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
-        return cls(spark, root, spark.conf.get(DATABASE_SETTING, derived))
+        if not out_dir:
+            return cls.trial(spark)
+        root = qualified(spark, out_dir).rstrip("/")
+        return cls(spark, root, spark.conf.get(DATABASE_SETTING, _database_of(root)))
+
+    @classmethod
+    def trial(cls, spark: SparkSession) -> Self:
+        """A new lakehouse in the scratch space. It has a database of its own, so it replaces no real table."""
+        root = qualified(spark, fresh_folder(spark, "lakehouse"))
+        database = _database_of(root)
+        at_scope_end(lambda: spark.sql(f"DROP DATABASE IF EXISTS {sql_name(database)} CASCADE"))
+        return cls(spark, root, database)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"

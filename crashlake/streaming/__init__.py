@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Each ``*_writer`` function takes a streaming DataFrame and returns a writer with its sink and
-checkpoint set; the caller picks the trigger and starts it. Results never depend on arrival order,
-batch sizes or restarts, and no row is dropped for being late. The ``stream_*`` jobs backfill these
-writers from a stored table.
+checkpoint set; the caller picks the trigger and starts it. The ``stream_*`` jobs are made for a
+schedule: a call with the same ``out_dir`` takes up the files that reached the input table since the
+last one. Results never depend on arrival order, batch sizes or restarts, and no row is dropped for
+being late.
 """

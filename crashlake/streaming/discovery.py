@@ -1,7 +1,5 @@
 """The stream of new storage objects."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +8,7 @@ from crashlake.schemas import INT, TEXT, columns
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
 from crashlake.sources.tables import read_table
-from crashlake.streaming.replay import replay_table
+from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
 
 
@@ -33,5 +31,5 @@ def stream_partition_discovery(spark: SparkSession, data_dir: str, out_dir: str
     """Watch new storage objects, announce each unregistered year partition once, and return the list."""
     lake = Lakehouse.at(spark, out_dir)
     tables, partitions = (read_table(spark, data_dir, name) for name in ("catalog_tables", "catalog_partitions"))
-    replay_table(data_dir, "lake_objects", lake, partial(discovery_writer, tables=tables, partitions=partitions))
+    catch_up(discovery_writer(stream_table(spark, data_dir, "lake_objects"), lake, tables, partitions))
     return announcements(lake).read().drop("batch")

@@ -1,7 +1,5 @@
 """Watching the stream of revisions: daily volumes, and alerts on rising death tolls."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +11,7 @@ from crashlake.schemas import DATE, INT, LONG, TEXT, columns
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
 from crashlake.sources.tables import read_if_present, read_table
-from crashlake.streaming.replay import replay_table
+from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.sinks import batch_store, per_batch_writer, snapshot_writer, stored_before
 from crashlake.warehouse.curation import curate
 
@@ -56,7 +54,7 @@ def read_daily_revisions(lake: Lakehouse) -> DataFrame:
 def stream_daily_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count corrections and withdrawals per day of change, despite redeliveries and late arrivals."""
     lake = Lakehouse.at(spark, out_dir)
-    replay_table(data_dir, "report_revisions", lake, daily_revisions_writer)
+    catch_up(daily_revisions_writer(stream_table(spark, data_dir, "report_revisions"), lake))
     return read_daily_revisions(lake)
 
 
@@ -86,6 +84,6 @@ def toll_alerts_writer(feed: DataFrame, lake: Lakehouse, reports: DataFrame) ->
 def stream_toll_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert when a correction puts a death toll above the published figure, and return all alerts."""
     lake = Lakehouse.at(spark, out_dir)
-    writer_of = partial(toll_alerts_writer, reports=read_table(spark, data_dir, "crash_reports"))
-    replay_table(data_dir, "report_revisions", lake, writer_of)
+    feed = stream_table(spark, data_dir, "report_revisions")
+    catch_up(toll_alerts_writer(feed, lake, read_table(spark, data_dir, "crash_reports")))
     return toll_alerts(lake).read().drop("batch")

@@ -11,7 +11,7 @@ from crashlake.schemas import CURATED, INSTANT, LONG, TEXT, columns, joined
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
-from crashlake.streaming.replay import replay_table
+from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
 from crashlake.warehouse.curation import curate
 from crashlake.warehouse.deliveries import LANDING_ORDER, latest_landings, raw_records
@@ -50,6 +50,6 @@ def deliveries_writer(files: DataFrame, lake: Lakehouse) -> DataStreamWriter:
 def stream_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV files as they land, and total the stored records by file name and year."""
     lake = Lakehouse.at(spark, out_dir)
-    replay_table(data_dir, "landed_files", lake, deliveries_writer)
+    catch_up(deliveries_writer(stream_table(spark, data_dir, "landed_files"), lake))
     stored = delivered_records(lake).read()
     return stored.groupBy("file_name", "year", "file_id").agg(F.count("*").alias("n_rows"), *known_sums("fatalities"))

@@ -13,10 +13,11 @@ from crashlake.operators.top import later_than, latest_row
 from crashlake.revisions.feed import REVISION_ORDER, deciding_revisions, is_upsert
 from crashlake.schemas import CURATED, FLAG, INSTANT, INT, LONG, TEXT, columns, joined
 from crashlake.scratch import pin
+from crashlake.sources.filesystem import exists, make_folder
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
 from crashlake.sources.tables import read_if_present, read_table, replace_folder
-from crashlake.streaming.replay import replay_table
+from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
 from crashlake.warehouse.curation import curate
 
@@ -37,23 +38,26 @@ def _entries(versions: DataFrame, sign: int) -> DataFrame:
     return counted.select("year", "crash_severity", *measures)
 
 
-def _totalled(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("year", "crash_severity").agg(*known_sums("n_crashes", "aboard", "fatalities"))
-
-
 def _book(lake: Lakehouse, batch_id: int, entries: DataFrame) -> None:
-    bookings = batch_store(lake, "live_total_bookings", TOTALS)
-    bookings.replace_partition(batch_id, _totalled(entries))
-    replace_folder(_totalled(bookings.read()).where(F.col("n_crashes") > 0), lake.folder("live_totals"))
+    """Add ``entries`` to the totals that the batch before left, which a repeated batch finds unchanged."""
+    history = batch_store(lake, "live_totals_by_batch", TOTALS)
+    carried = history.read_partition(batch_id - 1).drop("batch").unionByName(entries)
+    totals = carried.groupBy("year", "crash_severity").agg(*known_sums("n_crashes", "aboard", "fatalities"))
+    history.replace_partition(batch_id, totals.where(F.col("n_crashes") > 0))
+    replace_folder(history.read_partition(batch_id).drop("batch"), lake.folder("live_totals"))
 
 
 def load_published(reports: DataFrame, lake: Lakehouse) -> None:
-    """Store the reports and totals that the stream starts from."""
+    """Store the reports and totals that the stream starts from, unless an earlier run has done so."""
+    marker = lake.folder("stream_progress/live_totals_loaded")
+    if exists(lake.spark, marker):
+        return
     unrevised = {name: F.lit(None).cast(VERSION[name].dataType) for name in REVISION_ORDER}
     published = reports.withColumns({**unrevised, "present": F.lit(True)})
     versions = _versions(lake)
     versions.replace_partition(PUBLISHED_BATCH, curate(published, keep=VERSION.names))
     _book(lake, PUBLISHED_BATCH, _entries(versions.read_partition(PUBLISHED_BATCH), 1))
+    make_folder(lake.spark, marker)
 
 
 def live_totals_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -88,5 +92,5 @@ def stream_revised_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Merge the feed as it arrives and return the totals by year and severity that it ends with."""
     lake = Lakehouse.at(spark, out_dir)
     load_published(read_table(spark, data_dir, "crash_reports"), lake)
-    replay_table(data_dir, "report_revisions", lake, live_totals_writer)
+    catch_up(live_totals_writer(stream_table(spark, data_dir, "report_revisions"), lake))
     return read_live_totals(lake)

@@ -8,7 +8,7 @@ from crashlake.functions.derived import maker_of
 from crashlake.schemas import CURATED, DATE, LONG, TEXT, columns, joined
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.tables import read_if_present
-from crashlake.streaming.replay import replay_table
+from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.sinks import checkpointed, snapshot_writer
 from crashlake.warehouse.curation import curate, dated_crashes
 
@@ -30,7 +30,7 @@ def read_streamed_reports(lake: Lakehouse) -> DataFrame:
 def stream_curate_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate reports as they arrive, append each to the store exactly once, and return the store."""
     lake = Lakehouse.at(spark, out_dir)
-    replay_table(data_dir, "crash_reports", lake, curated_reports_writer)
+    catch_up(curated_reports_writer(stream_table(spark, data_dir, "crash_reports"), lake))
     return read_streamed_reports(lake)
 
 
@@ -57,5 +57,5 @@ def read_live_aircraft(lake: Lakehouse) -> DataFrame:
 def stream_aircraft_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the aircraft dimension current as reports arrive, and return it."""
     lake = Lakehouse.at(spark, out_dir)
-    replay_table(data_dir, "crash_reports", lake, aircraft_dimension_writer)
+    catch_up(aircraft_dimension_writer(stream_table(spark, data_dir, "crash_reports"), lake))
     return read_live_aircraft(lake)

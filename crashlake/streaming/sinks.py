@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from crashlake.schemas import LONG, columns, joined
+from crashlake.scratch import scratch_scope
 from crashlake.sources.filesystem import make_folder
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
@@ -36,7 +37,13 @@ def stored_before(store: PartitionedStore, batch_id: int) -> DataFrame:
 def per_batch_writer(
     stream: DataFrame, lake: Lakehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    return checkpointed(stream, lake, name).foreachBatch(apply)
+    """Call ``apply`` with every batch and its id. Scratch tables end with their batch, not with the stream."""
+
+    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    return checkpointed(stream, lake, name).foreachBatch(apply_and_clean_up)
 
 
 def snapshot_writer(totals: DataFrame, lake: Lakehouse, name: str) -> DataStreamWriter:
