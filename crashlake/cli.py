@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from crashlake.jobs import JOBS
+from crashlake.jobs import COMMANDS
 from crashlake.scratch import scratch_scope
 from crashlake.session import build_session
 
@@ -19,7 +19,9 @@ def _add_job(commands, job: Callable) -> None:
     for parameter in parameters:
         value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
         option = f"--{parameter.name.replace('_', '-')}"
-        if parameter.default is parameter.empty:
+        if value_type is bool:
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif parameter.default is parameter.empty:
             command.add_argument(option, type=value_type, required=True)
         else:
             command.add_argument(option, type=value_type, default=parameter.default, help="default: %(default)s")
@@ -30,14 +32,14 @@ def _add_job(commands, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crashlake", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for job in JOBS.values():
+    for job in COMMANDS.values():
         _add_job(commands, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save, master = JOBS[options.pop("job")], options.pop("save"), options.pop("master")
+    job, save, master = COMMANDS[options.pop("job")], options.pop("save"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crashlake").setLevel(logging.INFO)
 

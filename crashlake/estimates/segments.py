@@ -39,7 +39,8 @@ def with_segment(profiles: DataFrame, n_segments: int = 5, seed: int = 0) -> Dat
     steps = [
         VectorAssembler(inputCols=list(rounded), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=n_segments, seed=seed, tol=1e-2),
+        # The block solver fails when there are fewer distinct operators than segments.
+        KMeans(k=n_segments, seed=seed, tol=1e-2, solver="row"),
     ]
     model = Pipeline(stages=steps).fit(points)
     centres = [tuple(centre) for centre in model.stages[-1].clusterCenters()]

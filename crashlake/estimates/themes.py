@@ -75,8 +75,8 @@ def _themes_of(phrasings: DataFrame) -> DataFrame:
     vocabulary = [row.word for row in uses.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
     vectors = Normalizer(inputCol="present", outputCol="features").transform(counter.transform(phrasings))
-    vectors = vectors.where(F.exists("words", lambda word: word.isin(vocabulary)))
-    model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0).fit(vectors)
+    vectors = vectors.where(F.size(F.unwrap_udt("present")["indices"]) > 0)
+    model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0, solver="row").fit(vectors)
     names = _theme_names(np.array(model.clusterCenters()), vocabulary)
     return model.transform(vectors).select("sentence_id", F.lit(names)[F.col("prediction")].alias("theme"))
 

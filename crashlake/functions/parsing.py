@@ -20,7 +20,7 @@ def real_day(year: Column, month: Column, day: Column) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written exactly as MM/dd/yyyy: zero-padded, with nothing around it.
 
-    Rearranging the digits is twice as fast as a date formatter and ignores the session's time zone.
+    The digits are rearranged instead of given to a date formatter, whose result depends on session settings.
     """
     text = as_column(text)
     return F.when(text.rlike(DATE_SHAPE), real_day(text.substr(7, 4), text.substr(1, 2), text.substr(4, 2)))

@@ -1,16 +1,16 @@
-"""Every job that the command line offers, by its function's name.
+"""Every job and step that the command line offers, by its function's name.
 
 A job takes a session and the folder of the input tables, and returns a DataFrame. One that stores
-something also takes ``out_dir``.
+something also takes ``out_dir``. A step takes paths instead of the input tables.
 """
 
 from crashlake.analytics import aircraft, airlines, narratives, routes, tolls, trends
 from crashlake.estimates import audit, forecast, head_counts, outcomes, segments, sketches, themes
 from crashlake.lake import archive_audits, compaction, file_schemas, layouts, partitions, table_audit
 from crashlake.matching import countries, crash_links, operator_names
-from crashlake.plans import refresh
+from crashlake.plans import refresh, steps
 from crashlake.quality import date_recovery, duplicates, key_checks, outliers, profiling, quarantine, severity_audit
-from crashlake.revisions import feed, history, merge, operator_dimension, restatements
+from crashlake.revisions import feed, history, merge, operator_dimension, restatements, star_refresh
 from crashlake.streaming import discovery, feed_monitors, landings, live_totals, reports
 from crashlake.warehouse import (
     catalog_table,
@@ -75,6 +75,7 @@ JOBS = {
         operator_dimension.merge_dim_operator,
         restatements.restated_yearly_totals,
         restatements.severity_migrations,
+        star_refresh.incremental_star_refresh,
         aircraft.star_maker_summary,
         aircraft.top_types_per_decade,
         aircraft.type_crash_spells,
@@ -115,3 +116,23 @@ JOBS = {
         reports.stream_curate_reports,
     )
 }
+
+STEPS = {
+    step.__name__: step
+    for step in (
+        steps.land_dataset,
+        steps.curate_csv,
+        steps.declare_table,
+        steps.register_years,
+        steps.unregister_years,
+        steps.check_table,
+        steps.compact_curated,
+        steps.refresh_models,
+        steps.flatten_files,
+        steps.coarsen_files,
+        steps.describe_files,
+        steps.preview_files,
+    )
+}
+
+COMMANDS = STEPS | JOBS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.paths import is_parquet, number_in
 from crashlake.operators.controls import check_same_counts
-from crashlake.schemas import CURATED, INT, TYPED, columns, joined
+from crashlake.schemas import CURATED, INT
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.tables import read_table, replace_folder
 from crashlake.warehouse.curation import add_derived_columns
@@ -23,6 +23,14 @@ NESTED_YEAR = r"(?s)\A(?>.*?Year=)(\d{4})/"
 YEAR_AND_MONTH = r"(?i)(?:\A|/)year=(\d{4})/month=(\d{1,2})/[^/]*\z"
 
 
+def _store_by_year(archive: DataFrame, lake: Lakehouse, name: str) -> DataFrame:
+    """Store whatever data columns the rows have in folders of their ``year``, and return them as stored."""
+    data_columns = archive.drop("file_path", "row_no", "year").schema
+    store = lake.store(name, data_columns.toNullable().add("year", INT))
+    store.replace_all(archive)
+    return store.read()
+
+
 def flatten_nested_layout(archive: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the rows of nested files under the year of their path; list the files that name none."""
     path = F.col("file_path")
@@ -34,9 +42,7 @@ def flatten_nested_layout(archive: DataFrame, lake: Lakehouse) -> DataFrame:
     n_selected, n_skipped = manifest.agg(F.count("*"), F.count_if("skipped")).first()
     log.info("Selected %d files and skipped %d of them for their year; see %s", n_selected, n_skipped, manifest_folder)
 
-    store = lake.store("flattened", joined(TYPED, columns(year=INT)))
-    store.replace_all(nested.withColumn("year", year).where(F.isnotnull("year")))
-    return store.read()
+    return _store_by_year(nested.withColumn("year", year).where(F.isnotnull("year")), lake, "flattened")
 
 
 def relayout_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,11 +53,9 @@ def relayout_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_month_folders(archive: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the rows of month folders by year, with the month of their path as a column."""
     monthly = archive.where(is_parquet("file_path") & F.col("file_path").rlike(YEAR_AND_MONTH)).withColumns(
-        {"year": number_in("file_path", YEAR_AND_MONTH), "month": number_in("file_path", YEAR_AND_MONTH, group=2)}
+        {"month": number_in("file_path", YEAR_AND_MONTH, group=2), "year": number_in("file_path", YEAR_AND_MONTH)}
     )
-    store = lake.store("coarsened", joined(TYPED, columns(month=INT, year=INT)))
-    store.replace_all(monthly)
-    stored = store.read()
+    stored = _store_by_year(monthly, lake, "coarsened")
     check_same_counts(monthly, stored, ["year"])
     return stored
 

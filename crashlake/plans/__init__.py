@@ -1 +1 @@
-"""Refreshes that run several warehouse stages in order."""
+"""Running the warehouse: whole refreshes, and single steps for a scheduler."""

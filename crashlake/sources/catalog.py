@@ -77,9 +77,11 @@ class ExternalTable:
         self.recreate()
         self.register_stored_years()
 
+    def partitions(self) -> DataFrame:
+        return self._sql(f"SHOW PARTITIONS {self.name}")
+
     def registered_years(self) -> list[int]:
-        listing = self._sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (row.partition.removeprefix("year=") for row in listing)
+        values = (row.partition.removeprefix("year=") for row in self.partitions().collect())
         return sorted(int(value) for value in values if value.isdigit())
 
     def drop_years(self, years: Iterable[int]) -> list[int]:

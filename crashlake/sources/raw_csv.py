@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.sources.catalog import sql_name
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, the reader takes the NUL character for this one and drops it from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,7 +36,7 @@ def read_raw_csv(spark: SparkSession, path: str, names: Sequence[str], multi_lin
     """
     raw = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     header = {name.lower(): name for name in raw.columns}
-    missing = [name for name in names if name not in header]
+    missing = [name for name in names if name.lower() not in header]
     if missing:
         raise ValueError(f"The CSV header in {path} lacks {', '.join(missing)}")
-    return raw.select([F.col(header[name]).alias(name) for name in names])
+    return raw.select([F.col(sql_name(header[name.lower()])).alias(name) for name in names])

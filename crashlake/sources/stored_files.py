@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from crashlake.schemas import INPUT_TABLES, TYPED
+from crashlake.schemas import INPUT_TABLES
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +41,12 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return listed.mapInArrow(add_footers, listing_schema)
 
 
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet files under ``root``, in any mix of layouts, as ``archive_rows`` rows."""
-    files = spark.read.schema(TYPED).parquet(root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+def read_with_origin(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all Parquet files under ``root``, in any mix of layouts, after their ``file_path`` and ``row_no``.
+
+    Columns that only some files have are kept. A file that cannot be read stops the job, since a
+    rewrite that went on without it would look complete.
+    """
+    files = spark.read.parquet(root, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
     origin = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_no")]
-    return files.select(*origin, *TYPED.names)
+    return files.select(*origin, "*")

@@ -80,7 +80,8 @@ DIM_AIRCRAFT = Model("dim_aircraft", "Every aircraft type that crashed, with its
 DIM_OPERATOR = Model("dim_operator", "Every operator with each country that it crashed in", operator_members)
 DIM_DATE = Model("dim_date", "Every day with a crash, split into year, month and day", date_members)
 
-MARTS = (FACT, DIM_AIRCRAFT, DIM_OPERATOR, DIM_DATE)
+DIMENSIONS = (DIM_AIRCRAFT, DIM_OPERATOR, DIM_DATE)
+MARTS = (FACT, *DIMENSIONS)
 
 
 class Star(NamedTuple):

@@ -38,6 +38,16 @@ def contrary_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def wide_spark(spark):
+    """A session that spreads tiny data as a cluster spreads large data, to show what each task gets."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(params=["spark", "contrary_spark"])
 def any_spark(request):
     return request.getfixturevalue(request.param)

@@ -100,9 +100,14 @@ def assert_same_table(actual, expected):
         assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
 
 
-def data_files(folder):
-    """Each Parquet file under ``folder`` with the time of its last change."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+def local_path(location):
+    return Path(location.removeprefix("file:"))
+
+
+def data_files(location):
+    """Each Parquet file under a folder with the time of its last change."""
+    folder = local_path(location)
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
 def final_plan(rows):
