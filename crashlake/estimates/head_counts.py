@@ -2,16 +2,20 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.estimates.traits import is_holdout, line_of_business, model_family
-from crashlake.operators.lookup import lookup
+from crashlake.functions.basics import known_sums
+from crashlake.operators.lookup import enrich, lookup
+from crashlake.operators.medians import with_histogram_median
 from crashlake.scratch import pin
 from crashlake.warehouse.curation import read_crashes
 
 log = logging.getLogger(__name__)
 
+TRAITS = ("family", "business", "aircraft_maker", "decade")
+
 # Ever wider groups of comparable crashes, each with the number of examples that it needs to be used.
 PEER_GROUPS = (
     (("family", "business"), 3),
@@ -19,33 +23,49 @@ PEER_GROUPS = (
     (("aircraft_maker", "business"), 3),
     (("decade", "business"), 5),
     (("decade",), 5),
+    ((), 1),
 )
+PEER_KEY = ["breadth", "shared_traits"]
+
 
+def _in_peer_groups(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every peer group whose traits it has."""
+    groups = [
+        F.struct(
+            F.lit(breadth).alias("breadth"),
+            F.array([F.col(trait).cast("string") for trait in traits]).cast("array<string>").alias("shared_traits"),
+            F.lit(min_examples).alias("min_examples"),
+        )
+        for breadth, (traits, min_examples) in enumerate(PEER_GROUPS)
+    ]
+    return rows.select("*", F.inline(F.array(groups))).where(F.forall("shared_traits", F.isnotnull))
 
-def _median_aboard() -> Column:
-    return F.percentile_approx("aboard", 0.5, 1_000).cast("double")
+
+def _peer_medians(histogram: DataFrame) -> DataFrame:
+    """The ``median`` of every peer group with enough examples, from their counts by traits and number aboard."""
+    counts = _in_peer_groups(histogram).groupBy(*PEER_KEY, "min_examples", "aboard").agg(*known_sums("count"))
+    groups = with_histogram_median(counts, PEER_KEY, "aboard", "median").groupBy(*PEER_KEY, "min_examples", "median")
+    return groups.agg(*known_sums("count")).where(F.col("count") >= F.col("min_examples")).select(*PEER_KEY, "median")
 
 
 def aboard_estimates(crashes: DataFrame) -> DataFrame:
     """Estimates for the crashes without a usable number aboard, and for the holdout.
 
     The estimate is the median of the narrowest peer group with enough examples. A median keeps the
-    absolute error least and shrugs off the mistyped counts among the examples.
+    absolute error least and shrugs off the mistyped counts among the examples. It is worked out once
+    per combination of traits, so the crashes themselves meet a single join.
     """
     known = F.when(F.col("aboard") > 0, F.col("aboard"))
     role = F.when(known.isNull(), "missing").when(is_holdout(), "holdout").otherwise("training")
-    traits = [model_family().alias("family"), line_of_business().alias("business"), "aircraft_maker", "decade"]
-    described = pin(crashes.select("report_id", role.alias("role"), known.alias("aboard"), *traits))
-    examples = described.where(F.col("role") == "training")
-
-    cases = described.where(F.col("role") != "training").withColumn("estimate", F.lit(None).cast("double"))
-    for keys, min_examples in PEER_GROUPS:
-        groups = examples.dropna(subset=keys).groupBy(*keys)
-        peers = groups.agg(_median_aboard().alias("median"), F.count("*").alias("n"))
-        matched = lookup(cases, peers.where(F.col("n") >= min_examples), keys, "left")
-        cases = matched.withColumn("estimate", F.coalesce("estimate", "median")).select(cases.columns)
-    estimate = F.coalesce("estimate", examples.agg(_median_aboard()).scalar(), F.lit(1.0))
-    return cases.select("report_id", "role", "aboard", estimate.alias("estimate"))
+    traits = crashes.withColumns({"family": model_family(), "business": line_of_business()})
+    described = pin(traits.select("report_id", role.alias("role"), known.alias("aboard"), *TRAITS))
+    cases = described.where(F.col("role") != "training")
+
+    medians = _peer_medians(described.where(F.col("role") == "training").groupBy(*TRAITS, "aboard").count())
+    candidates = lookup(_in_peer_groups(cases.select(*TRAITS).distinct()), medians, PEER_KEY)
+    narrowest = pin(candidates.groupBy(*TRAITS).agg(F.min_by("median", "breadth").alias("median")))
+    estimated = enrich(cases, (narrowest, TRAITS), how="left")
+    return estimated.select("report_id", "role", "aboard", F.coalesce("median", F.lit(1.0)).alias("estimate"))
 
 
 def estimate_missing_aboard(spark: SparkSession, data_dir: str) -> DataFrame:

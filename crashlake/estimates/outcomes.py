@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.estimates.traits import is_holdout, words_of
+from crashlake.estimates.traits import is_holdout, line_of_business, words_of
 from crashlake.functions.derived import SEVERITIES, has_plausible_counts
 from crashlake.functions.parsing import parse_hour
 from crashlake.operators.classifier import class_probabilities
@@ -16,7 +16,7 @@ FEW_ABOARD = 4
 
 
 def _circumstances() -> Column:
-    """Tags for the size of the flight, its era, time, place, aircraft and operator."""
+    """Tags for the size of the flight, its era, time, place, maker and kind of operator."""
     aboard = F.when(F.col("aboard") > 0, F.col("aboard"))
     traits = {
         "size": F.floor(F.log2(aboard) * 2),
@@ -25,19 +25,21 @@ def _circumstances() -> Column:
         "watch": F.floor(parse_hour("time") / 6),
         "at_sea": F.isnull("country"),
         "maker": F.col("aircraft_maker"),
+        "business": line_of_business(),
         # Steps instead of periods, so that years after the last example keep the latest level.
         **{f"since_{year}": F.col("year") >= year for year in ERA_STEPS},
     }
-    return F.concat(
-        F.array([F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]),
-        F.transform(words_of("operator"), lambda word: F.concat(F.lit("operator="), word)),
-    )
+    return F.array([F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()])
 
 
 def survival_chances(crashes: DataFrame, first_scored_year: int = 2000) -> DataFrame:
-    """The chance of any survivor in each crash from ``first_scored_year`` on, learnt from those before."""
+    """The chance of any survivor in each crash from ``first_scored_year`` on, learnt from those before.
+
+    Circumstances are coarse, so the many passes of the fit run over their counts and not over the crashes.
+    """
     known = plausible(crashes).withColumns({"tags": _circumstances(), "had_survivors": F.col("survivors") > 0})
-    examples = known.where(F.col("year") < first_scored_year).withColumn("label", F.col("had_survivors").cast("int"))
+    label = F.col("had_survivors").cast("int").alias("label")
+    examples = known.where(F.col("year") < first_scored_year).groupBy(label, "tags").count()
     scored = class_probabilities(examples, known.where(F.col("year") >= first_scored_year), n_classes=2)
     return scored.select("report_id", "had_survivors", F.col("probabilities")[1].alias("probability"))
 
@@ -56,7 +58,7 @@ def severity_chances(crashes: DataFrame) -> DataFrame:
     )
     described = crashes.withColumns({"tags": F.concat(_circumstances(), words_of("summary")), "role": role})
     label = F.array_position(F.lit(list(SEVERITIES)), F.col("crash_severity")) - 1
-    examples = described.where(F.col("role") == "training").withColumn("label", label)
+    examples = described.where(F.col("role") == "training").withColumns({"label": label, "count": F.lit(1)})
     scored = class_probabilities(examples, described.where(F.col("role") != "training"), len(SEVERITIES))
     return scored.select(
         "report_id",

@@ -67,9 +67,8 @@ def frequent_locations(crashes: DataFrame, min_share: float = 0.0015) -> DataFra
     The counts come out exact: frequent locations collapse before the shuffle, and rare ones spread
     evenly over it, whereas a frequent-items sketch from every task would be merged in a single one.
     """
-    located = crashes.where(is_filled("location"))
-    counts = located.groupBy("location").agg(F.count("*").alias("n_crashes"))
-    total = located.agg(F.count("*")).scalar()
+    counts = crashes.where(is_filled("location")).groupBy("location").agg(F.count("*").alias("n_crashes"))
+    total = counts.agg(F.sum("n_crashes")).scalar()
     return counts.withColumn("n_total", total).where(F.col("n_crashes") >= min_share * F.col("n_total"))
 
 

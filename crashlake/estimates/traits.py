@@ -15,7 +15,7 @@ def is_holdout() -> Column:
 
 def words_of(text: ColumnOrName) -> Column:
     """The lower-cased words of a whole text; none for null."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+"), "")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}++"), 0)
 
 
 def model_family() -> Column:

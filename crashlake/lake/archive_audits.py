@@ -10,6 +10,7 @@ from crashlake.functions.paths import folder_of, number_in
 from crashlake.operators.lookup import lookup
 from crashlake.operators.top import first_rows
 from crashlake.schemas import TYPED_COLUMNS
+from crashlake.scratch import pin
 from crashlake.sources.tables import read_table
 from crashlake.warehouse.curation import curate
 
@@ -18,8 +19,8 @@ log = logging.getLogger(__name__)
 YEAR_FOLDER = r"(?i)(?:\A|/)year=(\d{4})/"
 MONTH_FOLDER = r"(?i)(?:\A|/)month=(\d{1,2})/"
 
-# A file's fingerprint adds up four 60-bit parts of each row's digest.
-DIGEST_PARTS, PART_HEX_DIGITS = 4, 15
+# A file's fingerprint adds up a 64-bit number from each half of every row's digest.
+DIGEST_HALVES = ((1, 32), (33, 32))
 
 
 def file_previews(archive: DataFrame, n_rows: int = 5) -> DataFrame:
@@ -65,9 +66,8 @@ def duplicate_files(archive: DataFrame) -> DataFrame:
     file never have to meet.
     """
     digested = archive.select("file_path", row_digest(*TYPED_COLUMNS).alias("digest"))
-    parts = [F.substring("digest", 1 + part * PART_HEX_DIGITS, PART_HEX_DIGITS) for part in range(DIGEST_PARTS)]
-    sums = [F.sum(F.conv(part, 16, 10).cast("decimal(28, 0)")) for part in parts]
-    files = (
+    sums = [F.sum(F.xxhash64(F.substring("digest", *half)).cast("decimal(28, 0)")) for half in DIGEST_HALVES]
+    files = pin(
         digested.groupBy("file_path")
         .agg(F.count("*").alias("n_rows"), F.concat_ws(",", *sums).alias("fingerprint"))
         .withColumn("folder", folder_of("file_path"))

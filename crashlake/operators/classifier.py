@@ -1,12 +1,12 @@
 """Class probabilities from sets of tags, by logistic regression."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.scratch import pin
+from crashlake.scratch import fresh_folder, pin
 
 # Tags are hashed, which fixes the size of the model however many there are and accepts unseen ones.
 HASHED_TAGS = 2**14
@@ -18,17 +18,19 @@ MAX_ITERATIONS = 30
 def class_probabilities(examples: DataFrame, cases: DataFrame, n_classes: int) -> DataFrame:
     """Learn ``label`` (from 0) from the ``tags`` of ``examples``; add ``probabilities`` to ``cases``.
 
-    Equal examples are merged into one of greater weight before the many passes of the fit. One blank
-    example per class keeps every probability above 0, even when there is no other example.
+    Each row of ``examples`` stands for ``count`` equal ones. One blank example per class keeps every
+    probability above 0, even when there is no other example.
     """
     hasher = HashingTF(inputCol="tags", outputCol="features", numFeatures=HASHED_TAGS, binary=True)
     labels = examples.sparkSession.range(n_classes, numPartitions=1).toDF("label")
-    blanks = labels.withColumn("tags", F.array().cast("array<string>"))
-    merged = examples.select("label", "tags").unionByName(blanks).groupBy("label", "tags").count()
-    training = pin(hasher.transform(merged).drop("tags"))
+    blanks = labels.withColumns({"tags": F.array().cast("array<string>"), "count": F.lit(1)})
+    training = pin(hasher.transform(examples.select(blanks.columns).unionByName(blanks)).drop("tags"))
     (n_examples,) = training.agg(F.sum("count")).first()
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_EXAMPLES / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    scored = regression.fit(training).transform(hasher.transform(cases))
+    # A model that was just fitted holds on to the session, which tasks cannot always be sent. A stored one does not.
+    model_folder = fresh_folder(examples.sparkSession, "model")
+    regression.fit(training).save(model_folder)
+    scored = LogisticRegressionModel.load(model_folder).transform(hasher.transform(cases))
     return scored.select(*cases.columns, vector_to_array(F.col("probability")).alias("probabilities"))

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.functions.basics import known_sum
 from crashlake.plans.stages import Progress, Stage
 from crashlake.sources.lakehouse import Lakehouse
@@ -13,7 +14,7 @@ from crashlake.sources.tables import read_table
 from crashlake.warehouse.catalog_table import curated_table
 from crashlake.warehouse.curation import curated_store, store_curated
 from crashlake.warehouse.landing import land_reports, read_landed_reports
-from crashlake.warehouse.models import DIM_AIRCRAFT, DIM_DATE, DIM_OPERATOR, FACT, STAGING, Model
+from crashlake.warehouse.models import DIMENSIONS, FACT, STAGING, Model
 from crashlake.warehouse.survival import survival_rate, with_survival_rate
 
 Reader = Callable[[], DataFrame]
@@ -30,21 +31,13 @@ def _model_stages(read_curated: Reader, lake: Lakehouse) -> list[Stage]:
         return Stage(layer, lambda: model.write(read_upstream(), lake), partial(model.read, lake))
 
     staging = stage("staging", STAGING, read_curated)
-    dimensions = [stage(model.name, model, staging.read) for model in (DIM_AIRCRAFT, DIM_OPERATOR, DIM_DATE)]
+    dimensions = [stage(model.name, model, staging.read) for model in DIMENSIONS]
     return [staging, stage("fact", FACT, staging.read), *dimensions]
 
 
-def full_refresh_stages(data_dir: str, lake: Lakehouse) -> list[Stage]:
-    read_input = partial(read_table, lake.spark, data_dir)
-    table = curated_table(lake)
-    raw = Stage("raw", lambda: land_reports(read_input("crash_reports"), lake), partial(read_landed_reports, lake))
-    survival = Stage(
-        "survival",
-        partial(survival_rate, lake.spark, data_dir),
-        lambda: with_survival_rate(read_input("survival_counts")),
-    )
-    catalog = Stage("catalog", table.rebuild, table.read)
-    return [raw, _curation_stage(raw.read, lake), catalog, *_model_stages(catalog.read, lake), survival]
+def _layer_totals(stage: Stage) -> DataFrame:
+    deaths = known_sum("fatalities") if stage.layer in LAYERS_WITH_FATALITIES else F.lit(None).cast("long")
+    return stage.read().agg(F.lit(stage.layer).alias("layer"), F.count("*").alias("n_rows"), deaths.alias("fatalities"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,16 +46,31 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Rows and fatalities are control totals: raw and curated must agree, as must the catalog table,
     staging and the fact. The first stage that fails stops the refresh with ``StageFailed``.
     """
-    stages = full_refresh_stages(data_dir, Lakehouse.at(spark, out_dir))
-    for stage in stages:
-        stage.run()
+    lake = Lakehouse.at(spark, out_dir)
+    table = curated_table(lake)
+    # Counted as they are written: counting CSV records afterwards would parse all of them again.
+    landed = Observation()
+
+    def land() -> None:
+        land_reports(read_table(spark, data_dir, "crash_reports").observe(landed, F.count("*").alias("n_rows")), lake)
 
-    def totals(stage: Stage) -> DataFrame:
-        deaths = known_sum("fatalities") if stage.layer in LAYERS_WITH_FATALITIES else F.lit(None).cast("long")
-        layer = F.lit(stage.layer).alias("layer")
-        return stage.read().agg(layer, F.count("*").alias("n_rows"), deaths.alias("fatalities"))
+    def read_rates() -> DataFrame:
+        return with_survival_rate(read_table(spark, data_dir, "survival_counts"))
 
-    return reduce(DataFrame.unionByName, map(totals, stages))
+    raw = Stage("raw", land, partial(read_landed_reports, lake))
+    curated = _curation_stage(raw.read, lake)
+    catalog = Stage("catalog", table.rebuild, table.read)
+    staging, *marts = _model_stages(catalog.read, lake)
+    survival = Stage("survival", partial(survival_rate, spark, data_dir), read_rates)
+
+    for stage in (raw, curated, catalog, staging):
+        stage.run()
+    side_by_side(spark, [mart.run for mart in marts])
+    survival.run()
+
+    raw_totals = spark.range(1).select(F.lit(raw.layer), F.lit(landed.get["n_rows"]), F.lit(None))
+    stored_totals = map(_layer_totals, [curated, catalog, staging, *marts, survival])
+    return reduce(DataFrame.unionByName, stored_totals, raw_totals.toDF("layer", "n_rows", "fatalities"))
 
 
 def resumable_stages(data_dir: str, lake: Lakehouse) -> list[Stage]:
@@ -85,9 +93,5 @@ def resumable_refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_
     progress = refresh_progress(lake, refresh_id)
     progress.run_remaining(stages)
     attempts = progress.completed()
-
-    def totals(stage: Stage) -> DataFrame:
-        attempt = F.lit(attempts[stage.layer]).alias("attempt")
-        return stage.read().agg(F.lit(stage.layer).alias("layer"), attempt, F.count("*").alias("n_rows"))
-
-    return reduce(DataFrame.unionByName, map(totals, stages))
+    layers = [_layer_totals(stage).withColumn("attempt", F.lit(attempts[stage.layer])) for stage in stages]
+    return reduce(DataFrame.unionByName, layers).select("layer", "attempt", "n_rows")

@@ -35,11 +35,6 @@ def is_late() -> Column:
     return lag_seconds() > LATE_AFTER_SECONDS
 
 
-def usable_revisions(feed: DataFrame) -> DataFrame:
-    """The usable revisions, each once however often it was redelivered."""
-    return feed.where(is_usable()).distinct()
-
-
 def deciding_revisions(feed: DataFrame) -> DataFrame:
     """Each report's last usable revision."""
     return latest_row(feed.where(is_usable()), ["report_id"], REVISION_ORDER)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.operators.ordered import following, previous, scan_groups, sum_before
-from crashlake.revisions.feed import REVISION_ORDER, is_upsert, is_usable, read_reports_and_feed, usable_revisions
+from crashlake.revisions.feed import REVISION_ORDER, is_upsert, is_usable, read_reports_and_feed
 from crashlake.schemas import RAW_COLUMNS
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
@@ -23,10 +23,12 @@ def _steps(reports: DataFrame, feed: DataFrame, revised_ids: DataFrame) -> DataF
     """The steps of every revised report: its publication, if any, and then its usable revisions.
 
     ``state`` holds the raw texts after a step and ``old_state`` those before it. Either is null
-    while the report is absent. A publication has no revision id and no time, so it sorts first.
+    while the report is absent. A publication has no revision id and no time, so it sorts first. A
+    redelivered copy sorts next to its original and changes nothing, so copies need no shuffle of their own.
     """
     published = reports.join(revised_ids, "report_id", "left_semi").select("report_id", _texts().alias("state"))
-    revised = usable_revisions(feed).select("report_id", *REVISION_ORDER, F.when(is_upsert(), _texts()).alias("state"))
+    state = F.when(is_upsert(), _texts()).alias("state")
+    revised = feed.where(is_usable()).select("report_id", *REVISION_ORDER, state)
     steps = revised.unionByName(published, allowMissingColumns=True)
     return scan_groups(steps, ["report_id"], REVISION_ORDER, old_state=previous("state"))
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
-from crashlake.schemas import INSTANT, LONG, TEXT, columns
 from crashlake.sources.filesystem import exists
 from crashlake.sources.tables import no_rows
 
@@ -58,9 +57,9 @@ class PartitionedStore:
 
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of every data file, from the listing alone."""
-        listing = columns(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
-        files = self.spark.read.load(self.root, format="binaryFile", schema=listing.add(self.schema[self.key]))
-        return files.select("path", "length", self.key)
+        files = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
+        folder_value = F.regexp_extract("path", r"=([^/=]*)/[^/]*\z", 1)
+        return files.select("path", "length", folder_value.try_cast(self.schema[self.key].dataType).alias(self.key))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, so that partitions which they lack vanish."""

@@ -5,10 +5,12 @@ it, so each year also stores the members that it uses and the dimensions are reb
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.functions.derived import country_of
 from crashlake.scratch import pin
 from crashlake.sources.filesystem import make_folder
@@ -57,6 +59,6 @@ def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     fact = lake.external_table("fact_crashes_by_year", replace_stale_years("fact", fact_rows(staging)))
     fact.rebuild()
     uses = replace_stale_years("member_uses", pin(_member_uses(staging))).read()
-    star = Star(fact.store.read(), *[dimension.write(uses, lake) for dimension in DIMENSIONS])
+    dimensions = side_by_side(lake.spark, [partial(dimension.write, uses, lake) for dimension in DIMENSIONS])
     replace_folder(versions, versions_folder)
-    return star
+    return Star(fact.store.read(), *dimensions)

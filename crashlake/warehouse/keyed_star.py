@@ -1,8 +1,11 @@
 """The star schema with surrogate keys in place of the long texts that the plain fact repeats."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.operators.lookup import enrich
 from crashlake.operators.surrogate_keys import with_surrogate_key
 from crashlake.scratch import pin
@@ -21,15 +24,19 @@ def date_key(day: str) -> Column:
 
 def write_keyed_star(crashes: DataFrame, lake: Lakehouse) -> None:
     """Store the three keyed dimensions and a fact of keys and measures. An unknown member has a null key."""
-    members = ("crash_date", "location", "country", "operator", F.col("type").alias("aircraft_type_full"))
-    staged = pin(crashes.select("report_id", *members, *OUTCOME_COLUMNS))
+    traits = ("crash_date", "location", "country", "operator", F.col("type").alias("aircraft_type_full"))
+    staged = pin(crashes.select("report_id", *traits, *OUTCOME_COLUMNS))
+
+    def write_numbered(members: DataFrame, key: str, description: str) -> DataFrame:
+        return lake.replace_table(KEYS[key], with_surrogate_key(members, key), f"{description}, by {key}")
 
     dates = date_members(staged).withColumn("date_key", date_key("date"))
-    lake.replace_table("keyed_date", dates, "Days with a crash, by date_key")
-    aircraft = with_surrogate_key(aircraft_members(staged), "aircraft_key")
-    aircraft = lake.replace_table("keyed_aircraft", aircraft, "Aircraft types, by aircraft_key")
-    operators = with_surrogate_key(operator_members(staged), "operator_key")
-    operators = lake.replace_table("keyed_operator", operators, "Operators and countries, by operator_key")
+    writes = [
+        partial(lake.replace_table, KEYS["date_key"], dates, "Days with a crash, by date_key"),
+        partial(write_numbered, aircraft_members(staged), "aircraft_key", "Aircraft types"),
+        partial(write_numbered, operator_members(staged), "operator_key", "Operators and countries"),
+    ]
+    _, aircraft, operators = side_by_side(lake.spark, writes)
 
     facts = staged.withColumns({"date_key": date_key("crash_date"), "full_type": F.col("aircraft_type_full")})
     keyed = enrich(facts, (aircraft, ["full_type"]), (operators, ["country", "operator"]), how="left")

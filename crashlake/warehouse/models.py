@@ -5,14 +5,14 @@ curated files, so Parquet statistics let a reader skip the years that it does no
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.functions.derived import country_of, maker_of
 from crashlake.schemas import CURATED
 from crashlake.sources.lakehouse import Lakehouse
@@ -95,9 +95,7 @@ class Star(NamedTuple):
 
 def build_star(staging: DataFrame, lake: Lakehouse) -> Star:
     """Write the fact and the dimensions. They do not depend on each other, so their jobs run side by side."""
-    with ThreadPoolExecutor(len(MARTS)) as pool:
-        writes = [pool.submit(inheritable_thread_target(lake.spark)(mart.write), staging, lake) for mart in MARTS]
-        return Star(*[write.result() for write in writes])
+    return Star(*side_by_side(lake.spark, [partial(mart.write, staging, lake) for mart in MARTS]))
 
 
 def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = None) -> Star:

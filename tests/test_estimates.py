@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crashlake.estimates.audit import audit_sample
@@ -87,6 +88,12 @@ def test_survival_chances_rank_later_crashes_well(spark, medium_dir, truth):
     assert area_under_curve >= 0.7
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert survivor_model(session, odd_dir).collect()
+
+
 def test_severity_chances_beat_the_overall_shares(spark, medium_dir, truth):
     scored = estimate_unknown_severity(spark, medium_dir).toPandas()
     unknown, holdout = scored[scored.role == "unknown"], scored[scored.role == "holdout"]
