@@ -19,7 +19,8 @@ def maker_summary(star: Star) -> DataFrame:
     Head counts enter the survival rate only where they are plausible.
     """
     facts = star.fact.drop("year").withColumnsRenamed({"crash_date": "date", "aircraft_type": "full_type"})
-    facts = enrich(facts, (star.dates, ["date"]), (star.aircraft, ["full_type"]))
+    # Facts have no id, so copies of one differ only in the task that reads them.
+    facts = enrich(facts, (star.dates, ["date"]), (star.aircraft, ["full_type"]), spread_by=F.spark_partition_id())
     # The operator dimension grows with the data, so the facts are totalled before they meet it.
     cells = facts.groupBy("aircraft_maker", decade_of("year").alias("decade"), "full_type", "country", "operator").agg(
         F.count("*").alias("n_crashes"),

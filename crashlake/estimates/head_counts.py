@@ -64,7 +64,7 @@ def aboard_estimates(crashes: DataFrame) -> DataFrame:
     medians = _peer_medians(described.where(F.col("role") == "training").groupBy(*TRAITS, "aboard").count())
     candidates = lookup(_in_peer_groups(cases.select(*TRAITS).distinct()), medians, PEER_KEY)
     narrowest = pin(candidates.groupBy(*TRAITS).agg(F.min_by("median", "breadth").alias("median")))
-    estimated = enrich(cases, (narrowest, TRAITS), how="left")
+    estimated = enrich(cases, (narrowest, TRAITS), spread_by="report_id", how="left")
     return estimated.select("report_id", "role", "aboard", F.coalesce("median", F.lit(1.0)).alias("estimate"))
 
 

@@ -93,7 +93,7 @@ def theme_shares(crashes: DataFrame) -> DataFrame:
     if phrasings.isEmpty():
         return no_rows(crashes.sparkSession, THEME_SHARES)
     mentions = pin(
-        enrich(sentences, (pin(_themes_of(phrasings)), ["sentence_id"]))
+        enrich(sentences, (pin(_themes_of(phrasings)), ["sentence_id"]), spread_by="report_id")
         .groupBy("theme", "decade")
         .agg(
             F.count_distinct("report_id").alias("n_crashes"),

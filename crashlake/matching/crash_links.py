@@ -27,12 +27,14 @@ def _clues(crashes: DataFrame, alone: Column, pair: tuple[Column, Column]) -> Da
     return pin(clues.where(is_filled("clue") & ~F.col("qualifier").eqNullSafe("")))
 
 
-def _cluster_members(memberships: DataFrame) -> DataFrame:
-    """Merge groups of crashes that overlap, and describe the cluster of every crash in a group.
+def _cluster_members(clues: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge groups of crashes that overlap, and describe the cluster of every crash that is not alone.
 
-    ``memberships`` puts each crash in up to two groups, each named by its smallest report id. A crash
+    By ``keys``, each clue puts its crash in one of ``groups``, named by its smallest report id. A crash
     in two groups links them, so the graph has one node per group and not one per crash.
     """
+    shared = pin(groups.where(F.col("group_size") > 1))
+    memberships = enrich(clues, (shared, keys), spread_by="report_id")
     ends = pin(memberships.groupBy("report_id", "crash_date").agg(F.min("group").alias("a"), F.max("group").alias("b")))
     members = with_component(ends, "a", links=ends).select("report_id", "crash_date", "component")
     clusters = members.groupBy("component").agg(
@@ -40,7 +42,7 @@ def _cluster_members(memberships: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.min("crash_date").alias("first_date"),
     )
-    return enrich(members, (pin(clusters), ["component"])).drop("component")
+    return enrich(members, (pin(clusters), ["component"]), spread_by="report_id").drop("component")
 
 
 def accident_clusters(crashes: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def accident_clusters(crashes: DataFrame) -> DataFrame:
     groups = with_run_start(days, CLUE, "crash_date", max_gap_days=1).select(
         *day, F.min("least_id").over(run).alias("group"), F.sum("n_crashes").over(run).alias("group_size")
     )
-    members = _cluster_members(enrich(clues, (pin(groups.where(F.col("group_size") > 1)), day)))
+    members = _cluster_members(clues, groups, day)
     return crashes.join(members.drop("crash_date"), "report_id", "left").select(
         "report_id",
         F.coalesce("cluster_id", "report_id").alias("cluster_id"),
@@ -88,7 +90,7 @@ def airframes(crashes: DataFrame) -> DataFrame:
     """Cluster crashes that share their registration, or their serial number and maker, at any dates."""
     clues = _clues(crashes, _mark("registration"), (_mark("serial_no"), F.col("aircraft_maker")))
     groups = clues.groupBy(CLUE).agg(F.min("report_id").alias("group"), F.count("*").alias("group_size"))
-    members = _cluster_members(enrich(clues, (pin(groups.where(F.col("group_size") > 1)), CLUE)))
+    members = _cluster_members(clues, groups, CLUE)
     numbered = scan_groups(members, ["cluster_id"], ["crash_date", "report_id"], report_no=position())
     return crashes.select("report_id").join(numbered, "report_id", "left").select(
         "report_id",

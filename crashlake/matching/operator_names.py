@@ -49,7 +49,8 @@ def canonical_spellings(reports: DataFrame) -> DataFrame:
     groups = grouped.groupBy("component").agg(
         most_frequent("operator", "n_reports").alias("canonical"), F.sum("n_reports").alias("group_reports")
     )
-    return enrich(grouped, (pin(groups), ["component"])).select("operator", "n_reports", "canonical", "group_reports")
+    mapped = enrich(grouped, (pin(groups), ["component"]), spread_by="operator")
+    return mapped.select("operator", "n_reports", "canonical", "group_reports")
 
 
 def operator_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, nodes: list[str], labels: DataFrame) -> DataFrame:
-    """Replace the values in the columns ``nodes`` by their labels, where they have one."""
-    labelled = enrich(rows, *[(labels.toDF(node, f"_{node}_label"), [node]) for node in nodes], how="left")
+    """Replace the values in the columns ``nodes`` of distinct ``rows`` by their labels, where they have one."""
+    tables = [(labels.toDF(node, f"_{node}_label"), [node]) for node in nodes]
+    labelled = enrich(rows, *tables, spread_by=F.struct(*rows.columns), how="left")
     return labelled.withColumns({node: F.coalesce(f"_{node}_label", node) for node in nodes}).select(rows.columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlake.functions.basics import ColumnOrName
+
 # A key with this share of the rows is spread over all shuffle partitions. At most 100 can have it.
 HOT_SHARE = 0.01
 
@@ -22,25 +24,29 @@ def lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def enrich(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], how: str = "inner") -> DataFrame:
+def enrich(
+    rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
     """``lookup`` of unaggregated rows in stored tables, each given with its keys, without a hot task.
 
-    A table small enough for Spark to broadcast is joined as it is. For a larger one, a pass over the
+    A table small enough for Spark to broadcast is joined as it is. For larger ones, a pass over the
     keys finds the hot ones; their rows are salted and their table rows repeated for every salt.
     Adaptive execution alone misses copies of one row, since it looks at compressed sizes.
+
+    The salt is a hash of ``spread_by``, such as a row's id. It must vary within a key and, unlike a
+    random number, stay the same when a task is retried.
     """
-    enriched = rows
+    hot_hashes = _hot_key_hashes(rows, [tuple(keys) for table, keys in tables if not _will_be_broadcast(table)])
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for table, keys in tables:
-        if _will_be_broadcast(table):
-            enriched = lookup(enriched, table, keys, how)
-            continue
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys)), n_salts).otherwise(1)
-        # The task number is the same when a task is retried, which a random salt would not be.
-        salted = enriched.withColumn(SALT, F.spark_partition_id() % salts)
-        repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        enriched = lookup(salted, repeated, [*keys, SALT], how).drop(SALT)
-    return enriched
+        if hot := hot_hashes.get(tuple(keys)):
+            salts = F.when(F.xxhash64(*keys).isin(hot), n_salts).otherwise(1)
+            salted = rows.withColumn(SALT, F.pmod(F.hash(spread_by), salts))
+            repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            rows = lookup(salted, repeated, [*keys, SALT], how).drop(SALT)
+        else:
+            rows = lookup(rows, table, keys, how)
+    return rows
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
@@ -48,6 +54,9 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Every hot key's hash, from a fixed-size summary. The few others that slip in do no harm."""
-    return rows.select(F.xxhash64(*keys).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+def _hot_key_hashes(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
+    """For each set of keys, every hot value's hash, from fixed-size summaries. The few others do no harm."""
+    if not key_sets:
+        return {}
+    hashes = rows.select([F.xxhash64(*keys).alias(f"hash_{index}") for index, keys in enumerate(key_sets)])
+    return dict(zip(key_sets, hashes.freqItems(hashes.columns, HOT_SHARE).first()))

@@ -17,7 +17,7 @@ def exact_copies(reports: DataFrame) -> DataFrame:
     """
     digests = pin(reports.select("report_id", F.unhex(row_digest(*REPORT_TEXT_COLUMNS)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("report_id").alias("kept_report_id"), F.count("*").alias("n_copies"))
-    copies = enrich(digests, (pin(groups.where(F.col("n_copies") > 1)), ["digest"]))
+    copies = enrich(digests, (pin(groups.where(F.col("n_copies") > 1)), ["digest"]), spread_by="report_id")
     return copies.where(F.col("report_id") != F.col("kept_report_id")).drop("digest")
 
 

@@ -26,7 +26,8 @@ def implausible_aboard(crashes: DataFrame, min_crashes: int = 10, max_deviations
     distances = centred.withColumn("distance", F.abs(F.col("aboard") - F.col("median_aboard")))
     judged = with_histogram_median(distances, ["aircraft_type"], "distance", "median_deviation")
     outlying = judged.where(F.col("distance") > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
-    return enrich(counted, (pin(outlying.drop("count", "n_crashes", "distance")), ["aircraft_type", "aboard"]))
+    outlying_counts = pin(outlying.drop("count", "n_crashes", "distance"))
+    return enrich(counted, (outlying_counts, ["aircraft_type", "aboard"]), spread_by="report_id")
 
 
 def aboard_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

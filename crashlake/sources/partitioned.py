@@ -61,6 +61,10 @@ class PartitionedStore:
         folder_value = F.regexp_extract("path", r"=([^/=]*)/[^/]*\z", 1)
         return files.select("path", "length", folder_value.try_cast(self.schema[self.key].dataType).alias(self.key))
 
+    def versions(self) -> DataFrame:
+        """A hash of each partition's file names as its ``version``. Every write picks new names."""
+        return self.files().groupBy(self.key).agg(F.bit_xor(F.xxhash64("path")).alias("version"))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, so that partitions which they lack vanish."""
         self._write(rows, "static")
@@ -77,9 +81,10 @@ class PartitionedStore:
         """
         if not partitions:
             return
-        emptied = set(partitions) - self.partitions_of(rows)
+        # Spark leaves a partition that gets no rows as it was. Listings reveal those without computing rows twice.
+        before = set(self.versions().where(self.within(partitions)).collect())
         self._write(rows, "dynamic")
-        for partition in emptied:
+        for partition, _ in before.intersection(self.versions().collect()):
             self.replace_partition(partition, no_rows(self.spark, self.schema))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:

@@ -22,12 +22,6 @@ from crashlake.warehouse.models import DIMENSIONS, Star, fact_rows, staging_rows
 log = logging.getLogger(__name__)
 
 
-def _year_versions(curated: PartitionedStore) -> DataFrame:
-    """A hash of each year's file names. Every write picks new names, so it changes with the year's rows."""
-    dated = curated.files().where(F.isnotnull("year"))
-    return dated.groupBy("year").agg(F.bit_xor(F.xxhash64("path")).alias("version"))
-
-
 def _member_uses(staging: DataFrame) -> DataFrame:
     """All that the dimensions need of staging: per year, one row for each day, type and operator in a country."""
     days = staging.select("crash_date", "year").distinct()
@@ -44,7 +38,7 @@ def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     by the next.
     """
     versions_folder = lake.folder("yearly_star/versions")
-    versions = pin(_year_versions(curated))
+    versions = pin(curated.versions().where(F.isnotnull("year")))
     built = read_if_present(lake.spark, versions_folder, versions.schema)
     stale = curated.partitions_of(versions.exceptAll(built).unionByName(built.exceptAll(versions)))
     log.info("Rebuilding %d years of the star from %s", len(stale), curated.root)
@@ -58,7 +52,7 @@ def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     staging = staging_rows(curated.read().where(curated.within(stale)))
     fact = lake.external_table("fact_crashes_by_year", replace_stale_years("fact", fact_rows(staging)))
     fact.rebuild()
-    uses = replace_stale_years("member_uses", pin(_member_uses(staging))).read()
+    uses = replace_stale_years("member_uses", _member_uses(staging)).read()
     dimensions = side_by_side(lake.spark, [partial(dimension.write, uses, lake) for dimension in DIMENSIONS])
     replace_folder(versions, versions_folder)
     return Star(fact.store.read(), *dimensions)

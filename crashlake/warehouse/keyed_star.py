@@ -39,14 +39,15 @@ def write_keyed_star(crashes: DataFrame, lake: Lakehouse) -> None:
     _, aircraft, operators = side_by_side(lake.spark, writes)
 
     facts = staged.withColumns({"date_key": date_key("crash_date"), "full_type": F.col("aircraft_type_full")})
-    keyed = enrich(facts, (aircraft, ["full_type"]), (operators, ["country", "operator"]), how="left")
+    dimensions = [(aircraft, ["full_type"]), (operators, ["country", "operator"])]
+    keyed = enrich(facts, *dimensions, spread_by="report_id", how="left")
     lake.replace_table("keyed_fact", keyed.select("report_id", *KEYS, *OUTCOME_COLUMNS), "Crashes as keys and measures")
 
 
 def read_keyed_star(lake: Lakehouse) -> DataFrame:
     """The stored fact with the attributes that its keys lead to."""
     dimensions = [(lake.table(name), [key]) for key, name in KEYS.items()]
-    resolved = enrich(lake.table("keyed_fact"), *dimensions, how="left")
+    resolved = enrich(lake.table("keyed_fact"), *dimensions, spread_by="report_id", how="left")
     return resolved.withColumnsRenamed({"date": "crash_date", "full_type": "aircraft_type"})
 
 

@@ -76,13 +76,13 @@ def test_lookups_match_null_with_null_and_multiply_no_row(any_spark, how):
     rows, table = skewed_rows(any_spark), frame_of(any_spark, group=names, name=names.values())
     expected = Counter((*row, names.get(row[1])) for row in tuples(rows) if how == "left" or row[1] in names)
     assert bag(lookup(rows, table, ["group"], how)) == expected
-    assert bag(enrich(rows, (table, ["group"]), how=how)) == expected
+    assert bag(enrich(rows, (table, ["group"]), spread_by="id", how=how)) == expected
 
 
 def test_enriching_from_a_table_too_large_to_broadcast_spreads_the_hot_key(wide_spark):
-    rows, table = skewed_rows(wide_spark).repartition(16), frame_of(wide_spark, group=["hot"], name=["Hot"])
+    rows, table = skewed_rows(wide_spark).repartition(2), frame_of(wide_spark, group=["hot"], name=["Hot"])
     assert largest_task_share(lookup(rows, table, ["group"], "left")) >= 1 / 3
-    assert largest_task_share(enrich(rows, (table, ["group"]), how="left")) < 0.2
+    assert largest_task_share(enrich(rows, (table, ["group"]), spread_by="id", how="left")) < 0.2
 
 
 def test_medians_are_exact(any_spark):
