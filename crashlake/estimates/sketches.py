@@ -15,7 +15,8 @@ COUNTED_MEMBERS = ("operator", "type", "location")
 SKETCH_SIZE_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_ACCURACY = 10_000
+# A summary grows with its accuracy, and one task merges all the summaries of a maker.
+QUANTILE_ACCURACY = 1_000
 
 
 def yearly_sketches(crashes: DataFrame) -> DataFrame:

@@ -128,8 +128,10 @@ STEPS = {
         steps.check_table,
         steps.compact_curated,
         steps.refresh_models,
+        steps.apply_revisions,
         steps.flatten_files,
         steps.coarsen_files,
+        steps.upgrade_files,
         steps.describe_files,
         steps.preview_files,
     )

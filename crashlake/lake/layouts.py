@@ -65,9 +65,14 @@ def coarsen_month_layout(spark: SparkSession, data_dir: str, out_dir: str | None
     return merge_month_folders(read_table(spark, data_dir, "archive_rows"), Lakehouse.at(spark, out_dir))
 
 
+def upgrade_to_curated(typed: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Store typed rows with the derived columns added, under the year of their own date."""
+    store = lake.store("backfilled", CURATED)
+    store.replace_all(add_derived_columns(typed))
+    return store.read()
+
+
 def backfill_archive_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upgrade archived Parquet rows of any layout to the curated schema, filed by their own date."""
     archive = read_table(spark, data_dir, "archive_rows").where(is_parquet("file_path"))
-    store = Lakehouse.at(spark, out_dir).store("backfilled", CURATED)
-    store.replace_all(add_derived_columns(archive))
-    return store.read()
+    return upgrade_to_curated(archive, Lakehouse.at(spark, out_dir))

@@ -1,5 +1,7 @@
 """Clusters of reports that tell of the same accident or the same airframe."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def _cluster_members(clues: DataFrame, groups: DataFrame, keys: list[str]) -> Da
     return enrich(members, (pin(clusters), ["component"]), spread_by="report_id").drop("component")
 
 
-def accident_clusters(crashes: DataFrame) -> DataFrame:
+def accident_clusters(crashes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cluster crashes at most a day apart that share their registration, or their operator and location."""
     operator, location = (F.lower(F.trim(name)) for name in ("operator", "location"))
     clues = _clues(crashes, _mark("registration"), (operator, location))
@@ -61,6 +63,7 @@ def accident_clusters(crashes: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "report_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
         F.coalesce("first_date", "crash_date").alias("first_date"),
+        *keep,
     )
 
 
@@ -71,7 +74,7 @@ def same_crash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_totals(crashes: DataFrame) -> DataFrame:
     """Yearly totals as reported, and with each accident counted once at the highest toll reported for it."""
-    told = accident_clusters(crashes).join(crashes.select("report_id", "fatalities"), "report_id")
+    told = accident_clusters(crashes, keep=["fatalities"])
     accidents = told.groupBy("cluster_id", F.year("first_date").alias("year")).agg(
         F.count("*").alias("n_reports"),
         F.sum("fatalities").alias("reported_fatalities"),

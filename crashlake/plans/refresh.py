@@ -68,9 +68,8 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     side_by_side(spark, [mart.run for mart in marts])
     survival.run()
 
-    raw_totals = spark.range(1).select(F.lit(raw.layer), F.lit(landed.get["n_rows"]), F.lit(None))
-    stored_totals = map(_layer_totals, [curated, catalog, staging, *marts, survival])
-    return reduce(DataFrame.unionByName, stored_totals, raw_totals.toDF("layer", "n_rows", "fatalities"))
+    raw_totals = spark.sql("SELECT 'raw' AS layer, :n_rows AS n_rows, NULL AS fatalities", args=landed.get)
+    return reduce(DataFrame.unionByName, map(_layer_totals, [curated, catalog, staging, *marts, survival]), raw_totals)
 
 
 def resumable_stages(data_dir: str, lake: Lakehouse) -> list[Stage]:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlake.lake.archive_audits import file_previews
 from crashlake.lake.compaction import compact_store
 from crashlake.lake.file_schemas import first_file_columns
-from crashlake.lake.layouts import flatten_nested_layout, merge_month_folders
+from crashlake.lake.layouts import flatten_nested_layout, merge_month_folders, upgrade_to_curated
 from crashlake.lake.table_audit import audit_table
-from crashlake.schemas import RAW_COLUMNS
+from crashlake.revisions.merge import ReportStore, merge_and_count
+from crashlake.schemas import INPUT_TABLES, RAW_COLUMNS, TYPED
+from crashlake.sources.drifted import read_drifted
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.raw_csv import read_raw_csv
 from crashlake.sources.stored_files import list_objects, read_with_origin
 from crashlake.warehouse.catalog_table import curated_table
 from crashlake.warehouse.curation import curated_store, store_curated
+from crashlake.warehouse.incremental import refresh_star
 from crashlake.warehouse.landing import RAW_FOLDER, land_reports
 from crashlake.warehouse.models import build_models
 
@@ -76,6 +79,20 @@ def refresh_models(spark: SparkSession, out_dir: str, min_year: int | None = Non
     return build_models(curated_store(lake).read(), lake, min_year).fact
 
 
+def apply_revisions(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Merge a further Parquet feed into the stored reports and the yearly star, and report every year.
+
+    The store is the one that ``merge_revisions`` has set up. Only the years that the feed touches are rewritten.
+    """
+    lake = Lakehouse.at(spark, out_dir)
+    store = ReportStore(lake)
+    feed = spark.read.schema(INPUT_TABLES["report_revisions"]).parquet(source)
+    years = merge_and_count(store, feed)
+    store.set_aside_unusable(feed)
+    refresh_star(store.reports, lake)
+    return years
+
+
 def flatten_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Rewrite the ``Year=Y/data.parquet/`` files under a folder into plain year folders."""
     return flatten_nested_layout(read_with_origin(spark, source), Lakehouse.at(spark, out_dir))
@@ -86,6 +103,15 @@ def coarsen_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     return merge_month_folders(read_with_origin(spark, source), Lakehouse.at(spark, out_dir))
 
 
+def upgrade_files(spark: SparkSession, sources: str, out_dir: str) -> DataFrame:
+    """Upgrade older editions of typed files to one store in the curated schema.
+
+    ``sources`` lists their folders, separated by commas. Each may have its own column case and types.
+    """
+    editions = {folder: folder for folder in sources.split(",")}
+    return upgrade_to_curated(read_drifted(spark, editions, TYPED), Lakehouse.at(spark, out_dir))
+
+
 def describe_files(spark: SparkSession, source: str) -> DataFrame:
     """List the columns and types of the first Parquet file in every folder under a path, from its footer."""
     return first_file_columns(list_objects(spark, source))

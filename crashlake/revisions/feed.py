@@ -54,8 +54,7 @@ def monthly_lateness(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("newest_seen") > F.col("revised_at")).alias("n_overtaken"),
         F.max(lag_seconds()).alias("max_lag"),
     )
-    by_month = revisions.withColumn("received_month", utc_month("received_at"))
-    medians = exact_median(by_month, ["received_month"], lag_seconds(), "median_lag")
+    medians = exact_median(arrivals, ["received_month"], lag_seconds(), "median_lag")
     return counts.join(medians, "received_month", "left").select(
         "received_month", "n_revisions", "n_unstamped", "n_late", "n_overtaken", "median_lag", "max_lag"
     )

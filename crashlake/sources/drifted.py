@@ -29,7 +29,7 @@ def read_drifted(spark: SparkSession, folders: Mapping[str, str], declared: Stru
     """
 
     def read_set(variant: str, folder: str) -> DataFrame:
-        stored = spark.read.parquet(folder)
+        stored = spark.read.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
         return stored.select(*declared_columns(stored, declared), F.lit(variant).alias("variant"))
 
     return reduce(DataFrame.unionByName, [read_set(variant, folder) for variant, folder in folders.items()])

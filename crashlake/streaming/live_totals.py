@@ -23,6 +23,7 @@ from crashlake.warehouse.curation import curate
 
 VERSION = columns(report_id=LONG, revised_at=INSTANT, revision_id=LONG, present=FLAG)
 TOTALS = columns(year=INT, crash_severity=TEXT, n_crashes=LONG, aboard=LONG, fatalities=LONG)
+TOTAL_KEY, HEAD_COUNTS = ("year", "crash_severity"), ("aboard", "fatalities")
 
 # The published reports are stored as the batch before the stream's first.
 PUBLISHED_BATCH = -1
@@ -34,15 +35,15 @@ def _versions(lake: Lakehouse) -> PartitionedStore:
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
     counted = versions.where(F.col("present") & F.isnotnull("year")).withColumn("n_crashes", F.lit(1))
-    measures = [(sign * F.col(name).cast("long")).alias(name) for name in ("n_crashes", "aboard", "fatalities")]
-    return counted.select("year", "crash_severity", *measures)
+    measures = [(sign * F.col(name).cast("long")).alias(name) for name in ("n_crashes", *HEAD_COUNTS)]
+    return counted.select(*TOTAL_KEY, *measures)
 
 
 def _book(lake: Lakehouse, batch_id: int, entries: DataFrame) -> None:
     """Add ``entries`` to the totals that the batch before left, which a repeated batch finds unchanged."""
     history = batch_store(lake, "live_totals_by_batch", TOTALS)
     carried = history.read_partition(batch_id - 1).drop("batch").unionByName(entries)
-    totals = carried.groupBy("year", "crash_severity").agg(*known_sums("n_crashes", "aboard", "fatalities"))
+    totals = carried.groupBy(*TOTAL_KEY).agg(*known_sums("n_crashes", *HEAD_COUNTS))
     history.replace_partition(batch_id, totals.where(F.col("n_crashes") > 0))
     replace_folder(history.read_partition(batch_id).drop("batch"), lake.folder("live_totals"))
 
@@ -65,8 +66,9 @@ def live_totals_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     versions = _versions(lake)
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        deciding = deciding_revisions(arrived).withColumn("present", is_upsert())
-        affected = stored_before(versions, batch_id).join(deciding, "report_id", "left_semi")
+        deciding = pin(deciding_revisions(arrived).withColumn("present", is_upsert()))
+        booked = stored_before(versions, batch_id).select(*VERSION.names, *TOTAL_KEY, *HEAD_COUNTS)
+        affected = booked.join(deciding, "report_id", "left_semi")
         standing = pin(latest_row(affected, ["report_id"], REVISION_ORDER))
         changes = later_than(deciding, standing, ["report_id"], REVISION_ORDER)
         versions.replace_partition(batch_id, curate(changes, keep=VERSION.names))

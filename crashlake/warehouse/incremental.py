@@ -5,6 +5,7 @@ it, so each year also stores the members that it uses and the dimensions are reb
 """
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from crashlake.warehouse.models import DIMENSIONS, Star, fact_rows, staging_rows
 
 log = logging.getLogger(__name__)
 
+# Tables of their own, so that a fully rebuilt star in the same lakehouse keeps the dimensions of its fact.
+YEARLY_FACT = "yearly_fact_crashes"
+YEARLY_DIMENSIONS = tuple(replace(dimension, name=f"yearly_{dimension.name}") for dimension in DIMENSIONS)
+
 
 def _member_uses(staging: DataFrame) -> DataFrame:
     """All that the dimensions need of staging: per year, one row for each day, type and operator in a country."""
@@ -37,22 +42,22 @@ def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     The first call builds every year. Versions are recorded last, so a call that fails is made up for
     by the next.
     """
-    versions_folder = lake.folder("yearly_star/versions")
+    versions_folder = lake.folder("yearly_versions")
     versions = pin(curated.versions().where(F.isnotnull("year")))
     built = read_if_present(lake.spark, versions_folder, versions.schema)
     stale = curated.partitions_of(versions.exceptAll(built).unionByName(built.exceptAll(versions)))
     log.info("Rebuilding %d years of the star from %s", len(stale), curated.root)
 
     def replace_stale_years(name: str, rows: DataFrame) -> PartitionedStore:
-        store = lake.store(f"yearly_star/{name}", rows.schema.toNullable())
+        store = lake.store(name, rows.schema.toNullable())
         make_folder(lake.spark, store.root)
         store.replace_partitions(stale, rows)
         return store
 
     staging = staging_rows(curated.read().where(curated.within(stale)))
-    fact = lake.external_table("fact_crashes_by_year", replace_stale_years("fact", fact_rows(staging)))
+    fact = lake.external_table(YEARLY_FACT, replace_stale_years(YEARLY_FACT, fact_rows(staging)))
     fact.rebuild()
-    uses = replace_stale_years("member_uses", _member_uses(staging)).read()
-    dimensions = side_by_side(lake.spark, [partial(dimension.write, uses, lake) for dimension in DIMENSIONS])
+    uses = replace_stale_years("yearly_member_uses", _member_uses(staging)).read()
+    dimensions = side_by_side(lake.spark, [partial(dimension.write, uses, lake) for dimension in YEARLY_DIMENSIONS])
     replace_folder(versions, versions_folder)
     return Star(fact.store.read(), *dimensions)

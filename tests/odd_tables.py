@@ -22,7 +22,8 @@ def _reports():
         "ground": [None, "", "x", "-3", "2147483647"],
         "location": [
             *(None, "", "Open Sea", "Town,", "Town, ", "Town,\tArland", "A, B,  arland ", "Town, Old Name 9"),
-            *("Town, Loopshire", "Town, Orphan", "Town, Twin", "Town, Nowhere", "Town, Hill District", "Town, Mainland"),
+            *("Town, Loopshire", "Town, Orphan", "Town, Twin", "Town, Nowhere", "Town, Hill District"),
+            "Town, Mainland",
         ],
         "operator": [
             *(None, "", " ", "BLUE AIRWAYS", " blue  airways", "Blue Airway", "Glue Airway", "Blue Airwyas"),
@@ -142,6 +143,11 @@ def _archive():
     return [{"file_path": path, "row_no": 2 * n, **row} for path, rows in files.items() for n, row in enumerate(rows)]
 
 
+def _head_counts():
+    counts = [("A", 3, 1), ("A", 3, 1), (None, 0, 0), ("", 4, -1), ("B", 2, 5), ("B", None, 1)]
+    return [dict(zip(("aircraft_type", "aboard", "survivors"), entry)) for entry in counts]
+
+
 def _objects():
     keys = [
         *("t/year=1990/a.parquet", "t/Year=1990/a.parquet", "t/Year=1991/Month=1/a.parquet", "t/year=1992/"),
@@ -162,7 +168,8 @@ def _objects():
 
 def _tables():
     declared = column_list(("Crash_Date", "DATE"), ("aboard", "int"))
-    locations = [("s", "t", "t/"), ("other", "t", "t"), ("s", "inner", "t/inner"), ("s", "gone", "gone/"), ("s", "e", "")]
+    locations = [("s", "t", "t/"), ("other", "t", "t"), ("s", "inner", "t/inner")]
+    locations += [("s", "gone", "gone/"), ("s", "e", "")]
     return [
         {"schemaname": schema, "tablename": table, "location": location, "declared_schema": declared}
         for schema, table, location in locations
@@ -201,10 +208,7 @@ ODD_TABLES = {
     "report_revisions": _revisions(),
     "landed_files": _landings(),
     "archive_rows": _archive(),
-    "survival_counts": [
-        {"aircraft_type": maker, "aboard": aboard, "survivors": survivors}
-        for maker, aboard, survivors in [("A", 3, 1), ("A", 3, 1), (None, 0, 0), ("", 4, -1), ("B", 2, 5), ("B", None, 1)]
-    ],
+    "survival_counts": _head_counts(),
     "lake_objects": _objects(),
     "catalog_tables": _tables(),
     "catalog_partitions": _partitions(),

@@ -55,15 +55,15 @@ def test_unusable_revisions_are_listed_once(spark, store):
 
 def test_a_yearly_refresh_equals_a_full_rebuild_and_spares_unchanged_years(spark, store, lake):
     refresh_star(store.reports, lake)
-    untouched = data_files(lake.folder("yearly_star/fact/year=1992"))
+    untouched = data_files(lake.folder("yearly_fact_crashes/year=1992"))
     store.merge(frame(spark, "report_revisions", FEED))
     star = refresh_star(store.reports, lake)
 
     staging = staging_rows(store.reports.read())
     assert [bag(rows) for rows in star] == [bag(mart.build(staging)) for mart in MARTS]
-    assert bag(lake.table("fact_crashes_by_year")) == bag(star.fact)
+    assert bag(lake.table("yearly_fact_crashes")) == bag(star.fact)
     assert {operator for _, operator in tuples(star.operators)} == {"Blue Airways", "Newcomer"}
-    assert untouched and data_files(lake.folder("yearly_star/fact/year=1992")) == untouched
+    assert untouched and data_files(lake.folder("yearly_fact_crashes/year=1992")) == untouched
 
 
 def test_new_operators_get_higher_keys_and_stored_keys_never_change(any_spark, odd_dir, tmp_path):

@@ -9,8 +9,10 @@ from pyarrow import parquet
 from crashlake.cli import build_parser, main
 from crashlake.jobs import COMMANDS
 from crashlake.plans import steps
+from crashlake.revisions.merge import ReportStore
+from crashlake.schemas import CURATED
 from crashlake.warehouse.curation import curate, curated_store
-from tests.support import bag, data_files, frame, report, tuples
+from tests.support import bag, data_files, frame, report, revision, tuples, write_tables
 
 EXPORT = (
     "index,Date,Location,Operator,Type,Aboard,Fatalities,Ground,Summary\n"
@@ -65,6 +67,18 @@ def test_a_dataset_lands_with_its_own_columns_and_can_be_curated(spark, lake, tm
     assert tuples(steps.curate_csv(spark, lake.root).select("aircraft_maker", "survivors")) == [("D", 7)]
 
 
+def test_further_revisions_reach_the_yearly_star_and_leave_the_full_one_alone(spark, export, lake, tmp_path):
+    steps.curate_csv(spark, lake.root, export)
+    steps.refresh_models(spark, lake.root)
+    ReportStore(lake).load(frame(spark, "crash_reports", [report(1), report(2, date="01/01/1991")]))
+    feed_dir = write_tables(tmp_path / "feed", report_revisions=[revision(1, 1, 5, "delete")])
+
+    years = steps.apply_revisions(spark, f"{feed_dir}/report_revisions.parquet", lake.root)
+    assert sorted(tuples(years.select("year", "rows_after", "rewritten"))) == [(1990, 0, True), (1991, 1, False)]
+    assert tuples(lake.table("yearly_dim_date").select("year")) == [(1991,)]
+    assert sorted(tuples(lake.table("dim_date").select("year"))) == [(1990,), (2009,)]
+
+
 def test_nested_files_move_with_all_their_columns_and_a_rerun_adds_nothing(spark, old_files, lake):
     steps.flatten_files(spark, str(old_files), lake.root)
     moved = steps.flatten_files(spark, str(old_files), lake.root).select("Operator", "Aboard", "Route", "year")
@@ -79,6 +93,12 @@ def test_month_folders_become_a_column(spark, old_files, lake):
     assert [name.split("/")[:-1] for name in data_files(lake.folder("coarsened"))] == [["year=1981"]]
 
 
+def test_editions_with_different_columns_are_upgraded_together(spark, old_files, lake):
+    upgraded = steps.upgrade_files(spark, f"{old_files}/Year=1990,{old_files}/Year=1991", lake.root)
+    assert upgraded.schema == CURATED
+    assert dict(tuples(upgraded.select("operator", "aboard"))) == {"A": 1, "B": 2, "C": None}
+
+
 def test_files_are_described_from_their_footers_and_previewed(spark, old_files):
     first_rows = steps.preview_files(spark, str(old_files / "Year=1981/Month=1/a.parquet"))
     assert sorted(tuples(first_rows.select("Operator", "file_rows"))) == [(operator, 7) for operator in "EFGHI"]

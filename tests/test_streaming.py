@@ -10,6 +10,7 @@ from crashlake.jobs import JOBS
 from crashlake.scratch import SHARED_FOLDER_SETTING
 from crashlake.specs import spec_sql
 from crashlake.streaming.arrivals import BATCH_FILES_SETTING
+from crashlake.streaming.live_totals import read_live_reports, stream_revised_totals
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_table, run_sql
 
@@ -55,3 +56,8 @@ def test_shuffled_arrivals_restarts_and_a_repeated_batch_change_nothing(spark, o
     assert_same_table(deliver_and_run(3).toArrow(), run_sql(spec_sql(name), odd_dir))
     assert len(list(Path(out_dir).glob("stream_progress/*/commits/[0-9]*"))) == N_FILES
     assert set(scratch.iterdir()) == scratch_before
+
+
+def test_the_live_reports_equal_the_batch_merge(spark, odd_dir, lake):
+    stream_revised_totals(spark, odd_dir, lake.root)
+    assert_same_table(read_live_reports(lake).toArrow(), run_sql(spec_sql("merge_revisions"), odd_dir))
