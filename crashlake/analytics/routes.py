@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.basics import known_sums
-from crashlake.functions.derived import stops_of
+from crashlake.functions.derived import STOP_SEPARATOR, stops_of
 from crashlake.warehouse.curation import read_crashes
 
 
 def leg_tolls(crashes: DataFrame) -> DataFrame:
     """Totals per directed leg between two different stops. A crash counts once on each leg of its route."""
     routed = crashes.where(F.isnotnull("route")).withColumn("stops", stops_of("route"))
-    legs = F.transform(
-        "stops", lambda stop, index: F.struct(stop.alias("origin"), F.get("stops", index + 1).alias("destination"))
-    )
-    flown = routed.select("operator", "crash_date", "fatalities", F.inline(F.array_distinct(legs)))
+    # Legs are made distinct as texts: Spark hashes those, whereas it compares structs in pairs.
+    legs = F.transform("stops", lambda stop, index: F.concat(stop, F.lit(STOP_SEPARATOR), F.get("stops", index + 1)))
+    ends = F.split("leg", STOP_SEPARATOR, 2)
+    flown = routed.withColumn("leg", F.explode(F.array_distinct(legs)))
     return (
-        flown.where(F.col("origin") != F.col("destination"))
+        flown.withColumns({"origin": ends[0], "destination": ends[1]})
+        .where(F.col("origin") != F.col("destination"))
         .groupBy("origin", "destination")
         .agg(
             F.count("*").alias("n_crashes"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crashlake.functions.basics import ColumnOrName, as_column, percent
 
 SEVERITIES = ("None", "Low", "Medium", "High")
+STOP_SEPARATOR = " - "
 
 # "Medium" starts at 5% of those aboard killed and "High" at 30%, after rounding half up to one
 # decimal. These are the smallest unrounded shares that reach them.
@@ -45,4 +46,4 @@ def has_plausible_counts() -> Column:
 
 def stops_of(route: ColumnOrName) -> Column:
     """The stops of a route written as "A - B - C", less outer spaces and empty ones."""
-    return F.array_remove(F.transform(F.split(route, " - "), lambda stop: F.trim(stop)), "")
+    return F.array_remove(F.transform(F.split(route, STOP_SEPARATOR), lambda stop: F.trim(stop)), "")

@@ -28,16 +28,25 @@ def first_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_file_columns(read_table(spark, data_dir, "lake_objects"))
 
 
-def _comparable(column_list: str) -> Column:
+def _with_type_map(rows: DataFrame, column_list: str, name: str) -> DataFrame:
+    """Add a lower-cased map of column to type. Incomplete entries are skipped; of repeats the first counts."""
+
+    def numbered(column: Column, position: Column) -> Column:
+        return F.struct(F.lower(column["name"]).alias("name"), position, F.lower(column["dtype"]).alias("dtype"))
+
+    def is_first(column: Column, index: Column) -> Column:
+        return ~column["name"].eqNullSafe(F.get(name, index - 1)["name"])
+
     complete = F.filter(column_list, lambda column: column["name"].isNotNull() & column["dtype"].isNotNull())
-    return F.transform(
-        complete,
-        lambda column: F.struct(F.lower(column["name"]).alias("name"), F.lower(column["dtype"]).alias("dtype")),
+    return (
+        rows.withColumn(name, F.sort_array(F.transform(complete, numbered)))
+        .withColumn(name, F.filter(name, is_first))
+        .withColumn(name, F.map_from_arrays(f"{name}.name", f"{name}.dtype"))
     )
 
 
-def _type_in(column_list: str, name: str) -> Column:
-    return F.get(F.filter(column_list, lambda column: column["name"] == F.col(name)), 0)["dtype"]
+def _both_types(_column_name: Column, stored: Column, declared: Column) -> Column:
+    return F.struct(stored.alias("file_type"), declared.alias("declared_type"))
 
 
 def column_differences(objects: DataFrame, tables: DataFrame) -> DataFrame:
@@ -51,14 +60,14 @@ def column_differences(objects: DataFrame, tables: DataFrame) -> DataFrame:
         .groupBy(folder_of("object_key").alias("folder"), "file_schema")
         .agg(F.count("*").alias("n_files"), F.min("object_key").alias("first_key"))
     )
-    roots = table_roots(tables).withColumn("declared", _comparable("declared_schema"))
+    roots = _with_type_map(table_roots(tables), "declared_schema", "declared")
     under_tables = lookup(with_ancestors(per_folder), roots.select("root"), ["root"], "left_semi")
-    per_root = under_tables.groupBy("root", "file_schema").agg(*totals).withColumn("stored", _comparable("file_schema"))
+    per_root = _with_type_map(under_tables.groupBy("root", "file_schema").agg(*totals), "file_schema", "stored")
+    every_column = F.explode(F.map_zip_with("stored", "declared", _both_types)).alias("column_name", "types")
     compared = (
         lookup(per_root, roots, ["root"])
-        .withColumn("column_name", F.explode(F.array_union("declared.name", "stored.name")))
-        .withColumn("file_type", _type_in("stored", "column_name"))
-        .withColumn("declared_type", _type_in("declared", "column_name"))
+        .select(*TABLE_KEY, "n_files", "first_key", every_column)
+        .select("*", "types.*")
         .where(~F.col("file_type").eqNullSafe(F.col("declared_type")))
     )
     issue = F.when(F.isnull("file_type"), "missing").when(F.isnull("declared_type"), "extra").otherwise("retyped")
