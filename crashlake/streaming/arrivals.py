@@ -8,14 +8,16 @@ from crashlake.schemas import INPUT_TABLES
 # A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
 BATCH_FILES_SETTING = "spark.crashlake.maxFilesPerBatch"
 DEFAULT_BATCH_FILES = 10_000
+# By default Spark skips a file that is a week older than the newest, such as one restored from a backup.
+ANY_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of an input table, those present and those to come, read in place in its declared schema."""
     batch_files = spark.conf.get(BATCH_FILES_SETTING, str(DEFAULT_BATCH_FILES))
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", batch_files)
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=ANY_FILE_AGE)
     # The braces make the path a glob. Without them Spark refuses a table that is a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def drain(writer: DataStreamWriter) -> None:

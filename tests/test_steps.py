@@ -1,13 +1,14 @@
 """The single steps on real files, and the command line that offers them."""
 
 import json
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
 from crashlake.cli import build_parser, main
-from crashlake.jobs import COMMANDS
+from crashlake.jobs import COMMANDS, JOBS
 from crashlake.plans import steps
 from crashlake.revisions.merge import ReportStore
 from crashlake.schemas import CURATED
@@ -129,6 +130,13 @@ def test_every_command_explains_itself(name, capsys):
     assert COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_command():
+    root = Path(__file__).parents[1]
+    for document, names in {"README.md": COMMANDS, "docs/jobs.md": JOBS}.items():
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_passes_typed_options_and_saves_the_result(export, tmp_path):
     main(["curate_csv", "--source", export, "--out-dir", f"{tmp_path}/lake", "--multi-line"])

@@ -1,5 +1,6 @@
 """Every stream must end at its batch result, however its rows arrive and wherever it is stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from crashlake.scratch import SHARED_FOLDER_SETTING
 from crashlake.specs import spec_sql
 from crashlake.streaming.arrivals import BATCH_FILES_SETTING
 from crashlake.streaming.live_totals import read_live_reports, stream_revised_totals
+from crashlake.streaming.reports import stream_curate_reports
 from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, assert_same_table, run_sql
+from tests.support import arrow_table, assert_same_table, report, run_sql, tuples
 
 STREAMED_TABLES = {
     "stream_curate_reports": "crash_reports",
@@ -61,3 +63,13 @@ def test_shuffled_arrivals_restarts_and_a_repeated_batch_change_nothing(spark, o
 def test_the_live_reports_equal_the_batch_merge(spark, odd_dir, lake):
     stream_revised_totals(spark, odd_dir, lake.root)
     assert_same_table(read_live_reports(lake).toArrow(), run_sql(spec_sql("merge_revisions"), odd_dir))
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path, lake):
+    inbox = tmp_path / "crash_reports.parquet"
+    inbox.mkdir()
+    parquet.write_table(arrow_table("crash_reports", [report(1)]), inbox / "recent.parquet")
+    stream_curate_reports(spark, str(tmp_path), lake.root)
+    parquet.write_table(arrow_table("crash_reports", [report(2)]), inbox / "restored.parquet")
+    os.utime(inbox / "restored.parquet", (1, 1))
+    assert sorted(tuples(stream_curate_reports(spark, str(tmp_path), lake.root).select("report_id"))) == [(1,), (2,)]
