@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.basics import is_filled, known_sums
 from crashlake.operators.components import with_component
-from crashlake.operators.day_runs import with_run_start
+from crashlake.operators.day_runs import days_to_nearest, with_run_start
 from crashlake.operators.lookup import enrich
 from crashlake.operators.ordered import position, scan_groups
 from crashlake.scratch import pin
@@ -15,6 +15,8 @@ from crashlake.warehouse.curation import read_crashes
 
 # A clue is a pair of texts. Crashes that share one belong together.
 CLUE = ["clue", "qualifier"]
+# Reports of one accident may differ by this much in their date, as local time and UTC do.
+MAX_DAYS_APART = 1
 
 
 def _mark(text: str) -> Column:
@@ -53,8 +55,11 @@ def accident_clusters(crashes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     clues = _clues(crashes, _mark("registration"), (operator, location))
     day = [*CLUE, "crash_date"]
     days = clues.groupBy(day).agg(F.min("report_id").alias("least_id"), F.count("*").alias("n_crashes"))
+    # Most crashes have no partner, and need not go through the further windows.
+    has_partner = (F.col("n_crashes") > 1) | (days_to_nearest(CLUE, "crash_date") <= MAX_DAYS_APART)
+    linked_days = days.withColumn("has_partner", has_partner).where("has_partner")
     run = Window.partitionBy(*CLUE, "run_start")
-    groups = with_run_start(days, CLUE, "crash_date", max_gap_days=1).select(
+    groups = with_run_start(linked_days, CLUE, "crash_date", MAX_DAYS_APART).select(
         *day, F.min("least_id").over(run).alias("group"), F.sum("n_crashes").over(run).alias("group_size")
     )
     members = _cluster_members(clues, groups, day)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,9 @@ def with_run_start(days: DataFrame, keys: Sequence[str], day: str, max_gap_days:
     continues = F.datediff(day, F.lag(day).over(by_day)) <= max_gap_days
     opened = days.withColumn("run_start", F.when(continues, None).otherwise(F.col(day)))
     return opened.withColumn("run_start", F.max("run_start").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def days_to_nearest(keys: Sequence[str], day: str) -> Column:
+    """Window over one row per group and day: the distance to the nearest other day; null without one."""
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    return F.least(F.datediff(day, F.lag(day).over(by_day)), F.datediff(F.lead(day).over(by_day), day))
