@@ -10,6 +10,10 @@ STARTUP_SETTINGS = {
     # Reports come roughly in date order, so a task sends most of its rows to one year. Spark has to
     # record the true size of such a shuffle block, not an average, to split the year evenly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The stages of a refresh generate much the same code. No job adds jars of its own, so they can
+    # share one class loader and keep what they have compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_DEFAULTS = {
@@ -40,6 +44,8 @@ def _sized_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # A local disk lists a century of year folders faster than a job to list them can start.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Even a few rows make a file per year, which one task would have to write one after the other.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
 
 
