@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.lookup import enrich
-from crashlake.scratch import pin
+from crashlake.scratch import pin, pin_counted, unpin
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,11 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     grow with the logarithm of the largest component, and finished components drop out at once
     (Bögeholz, Brand and Todor: In-database connected component analysis, 2020).
     """
-    edges = pin(_simple_edges(links))
+    edges, n_edges = pin_counted(_simple_edges(links))
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
+    while n_edges:
         merges = pin(_merges(edges, seed=len(passes)))
-        edges = pin(_simple_edges(_relabel(edges, ["a", "b"], merges)))
+        contracted, n_edges = pin_counted(_simple_edges(_relabel(edges, ["a", "b"], merges)))
+        unpin(edges)
+        edges = contracted
         passes.append(merges)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")

@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crashlake.sources.filesystem import hadoop_path
 
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Kept per thread, so that jobs and micro-batches running side by side never clean up after each other.
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+_pinned_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
@@ -48,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     return _single_machine_folder()
 
@@ -56,13 +60,13 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder in the shared scratch space."""
     folder = f"{shared_folder(spark)}/crashlake-{label}-{uuid.uuid4().hex}"
+    at_scope_end(lambda: _remove_fresh_folder(spark, folder))
+    return folder
 
-    def remove() -> None:
-        filesystem, path = hadoop_path(spark, folder)
-        filesystem.delete(path, True)
 
-    at_scope_end(remove)
-    return folder
+def _remove_fresh_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.delete(path, True)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -74,4 +78,18 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "pinned")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _pinned_folders[table] = folder
+    return table
+
+
+def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``pin``, with the number of rows, which is taken during the write and costs no job of its own."""
+    written = Observation()
+    table = pin(rows.observe(written, F.count(F.lit(1)).alias("n_rows")))
+    return table, written.get["n_rows"]
+
+
+def unpin(table: DataFrame) -> None:
+    """Free the space of a table that ``pin`` returned and that nothing will read again."""
+    _remove_fresh_folder(table.sparkSession, _pinned_folders.pop(table))
