@@ -96,7 +96,8 @@ def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text")).distinct()
     size = F.octet_length("item_id") + F.octet_length("text")
     placed = scan_groups(items, [], ["item_id", "text"], offset=sum_before(size))
-    parted = pin(placed.select("item_id", text_bytes().alias("text"), F.floor(F.col("offset") / max_bytes).alias("part")))
+    in_part = F.floor(F.col("offset") / max_bytes).alias("part")
+    parted = pin(placed.select("item_id", text_bytes().alias("text"), in_part))
     parts = sorted(parted.agg(F.collect_set("part")).first()[0]) or [0]
     return [parted.where(F.col("part") == part).drop("part") for part in parts]
 

@@ -7,6 +7,7 @@ n-grams share a context or a suffix, which is why no window or join here has a h
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,10 +58,10 @@ def _adjusted_counts(counts: DataFrame, model: Sequence[str], order: int) -> Dat
 
 def _discounts() -> Column:
     """Aggregate: what is taken off a count of 0, 1, 2 and more, from the numbers of n-grams seen 1 to 4 times."""
-    seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
+    seen = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
     rarity = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = {times: times - (times + 1) * rarity * F.try_divide(seen[times + 1], seen[times]) for times in (1, 2, 3)}
-    usable = reduce(Column.__and__, [(estimate > 0) & (estimate < times) for times, estimate in estimates.items()])
+    estimates = {k: k - (k + 1) * rarity * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)}
+    usable = reduce(and_, [(estimate > 0) & (estimate < k) for k, estimate in estimates.items()])
     return F.when(usable, F.array(F.lit(0.0), *estimates.values())).otherwise(F.lit([0.0, *FALLBACK_DISCOUNTS]))
 
 

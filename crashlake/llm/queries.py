@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.llm.chat import format_chats, link_quotations
+from crashlake.llm.credentials import BASE_KINDS, WEAK_KINDS, find_secrets
 from crashlake.llm.decontamination import find_contamination
+from crashlake.llm.embedding_dedup import embedding_groups
 from crashlake.llm.mixing import Mix, cyclic_weights, plan_mix
+from crashlake.llm.pii import find_pii, label_by_patterns, train_tagger
+from crashlake.llm.pii_patterns import KINDS
 from crashlake.llm.quality import classify_quality
 from crashlake.llm.rows import read_corpus, text_bytes, text_digest
 from crashlake.llm.sharding import assign_shards, record_size
 from crashlake.llm.simhash import simhash_groups
+from crashlake.llm.spans import summarise_spans
+from crashlake.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules, site_rules, url_tokens
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
@@ -16,6 +23,17 @@ MAX_EPOCHS = 2
 
 N_SHARDS = 24
 
+SITE_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
+
+# Pages come without labels. These words in a host label it as unwanted, and mining finds what goes with them.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
+
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of the documents that are labelled as good."""
@@ -64,3 +82,32 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = assign_shards(records, N_SHARDS, size=F.col("size"), group=F.col("digest"))
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by patterns and by a tagger that was trained on their matches."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return summarise_spans(find_pii(docs, train_tagger(label_by_patterns(docs))), list(KINDS))
+
+
+def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, with the weaker parts that complete them to a credential."""
+    return summarise_spans(find_secrets(read_corpus(spark, data_dir).select("doc_id", "text")), BASE_KINDS, WEAK_KINDS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by the site rules or else by rules mined from unwanted hosts."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    unwanted = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
+    mined = mine_url_rules(pages.withColumn("blocked", unwanted))
+    return filter_urls(pages, site_rules(spark, SITE_RULES), mined).drop("url")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates under its label, and the smallest id in their group."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a list of messages in reply order, without quotations."""
+    return format_chats(link_quotations(read_corpus(spark, data_dir, "conversations")))

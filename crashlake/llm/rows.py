@@ -32,6 +32,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` for Python code, which could not decode it if any of its bytes were not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_bytes() -> Column:
     return whole_text().cast("binary")
 

@@ -98,9 +98,11 @@ def _range_index(ranges: list[KeyRange]) -> Column:
     """The index of the last range that starts at or before ``key``, by binary search."""
     starts = _numbers(each.start for each in ranges)
     strides = F.lit([1 << power for power in reversed(range(len(ranges).bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: at + F.when(F.get(starts, at + stride) <= F.col("key"), stride).otherwise(0)
-    )
+
+    def advanced(index: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, index + stride) <= F.col("key"), index + stride).otherwise(index)
+
+    return F.aggregate(strides, F.lit(0), advanced)
 
 
 def _balanced_ranges(keys: DataFrame, n_shards: int) -> list[KeyRange]:
