@@ -6,7 +6,7 @@ something also takes ``out_dir``. A step takes paths instead of the input tables
 
 from crashlake.analytics import aircraft, airlines, narratives, routes, tolls, trends
 from crashlake.estimates import audit, forecast, head_counts, outcomes, segments, sketches, themes
-from crashlake.lake import archive_audits, compaction, file_schemas, layouts, partitions, table_audit
+from crashlake.lake import archive_audits, compaction, file_schemas, layouts, orphans, partitions
 from crashlake.matching import countries, crash_links, operator_names
 from crashlake.plans import refresh, steps
 from crashlake.quality import date_recovery, duplicates, key_checks, outliers, profiling, quarantine, severity_audit
@@ -14,6 +14,7 @@ from crashlake.revisions import feed, history, merge, operator_dimension, restat
 from crashlake.streaming import discovery, feed_monitors, landings, live_totals, reports
 from crashlake.warehouse import (
     catalog_table,
+    consolidation,
     curation,
     deliveries,
     documentation,
@@ -28,8 +29,10 @@ JOBS = {
     for job in (
         refresh.full_refresh,
         refresh.resumable_refresh,
+        catalog_table.build_models_from_catalog,
         catalog_table.drop_table_partitions,
         catalog_table.rebuild_catalog_table,
+        consolidation.consolidate_crash_sources,
         curation.curate_reports,
         curation.read_year_partition,
         deliveries.curate_landed_files,
@@ -58,7 +61,7 @@ JOBS = {
         partitions.plan_partition_drops,
         partitions.reconcile_partitions,
         partitions.register_partitions,
-        table_audit.audit_curated_table,
+        orphans.find_orphan_objects,
         date_recovery.recover_report_dates,
         duplicates.duplicate_reports,
         key_checks.dimension_key_checks,
@@ -128,11 +131,15 @@ STEPS = {
         steps.check_table,
         steps.compact_curated,
         steps.refresh_models,
+        steps.publish_release,
+        steps.roll_back_release,
         steps.apply_revisions,
         steps.flatten_files,
         steps.coarsen_files,
+        steps.migrate_files,
         steps.upgrade_files,
         steps.describe_files,
+        steps.inspect_files,
         steps.preview_files,
     )
 }

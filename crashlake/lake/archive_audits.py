@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.basics import row_digest
 from crashlake.functions.paths import folder_of, number_in
+from crashlake.lake.layouts import YEAR_FOLDER
 from crashlake.operators.lookup import lookup
 from crashlake.operators.top import first_rows
 from crashlake.schemas import TYPED_COLUMNS
@@ -16,7 +17,6 @@ from crashlake.warehouse.curation import curate
 
 log = logging.getLogger(__name__)
 
-YEAR_FOLDER = r"(?i)(?:\A|/)year=(\d{4})/"
 MONTH_FOLDER = r"(?i)(?:\A|/)month=(\d{1,2})/"
 
 # A file's fingerprint adds up a 64-bit number from each half of every row's digest.

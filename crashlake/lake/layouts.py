@@ -5,8 +5,9 @@ distributed write. A rerun replaces the earlier output instead of adding to it.
 """
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.paths import is_parquet, number_in
@@ -21,28 +22,47 @@ log = logging.getLogger(__name__)
 # The older layouts: Year=1990/data.parquet/<file> and Year=1990/Month=7/<file>.
 NESTED_YEAR = r"(?s)\A(?>.*?Year=)(\d{4})/"
 YEAR_AND_MONTH = r"(?i)(?:\A|/)year=(\d{4})/month=(\d{1,2})/[^/]*\z"
+YEAR_FOLDER = r"(?i)(?:\A|/)year=(\d{4})/"
 
 
-def _store_by_year(archive: DataFrame, lake: Lakehouse, name: str) -> DataFrame:
-    """Store whatever data columns the rows have in folders of their ``year``, and return them as stored."""
-    data_columns = archive.drop("file_path", "row_no", "year").schema
-    store = lake.store(name, data_columns.toNullable().add("year", INT))
-    store.replace_all(archive)
+@dataclass(frozen=True)
+class Layout:
+    """A way of filing Parquet: which paths follow it, and the numbers that they give their rows."""
+
+    name: str  # of the store that its files are rewritten to
+    selection: str
+    numbers: str  # a pattern with a group for each of ``columns``
+    columns: tuple[str, ...] = ("year",)
+
+    def holds(self) -> Column:
+        return is_parquet("file_path") & F.col("file_path").rlike(self.selection)
+
+    def path_columns(self) -> dict[str, Column]:
+        return {name: number_in("file_path", self.numbers, group) for group, name in enumerate(self.columns, start=1)}
+
+
+NESTED = Layout("flattened", r"(?s)\A(?=.*Year=).*data\.parquet/", NESTED_YEAR)
+MONTHLY = Layout("coarsened", YEAR_AND_MONTH, YEAR_AND_MONTH, ("year", "month"))
+ANY_YEAR_FOLDER = Layout("migrated", "", YEAR_FOLDER)
+
+
+def store_by_year(rows: DataFrame, lake: Lakehouse, name: str) -> DataFrame:
+    """Store whatever columns the rows have in folders of their ``year``, and return them as stored."""
+    store = lake.store(name, rows.drop("year").schema.toNullable().add("year", INT))
+    store.replace_all(rows)
     return store.read()
 
 
 def flatten_nested_layout(archive: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the rows of nested files under the year of their path; list the files that name none."""
-    path = F.col("file_path")
-    nested = archive.where(is_parquet(path) & path.contains("Year=") & path.contains("data.parquet/"))
-    year = number_in(path, NESTED_YEAR)
+    nested = archive.where(NESTED.holds()).withColumns(NESTED.path_columns())
 
-    manifest_folder = lake.folder("flattened_files")
-    manifest = replace_folder(nested.select(path).distinct().withColumn("skipped", year.isNull()), manifest_folder)
+    manifest_folder = lake.folder(f"{NESTED.name}_files")
+    manifest = replace_folder(nested.select("file_path", F.isnull("year").alias("skipped")).distinct(), manifest_folder)
     n_selected, n_skipped = manifest.agg(F.count("*"), F.count_if("skipped")).first()
     log.info("Selected %d files and skipped %d of them for their year; see %s", n_selected, n_skipped, manifest_folder)
 
-    return _store_by_year(nested.withColumn("year", year).where(F.isnotnull("year")), lake, "flattened")
+    return store_by_year(nested.where(F.isnotnull("year")).drop("file_path", "row_no"), lake, NESTED.name)
 
 
 def relayout_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,10 +72,8 @@ def relayout_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def merge_month_folders(archive: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the rows of month folders by year, with the month of their path as a column."""
-    monthly = archive.where(is_parquet("file_path") & F.col("file_path").rlike(YEAR_AND_MONTH)).withColumns(
-        {"month": number_in("file_path", YEAR_AND_MONTH, group=2), "year": number_in("file_path", YEAR_AND_MONTH)}
-    )
-    stored = _store_by_year(monthly, lake, "coarsened")
+    monthly = archive.where(MONTHLY.holds()).withColumns(MONTHLY.path_columns())
+    stored = store_by_year(monthly.drop("file_path", "row_no"), lake, MONTHLY.name)
     check_same_counts(monthly, stored, ["year"])
     return stored
 

@@ -1,40 +1,42 @@
 """Checking one live table against the files that are really in its folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.functions.basics import known_sum
 from crashlake.functions.paths import number_in
 from crashlake.lake.partitions import reconcile
 from crashlake.scratch import pin
 from crashlake.sources.catalog import ExternalTable
 from crashlake.sources.stored_files import list_objects
-from crashlake.warehouse.catalog_table import publish_reports
 
-OWN_YEAR_FOLDER = r"(?i)/year=(\d{4})/[^/]*\z"
+OWN_YEAR_FOLDER = r"(?i)\A/year=(\d{4})/"
+
+
+def _column_set(column_list: str) -> Column:
+    return F.sort_array(F.transform(column_list, lambda column: F.array(F.lower(column["name"]), column["dtype"])))
 
 
 def audit_table(table: ExternalTable) -> DataFrame:
-    """Each stored or registered year with its status, size and the files whose columns are not as declared.
+    """Each stored or registered year with its status, its size, and the files that are not as declared.
 
+    A file has drifted if it lacks, adds or retypes a column; case and order do not matter. Files outside any
+    four-digit year folder, which the table never shows, share a row with a null year and the status "no_year".
     Only footers are read, so this is cheap enough to follow every refresh.
     """
     objects = pin(list_objects(table.store.spark, table.store.root))
     entry, partitions = table.export()
-    drifted = ~F.col("file_schema").eqNullSafe(F.col("declared_schema"))
+    below_root = F.substr("object_key", F.lit(len(table.store.root) + 1))
+    measures = {
+        "n_files": F.count("*"),
+        "total_bytes": F.sum("size_bytes"),
+        "n_rows": F.sum("num_rows"),
+        "n_drifted_files": F.count_if(_column_set("file_schema") != _column_set("declared_schema")),
+        "n_unreadable_files": F.count_if(F.isnull("file_schema")),
+    }
     contents = (
         objects.withColumn("declared_schema", entry.select("declared_schema").scalar())
-        .groupBy(number_in("object_key", OWN_YEAR_FOLDER).alias("year"))
-        .agg(
-            F.sum("size_bytes").alias("total_bytes"),
-            known_sum("num_rows").alias("n_rows"),
-            F.count_if(drifted).alias("n_drifted_files"),
-        )
+        .groupBy(number_in(below_root, OWN_YEAR_FOLDER).alias("year"))
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    years = reconcile(objects, entry, partitions).select("year", "status", "n_files")
-    return years.join(contents, "year", "left").fillna(0, ["total_bytes", "n_rows", "n_drifted_files"])
-
-
-def audit_curated_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the curated table, then check its partitions and columns against the files just written."""
-    return audit_table(publish_reports(spark, data_dir, out_dir))
+    years = reconcile(objects, entry, partitions).select("year", "status").join(contents, "year", "full")
+    return years.fillna({"status": "no_year", **dict.fromkeys(measures, 0)})

@@ -26,7 +26,7 @@ def _curation_stage(read_raw: Reader, lake: Lakehouse) -> Stage:
     return Stage("curated", lambda: store_curated(read_raw(), lake), curated_store(lake).read)
 
 
-def _model_stages(read_curated: Reader, lake: Lakehouse) -> list[Stage]:
+def model_stages(read_curated: Reader, lake: Lakehouse) -> list[Stage]:
     def stage(layer: str, model: Model, read_upstream: Reader) -> Stage:
         return Stage(layer, lambda: model.write(read_upstream(), lake), partial(model.read, lake))
 
@@ -35,7 +35,7 @@ def _model_stages(read_curated: Reader, lake: Lakehouse) -> list[Stage]:
     return [staging, stage("fact", FACT, staging.read), *dimensions]
 
 
-def _layer_totals(stage: Stage) -> DataFrame:
+def layer_totals(stage: Stage) -> DataFrame:
     deaths = known_sum("fatalities") if stage.layer in LAYERS_WITH_FATALITIES else F.lit(None).cast("long")
     return stage.read().agg(F.lit(stage.layer).alias("layer"), F.count("*").alias("n_rows"), deaths.alias("fatalities"))
 
@@ -60,7 +60,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     raw = Stage("raw", land, partial(read_landed_reports, lake))
     curated = _curation_stage(raw.read, lake)
     catalog = Stage("catalog", table.rebuild, table.read)
-    staging, *marts = _model_stages(catalog.read, lake)
+    staging, *marts = model_stages(catalog.read, lake)
     survival = Stage("survival", partial(survival_rate, spark, data_dir), read_rates)
 
     for stage in (raw, curated, catalog, staging):
@@ -69,12 +69,12 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     survival.run()
 
     raw_totals = spark.sql("SELECT 'raw' AS layer, :n_rows AS n_rows, NULL AS fatalities", args=landed.get)
-    return reduce(DataFrame.unionByName, map(_layer_totals, [curated, catalog, staging, *marts, survival]), raw_totals)
+    return reduce(DataFrame.unionByName, map(layer_totals, [curated, catalog, staging, *marts, survival]), raw_totals)
 
 
 def resumable_stages(data_dir: str, lake: Lakehouse) -> list[Stage]:
     curated = _curation_stage(partial(read_table, lake.spark, data_dir, "crash_reports"), lake)
-    return [curated, *_model_stages(curated.read, lake)]
+    return [curated, *model_stages(curated.read, lake)]
 
 
 def refresh_progress(lake: Lakehouse, refresh_id: str) -> Progress:
@@ -92,5 +92,5 @@ def resumable_refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_
     progress = refresh_progress(lake, refresh_id)
     progress.run_remaining(stages)
     attempts = progress.completed()
-    layers = [_layer_totals(stage).withColumn("attempt", F.lit(attempts[stage.layer])) for stage in stages]
+    layers = [layer_totals(stage).withColumn("attempt", F.lit(attempts[stage.layer])) for stage in stages]
     return reduce(DataFrame.unionByName, layers).select("layer", "attempt", "n_rows")

@@ -4,24 +4,34 @@ The jobs elsewhere start from the input tables and build whatever they need. A s
 and rebuilds nothing upstream, so a scheduler can run the steps one by one and retry each.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlake.functions.paths import is_parquet
 from crashlake.lake.archive_audits import file_previews
 from crashlake.lake.compaction import compact_store
 from crashlake.lake.file_schemas import first_file_columns
-from crashlake.lake.layouts import flatten_nested_layout, merge_month_folders, upgrade_to_curated
+from crashlake.lake.file_trees import inspect_tree, migrate_tree, rewrite_tree
+from crashlake.lake.layouts import MONTHLY, NESTED, upgrade_to_curated
 from crashlake.lake.table_audit import audit_table
+from crashlake.plans.releases import Releases
 from crashlake.revisions.merge import ReportStore, merge_and_count
 from crashlake.schemas import INPUT_TABLES, RAW_COLUMNS, TYPED
+from crashlake.scratch import pin
 from crashlake.sources.drifted import read_drifted
+from crashlake.sources.filesystem import exists
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.raw_csv import read_raw_csv
-from crashlake.sources.stored_files import list_objects, read_with_origin
+from crashlake.sources.stored_files import FileTree, list_objects, with_footers
 from crashlake.warehouse.catalog_table import curated_table
 from crashlake.warehouse.curation import curated_store, store_curated
 from crashlake.warehouse.incremental import refresh_star
-from crashlake.warehouse.landing import RAW_FOLDER, land_reports
-from crashlake.warehouse.models import build_models
+from crashlake.warehouse.landing import land_reports, landing_folder
+from crashlake.warehouse.models import build_models_from_table
+
+log = logging.getLogger(__name__)
 
 
 def land_dataset(spark: SparkSession, source: str, out_dir: str, source_format: str = "parquet") -> DataFrame:
@@ -29,7 +39,7 @@ def land_dataset(spark: SparkSession, source: str, out_dir: str, source_format:
     lake = Lakehouse.at(spark, out_dir)
     dataset = spark.read.load(source, format=source_format)
     land_reports(dataset, lake)
-    return read_raw_csv(spark, lake.folder(RAW_FOLDER), dataset.columns)
+    return read_raw_csv(spark, landing_folder(lake), dataset.columns)
 
 
 def curate_csv(spark: SparkSession, out_dir: str, source: str | None = None, multi_line: bool = True) -> DataFrame:
@@ -38,7 +48,7 @@ def curate_csv(spark: SparkSession, out_dir: str, source: str | None = None, mul
     Turn ``multi_line`` off for large files without quoted line breaks, so that many tasks read each.
     """
     lake = Lakehouse.at(spark, out_dir)
-    store_curated(read_raw_csv(spark, source or lake.folder(RAW_FOLDER), RAW_COLUMNS, multi_line), lake)
+    store_curated(read_raw_csv(spark, source or landing_folder(lake), RAW_COLUMNS, multi_line), lake)
     return curated_store(lake).read()
 
 
@@ -73,10 +83,33 @@ def compact_curated(spark: SparkSession, out_dir: str) -> DataFrame:
     return compact_store(curated_store(Lakehouse.at(spark, out_dir)))
 
 
-def refresh_models(spark: SparkSession, out_dir: str, min_year: int | None = None) -> DataFrame:
-    """Rebuild staging, the fact and the dimensions from the curated folders, and return the fact."""
+def refresh_models(
+    spark: SparkSession, out_dir: str, min_year: int | None = None, source_table: str | None = None
+) -> DataFrame:
+    """Rebuild staging, the fact and the dimensions from the registered years of a table, and return the fact.
+
+    The table is by default the lakehouse's own. Only if the catalog does not know that at all, as happens
+    without a lasting metastore, is it first declared over the curated folders.
+    """
     lake = Lakehouse.at(spark, out_dir)
-    return build_models(curated_store(lake).read(), lake, min_year).fact
+    own = curated_table(lake)
+    if source_table is None and not spark.catalog.tableExists(own.name):
+        if not exists(spark, own.store.root):
+            raise FileNotFoundError(f"Nothing has been curated in {own.store.root} yet")
+        log.info("The catalog lacks %s; declaring it with all stored years", own.name)
+        own.rebuild()
+    return build_models_from_table(source_table or own.name, lake, min_year).fact
+
+
+def publish_release(spark: SparkSession, source: str, out_dir: str, edition: int) -> DataFrame:
+    """Publish Parquet reports as a release of landing, fact and dimensions: all of them, or on failure none."""
+    reports = spark.read.schema(INPUT_TABLES["crash_reports"]).parquet(source)
+    return Releases(Lakehouse.at(spark, out_dir)).publish(reports, edition).totals()
+
+
+def roll_back_release(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Put the release before the current one back in force, without rebuilding it, and count its layers."""
+    return Releases(Lakehouse.at(spark, out_dir)).roll_back().totals()
 
 
 def apply_revisions(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -94,13 +127,18 @@ def apply_revisions(spark: SparkSession, source: str, out_dir: str) -> DataFrame
 
 
 def flatten_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Rewrite the ``Year=Y/data.parquet/`` files under a folder into plain year folders."""
-    return flatten_nested_layout(read_with_origin(spark, source), Lakehouse.at(spark, out_dir))
+    """Rewrite the readable ``Year=Y/data.parquet/`` files under a folder into year folders, and list every file."""
+    return rewrite_tree(FileTree(spark, source), NESTED, Lakehouse.at(spark, out_dir)).rows
 
 
 def coarsen_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Rewrite the ``Year=Y/Month=M/`` files under a folder into plain year folders."""
-    return merge_month_folders(read_with_origin(spark, source), Lakehouse.at(spark, out_dir))
+    """Rewrite the readable ``Year=Y/Month=M/`` files under a folder into year folders, and list every file."""
+    return rewrite_tree(FileTree(spark, source), MONTHLY, Lakehouse.at(spark, out_dir)).rows
+
+
+def migrate_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Rewrite the crash files of any layout under a folder into one typed year store, and list every file."""
+    return migrate_tree(FileTree(spark, source), Lakehouse.at(spark, out_dir))
 
 
 def upgrade_files(spark: SparkSession, sources: str, out_dir: str) -> DataFrame:
@@ -117,6 +155,17 @@ def describe_files(spark: SparkSession, source: str) -> DataFrame:
     return first_file_columns(list_objects(spark, source))
 
 
+def inspect_files(spark: SparkSession, source: str, n_values: int = 5) -> DataFrame:
+    """List each file under a path with its own columns, types, row count and first values, or as unreadable."""
+    return inspect_tree(FileTree(spark, source), n_values)
+
+
 def preview_files(spark: SparkSession, source: str, n_rows: int = 5) -> DataFrame:
-    """Show the first rows and the row count of a Parquet file, or of every one under a folder."""
-    return file_previews(read_with_origin(spark, source), n_rows)
+    """Show the first rows and the row count of a Parquet file, or of every one under a folder.
+
+    An unreadable file has one row with nothing but its path.
+    """
+    tree = FileTree(spark, source)
+    files = pin(with_footers(tree.files().where(is_parquet("file_path"))))
+    unreadable = files.where(F.isnotnull("problem")).select("file_path")
+    return file_previews(tree.read(files), n_rows).unionByName(unreadable, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from crashlake.functions.instants import seconds_between, utc_month
 from crashlake.operators.medians import exact_median
 from crashlake.operators.ordered import max_before, scan_groups
 from crashlake.operators.top import latest_row
+from crashlake.schemas import RAW_COLUMNS
 from crashlake.sources.tables import read_table
 
 # Revisions of a report take effect in the order of the sender's clock, whenever they arrive.
@@ -40,6 +41,15 @@ def deciding_revisions(feed: DataFrame) -> DataFrame:
     return latest_row(feed.where(is_usable()), ["report_id"], REVISION_ORDER)
 
 
+def revised_edition(reports: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw reports that remain after ``feed``. A corrected one keeps the columns that revisions lack."""
+    new_values = F.struct(*RAW_COLUMNS).alias("new")
+    changes = deciding_revisions(feed).select("report_id", is_upsert().alias("kept"), new_values)
+    remaining = reports.join(changes, "report_id", "full").where(F.isnull("kept") | F.col("kept"))
+    values = {name: F.when(F.col("kept"), F.col("new")[name]).otherwise(F.col(name)) for name in RAW_COLUMNS}
+    return remaining.withColumns(values).select(reports.columns)
+
+
 def monthly_lateness(feed: DataFrame) -> DataFrame:
     """Lags and overtakings of the distinct revisions, by the UTC month of their arrival."""
     revisions = feed.select("revision_id", "report_id", "revised_at", "received_at").distinct()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.functions.basics import known_sum, known_sums
 from crashlake.operators.top import later_than
 from crashlake.revisions.feed import REVISION_ORDER, deciding_revisions, is_upsert, is_usable
@@ -62,6 +63,7 @@ class ReportStore:
         changes = pin(later_than(deciding_revisions(feed), applied, ["report_id"], REVISION_ORDER))
         arriving = curate(changes.where(is_upsert()), keep=IDS)
         stored = self.reports.read()
+        # Only the ids are read from every year. Whole rows are read from the touched years alone.
         leaving = stored.join(changes, "report_id", "left_semi")
         touched = self.reports.partitions_of(leaving.unionByName(arriving))
         staying = stored.where(self.reports.within(touched)).join(changes, "report_id", "left_anti")
@@ -76,8 +78,8 @@ def merge_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the published reports, merge the whole feed into them and return the store."""
     store = ReportStore(Lakehouse.at(spark, out_dir))
     feed = read_table(spark, data_dir, "report_revisions")
-    store.load(read_table(spark, data_dir, "crash_reports"))
-    store.set_aside_unusable(feed)
+    published = read_table(spark, data_dir, "crash_reports")
+    side_by_side(spark, [lambda: store.load(published), lambda: store.set_aside_unusable(feed)])
     store.merge(feed)
     return store.reports.read()
 

@@ -1,6 +1,5 @@
 """Catalog entries over stored folders. Every table is external, so no statement here removes data."""
 
-import json
 import logging
 import re
 from collections.abc import Iterable
@@ -106,17 +105,21 @@ class ExternalTable:
             named = [{"schemaname": self.database, "tablename": self.table, **entry} for entry in entries]
             return self.store.spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(INPUT_TABLES[table])))
 
-        declared = [{"name": name, "dtype": dtype} for name, dtype in self.read().drop("year").dtypes]
+        def location(entry) -> str:
+            return self.store.spark._jvm.org.apache.hadoop.fs.Path(entry.location()).toString()
+
+        # SQL would take one statement, and one call to the metastore, for the location of each partition.
+        state = self.store.spark._jsparkSession.sessionState()
+        table, scala = state.sqlParser().parseTableIdentifier(self.name), self.store.spark._jvm.scala
+        registered = state.catalog().listPartitions(table, scala.Option.empty())
         partitions = [
-            {"partition_year": year, "location": self._location(f"PARTITION (year = {year})")}
-            for year in self.registered_years()
+            {"partition_year": int(year), "location": location(partition)}
+            for partition in scala.jdk.javaapi.CollectionConverters.asJava(registered)
+            if (year := partition.spec().apply("year")).isdigit()
         ]
-        entry = {"location": self._location(), "declared_schema": declared}
+        declared = [{"name": name, "dtype": dtype} for name, dtype in self.read().drop("year").dtypes]
+        entry = {"location": location(state.catalog().getTableMetadata(table)), "declared_schema": declared}
         return as_rows("catalog_tables", [entry]), as_rows("catalog_partitions", partitions)
 
-    def _location(self, partition: str = "") -> str:
-        (description,) = self._sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON").collect()[0]
-        return json.loads(description)["location"]
-
     def _sql(self, statement: str) -> DataFrame:
         return self.store.spark.sql(statement)

@@ -1,15 +1,34 @@
 """Reading Parquet that different writers left with different column case, types and column sets."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, NullType, NumericType, StructType
 
+from crashlake.schemas import DOUBLE, LONG, TEXT, columns
 from crashlake.sources.catalog import sql_name
 
 
+def common_schema(schemas: Iterable[StructType]) -> StructType:
+    """Every column of ``schemas`` in its first spelling. Differing types widen to bigint, double or text."""
+    spellings: dict[str, str] = {}
+    types: dict[str, set[DataType]] = {}
+    for field in (field for schema in schemas for field in schema):
+        types.setdefault(spellings.setdefault(field.name.lower(), field.name), set()).add(field.dataType)
+    return columns(**{name: _widest(stored - {NullType()}) for name, stored in types.items()})
+
+
+def _widest(types: set[DataType]) -> DataType:
+    if len(types) == 1:
+        return types.pop()
+    for family, widest in ((IntegralType, LONG), (NumericType, DOUBLE)):
+        if all(isinstance(dtype, family) for dtype in types):
+            return widest
+    return TEXT
+
+
 def declared_columns(stored: DataFrame, declared: StructType) -> list[Column]:
     """The ``declared`` columns, each taken from the first stored column of that name in any case.
 

@@ -1,5 +1,7 @@
 """The few storage calls that Spark's readers do not offer, for any file system that Hadoop supports."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, located = hadoop_path(spark, folder)
     if not filesystem.mkdirs(located):
         raise OSError(f"Could not create {folder}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    filesystem, located = hadoop_path(spark, path)
+    with closing(filesystem.create(located, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    filesystem, located = hadoop_path(spark, path)
+    if not filesystem.exists(located):
+        return ""
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()

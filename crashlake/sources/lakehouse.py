@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from crashlake.scratch import at_scope_end, fresh_folder
 from crashlake.sources.catalog import ExternalTable, create_database, sql_name, sql_text
+from crashlake.sources.editions import Editions
 from crashlake.sources.filesystem import qualified
 from crashlake.sources.partitioned import PartitionedStore
 
@@ -44,12 +45,20 @@ class Lakehouse:
         """A new lakehouse in the scratch space. It has a database of its own, so it replaces no real table."""
         root = qualified(spark, fresh_folder(spark, "lakehouse"))
         database = _database_of(root)
-        at_scope_end(lambda: spark.sql(f"DROP DATABASE IF EXISTS {sql_name(database)} CASCADE"))
+
+        def drop_own_databases() -> None:
+            for (name,) in spark.sql(f"SHOW DATABASES LIKE '{database}*'").collect():
+                spark.sql(f"DROP DATABASE {sql_name(name)} CASCADE")
+
+        at_scope_end(drop_own_databases)
         return cls(spark, root, database)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def editions(self, name: str) -> Editions:
+        return Editions(self.spark, self.folder(name))
+
     def store(self, name: str, schema: StructType) -> PartitionedStore:
         return PartitionedStore(self.spark, self.folder(name), schema)
 
@@ -63,17 +72,21 @@ class Lakehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_name(name))
 
+    def stored_table(self, name: str) -> DataFrame:
+        """A table's rows by its folder, which also works where the catalog ends with the session."""
+        return self.spark.read.parquet(self.editions(name).current())
+
     def replace_table(self, name: str, rows: DataFrame, description: str) -> DataFrame:
-        """Make ``rows`` the whole content of a described catalog table and return it."""
-        rows.write.parquet(self.folder(name), mode="overwrite", compression="snappy")
-        self.declare_table(name, rows.schema, description)
-        return self.table(name)
+        """Make ``rows`` the whole content of a described catalog table and return it.
 
-    def declare_table(self, name: str, schema: StructType, description: str) -> None:
-        """Enter the folder ``name`` in the catalog, in place of any earlier entry."""
+        They are written beside the earlier content, which they may read and which stays in force on failure.
+        """
+        with self.editions(name).replacement() as folder:
+            rows.write.parquet(folder, mode="overwrite", compression="snappy")
         create_database(self.spark, self.database, self.folder("managed"))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
         self.spark.sql(
-            f"CREATE TABLE {self.table_name(name)} ({schema.toNullable().toDDL()}) USING PARQUET "
-            f"LOCATION {sql_text(self.folder(name))} COMMENT {sql_text(description)}"
+            f"CREATE TABLE {self.table_name(name)} ({rows.schema.toNullable().toDDL()}) USING PARQUET "
+            f"LOCATION {sql_text(folder)} COMMENT {sql_text(description)}"
         )
+        return self.table(name)

@@ -3,18 +3,27 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlake.sources.filesystem import exists
+from crashlake.sources.filesystem import exists, subfolders
 from crashlake.sources.tables import no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Folder numbers are padded with zeros, since only a year of four digits is ever registered.
+FOLDER_DIGITS = 4
+
 Partition = int | None
 
 
+def folder_number(key: str) -> Column:
+    """The column ``key`` as its folder spells it; null stays null."""
+    digits = F.col(key).cast("string")
+    return F.when(F.col(key).between(0, 10**FOLDER_DIGITS - 1), F.lpad(digits, FOLDER_DIGITS, "0")).otherwise(digits)
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
     """Rows under ``root`` in one folder per value, null included, of the schema's last column.
@@ -31,7 +40,9 @@ class PartitionedStore:
         return self.schema.names[-1]
 
     def folder(self, partition: Partition) -> str:
-        return f"{self.root}/{self.key}={NULL_PARTITION if partition is None else partition}"
+        if partition is None:
+            return f"{self.root}/{self.key}={NULL_PARTITION}"
+        return f"{self.root}/{self.key}={partition:0{FOLDER_DIGITS if partition >= 0 else 1}d}"
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of ``partitions``. As a filter, it prunes the other folders."""
@@ -50,10 +61,16 @@ class PartitionedStore:
         folder = self.folder(partition)
         return self.read_path(folder) if exists(self.spark, folder) else no_rows(self.spark, self.schema)
 
-    def read_path(self, path: str) -> DataFrame:
-        """The rows of one folder or file of the store, with the partition column restored from its path."""
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of those ``partitions`` that are stored, without listing the files of any other."""
+        stored = {f"{self.root}/{name}" for name in subfolders(self.spark, self.root)} if partitions else set()
+        folders = sorted(stored.intersection(map(self.folder, partitions)))
+        return self.read_path(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def read_path(self, *paths: str) -> DataFrame:
+        """The rows of some folders or files of the store, with the partition column restored from their paths."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(path).select(self.schema.names)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of every data file, from the listing alone."""
@@ -67,7 +84,7 @@ class PartitionedStore:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, so that partitions which they lack vanish."""
-        self._write(rows, "static")
+        self._write(self._balanced(rows), "static")
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows``, which need no partition column, the content of one partition."""
@@ -81,14 +98,25 @@ class PartitionedStore:
         """
         if not partitions:
             return
-        # Spark leaves a partition that gets no rows as it was. Listings reveal those without computing rows twice.
-        before = set(self.versions().where(self.within(partitions)).collect())
-        self._write(rows, "dynamic")
-        for partition, _ in before.intersection(self.versions().collect()):
+        written = self.write_partitions(rows)
+        for partition in set(partitions) - written:
             self.replace_partition(partition, no_rows(self.spark, self.schema))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.key)
-        writer = balanced.write.option("partitionOverwriteMode", overwrite_mode)
+    def write_partitions(self, rows: DataFrame) -> set[Partition]:
+        """Replace the partitions that ``rows`` belong to and return them, as noted during the write."""
+        noted = Observation()
+        # Wrapped, because a set would leave out the null partition.
+        self._write(self._balanced(rows).observe(noted, F.collect_set(F.array(self.key)).alias("keys")), "dynamic")
+        return {partition for (partition,) in noted.get["keys"]}
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition into one file and split a large one over many tasks.
+
+        The shuffle also reads all input before any stored file is replaced, so a damaged input destroys nothing.
+        """
+        return rows.select(self.schema.names).hint("rebalance", self.key)
+
+    def _write(self, balanced: DataFrame, overwrite_mode: str) -> None:
+        named = balanced.withColumn(self.key, folder_number(self.key))
+        writer = named.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.root, mode="overwrite", partitionBy=self.key, compression="snappy")

@@ -1,52 +1,122 @@
-"""Real storage in the shape that the lake jobs take: a listing with footers, and rows with their paths."""
+"""Trees of real Parquet files, whose schemas may have drifted and some of which may be damaged.
 
-from collections.abc import Iterator
+The names of the files pass through the driver, as they do for any Spark scan. Their footers and rows are
+read by tasks, and only for the files that the caller has selected by path.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs, parquet
+from pyspark.errors import PySparkTypeError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crashlake.schemas import INPUT_TABLES
+from crashlake.schemas import COLUMN_LIST, INPUT_TABLES, INSTANT, LONG, TEXT, columns, joined
+from crashlake.sources.drifted import common_schema, declared_columns
+from crashlake.sources.filesystem import hadoop_path
+from crashlake.sources.tables import no_rows
 
+ORIGIN = columns(file_path=TEXT, row_no=LONG)
+
+FILES_PER_TASK = 256
+
+
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The visible files under ``root`` as ``lake_objects`` rows, keyed by their full path.
 
-    Tasks fetch only the footers. A file without a readable one has no row count and no schema.
+@dataclass(frozen=True)
+class FileTree:
+    """The files under ``root``, or the one file that it is. Names that begin with "_" or "." are hidden.
+
+    ``decode`` gives a file's ``file_path`` from its path below the root, for trees that store names encoded.
     """
-    listing_schema = INPUT_TABLES["lake_objects"]
-    arrow_schema = to_arrow_schema(listing_schema)
 
-    def add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from urllib.parse import quote
+    spark: SparkSession
+    root: str
+    decode: Callable[[Column], Column] = lambda path: path
+
+    def files(self) -> DataFrame:
+        """The ``uri`` and ``file_path`` of every file, empty ones included. None is opened."""
+        uris = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True).inputFiles()
+        files = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_TASK)
+        return files.repartition(n_tasks, "uri").withColumn("file_path", self._file_path(F.col("uri")))
+
+    def read(self, files: DataFrame, declared: StructType | None = None) -> DataFrame:
+        """The rows of the readable ones among ``files``, which have footers, after ``file_path`` and ``row_no``.
+
+        Files that share a schema are one scan. All are brought to the ``declared`` columns, by default to
+        every column that any of them has.
+        """
+        by_schema = files.where(F.isnull("problem")).groupBy("file_schema").agg(F.collect_list("uri").alias("uris"))
+        groups = sorted(sorted(map(unquote, row.uris)) for row in by_schema.collect())
+        scans = [self.spark.read.option("__globPaths__", False).parquet(*paths) for paths in groups]
+        if declared is None:
+            declared = common_schema([scan.drop(*ORIGIN.names).schema for scan in scans])
+        origin = [self._file_path(F.col("_metadata.file_path")), "_metadata.row_index"]
+        conformed = [scan.select(*origin, *declared_columns(scan, declared)) for scan in scans]
+        return reduce(DataFrame.union, conformed, no_rows(self.spark, joined(ORIGIN, declared)))
+
+    def _file_path(self, uri: Column) -> Column:
+        filesystem, root = hadoop_path(self.spark, self.root)
+        folder = filesystem.makeQualified(root if filesystem.isDirectory(root) else root.getParent())
+        path = _unescaped(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""))
+        return self.decode(F.substr(path, F.lit(len(folder.toUri().getPath().rstrip("/")) + 2)))
 
-        from pyarrow import parquet
 
-        def footer(path: str) -> dict:
-            try:
-                metadata = parquet.read_metadata(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-            except pa.ArrowInvalid:
-                return {}
-            fields = from_arrow_schema(metadata.schema.to_arrow_schema())
-            stored = [{"name": field.name, "dtype": field.dataType.simpleString()} for field in fields]
-            return {"num_rows": metadata.num_rows, "file_schema": stored}
+def open_each(files: DataFrame, describe: Callable[[parquet.ParquetFile], list[dict]], added: StructType) -> DataFrame:
+    """Each row of ``files`` beside every set of ``added`` values that ``describe`` gives for its ``uri``.
 
+    ``size_bytes`` and ``modified_at`` are added too. A file that cannot be read gets one row with nulls and
+    the ``problem``, and the others go on.
+    """
+    schema = joined(files.schema.toNullable(), columns(size_bytes=LONG, modified_at=INSTANT, problem=TEXT), added)
+    arrow_schema = to_arrow_schema(schema)
+
+    def described(file: dict) -> list[dict]:
+        filesystem, path = fs.FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
+        try:
+            status = filesystem.get_file_info(path)
+            file |= {"size_bytes": status.size, "modified_at": status.mtime}
+            with filesystem.open_input_file(path) as stream:
+                return [file | values for values in describe(parquet.ParquetFile(stream))]
+        except (OSError, pa.ArrowException, PySparkTypeError) as error:
+            return [file | {"problem": str(error)}]
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = [entry | footer(entry["object_key"]) for entry in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(described, arrow_schema)
+            rows = [row for file in batch.to_pylist() for row in described(file)]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    listed = files.select("path", "length", "modificationTime").toDF("object_key", "size_bytes", "modified_at")
-    return listed.mapInArrow(add_footers, listing_schema)
+    return files.mapInArrow(describe_all, schema)
 
 
-def read_with_origin(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet files under ``root``, in any mix of layouts, after their ``file_path`` and ``row_no``.
+def with_footers(files: DataFrame, verify_pages: bool = False) -> DataFrame:
+    """``open_each`` with every file's ``num_rows`` and ``file_schema``.
+
+    Only footers are fetched, unless ``verify_pages`` asks to find damage behind a sound footer as well.
+    """
+
+    def footer(file: parquet.ParquetFile) -> list[dict]:
+        fields = from_arrow_schema(file.schema_arrow)
+        stored = [{"name": field.name, "dtype": field.dataType.simpleString()} for field in fields]
+        return [{"num_rows": file.scan_contents() if verify_pages else file.metadata.num_rows, "file_schema": stored}]
+
+    return open_each(files, footer, columns(num_rows=LONG, file_schema=COLUMN_LIST))
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The visible files under ``root`` as ``lake_objects`` rows, keyed by their full path.
 
-    Columns that only some files have are kept. A file that cannot be read stops the job, since a
-    rewrite that went on without it would look complete.
+    A file without a readable footer has no row count and no schema.
     """
-    files = spark.read.parquet(root, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
-    origin = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_no")]
-    return files.select(*origin, "*")
+    object_key = _unescaped(F.regexp_replace("uri", r"\A([^/]*:)///", "$1/"))
+    described = with_footers(FileTree(spark, root).files()).withColumn("object_key", object_key)
+    return described.select(INPUT_TABLES["lake_objects"].names)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlake.schemas import INPUT_TABLES
+from crashlake.scratch import pin, scratch_scope
 from crashlake.sources.filesystem import exists
 
 
@@ -27,6 +28,11 @@ def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Make ``rows`` the content of ``folder`` and return them as stored."""
-    rows.write.parquet(folder, mode="overwrite", compression="snappy")
+    """Make ``rows``, a side output of modest size, the content of ``folder`` and return them as stored.
+
+    Earlier content stays until all rows have been computed, so a failure to compute them leaves it whole.
+    """
+    with scratch_scope():
+        complete = pin(rows) if exists(rows.sparkSession, folder) else rows
+        complete.write.parquet(folder, mode="overwrite", compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

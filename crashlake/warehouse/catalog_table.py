@@ -1,15 +1,19 @@
 """The external table through which SQL users and the models see the curated layer."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.functions.basics import known_sum
+from crashlake.operators.lookup import lookup
 from crashlake.scratch import pin
 from crashlake.sources.catalog import ExternalTable
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.tables import read_table
 from crashlake.warehouse.curation import curated_store, store_curated
+from crashlake.warehouse.models import FACT, MARTS, STAGING, Model, build_models_from_table
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +22,9 @@ def curated_table(lake: Lakehouse) -> ExternalTable:
     return lake.external_table("curated_crashes", curated_store(lake))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None) -> ExternalTable:
+def publish_reports(data_dir: str, lake: Lakehouse) -> ExternalTable:
     """Curate the published reports and rebuild the table over them."""
-    lake = Lakehouse.at(spark, out_dir)
-    store_curated(read_table(spark, data_dir, "crash_reports"), lake)
+    store_curated(read_table(lake.spark, data_dir, "crash_reports"), lake)
     table = curated_table(lake)
     table.rebuild()
     return table
@@ -29,7 +32,7 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None) ->
 
 def rebuild_catalog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate the reports, recreate the external table over them and total each year that it shows."""
-    table = publish_reports(spark, data_dir, out_dir)
+    table = publish_reports(data_dir, Lakehouse.at(spark, out_dir))
     return (
         table.read()
         .groupBy("year")
@@ -68,4 +71,35 @@ def reset_partitions(table: ExternalTable) -> DataFrame:
 
 def drop_table_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unregister and restore every partition of the curated table, showing that no file is harmed."""
-    return reset_partitions(publish_reports(spark, data_dir, out_dir))
+    return reset_partitions(publish_reports(data_dir, Lakehouse.at(spark, out_dir)))
+
+
+def _model_totals(lake: Lakehouse) -> DataFrame:
+    """The stored rows and deaths of each model, by year where it has one."""
+
+    def totals(model: Model) -> DataFrame:
+        rows = model.read(lake)
+        deaths = [known_sum("fatalities").alias("fatalities")] if "fatalities" in rows.columns else []
+        by_year = rows.groupBy([name for name in rows.columns if name == "year"])
+        return by_year.agg(F.lit(model.name).alias("model"), F.count("*").alias("n_rows"), *deaths)
+
+    return pin(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(totals, (STAGING, *MARTS))))
+
+
+def build_models_from_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, withdrawn_years: str = "1981,2009"
+) -> DataFrame:
+    """Withdraw years from the catalog table, rebuild the models from it, and count them before and afterwards.
+
+    The years, separated by commas, keep their files, and one that is not registered is no error.
+    """
+    lake = Lakehouse.at(spark, out_dir)
+    table = publish_reports(data_dir, lake)
+    build_models_from_table(table.name, lake)
+    before = _model_totals(lake).select("model", "year", F.col("n_rows").alias("rows_before"))
+    table.drop_years({int(year) for year in withdrawn_years.split(",") if year} & set(table.registered_years()))
+    build_models_from_table(table.name, lake)
+    deaths = F.when(F.col("model").isin(STAGING.name, FACT.name), F.zeroifnull("fatalities"))
+    return lookup(before, _model_totals(lake), ["model", "year"], "left").select(
+        *before.columns, F.zeroifnull("n_rows").alias("rows_after"), deaths.alias("fatalities_after")
+    )

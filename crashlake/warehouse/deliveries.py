@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.concurrency import side_by_side
 from crashlake.functions.basics import null_if_empty
 from crashlake.functions.csv_text import first_record, is_unclosed, split_fields, split_records, unquote
+from crashlake.operators.lookup import lookup
 from crashlake.operators.top import latest_row
-from crashlake.schemas import CURATED, LONG, RAW_COLUMNS, columns, joined
+from crashlake.schemas import CURATED, LONG, RAW_COLUMNS, TEXT, columns, joined
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.tables import read_table, replace_folder
 from crashlake.warehouse.curation import curate
@@ -17,6 +19,7 @@ from crashlake.warehouse.curation import curate
 log = logging.getLogger(__name__)
 
 LANDING_ORDER = ("landed_at", "file_id")
+ORIGIN = columns(file_name=TEXT, file_id=LONG)
 
 
 def latest_landings(files: DataFrame) -> DataFrame:
@@ -48,6 +51,21 @@ def raw_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return fields.select(*keep, *values)
 
 
+def curated_deliveries(files: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
+    """The curated records, with ``file_name`` and ``file_id``, of the landings ``in_force``: by default the latest.
+
+    No CSV text is shuffled. Landings are ranked by their ids, every file is parsed where it is read, and the
+    records of replaced ones are then dropped, by a broadcast if Spark finds their ids few enough.
+    """
+    ids = files.select("file_name", *LANDING_ORDER)
+    winners = (latest_landings(ids) if in_force is None else in_force).select("file_name", F.col("file_id").alias("id"))
+    replaced = ids.join(winners, "file_name", "left").where(~F.col("id").eqNullSafe(F.col("file_id")))
+    records = curate(raw_records(files, ORIGIN.names), keep=ORIGIN.names)
+    # Spark would move an anti join below the parsing, to where the rows still hold their text.
+    marked = lookup(records, replaced.select("file_id", F.lit(True).alias("replaced")), ["file_id"], "left")
+    return marked.where(F.isnull("replaced")).drop("replaced")
+
+
 def unloadable_landings(files: DataFrame) -> DataFrame:
     """The latest landings that give no records for lack of content or of a column, with the reason."""
     verdicts = with_header(files).select("file_name", *LANDING_ORDER, _header_problem().alias("reason"), "missing")
@@ -85,10 +103,12 @@ def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Curate the latest delivery of every file name into year folders, and list those set aside."""
     lake = Lakehouse.at(spark, out_dir)
     files = read_table(spark, data_dir, "landed_files")
-    set_aside_folder = lake.folder("deliveries_set_aside")
-    n_set_aside = replace_folder(unloadable_landings(files), set_aside_folder).count()
-    log.info("Set aside %d deliveries, listed in %s", n_set_aside, set_aside_folder)
-
     store = lake.store("curated_deliveries", joined(columns(file_id=LONG), CURATED))
-    store.replace_all(curate(raw_records(latest_landings(files), ["file_id"]), keep=["file_id"]))
+
+    def list_unloadable() -> None:
+        folder = lake.folder("deliveries_set_aside")
+        n_set_aside = replace_folder(unloadable_landings(files), folder).count()
+        log.info("Set aside %d deliveries, listed in %s", n_set_aside, folder)
+
+    side_by_side(spark, [list_unloadable, lambda: store.replace_all(curated_deliveries(files))])
     return store.read()

@@ -1,46 +1,48 @@
 """The star schema kept current year by year, for when rebuilding all of it costs too much.
 
-The fact is stored by year. A dimension cannot be, since a member stays for as long as any year uses
-it, so each year also stores the members that it uses and the dimensions are rebuilt from those lists.
+The fact is stored by year. A dimension cannot be, since a member stays for as long as any year uses it.
+Each member therefore lists its ``years``, and a refresh corrects those lists from the changed years alone.
 """
 
 import logging
-from dataclasses import replace
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.concurrency import side_by_side
-from crashlake.functions.derived import country_of
 from crashlake.scratch import pin
-from crashlake.sources.filesystem import make_folder
+from crashlake.sources.filesystem import exists, make_folder
 from crashlake.sources.lakehouse import Lakehouse
 from crashlake.sources.partitioned import PartitionedStore
 from crashlake.sources.tables import read_if_present, replace_folder
-from crashlake.warehouse.models import DIMENSIONS, Star, fact_rows, staging_rows
+from crashlake.warehouse.models import DIMENSIONS, FACT, Model, Star, fact_rows, staging_rows
 
 log = logging.getLogger(__name__)
 
-# Tables of their own, so that a fully rebuilt star in the same lakehouse keeps the dimensions of its fact.
-YEARLY_FACT = "yearly_fact_crashes"
-YEARLY_DIMENSIONS = tuple(replace(dimension, name=f"yearly_{dimension.name}") for dimension in DIMENSIONS)
 
+def _yearly(model: Model) -> str:
+    """A table of its own, so that a fully rebuilt star in the same lakehouse keeps the dimensions of its fact."""
+    return f"yearly_{model.name}"
 
-def _member_uses(staging: DataFrame) -> DataFrame:
-    """All that the dimensions need of staging: per year, one row for each day, type and operator in a country."""
-    days = staging.select("crash_date", "year").distinct()
-    types = staging.select("aircraft_type_full", "year").distinct()
-    places = staging.groupBy("operator", country_of("location"), "year").agg(F.min("location").alias("location"))
-    uses = days.unionByName(types, allowMissingColumns=True).unionByName(places, allowMissingColumns=True)
-    return uses.select("crash_date", "aircraft_type_full", "operator", "location", "year")
+
+def _update_members(dimension: Model, staging: DataFrame, stale: Collection[int], lake: Lakehouse) -> None:
+    """Take the ``stale`` years off all members and give them to those that ``staging`` uses. Safe to repeat."""
+    uses = dimension.build(staging.withColumn("years", F.array("year")), keep=["years"])
+    if lake.editions(_yearly(dimension)).history():
+        other_years = F.array_except("years", F.lit(sorted(stale)).cast("array<int>"))
+        uses = uses.unionByName(lake.stored_table(_yearly(dimension)).withColumn("years", other_years))
+    years = F.sort_array(F.flatten(F.collect_list("years"))).alias("years")
+    members = uses.where(F.size("years") > 0).groupBy(uses.drop("years").columns).agg(years)
+    lake.replace_table(_yearly(dimension), members, dimension.description)
 
 
 def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     """Bring the star up to date with ``curated``, reading only the years whose files have changed.
 
-    The first call builds every year. Versions are recorded last, so a call that fails is made up for
-    by the next.
+    The first call builds every year, and a call that finds no change writes nothing. Versions are recorded
+    last, so a call that fails is made up for by the next.
     """
     versions_folder = lake.folder("yearly_versions")
     versions = pin(curated.versions().where(F.isnotnull("year")))
@@ -48,16 +50,16 @@ def refresh_star(curated: PartitionedStore, lake: Lakehouse) -> Star:
     stale = curated.partitions_of(versions.exceptAll(built).unionByName(built.exceptAll(versions)))
     log.info("Rebuilding %d years of the star from %s", len(stale), curated.root)
 
-    def replace_stale_years(name: str, rows: DataFrame) -> PartitionedStore:
-        store = lake.store(name, rows.schema.toNullable())
-        make_folder(lake.spark, store.root)
-        store.replace_partitions(stale, rows)
-        return store
-
-    staging = staging_rows(curated.read().where(curated.within(stale)))
-    fact = lake.external_table(YEARLY_FACT, replace_stale_years(YEARLY_FACT, fact_rows(staging)))
-    fact.rebuild()
-    uses = replace_stale_years("yearly_member_uses", _member_uses(staging)).read()
-    dimensions = side_by_side(lake.spark, [partial(dimension.write, uses, lake) for dimension in YEARLY_DIMENSIONS])
-    replace_folder(versions, versions_folder)
-    return Star(fact.store.read(), *dimensions)
+    staging = staging_rows(curated.read_partitions(stale))
+    fact = lake.store(_yearly(FACT), fact_rows(staging).schema.toNullable())
+
+    def update_fact() -> None:
+        make_folder(lake.spark, fact.root)
+        fact.replace_partitions(stale, fact_rows(staging))
+        lake.external_table(_yearly(FACT), fact).rebuild()
+
+    if stale or not exists(lake.spark, versions_folder):
+        dimensions = [partial(_update_members, dimension, staging, stale, lake) for dimension in DIMENSIONS]
+        side_by_side(lake.spark, [update_fact, *dimensions])
+        replace_folder(versions, versions_folder)
+    return Star(fact.read(), *[lake.stored_table(_yearly(dimension)).drop("years") for dimension in DIMENSIONS])

@@ -12,11 +12,17 @@ RAW_FOLDER = "raw"
 
 
 def land_reports(reports: DataFrame, lake: Lakehouse) -> None:
-    write_raw_csv(reports, lake.folder(RAW_FOLDER))
+    """Land ``reports`` beside the last landing, which stays in force until they are complete."""
+    with lake.editions(RAW_FOLDER).replacement() as folder:
+        write_raw_csv(reports, folder)
+
+
+def landing_folder(lake: Lakehouse) -> str:
+    return lake.editions(RAW_FOLDER).current()
 
 
 def read_landed_reports(lake: Lakehouse) -> DataFrame:
-    landed = read_raw_csv(lake.spark, lake.folder(RAW_FOLDER), ["report_id", *REPORT_TEXT_COLUMNS])
+    landed = read_raw_csv(lake.spark, landing_folder(lake), ["report_id", *REPORT_TEXT_COLUMNS])
     return landed.withColumn("report_id", F.col("report_id").cast("long"))
 
 

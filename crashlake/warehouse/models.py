@@ -4,7 +4,7 @@ Staging and the fact are projections, written without a shuffle. They inherit th
 curated files, so Parquet statistics let a reader skip the years that it does not ask for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -41,19 +41,20 @@ def fact_rows(staging: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_members(staging: DataFrame) -> DataFrame:
-    types = staging.select(F.col("aircraft_type_full").alias("full_type")).where(F.isnotnull("full_type")).distinct()
+def aircraft_members(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    known = staging.where(F.isnotnull("aircraft_type_full"))
+    types = known.select(F.col("aircraft_type_full").alias("full_type"), *keep).distinct()
     return types.withColumns({"aircraft_maker": maker_of("full_type"), "model_prefix": maker_of("full_type")})
 
 
-def operator_members(staging: DataFrame) -> DataFrame:
+def operator_members(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The grain is the pair: an operator appears once per country, and once for no country."""
     known = staging.where(F.isnotnull("operator"))
-    return known.select(country_of("location").alias("country"), "operator").distinct()
+    return known.select(country_of("location").alias("country"), "operator", *keep).distinct()
 
 
-def date_members(staging: DataFrame) -> DataFrame:
-    days = staging.select(F.col("crash_date").alias("date")).where(F.isnotnull("date")).distinct()
+def date_members(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    days = staging.select(F.col("crash_date").alias("date"), *keep).where(F.isnotnull("date")).distinct()
     return days.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
 
 
@@ -70,8 +71,7 @@ class Model:
         return lake.replace_table(self.name, self.build(upstream, **options), self.description)
 
     def read(self, lake: Lakehouse) -> DataFrame:
-        """The stored rows, by folder, which also works where the catalog ends with the session."""
-        return lake.spark.read.parquet(lake.folder(self.name))
+        return lake.stored_table(self.name)
 
 
 STAGING = Model("stage_crashes", "Curated crash records that have a year", staging_rows, tuple(CURATED.names))
@@ -103,6 +103,11 @@ def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = Non
     return build_star(STAGING.write(curated, lake, min_year=min_year), lake)
 
 
+def build_models_from_table(source_table: str, lake: Lakehouse, min_year: int | None = None) -> Star:
+    """Rebuild all five models from a curated table of the catalog, and so from its registered years only."""
+    return build_models(lake.spark.table(source_table), lake, min_year)
+
+
 def read_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows straight from the published reports, for jobs that need no stored layer."""
     return staging_rows(curate(read_table(spark, data_dir, "crash_reports")))

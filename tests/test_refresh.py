@@ -3,16 +3,41 @@
 from dataclasses import replace
 
 import pytest
+from pyarrow import parquet
 
 from crashlake.plans.refresh import full_refresh, refresh_progress, resumable_refresh, resumable_stages
+from crashlake.plans.releases import Releases
 from crashlake.plans.stages import StageFailed
+from crashlake.plans.steps import publish_release, roll_back_release
 from crashlake.quality.quarantine import screen_reports
 from crashlake.sources.filesystem import exists
 from crashlake.sources.tables import read_table
 from crashlake.specs import spec_sql
+from crashlake.warehouse.catalog_table import curated_table
+from crashlake.warehouse.curation import curate_reports, curated_store, read_year_partition
 from crashlake.warehouse.keyed_star import keyed_fact
-from crashlake.warehouse.models import DIM_DATE, FACT, MARTS, STAGING, build_models_since_year
-from tests.support import assert_same_table, bag, data_files, local_path, report, run_sql, tuples, write_tables
+from crashlake.warehouse.landing import land_raw_csv, read_landed_reports
+from crashlake.warehouse.models import DIM_DATE, FACT, MARTS, STAGING, build_models_since_year, fact_crashes
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    data_files,
+    local_path,
+    report,
+    run_sql,
+    tuples,
+    write_tables,
+)
+
+
+@pytest.fixture
+def damaged_dir(tmp_path):
+    reports = tmp_path / "damaged/crash_reports.parquet"
+    reports.mkdir(parents=True)
+    parquet.write_table(arrow_table("crash_reports", [report(1)]), reports / "sound.parquet")
+    (reports / "damaged.parquet").write_text("made up for the test: not Parquet")
+    return str(reports.parent)
 
 
 def test_a_second_refresh_leaves_nothing_of_the_first(spark, odd_dir, lake, tmp_path):
@@ -31,8 +56,9 @@ def test_a_refresh_names_the_stage_that_fails_and_runs_no_later_one(spark, lake,
 
 def test_a_resumed_refresh_keeps_finished_layers_and_replaces_unfinished_output(spark, odd_dir, lake):
     def write_some_and_fail():
-        FACT.build(STAGING.read(lake)).limit(3).write.parquet(lake.folder(FACT.name))
-        raise OSError("made up for the test")
+        with lake.editions(FACT.name).replacement() as folder:
+            FACT.build(STAGING.read(lake)).limit(3).write.parquet(folder)
+            raise OSError("made up for the test")
 
     stages = resumable_stages(odd_dir, lake)
     failing = [replace(stage, write=write_some_and_fail) if stage.layer == "fact" else stage for stage in stages]
@@ -47,6 +73,51 @@ def test_a_resumed_refresh_keeps_finished_layers_and_replaces_unfinished_output(
     assert refresh_progress(lake, "tuesday").completed() == {}
 
 
+def test_a_year_before_1000_reaches_the_fact_through_the_catalog(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "early", crash_reports=[report(1, date="01/01/0999"), report(2)])
+    full_refresh(spark, data_dir, lake.root)
+    assert exists(spark, lake.folder("curated/year=0999"))
+    assert curated_table(lake).registered_years() == [999, 1990]
+    assert bag(FACT.read(lake)) == bag(fact_crashes(spark, data_dir))
+    assert tuples(read_year_partition(spark, data_dir, year=999).select("year")) == [(999,)]
+
+
+@pytest.mark.parametrize(
+    "job, read",
+    [
+        (land_raw_csv, read_landed_reports),
+        (curate_reports, lambda lake: curated_store(lake).read()),
+        (fact_crashes, FACT.read),
+        (fact_crashes, lambda lake: lake.table(FACT.name)),
+    ],
+)
+def test_a_rebuild_that_fails_midway_leaves_the_last_good_output(spark, odd_dir, damaged_dir, lake, job, read):
+    job(spark, odd_dir, lake.root)
+    good = bag(job(spark, odd_dir, lake.root))
+    with pytest.raises(Exception, match="damaged.parquet"):
+        job(spark, damaged_dir, lake.root)
+    assert bag(read(lake)) == good
+
+
+def test_a_release_is_whole_or_absent_and_can_be_taken_back(spark, odd_dir, damaged_dir, lake, tmp_path):
+    def publish(data_dir, edition):
+        return bag(publish_release(spark, f"{data_dir}/crash_reports.parquet", lake.root, edition))
+
+    first = publish(odd_dir, 1)
+    files = data_files(lake.folder("releases/1"))
+    with pytest.raises(StageFailed, match="'raw'"):
+        publish(damaged_dir, 2)
+    assert bag(Releases(lake).in_force().totals()) == first
+
+    second = publish(write_tables(tmp_path / "newer", crash_reports=[report(1), report(2, date="?")]), 2)
+    dimensions = {(model.name, 2, 1, None) for model in MARTS[1:]}
+    assert second.keys() == {("raw", 2, 2, None), ("fact", 2, 1, 10), *dimensions}
+    assert bag(roll_back_release(spark, lake.root)) == first
+    assert data_files(lake.folder("releases/1")) == files
+    with pytest.raises(ValueError, match="precedes release 1"):
+        roll_back_release(spark, lake.root)
+
+
 def test_a_year_bound_reaches_the_dimensions(spark, odd_dir, lake):
     build_models_since_year(spark, odd_dir, lake.root, min_year=2009)
     assert sorted(tuples(DIM_DATE.read(lake).select("year"))) == [(2009,), (2011,)]

@@ -65,6 +65,10 @@ def test_a_yearly_refresh_equals_a_full_rebuild_and_spares_unchanged_years(spark
     assert {operator for _, operator in tuples(star.operators)} == {"Blue Airways", "Newcomer"}
     assert untouched and data_files(lake.folder("yearly_fact_crashes/year=1992")) == untouched
 
+    everything = data_files(lake.root)
+    assert [bag(rows) for rows in refresh_star(store.reports, lake)] == [bag(rows) for rows in star]
+    assert data_files(lake.root) == everything
+
 
 def test_new_operators_get_higher_keys_and_stored_keys_never_change(any_spark, odd_dir, tmp_path):
     merged = merge_dim_operator(any_spark, odd_dir, str(tmp_path)).toArrow()

@@ -1,6 +1,7 @@
 """The single steps on real files, and the command line that offers them."""
 
 import json
+import logging
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,8 +13,9 @@ from crashlake.jobs import COMMANDS, JOBS
 from crashlake.plans import steps
 from crashlake.revisions.merge import ReportStore
 from crashlake.schemas import CURATED
-from crashlake.warehouse.curation import curate, curated_store
-from tests.support import bag, data_files, frame, report, revision, tuples, write_tables
+from crashlake.warehouse.catalog_table import curated_table
+from crashlake.warehouse.curation import curate, curated_store, store_curated
+from tests.support import bag, data_files, frame, local_path, report, revision, tuples, write_tables
 
 EXPORT = (
     "index,Date,Location,Operator,Type,Aboard,Fatalities,Ground,Summary\n"
@@ -34,6 +36,7 @@ def old_files(tmp_path):
     files = {
         "Year=1990/data.parquet/a.parquet": {"Operator": ["A", "B"], "Aboard": [1.0, 2.0]},
         "Year=1991/data.parquet/a.parquet": {"Operator": ["C"], "Route": ["X - Y"]},
+        "Year=0999/data.parquet/a [1]+%20.parquet": {"operator": ["M"], "Aboard": [3]},
         "Year=nan/data.parquet/a.parquet": {"Operator": ["D"]},
         "Year=1981/Month=1/a.parquet": {"Operator": list("EFGHIJK")},
         "Year=1981/Month=2/a.parquet": {"Operator": ["L"]},
@@ -53,9 +56,15 @@ def test_steps_lead_from_a_csv_export_to_the_star(spark, export, lake):
     assert years(steps.register_years(spark, lake.root)) == [1990, 2009]
     assert years(steps.unregister_years(spark, lake.root, 1990)) == [2009]
     audit = steps.check_table(spark, lake.root).select("year", "status", "n_rows", "n_drifted_files")
-    assert sorted(tuples(audit)) == [(1990, "missing", 1, 0), (2009, "ok", 1, 0)]
+    assert set(tuples(audit)) == {(1990, "missing", 1, 0), (2009, "ok", 1, 0), (None, "no_year", 1, 0)}
+    assert tuples(steps.refresh_models(spark, lake.root).select("year")) == [(2009,)]
+    assert tuples(lake.table("dim_operator")) == [(None, "Red Cargo")]
+    assert tuples(lake.table("dim_aircraft").select("full_type")) == [("Other Y2",)]
+    assert tuples(lake.table("dim_date").select("year")) == [(2009,)]
     assert years(steps.unregister_years(spark, lake.root)) == []
+    assert steps.refresh_models(spark, lake.root).isEmpty()
 
+    steps.register_years(spark, lake.root)
     fact = steps.refresh_models(spark, lake.root).select("year", "country", "survivors", "crash_severity")
     assert sorted(tuples(fact)) == [(1990, "Arland", 90, "Medium"), (2009, None, 4, "None")]
 
@@ -83,9 +92,66 @@ def test_further_revisions_reach_the_yearly_star_and_leave_the_full_one_alone(sp
 def test_nested_files_move_with_all_their_columns_and_a_rerun_adds_nothing(spark, old_files, lake):
     steps.flatten_files(spark, str(old_files), lake.root)
     moved = steps.flatten_files(spark, str(old_files), lake.root).select("Operator", "Aboard", "Route", "year")
-    assert sorted(tuples(moved)) == [("A", 1.0, None, 1990), ("B", 2.0, None, 1990), ("C", None, "X - Y", 1991)]
-    ((skipped, _),) = tuples(spark.read.parquet(lake.folder("flattened_files")).where("skipped"))
-    assert "Year=nan" in skipped
+    assert sorted(tuples(moved)) == [
+        ("A", 1.0, None, 1990),
+        ("B", 2.0, None, 1990),
+        ("C", None, "X - Y", 1991),
+        ("M", 3.0, None, 999),
+    ]
+    assert {name[:9] for name in data_files(lake.folder("flattened"))} == {"year=0999", "year=1990", "year=1991"}
+
+
+def test_damaged_files_are_listed_and_unselected_ones_are_never_opened(spark, old_files, lake, caplog):
+    sound = (old_files / "Year=1990/data.parquet/a.parquet").read_bytes()
+    # Corrupted on purpose for this test.
+    damaged = {"empty": b"", "footer": sound[:-200] + b"\xff" * 192 + sound[-8:], "page": b"\xff" * 40 + sound[40:]}
+    for name, content in damaged.items():
+        for folder in ("Year=1990/data.parquet", "Year=nan/data.parquet", "Year=1981"):
+            (old_files / folder / f"{name}.parquet").write_bytes(content)
+    with caplog.at_level(logging.INFO, logger="crashlake"):
+        assert steps.flatten_files(spark, str(old_files), lake.root).count() == 4
+
+    assert "{'ignored': 5, 'no_year': 4, 'rewritten': 3, 'unreadable': 3}" in caplog.text
+    manifest = spark.read.parquet(lake.folder("flattened_files"))
+    assert set(tuples(manifest.where("problem IS NOT NULL").select("file_path", "status"))) == {
+        (f"Year=1990/data.parquet/{name}.parquet", "unreadable") for name in damaged
+    }
+    assert set(tuples(manifest.where("num_rows IS NOT NULL").select("status"))) == {("rewritten",)}
+
+
+def test_files_of_every_layout_migrate_to_the_declared_types(spark, old_files, lake):
+    migrated = steps.migrate_files(spark, str(old_files), lake.root)
+    assert bag(migrated.select("status", "year", "aboard")) == {
+        ("rewritten", 999, 3): 1,
+        ("rewritten", 1981, None): 8,
+        ("rewritten", 1990, 1): 1,
+        ("rewritten", 1990, 2): 1,
+        ("rewritten", 1991, None): 1,
+        ("no_year", None, None): 1,
+    }
+
+
+def test_an_audit_finds_each_kind_of_fault_and_ignores_case_and_order(spark, lake):
+    dates = [f"01/01/{year}" for year in range(1990, 1995)] + [None]
+    store_curated(frame(spark, "crash_reports", [report(1, date=date) for date in dates]), lake)
+    table = curated_table(lake)
+    local_path(table.store.folder(1980)).mkdir()
+    table.rebuild()
+    table.drop_years([1990])
+    row = table.store.read_partition(1994).drop("year")
+    row.withColumn("aboard", row.aboard / 2).write.parquet(table.store.folder(1991), mode="append")
+    row.select([name.upper() for name in reversed(row.columns)]).write.parquet(table.store.folder(1992), mode="append")
+    (local_path(table.store.folder(1993)) / "cut.parquet").write_text("made up for the test: not Parquet")
+
+    assert set(tuples(steps.check_table(spark, lake.root).drop("total_bytes"))) == {
+        (1980, "stale", 0, 0, 0, 0),
+        (1990, "missing", 1, 1, 0, 0),
+        (1991, "ok", 2, 2, 1, 0),
+        (1992, "ok", 2, 2, 0, 0),
+        (1993, "ok", 2, 1, 0, 1),
+        (1994, "ok", 1, 1, 0, 0),
+        (None, "no_year", 1, 1, 0, 0),
+    }
 
 
 def test_month_folders_become_a_column(spark, old_files, lake):
@@ -107,6 +173,13 @@ def test_files_are_described_from_their_footers_and_previewed(spark, old_files):
     (old_files / "Year=1990/damaged.parquet").write_text("made up for the test: not Parquet")
     described = steps.describe_files(spark, str(old_files / "Year=1990")).drop("folder", "object_key")
     assert set(tuples(described)) == {(1, "Operator", "string"), (2, "Aboard", "double"), (None, None, None)}
+    assert set(tuples(steps.inspect_files(spark, str(old_files / "Year=1990"), n_values=3))) == {
+        ("data.parquet/a.parquet", 1, "Operator", "string", 2, "A", "B", None),
+        ("data.parquet/a.parquet", 2, "Aboard", "double", 2, "1", "2", None),
+        ("damaged.parquet", *[None] * 7),
+    }
+    previews = steps.preview_files(spark, str(old_files / "Year=1990")).select("file_path", "file_rows")
+    assert bag(previews) == {("data.parquet/a.parquet", 2): 2, ("damaged.parquet", None): 1}
 
 
 def test_compaction_keeps_every_row_and_leaves_tidy_years_alone(spark, lake):

@@ -2,13 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
 from crashlake.schemas import INT, TEXT, columns
-from crashlake.scratch import SHARED_FOLDER_SETTING, pin, scratch_scope
+from crashlake.scratch import SHARED_FOLDER_SETTING, pin, scratch_scope, shared_folder
 from crashlake.sources.drifted import read_drifted
 from crashlake.sources.filesystem import exists
 from crashlake.sources.lakehouse import DATABASE_SETTING, Lakehouse
@@ -59,6 +60,14 @@ def test_a_partial_replacement_empties_named_years_and_touches_no_other(store):
     assert data_files(store.folder(1992)) == untouched
 
 
+def test_a_partial_replacement_lists_only_the_files_that_it_reads(store):
+    discovered = store.spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = discovered.getCount()
+    store.replace_partitions({1990, 1991}, store.read_partitions({1990, 1991, 2050}).where("note = 'a'"))
+    assert discovered.getCount() - before == 2
+    assert tuples(store.read_partitions({1990, 1991})) == [("a", 1990)]
+
+
 def test_one_year_is_read_without_opening_another(store):
     for name in data_files(store.folder(1990)):
         (local_path(store.folder(1990)) / name).write_text("damaged on purpose for this test")
@@ -126,6 +135,15 @@ def test_a_scope_removes_only_what_its_own_thread_made_in_the_shared_folder(spar
     assert earlier.count() == foreign.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"
+
+
 def test_drifted_files_read_as_the_declared_columns(any_spark, tmp_path):
     files = {
         "wide": pa.table({"YEAR": [1990, 2**40], "Note": ["a", "too large"], "extra": [1, 2]}),
