@@ -1,28 +1,34 @@
 """The stream of new storage objects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlake.lake.partitions import PARTITION_KEY, unregistered_partitions
-from crashlake.schemas import INT, TEXT, columns
+from crashlake.schemas import INT, LONG, TEXT, columns
+from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import PartitionedStore
 from crashlake.sources.tables import read_table
 from crashlake.streaming.arrivals import catch_up, stream_table
-from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
+from crashlake.streaming.keyed_table import KeyedTable
+from crashlake.streaming.sinks import per_batch_writer
 
+ANNOUNCEMENTS = columns(schemaname=TEXT, tablename=TEXT, partition_year=INT, batch=LONG)
 
-def announcements(lake: Lakehouse) -> PartitionedStore:
-    return batch_store(lake, "announced_partitions", columns(schemaname=TEXT, tablename=TEXT, partition_year=INT))
+
+def announcements(lake: Lakehouse) -> KeyedTable:
+    """Every announced partition, with the ``batch`` that announced it."""
+    return KeyedTable(lake, "announced_partitions", ANNOUNCEMENTS, PARTITION_KEY)
 
 
 def discovery_writer(objects: DataFrame, lake: Lakehouse, tables: DataFrame, partitions: DataFrame) -> DataStreamWriter:
     """Announce the years that arriving objects reveal, unless they are registered or announced already."""
-    announced = announcements(lake)
 
     def announce(arrived: DataFrame, batch_id: int) -> None:
-        known = partitions.select(*PARTITION_KEY).unionByName(stored_before(announced, batch_id).drop("batch"))
-        announced.replace_partition(batch_id, unregistered_partitions(arrived, tables, known))
+        found = pin(unregistered_partitions(arrived, tables, partitions))
+        announced = announcements(lake).update(found, batch_id)
+        new = found.join(announced.stored(), list(PARTITION_KEY), "left_anti")
+        announced.upsert(new.withColumn("batch", F.lit(batch_id).cast(LONG)))
 
     return per_batch_writer(objects.select("object_key"), lake, "announced_partitions", announce)
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlake.functions.instants import utc_day
-from crashlake.operators.lookup import lookup
+from crashlake.operators.lookup import enrich
 from crashlake.revisions.feed import is_late, is_upsert, is_usable
 from crashlake.schemas import DATE, INT, LONG, TEXT, columns
+from crashlake.scratch import pin
+from crashlake.session import STATE_ON_DISK, unless_set
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import PartitionedStore
-from crashlake.sources.tables import read_if_present, read_table
+from crashlake.sources.tables import read_table
 from crashlake.streaming.arrivals import catch_up, stream_table
-from crashlake.streaming.sinks import batch_store, per_batch_writer, snapshot_writer, stored_before
+from crashlake.streaming.keyed_table import KeyedTable
+from crashlake.streaming.sinks import per_batch_writer
 from crashlake.warehouse.curation import curate
 
 DAILY_REVISIONS = columns(revised_day=DATE, n_upserts=LONG, n_deletes=LONG, n_late=LONG)
@@ -26,11 +28,15 @@ TOLL_ALERTS = columns(
 )
 
 
+def daily_revisions(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, "daily_revisions", DAILY_REVISIONS)
+
+
 def daily_revisions_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Count the usable revisions by the UTC day of their change.
 
     A copy may arrive any time after its original, so no watermark can expire the ids seen. The state
-    is one id per revision, spread over the shuffle partitions; keep it in the RocksDB state store.
+    is one id per revision, spread over the shuffle partitions; start the writer under ``STATE_ON_DISK``.
     """
     marked = feed.where(is_usable()).select(
         "revision_id", utc_day("revised_at").alias("revised_day"), is_upsert().alias("upsert"), is_late().alias("late")
@@ -44,18 +50,19 @@ def daily_revisions_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter
             F.count_if("late").alias("n_late"),
         )
     )
-    return snapshot_writer(daily, lake, "daily_revisions")
 
+    def publish(all_days: DataFrame, batch_id: int) -> None:
+        daily_revisions(lake).update(all_days, batch_id).replace(all_days)
 
-def read_daily_revisions(lake: Lakehouse) -> DataFrame:
-    return read_if_present(lake.spark, lake.folder("daily_revisions"), DAILY_REVISIONS)
+    return per_batch_writer(daily, lake, "daily_revisions", publish).outputMode("complete")
 
 
 def stream_daily_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count corrections and withdrawals per day of change, despite redeliveries and late arrivals."""
     lake = Lakehouse.at(spark, out_dir)
-    catch_up(daily_revisions_writer(stream_table(spark, data_dir, "report_revisions"), lake))
-    return read_daily_revisions(lake)
+    with unless_set(spark, STATE_ON_DISK):
+        catch_up(daily_revisions_writer(stream_table(spark, data_dir, "report_revisions"), lake))
+    return daily_revisions(lake).read()
 
 
 def _tolls(raw: DataFrame, side: str, ids: list[str]) -> DataFrame:
@@ -63,19 +70,25 @@ def _tolls(raw: DataFrame, side: str, ids: list[str]) -> DataFrame:
     return curate(raw, keep=ids).select(*ids, *toll)
 
 
-def toll_alerts(lake: Lakehouse) -> PartitionedStore:
-    return batch_store(lake, "toll_alerts", TOLL_ALERTS)
+def toll_alerts(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, "toll_alerts", TOLL_ALERTS, ("revision_id",))
 
 
 def toll_alerts_writer(feed: DataFrame, lake: Lakehouse, reports: DataFrame) -> DataStreamWriter:
-    """Raise one alert per upsert whose fatalities exceed those in its published report."""
-    alerts = toll_alerts(lake)
-    published = _tolls(reports, "published", ["report_id"])
+    """Raise one alert per upsert whose fatalities exceed those in its published report.
+
+    The ``reports`` stand still, so their tolls are parsed and stored once, and a batch looks up only its own.
+    """
+    tolls = _tolls(reports, "published", ["report_id"])
+    published = KeyedTable(lake, "published_tolls", tolls.schema.toNullable(), ("report_id",))
+    published.load_once(tolls)
 
-    def alert(revised: DataFrame, batch_id: int) -> None:
-        compared = lookup(revised.distinct(), published, ["report_id"])
-        raised = compared.where(F.col("revised_fatalities") > F.col("published_fatalities"))
-        alerts.replace_partition(batch_id, raised.join(stored_before(alerts, batch_id), "revision_id", "left_anti"))
+    def alert(arrived: DataFrame, batch_id: int) -> None:
+        revised = pin(arrived.distinct())
+        nearby = published.update(revised, batch_id).stored()
+        compared = enrich(revised, (nearby, ["report_id"]), spread_by="revision_id")
+        raised = pin(compared.where(F.col("revised_fatalities") > F.col("published_fatalities")))
+        toll_alerts(lake).update(raised, batch_id).upsert(raised)
 
     upserts = _tolls(feed.where(is_usable() & is_upsert()), "revised", ["revision_id", "report_id"])
     return per_batch_writer(upserts, lake, "toll_alerts", alert)
@@ -86,4 +99,4 @@ def stream_toll_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     lake = Lakehouse.at(spark, out_dir)
     feed = stream_table(spark, data_dir, "report_revisions")
     catch_up(toll_alerts_writer(feed, lake, read_table(spark, data_dir, "crash_reports")))
-    return toll_alerts(lake).read().drop("batch")
+    return toll_alerts(lake).read()

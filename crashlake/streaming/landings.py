@@ -5,44 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlake.functions.basics import known_sums
-from crashlake.operators.lookup import lookup
 from crashlake.operators.top import later_than
-from crashlake.schemas import CURATED, INSTANT, LONG, TEXT, columns, joined
+from crashlake.schemas import CURATED, INSTANT, columns, joined
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import PartitionedStore
 from crashlake.streaming.arrivals import catch_up, stream_table
-from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
-from crashlake.warehouse.curation import curate
-from crashlake.warehouse.deliveries import LANDING_ORDER, latest_landings, raw_records
+from crashlake.streaming.keyed_table import KeyedTable
+from crashlake.streaming.sinks import per_batch_writer
+from crashlake.warehouse.deliveries import LANDING_ORDER, ORIGIN, curated_deliveries, latest_landings
 
-ORIGIN = columns(file_name=TEXT, file_id=LONG)
 
-
-def delivered_records(lake: Lakehouse) -> PartitionedStore:
+def delivered_records(lake: Lakehouse) -> KeyedTable:
     """The curated records of the latest landing of every file name, and no others."""
-    return batch_store(lake, "delivered_records", joined(ORIGIN, CURATED))
+    return KeyedTable(lake, "delivered_records", joined(ORIGIN, CURATED), ("file_name",))
 
 
 def deliveries_writer(files: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Load each landing that is the latest of its name so far, and remove the records that it replaces.
+    """Load each landing that is the latest of its name so far, in place of that name's records.
 
-    Only the folders that hold replaced records are rewritten. Landings are listed apart from their
-    records, so that one without any still keeps older landings out.
+    Landings are ranked by their ids alone. They are listed apart from their records, so that one without
+    any still keeps older landings out.
     """
-    records = delivered_records(lake)
-    landings = batch_store(lake, "loaded_landings", joined(ORIGIN, columns(landed_at=INSTANT)))
+    landings = KeyedTable(lake, "loaded_landings", joined(ORIGIN, columns(landed_at=INSTANT)), ("file_name",))
 
     def load(arrived: DataFrame, batch_id: int) -> None:
-        earlier = stored_before(landings, batch_id)
-        accepted = pin(later_than(latest_landings(arrived), earlier, ["file_name"], LANDING_ORDER))
-        names = accepted.select("file_name")
-
-        outdated = records.partitions_of(latest_landings(earlier.join(names, "file_name", "left_semi")))
-        remaining = lookup(records.read().where(records.within(outdated)), names, ["file_name"], "left_anti")
-        records.replace_partitions(outdated, remaining)
-        records.replace_partition(batch_id, curate(raw_records(accepted, ORIGIN.names), keep=ORIGIN.names))
-        landings.replace_partition(batch_id, accepted)
+        newest = latest_landings(arrived.select(landings.schema.names))
+        known = landings.update(arrived, batch_id)
+        accepted = pin(later_than(newest, known.stored(), ["file_name"], LANDING_ORDER))
+        delivered_records(lake).update(accepted, batch_id).upsert(curated_deliveries(arrived, accepted), accepted)
+        known.upsert(accepted)
 
     return per_batch_writer(files, lake, "delivered_records", load)
 

@@ -1,7 +1,7 @@
 """Current reports and their totals by year and severity, kept up with the stream of revisions.
 
-A batch stores only the reports that it changes, and books their old values out of the totals and
-their new ones in. Neither the reports nor the totals are ever rebuilt from the whole history.
+A batch reads and rewrites only the buckets of the reports that it revises, and books their old values out
+of the totals and their new ones in. Neither the reports nor the totals are ever rebuilt from the whole history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,85 +9,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlake.functions.basics import known_sums
-from crashlake.operators.top import later_than, latest_row
+from crashlake.operators.top import later_than
 from crashlake.revisions.feed import REVISION_ORDER, deciding_revisions, is_upsert
 from crashlake.schemas import CURATED, FLAG, INSTANT, INT, LONG, TEXT, columns, joined
 from crashlake.scratch import pin
-from crashlake.sources.filesystem import exists, make_folder
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import PartitionedStore
-from crashlake.sources.tables import read_if_present, read_table, replace_folder
+from crashlake.sources.tables import read_table
 from crashlake.streaming.arrivals import catch_up, stream_table
-from crashlake.streaming.sinks import batch_store, per_batch_writer, stored_before
+from crashlake.streaming.keyed_table import KeyedTable
+from crashlake.streaming.sinks import per_batch_writer
 from crashlake.warehouse.curation import curate
 
 VERSION = columns(report_id=LONG, revised_at=INSTANT, revision_id=LONG, present=FLAG)
 TOTALS = columns(year=INT, crash_severity=TEXT, n_crashes=LONG, aboard=LONG, fatalities=LONG)
 TOTAL_KEY, HEAD_COUNTS = ("year", "crash_severity"), ("aboard", "fatalities")
 
-# The published reports are stored as the batch before the stream's first.
-PUBLISHED_BATCH = -1
 
+def _reports(lake: Lakehouse) -> KeyedTable:
+    """One row per report. A withdrawn one stays as not ``present``, to keep older upserts out."""
+    return KeyedTable(lake, "live_reports", joined(VERSION, CURATED), ("report_id",))
 
-def _versions(lake: Lakehouse) -> PartitionedStore:
-    return batch_store(lake, "live_reports", joined(VERSION, CURATED))
 
+def _totals(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, "live_totals", TOTALS)
 
-def _entries(versions: DataFrame, sign: int) -> DataFrame:
-    counted = versions.where(F.col("present") & F.isnotnull("year")).withColumn("n_crashes", F.lit(1))
+
+def _entries(reports: DataFrame, sign: int) -> DataFrame:
+    counted = reports.where(F.col("present") & F.isnotnull("year")).withColumn("n_crashes", F.lit(1))
     measures = [(sign * F.col(name).cast("long")).alias(name) for name in ("n_crashes", *HEAD_COUNTS)]
     return counted.select(*TOTAL_KEY, *measures)
 
 
-def _book(lake: Lakehouse, batch_id: int, entries: DataFrame) -> None:
-    """Add ``entries`` to the totals that the batch before left, which a repeated batch finds unchanged."""
-    history = batch_store(lake, "live_totals_by_batch", TOTALS)
-    carried = history.read_partition(batch_id - 1).drop("batch").unionByName(entries)
-    totals = carried.groupBy(*TOTAL_KEY).agg(*known_sums("n_crashes", *HEAD_COUNTS))
-    history.replace_partition(batch_id, totals.where(F.col("n_crashes") > 0))
-    replace_folder(history.read_partition(batch_id).drop("batch"), lake.folder("live_totals"))
+def _balance(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*TOTAL_KEY).agg(*known_sums("n_crashes", *HEAD_COUNTS)).where(F.col("n_crashes") > 0)
 
 
 def load_published(reports: DataFrame, lake: Lakehouse) -> None:
     """Store the reports and totals that the stream starts from, unless an earlier run has done so."""
-    marker = lake.folder("stream_progress/live_totals_loaded")
-    if exists(lake.spark, marker):
-        return
     unrevised = {name: F.lit(None).cast(VERSION[name].dataType) for name in REVISION_ORDER}
-    published = reports.withColumns({**unrevised, "present": F.lit(True)})
-    versions = _versions(lake)
-    versions.replace_partition(PUBLISHED_BATCH, curate(published, keep=VERSION.names))
-    _book(lake, PUBLISHED_BATCH, _entries(versions.read_partition(PUBLISHED_BATCH), 1))
-    make_folder(lake.spark, marker)
+    _reports(lake).load_once(curate(reports.withColumns({**unrevised, "present": F.lit(True)}), keep=VERSION.names))
+    _totals(lake).load_once(_balance(_entries(_reports(lake).read(), 1)))
 
 
 def live_totals_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Apply revisions on top of ``load_published``. A withdrawal is stored too, to keep older upserts out."""
-    versions = _versions(lake)
+    """Apply revisions on top of ``load_published``."""
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         deciding = pin(deciding_revisions(arrived).withColumn("present", is_upsert()))
-        booked = stored_before(versions, batch_id).select(*VERSION.names, *TOTAL_KEY, *HEAD_COUNTS)
-        affected = booked.join(deciding, "report_id", "left_semi")
-        standing = pin(latest_row(affected, ["report_id"], REVISION_ORDER))
-        changes = later_than(deciding, standing, ["report_id"], REVISION_ORDER)
-        versions.replace_partition(batch_id, curate(changes, keep=VERSION.names))
+        reports = _reports(lake).update(deciding, batch_id)
+        standing = pin(reports.stored().join(deciding, "report_id", "left_semi"))
+        changes = pin(curate(later_than(deciding, standing, ["report_id"], REVISION_ORDER), keep=VERSION.names))
+        reports.upsert(changes)
 
-        written = versions.read_partition(batch_id)
-        replaced = standing.join(written, "report_id", "left_semi")
-        _book(lake, batch_id, _entries(written, 1).unionByName(_entries(replaced, -1)))
+        replaced = standing.join(changes, "report_id", "left_semi")
+        totals = _totals(lake).update(changes, batch_id)
+        totals.replace(_balance(totals.stored().unionByName(_entries(changes, 1)).unionByName(_entries(replaced, -1))))
 
     return per_batch_writer(feed, lake, "live_totals", apply)
 
 
 def read_live_reports(lake: Lakehouse) -> DataFrame:
     """Every report that is not withdrawn, in its latest version."""
-    latest = latest_row(_versions(lake).read(), ["report_id"], REVISION_ORDER)
-    return latest.where("present").select("report_id", "revision_id", *CURATED.names)
+    return _reports(lake).read().where("present").select("report_id", "revision_id", *CURATED.names)
 
 
 def read_live_totals(lake: Lakehouse) -> DataFrame:
-    return read_if_present(lake.spark, lake.folder("live_totals"), TOTALS)
+    return _totals(lake).read()
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crashlake.functions.derived import maker_of
 from crashlake.schemas import CURATED, DATE, LONG, TEXT, columns, joined
+from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
+from crashlake.sources.partitioned import folder_number
 from crashlake.sources.tables import read_if_present
 from crashlake.streaming.arrivals import catch_up, stream_table
-from crashlake.streaming.sinks import checkpointed, snapshot_writer
+from crashlake.streaming.keyed_table import KeyedTable
+from crashlake.streaming.sinks import checkpointed, per_batch_writer
 from crashlake.warehouse.curation import curate, dated_crashes
 
 STREAMED_REPORTS = joined(columns(report_id=LONG), CURATED)
@@ -18,7 +21,7 @@ LIVE_AIRCRAFT = columns(full_type=TEXT, aircraft_maker=TEXT, n_crashes=LONG, fir
 
 def curated_reports_writer(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Append curated reports to year folders. The file sink's own log hides the files of failed batches."""
-    curated = curate(reports, keep=["report_id"]).hint("rebalance", "year")
+    curated = curate(reports, keep=["report_id"]).hint("rebalance", "year").withColumn("year", folder_number("year"))
     writer = checkpointed(curated, lake, "streamed_reports").format("parquet").partitionBy("year")
     return writer.options(path=lake.folder("streamed_reports"), compression="snappy")
 
@@ -34,28 +37,30 @@ def stream_curate_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_streamed_reports(lake)
 
 
+def live_aircraft(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, "live_aircraft", LIVE_AIRCRAFT, ("full_type",))
+
+
 def aircraft_dimension_writer(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Keep every aircraft type with its crash count and period. The state is one row per type."""
-    types = (
-        dated_crashes(reports)
-        .where(F.isnotnull("type"))
-        .groupBy(F.col("type").alias("full_type"))
-        .agg(
-            F.count("*").alias("n_crashes"),
-            F.min("crash_date").alias("first_date"),
-            F.max("crash_date").alias("last_date"),
-        )
-        .withColumn("aircraft_maker", maker_of("full_type"))
-    )
-    return snapshot_writer(types.select(LIVE_AIRCRAFT.names), lake, "live_aircraft")
+    """Insert or update each aircraft type of a batch, with its crash count and period. The table is the only state."""
+
+    def combined(tallies: DataFrame) -> DataFrame:
+        period = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+        return tallies.groupBy("full_type").agg(F.sum("n_crashes").alias("n_crashes"), *period)
 
+    def merge(tallies: DataFrame, batch_id: int) -> None:
+        arrived = pin(combined(tallies))
+        dimension = live_aircraft(lake).update(arrived, batch_id)
+        types = combined(dimension.stored().select(arrived.columns).union(arrived))
+        dimension.replace(types.withColumn("aircraft_maker", maker_of("full_type")))
 
-def read_live_aircraft(lake: Lakehouse) -> DataFrame:
-    return read_if_present(lake.spark, lake.folder("live_aircraft"), LIVE_AIRCRAFT)
+    crashes = dated_crashes(reports).where(F.isnotnull("type")).select("type", F.lit(1), "crash_date", "crash_date")
+    tallies = crashes.toDF("full_type", "n_crashes", "first_date", "last_date")
+    return per_batch_writer(tallies, lake, "live_aircraft", merge)
 
 
 def stream_aircraft_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the aircraft dimension current as reports arrive, and return it."""
     lake = Lakehouse.at(spark, out_dir)
     catch_up(aircraft_dimension_writer(stream_table(spark, data_dir, "crash_reports"), lake))
-    return read_live_aircraft(lake)
+    return live_aircraft(lake).read()

@@ -1,22 +1,12 @@
-"""Exactly-once output on plain Parquet.
-
-After a failure Spark repeats the last batch under the same id. A batch that replaces its own folder,
-and decides by what earlier batches stored, has the same effect however often it runs.
-"""
+"""Stream writers whose progress and scratch space are looked after."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from crashlake.schemas import LONG, columns, joined
 from crashlake.scratch import scratch_scope
-from crashlake.sources.filesystem import make_folder
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import PartitionedStore
-from crashlake.sources.tables import replace_folder
 
 
 def checkpointed(stream: DataFrame, lake: Lakehouse, name: str) -> DataStreamWriter:
@@ -24,16 +14,6 @@ def checkpointed(stream: DataFrame, lake: Lakehouse, name: str) -> DataStreamWri
     return stream.writeStream.option("checkpointLocation", lake.folder(f"stream_progress/{name}"))
 
 
-def batch_store(lake: Lakehouse, name: str, schema: StructType) -> PartitionedStore:
-    """A store with one folder per micro-batch. It is readable, and empty, before the first."""
-    make_folder(lake.spark, lake.folder(name))
-    return lake.store(name, joined(schema, columns(batch=LONG)))
-
-
-def stored_before(store: PartitionedStore, batch_id: int) -> DataFrame:
-    return store.read().where(F.col("batch") < batch_id)
-
-
 def per_batch_writer(
     stream: DataFrame, lake: Lakehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -44,12 +24,3 @@ def per_batch_writer(
             apply(batch, batch_id)
 
     return checkpointed(stream, lake, name).foreachBatch(apply_and_clean_up)
-
-
-def snapshot_writer(totals: DataFrame, lake: Lakehouse, name: str) -> DataStreamWriter:
-    """Keep the folder ``name`` equal to a streaming aggregate that has few rows."""
-
-    def publish(snapshot: DataFrame, _batch_id: int) -> None:
-        replace_folder(snapshot, lake.folder(name))
-
-    return per_batch_writer(totals, lake, name, publish).outputMode("complete")

@@ -8,13 +8,28 @@ import pytest
 from pyarrow import parquet
 
 from crashlake.jobs import JOBS
+from crashlake.schemas import LONG, columns
 from crashlake.scratch import SHARED_FOLDER_SETTING
+from crashlake.sources.filesystem import write_text
+from crashlake.sources.partitioned import PartitionedStore
 from crashlake.specs import spec_sql
 from crashlake.streaming.arrivals import BATCH_FILES_SETTING
+from crashlake.streaming.keyed_table import BUCKETS_SETTING, KeyedTable
 from crashlake.streaming.live_totals import read_live_reports, stream_revised_totals
 from crashlake.streaming.reports import stream_curate_reports
 from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, assert_same_table, report, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    data_files,
+    frame_of,
+    landing,
+    report,
+    revision,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_curate_reports": "crash_reports",
@@ -73,3 +88,65 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_pat
     parquet.write_table(arrow_table("crash_reports", [report(2)]), inbox / "restored.parquet")
     os.utime(inbox / "restored.parquet", (1, 1))
     assert sorted(tuples(stream_curate_reports(spark, str(tmp_path), lake.root).select("report_id"))) == [(1,), (2,)]
+
+
+def delivery(number):
+    records = f"Date,Location,Operator,Type,Aboard,Fatalities,Ground\n01/01/1990,A,B,C,500,{number},0"
+    return landing(number, f"desk-{number % 200}.csv", number, records)
+
+
+@pytest.mark.parametrize(
+    "name, row",
+    [
+        ("stream_aircraft_dimension", lambda number: report(number, type=f"Type {number % 200}")),
+        ("stream_landed_files", delivery),
+        ("stream_revised_totals", lambda number: revision(number, number % 200, number, fatalities=str(number))),
+        ("stream_toll_alerts", lambda number: revision(number, number % 200, number, fatalities=str(number))),
+    ],
+)
+def test_a_batch_of_one_row_reads_and_writes_one_bucket_of_each_table(spark, lake, tmp_path, monkeypatch, name, row):
+    streamed, rows = STREAMED_TABLES[name], [row(number) for number in range(201)]
+    tables = {"crash_reports": [report(number) for number in range(200)], streamed: rows}
+    for table, content in (tables | {streamed: rows[:-1]}).items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        parquet.write_table(arrow_table(table, content), tmp_path / f"{table}.parquet/backlog.parquet")
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "8")
+    JOBS[name](session, str(tmp_path), lake.root)
+    before = data_files(lake.root)
+
+    opened, read_path = [], PartitionedStore.read_path
+
+    def noting_batch_reads(store, *paths):
+        if store.spark.sparkContext.getLocalProperty("streaming.sql.batchId"):
+            opened.extend(paths)
+        return read_path(store, *paths)
+
+    monkeypatch.setattr(PartitionedStore, "read_path", noting_batch_reads)
+    parquet.write_table(arrow_table(streamed, rows[-1:]), tmp_path / f"{streamed}.parquet/late.parquet")
+    result = JOBS[name](session, str(tmp_path), lake.root).toArrow()
+
+    assert_same_table(result, run_sql(spec_sql(name), write_tables(tmp_path / "whole", **tables)))
+    written = {Path(file).parent for file, _ in data_files(lake.root).items() - before.items()}
+    for folders in (written, set(map(Path, opened))):
+        assert 0 < len(folders) == len({folder.parent for folder in folders})
+    assert len(before) >= 8
+
+
+def test_a_keyed_table_stays_compact_and_outlasts_a_manifest_that_was_cut_off(spark, lake):
+    table = KeyedTable(lake, "tallies", columns(key=LONG, n=LONG), ("key",))
+    table.load_once(frame_of(spark, key=[1], n=[0]))
+
+    def increment(batch_id):
+        update = table.update(frame_of(spark, key=[1]), batch_id)
+        update.upsert(update.stored().selectExpr("key", "n + 1 AS n"))
+
+    for batch_id in (0, 1, 1, 2, 3):
+        increment(batch_id)
+    write_text(spark, table.manifest_path(table.manifests()[-1].side), '{"batch_id": 3, "si')
+    assert tuples(table.read()) == [(1, 3)]
+    increment(3)
+    assert tuples(table.read()) == [(1, 4)]
+    assert len(data_files(table.store.root)) == 2
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        increment(0)
