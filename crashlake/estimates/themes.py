@@ -4,32 +4,35 @@ A narrative tells several things in turn: where the flight was, what went wrong,
 afterwards. Its sentences are therefore clustered one by one, so that a theme is about one thing.
 K-means is asked for far more clusters than there are themes, which keeps unrelated sentences from
 sharing one, and clusters with similar words are then merged. The number of themes follows from the
-data. Only the vocabulary and the cluster centres, both of fixed size, are collected.
+data. Words are hashed, so every one takes part, and only the centres, of fixed size, are collected.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.estimates.traits import words_of
 from crashlake.functions.basics import is_filled
 from crashlake.operators.lookup import enrich, lookup
+from crashlake.operators.top import first_rows
 from crashlake.schemas import DOUBLE, INT, LONG, TEXT, columns
-from crashlake.scratch import pin
+from crashlake.scratch import pin, pin_counted
 from crashlake.sources.tables import no_rows
 from crashlake.warehouse.curation import read_crashes
 
 SENTENCE = r"[^.!?]++"
-VOCABULARY_SIZE = 5_000
+N_FEATURES = 1 << 13
 N_CLUSTERS = 100
 MAX_ITERATIONS = 10
 # Groups of clusters merge while the mean cosine between their centres is at least this.
 MERGE_SIMILARITY = 0.15
 WORDS_IN_NAME = 5
 
-THEME_SHARES = columns(theme=TEXT, part=TEXT, decade=INT, n_crashes=LONG, share=DOUBLE)
+THEME_SHARES = columns(theme=TEXT, decade=INT, n_crashes=LONG, share=DOUBLE)
 
 
 def merge_similar(centres: np.ndarray) -> list[list[int]]:
@@ -45,70 +48,63 @@ def merge_similar(centres: np.ndarray) -> list[list[int]]:
         groups[first] += groups.pop(second)
 
 
-def _theme_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each cluster, the heaviest words of the theme that it is merged into."""
-    names = [""] * len(centres)
-    for group in merge_similar(centres):
-        weights = centres[group].sum(axis=0)
-        heaviest = np.argsort(-weights, kind="stable")[:WORDS_IN_NAME]
-        for cluster in group:
-            names[cluster] = " ".join(vocabulary[index] for index in heaviest if weights[index] > 0)
-    return names
-
-
 def _sentences(narrated: DataFrame) -> DataFrame:
-    """Every ``sentence`` with its hash as ``sentence_id`` and its ``place`` in the narrative from 0."""
-    numbered = F.posexplode(F.regexp_extract_all("summary", F.lit(SENTENCE), 0)).alias("place", "sentence")
-    return narrated.select("report_id", "decade", numbered).withColumn("sentence_id", F.xxhash64("sentence"))
+    """Every sentence's ``place`` from 0 and its distinct content ``words``, whose hash is its ``phrasing``.
 
+    A narrative of nothing but full stops gets one row without words, so that it is still counted.
+    """
+    numbered = F.posexplode_outer(F.regexp_extract_all("summary", F.lit(SENTENCE), 0)).alias("place", "sentence")
+    worded = narrated.select("report_id", "decade", numbered).withColumn("all_words", words_of("sentence"))
+    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(worded)
+    words = F.array_distinct(F.sort_array("words")).alias("words")
+    return content.select("report_id", "decade", "place", words).withColumn("phrasing", F.xxhash64("words"))
 
-def _phrasings(sentences: DataFrame) -> DataFrame:
-    """The distinct sentences that have content ``words``, each with its ``count``. Boilerplate shrinks to a row."""
-    counted = sentences.groupBy("sentence_id", "sentence").count().withColumn("all_words", words_of("sentence"))
-    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(counted)
-    return pin(content.select("sentence_id", "count", "words")).where(F.size("words") > 0)
 
+def _clusters(phrasings: DataFrame, n_narratives: int) -> DataFrame:
+    """``phrasings`` with the ``group`` of merged clusters that each belongs to.
 
-def _themes_of(phrasings: DataFrame) -> DataFrame:
-    """The ``theme`` of each ``sentence_id``. A sentence of rare words only has none."""
-    uses = phrasings.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
-    vocabulary = [row.word for row in uses.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
-    vectors = Normalizer(inputCol="present", outputCol="features").transform(counter.transform(phrasings))
-    vectors = vectors.where(F.size(F.unwrap_udt("present")["indices"]) > 0)
+    A word weighs most if it recurs without being everywhere: a name that is used once and boilerplate that
+    every narrative has both weigh next to nothing, though never nothing.
+    """
+    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True).transform(phrasings)
+    uses = hashed.select(Summarizer.sum(F.col("present"), F.col("count").cast("double"))).first()[0]
+    uses = np.clip(uses.toArray(), 1, n_narratives)
+    weights = Vectors.dense(np.log(uses + 0.1) * np.log((n_narratives + 1) / uses))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted").transform(hashed)
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
     model = KMeans(k=N_CLUSTERS, weightCol="count", maxIter=MAX_ITERATIONS, seed=0, solver="row").fit(vectors)
-    names = _theme_names(np.array(model.clusterCenters()), vocabulary)
-    return model.transform(vectors).select("sentence_id", F.lit(names)[F.col("prediction")].alias("theme"))
+    merged = merge_similar(np.array(model.clusterCenters()))
+    groups = [group for _, group in sorted((cluster, members[0]) for members in merged for cluster in members)]
+    return model.transform(vectors).select(*phrasings.columns, F.lit(groups)[F.col("prediction")].alias("group"))
+
+
+def _names(grouped: DataFrame) -> DataFrame:
+    """Each ``group`` with its most used words as its ``theme``."""
+    uses = grouped.withColumn("word", F.explode("words")).groupBy("group", "word").agg(F.sum("count").alias("n"))
+    leading = first_rows(uses, ["group"], [F.desc("n"), "word"], WORDS_IN_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return leading.groupBy("group").agg(F.array_join(in_order, " ").alias("theme"))
 
 
 def theme_shares(crashes: DataFrame) -> DataFrame:
     """Per theme and decade, the crashes whose narrative touches it and their share of those with one.
 
-    ``part`` goes by where a theme's sentences stand on average: "circumstances" open a narrative,
-    the "cause" follows, and the rest is "aftermath".
+    Every sentence that has a content word belongs to one theme, wherever it stands. The narratives are read once.
     """
-    narrated = crashes.where(is_filled("summary"))
-    sentences = _sentences(narrated)
-    phrasings = _phrasings(sentences)
-    if phrasings.isEmpty():
+    sentences = pin(_sentences(crashes.where(is_filled("summary"))))
+    phrasings, n_phrasings = pin_counted(sentences.where(F.size("words") > 0).groupBy("phrasing", "words").count())
+    if not n_phrasings:
         return no_rows(crashes.sparkSession, THEME_SHARES)
-    mentions = pin(
-        enrich(sentences, (pin(_themes_of(phrasings)), ["sentence_id"]), spread_by="report_id")
-        .groupBy("theme", "decade")
-        .agg(
-            F.count_distinct("report_id").alias("n_crashes"),
-            F.count("*").alias("n_sentences"),
-            F.sum("place").alias("places"),
-        )
-    )
-    mean_place = F.sum("places") / F.sum("n_sentences")
-    part = F.when(mean_place < 0.5, "circumstances").when(mean_place < 1.5, "cause").otherwise("aftermath")
-    parts = mentions.groupBy("theme").agg(part.alias("part"))
-    totals = narrated.groupBy("decade").agg(F.count("*").alias("n_narrated"))
-    described = lookup(lookup(mentions, parts, ["theme"]), totals, ["decade"])
+    openings = sentences.where(F.zeroifnull("place") == 0)
+    grouped = pin(_clusters(phrasings, openings.count()))
+    # There is at most one name for each cluster.
+    themes = pin(grouped.join(F.broadcast(_names(grouped)), "group").select("phrasing", "theme"))
+    mentions = enrich(sentences.drop("words"), (themes, ["phrasing"]), spread_by="report_id")
+    counted = mentions.groupBy("theme", "decade").agg(F.count_distinct("report_id").alias("n_crashes"))
+    described = lookup(counted, openings.groupBy("decade").agg(F.count("*").alias("n_narrated")), ["decade"])
     return described.withColumn("share", F.col("n_crashes") / F.col("n_narrated")).select(THEME_SHARES.names)
 
 
 def crash_cause_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the recurring causes in the narratives, named by their words, and their share by decade."""
-    return theme_shares(read_crashes(spark, data_dir)).where(F.col("part") == "cause").drop("part")
+    """Discover the recurring causes and circumstances in the narratives, named by their words, by decade."""
+    return theme_shares(read_crashes(spark, data_dir))

@@ -1,6 +1,7 @@
 """Estimates against exact figures and held-out truth."""
 
 import random
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -172,20 +173,28 @@ def test_a_surge_reaches_the_forecast_but_not_its_backtest(spark):
     assert predicted[2010] > 20
 
 
-def test_themes_recover_planted_causes_and_their_shares(spark, tmp_path):
-    # Made-up narratives: the same opening, then one of three causes in varying words.
+@pytest.mark.parametrize(
+    "template, n_rare_words",
+    [("Crashed on approach. {}.", 0), ("{}. Crashed on approach.", 0), ("{}", 0), ("{}. Crashed on approach.", 30)],
+)
+def test_themes_recover_planted_causes_wherever_they_stand(spark, tmp_path, template, n_rare_words):
+    # Made-up narratives: one of three causes in varying words, beside boilerplate or 6,000 words that occur once.
     causes = {
         "engine": ["engine", "oil", "piston", "seized", "gearbox"],
         "weather": ["storm", "hail", "fog", "gusts", "squall"],
         "fire": ["fire", "smoke", "wiring", "flames", "burned"],
     }
     planted = {(1950, "engine"): 60, (1950, "weather"): 40, (1990, "weather"): 25, (1990, "fire"): 75}
-    choose = random.Random(0)
+    choose, rare_words = random.Random(0), map("".join, product("qxzjkvw", repeat=5))
+
+    def narrative(cause):
+        return template.format(" ".join([*choose.sample(causes[cause], 3), *islice(rare_words, n_rare_words)]))
+
     told = [(decade, cause) for (decade, cause), n_crashes in planted.items() for _ in range(n_crashes)]
-    reports = [
-        report(n, date=f"01/01/{decade}", summary=f"Crashed on approach. {' '.join(choose.sample(causes[cause], 3))}.")
-        for n, (decade, cause) in enumerate(told)
-    ]
+    reports = [report(n, date=f"01/01/{decade}", summary=narrative(cause)) for n, (decade, cause) in enumerate(told)]
+    if "approach" in template:
+        causes["boilerplate"] = ["crashed", "approach"]
+        planted |= {(1950, "boilerplate"): 100, (1990, "boilerplate"): 100}
     themes = crash_cause_themes(spark, write_tables(tmp_path, crash_reports=reports)).collect()
     assert {(row.decade, frozenset(row.theme.split())): (row.n_crashes, row.share) for row in themes} == {
         (decade, frozenset(causes[cause])): (n, n / 100) for (decade, cause), n in planted.items()
