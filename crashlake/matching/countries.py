@@ -45,8 +45,7 @@ def enclosing_countries(places: DataFrame) -> DataFrame:
 def resolved_countries(crashes: DataFrame, places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals per country text and ``by``, resolved. Of places that share a name, a country is preferred."""
     texts = (
-        crashes.where(F.isnotnull("country"))
-        .groupBy(*by, "country")
+        crashes.groupBy(*by, "country")
         .agg(F.count("*").alias("n_crashes"), *known_sums("fatalities"))
         .withColumn("name", F.lower("country"))
     )
@@ -61,12 +60,13 @@ def resolved_countries(crashes: DataFrame, places: DataFrame, by: Sequence[str]
 
 def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every text in the fact's country column to a present country, through the gazetteer."""
-    return resolved_countries(read_crashes(spark, data_dir), read_table(spark, data_dir, "place_names"))
+    located = read_crashes(spark, data_dir).where(F.isnotnull("country"))
+    return resolved_countries(located, read_table(spark, data_dir, "place_names"))
 
 
 def present_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes and deaths per present country and decade. Texts that lead to no country share a null one."""
+    """Crashes and deaths per present country and decade. All crashes that lead to no country share a null one."""
     resolved = resolved_countries(read_crashes(spark, data_dir), read_table(spark, data_dir, "place_names"), ["decade"])
     return resolved.groupBy("resolved_country", "decade").agg(
-        F.count("*").alias("n_spellings"), *known_sums("n_crashes", "fatalities")
+        F.count("country").alias("n_spellings"), *known_sums("n_crashes", "fatalities")
     )

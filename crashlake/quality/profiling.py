@@ -3,14 +3,18 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.functions.basics import is_filled, known_sum, most_frequent, null_if_empty
+from crashlake.functions.basics import is_filled, known_sum
 from crashlake.functions.parsing import parse_count, parse_date
+from crashlake.operators.lookup import lookup
 from crashlake.schemas import COUNT_COLUMNS, REPORT_TEXT_COLUMNS
+from crashlake.scratch import pin
 from crashlake.sources.tables import read_table
 
+DIGEST_BYTES = 32
+
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """How often (``n``) each ``value`` occurs in each named text column, from one scan."""
@@ -18,18 +22,44 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
+def _stand_in() -> Column:
+    """What ``value`` is counted by: its SHA-256, or its own bytes if they are fewer than those of a digest."""
+    is_short = F.octet_length("value") < DIGEST_BYTES
+    return F.when(is_short, F.col("value").cast("binary")).otherwise(F.unhex(F.sha2("value", 256))).alias("stand_in")
+
+
+def stand_in_counts(cells: DataFrame) -> DataFrame:
+    """How often (``n``) each whole value occurs in its column, with its ``length`` but without its text."""
+    measured = cells.select("column_name", _stand_in(), F.length("value").alias("length"))
+    return measured.groupBy(measured.columns).agg(F.count("*").alias("n"))
+
+
 def profile_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per named text column, also for a table without rows. All figures are exact."""
+    """One row per named text column, also for a table without rows. All figures are exact.
+
+    Values are counted by digest. A second scan then picks the smallest text among the most frequent ones.
+    """
+    cells = rows.unpivot([], list(names), "column_name", "value")
+    counts = pin(stand_in_counts(cells))
     every_column = rows.sparkSession.tvf.explode(F.lit(list(names))).toDF("column_name")
-    counts = value_counts(rows, names).unionByName(every_column, allowMissingColumns=True)
-    return counts.groupBy("column_name").agg(
-        known_sum(F.when(F.isnull("value"), F.col("n"))).alias("n_null"),
-        known_sum(F.when(F.col("value") == "", F.col("n"))).alias("n_empty"),
-        F.count("value").alias("n_distinct"),
-        F.max(F.length("value")).alias("max_length"),
-        most_frequent(null_if_empty("value"), "n").alias("top_value"),
-        F.zeroifnull(F.max(F.when(is_filled("value"), F.col("n")))).alias("top_count"),
+    by_column = counts.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
+    figures = pin(
+        by_column.agg(
+            known_sum(F.when(F.isnull("length"), F.col("n"))).alias("n_null"),
+            known_sum(F.when(F.col("length") == 0, F.col("n"))).alias("n_empty"),
+            F.count("length").alias("n_distinct"),
+            F.max("length").alias("max_length"),
+            F.zeroifnull(F.max(F.when(F.col("length") > 0, F.col("n")))).alias("top_count"),
+        )
     )
+    # One row per column. Where no value repeats, all of them tie and none need be looked up.
+    top_counts = F.broadcast(figures.select("column_name", "top_count"))
+    leaders = pin(counts.join(top_counts, "column_name").where("n = top_count AND n > 1").drop("top_count"))
+    filled = cells.where(is_filled("value")).join(top_counts, "column_name").withColumn("stand_in", _stand_in())
+    tied = lookup(filled, leaders, ["column_name", "stand_in"], "left").where("top_count = 1 OR n IS NOT NULL")
+    smallest = tied.agg(*[F.min(F.when(F.col("column_name") == name, F.col("value"))).alias(name) for name in names])
+    top_values = smallest.unpivot([], list(names), "column_name", "top_value")
+    return figures.join(top_values, "column_name").select(*figures.columns[:-1], "top_value", "top_count")
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:

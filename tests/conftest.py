@@ -54,13 +54,18 @@ def any_spark(request):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from crashlake.jobs import JOBS
+from crashlake.quality.profiling import stand_in_counts
 from crashlake.sources.tables import read_table
 from crashlake.warehouse.curation import curated_store, store_curated
+from crashlake.warehouse.deliveries import curated_deliveries, unloadable_landings
 from crashlake.warehouse.models import DIMENSIONS, fact_rows, read_staging_rows, staging_rows
 from tests.support import final_plan
 
@@ -57,3 +59,21 @@ def test_checks_of_single_rows_do_not_shuffle(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["reconcile_partitions", "column_contract_diff", "restated_yearly_totals"])
 def test_prefixes_and_periods_are_matched_without_comparing_all_pairs(spark, small_dir, name):
     assert not re.search("NestedLoop|Cartesian", final_plan(JOBS[name](spark, small_dir)))
+
+
+def shuffled_columns(rows):
+    """The names of all columns that enter an exchange."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan))))
+
+
+def test_deliveries_are_ranked_and_parsed_without_shuffling_their_text(any_spark, small_dir):
+    files = read_table(any_spark, small_dir, "landed_files")
+    for rows in (curated_deliveries(files), unloadable_landings(files)):
+        assert "file_name" in shuffled_columns(rows) and not {"csv_text", "record"} & shuffled_columns(rows)
+
+
+def test_values_are_counted_and_the_top_ones_fetched_without_shuffling_their_text(spark, small_dir):
+    cells = read_table(spark, small_dir, "crash_reports").unpivot([], ["summary"], "column_name", "value")
+    assert shuffled_columns(stand_in_counts(cells)) == {"column_name", "stand_in", "length", "count"}
+    assert not {"summary", "value"} & shuffled_columns(JOBS["profile_raw_columns"](spark, small_dir))

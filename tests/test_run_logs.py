@@ -21,3 +21,17 @@ def test_job_reports_what_it_did(spark, odd_dir, caplog, name, message):
     with caplog.at_level(logging.INFO, logger="crashlake"):
         JOBS[name](spark, odd_dir)
     assert message in caplog.text
+
+
+@pytest.mark.parametrize(
+    "name, wording, error",
+    [
+        ("country_crash_forecast", "error of the backtest", "sqrt(avg(pow(predicted - actual, 2)))"),
+        ("estimate_missing_aboard", "holdout crashes", "avg(abs(estimate - aboard)) FILTER (WHERE role = 'holdout')"),
+    ],
+)
+def test_estimate_reports_the_error_of_the_rows_that_it_returns(spark, small_dir, caplog, name, wording, error):
+    with caplog.at_level(logging.INFO, logger="crashlake"):
+        (expected,) = JOBS[name](spark, small_dir).selectExpr(error).first()
+    (message,) = [message for message in caplog.messages if wording in message]
+    assert float(message.split()[-1]) == pytest.approx(expected) and expected > 0
