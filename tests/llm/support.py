@@ -45,7 +45,7 @@ def listed_spans(spans, kinds):
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in ordered)
 
 
-ODD_TEXTS = [None, "", " \t\n\x0b", "one", "Two  words", "ÄÖ 𝒳 漢字\u00a0x \x00 y", prose("long", 40_000), "a" * 200_000]
+ODD_TEXTS = [None, "", " \t\n\x0b", "one", "Two  ones", "ÄÖ 𝒳 漢字\u00a0x \x00 y", prose("long", 40_000), "a" * 200_000]
 
 ODD_DOCUMENTS = [
     *(document(doc_id, prose(doc_id), source=f"s{doc_id % 3}") for doc_id in range(30)),

@@ -43,8 +43,8 @@ def test_odd_rows_keep_their_columns_and_survive_the_files(spark, tmp_path, n_sh
 
 def test_the_query_balances_bytes_and_checksums_whole_texts(spark, medium_dir):
     sharded = shard_documents(spark, medium_dir).toPandas()
-    texts = parquet.read_table(f"{medium_dir}/documents.parquet").to_pandas().set_index("doc_id").text.str.encode("utf-8")
-    wanted = Counter((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items())
+    texts = parquet.read_table(f"{medium_dir}/documents.parquet").to_pandas().set_index("doc_id").text
+    wanted = Counter((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.str.encode("utf-8").items())
     assert Counter(zip(sharded.doc_id, sharded["size"], sharded.text_crc32)) == wanted
     assert_gapless(sharded)
     sizes = sharded.groupby("shard")["size"].sum()
