@@ -18,7 +18,7 @@ from crashlake.scratch import pin
 
 WINDOW_WORDS = 10
 
-# The benchmark text behind one automaton, which is all that the driver holds or broadcasts at a time.
+# The benchmark text behind one automaton, which is all that is collected or broadcast at a time.
 MAX_AUTOMATON_BYTES = 2 << 20
 
 # What stands in place of a removed span. It is a word, so the text around a cut cannot close into a new leak.

@@ -59,7 +59,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 def train_tagger(labelled: DataFrame, max_examples_per_kind: int = MAX_EXAMPLES_PER_KIND, seed: int = 0) -> Tagger:
     """Fit a tagger to ``text`` and its ``spans`` (``kind``, ``start``, ``end``), whose kinds are those of ``KINDS``.
 
-    Excerpts are cut from all rows, and the driver trains on a sample of ``max_examples_per_kind`` of each
+    Excerpts are cut from all rows, and training collects a sample of ``max_examples_per_kind`` of each
     kind and of plain text. Every span is also shown in another spelling. Null texts and labels are empty,
     repeated excerpts count once, and with no rows the tagger finds nothing.
     """

@@ -5,7 +5,7 @@ are sampled with a chance in proportion to their size, and quantiles of the samp
 more ranges than there are shards. The ranges are then measured exactly, and those that came out overfull
 are sampled and cut again. Consecutive ranges make up a shard, so its error is that of one small range.
 
-The driver holds only splitters and samples, whose number ``MAX_RANGES`` and the shard count bound.
+Only splitters and samples are collected; ``MAX_RANGES`` and the shard count bound their number.
 """
 
 from bisect import bisect_right
