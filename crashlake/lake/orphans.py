@@ -1,4 +1,4 @@
-"""Objects that no table can see any more, for someone to review. Nothing here deletes or unregisters."""
+"""Objects that no table can see any more, listed for a person to judge. Nothing here deletes or unregisters."""
 
 import logging
 from datetime import timedelta

@@ -1,6 +1,6 @@
 """Trees of real Parquet files, whose schemas may have drifted and some of which may be damaged.
 
-The names of the files pass through the driver, as they do for any Spark scan. Their footers and rows are
+The names of the files are held in one place, as they are for any Spark scan. Their footers and rows are
 read by tasks, and only for the files that the caller has selected by path.
 """
 
