@@ -1,6 +1,6 @@
 """Shards of near-equal size, cut by sampled splitters.
 
-Every record has a 62-bit key: a hash of its group, by default its text, followed by a hash of its id. Keys
+A record's key is a hash of its group, by default its text; in a large group a hash of its id follows. Keys
 are sampled with a chance in proportion to their size, and quantiles of the sample cut the keys into many
 more ranges than there are shards. The ranges are then measured exactly, and those that came out overfull
 are sampled and cut again. Consecutive ranges make up a shard, so its error is that of one small range.
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.functions.basics import known_sum
 from crashlake.llm.rows import CARRIED, carried, whole_text
 from crashlake.scratch import pin, scratch_scope
 
@@ -52,8 +53,8 @@ def assign_shards(
 
     The shards' sums of ``size``, by default ``record_size``, differ from their mean by at most a 32nd of it
     or by the largest record, whichever is more. Records of one ``group``, by default equal texts, get
-    neighbouring slots. They are parted only where they fill about a range by themselves, so a group with a
-    third of all rows is spread like any other rows. The order of the groups is a shuffle by ``seed``.
+    neighbouring slots of one shard, unless together they exceed that error: a group with a third of all rows
+    is spread like any other rows. The order of the groups is a shuffle by ``seed``.
 
     Null and empty texts are two groups, and a size that is null or below 1 counts as 1. Rows that repeat
     both id and group stay together, each in a slot of its own. With fewer records than shards some shards
@@ -66,11 +67,15 @@ def assign_shards(
     size = F.greatest((record_size() if size is None else size).cast("bigint"), F.lit(1))
     keyed = docs.select(key.alias("key"), size.alias("size"), "doc_id", carried(docs, replaced=["shard", "slot"]))
     with scratch_scope():
-        keys = pin(keyed.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
-        ranges = _balanced_ranges(keys, n_shards)
+        sizes = pin(keyed.select("key", "size"))
+        total, largest = sizes.agg(known_sum("size"), F.zeroifnull(F.max("size"))).first()
+        target = total / max(n_shards, min(MAX_RANGES, max(n_shards * RANGES_PER_SHARD, total // RANGE_SIZE)))
+        key = _key_of_whole_groups(sizes, max(OVERFULL * target, largest)).alias("key")
+        keys = pin(sizes.groupBy(key).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
+        ranges = _balanced_ranges(keys, target)
     shards, first_slots = zip(*_placements(ranges, n_shards))
 
-    ranged = keyed.withColumn("range", _range_index(ranges))
+    ranged = keyed.withColumn("key", key).withColumn("range", _range_index(ranges))
     offset = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_id")) - 1
     return ranged.select(
         CARRIED,
@@ -105,12 +110,17 @@ def _range_index(ranges: list[KeyRange]) -> Column:
     return F.aggregate(strides, F.lit(0), advanced)
 
 
-def _balanced_ranges(keys: DataFrame, n_shards: int) -> list[KeyRange]:
-    """Ranges of which none is overfull, unless it holds a single key."""
+def _key_of_whole_groups(sizes: DataFrame, max_size: float) -> Column:
+    """``key`` without its member's bits, except in the groups above ``max_size``, which are fewer than the ranges."""
+    group = F.shiftright("key", _MEMBER_BITS)
+    large = sizes.groupBy(group).agg(F.sum("size").alias("size")).where(F.col("size") > max_size)
+    is_large = group.isin([row[0] for row in large.collect()])
+    return F.when(is_large, F.col("key")).otherwise(F.shiftleft(group, _MEMBER_BITS))
+
+
+def _balanced_ranges(keys: DataFrame, target: float) -> list[KeyRange]:
+    """Ranges of about the size ``target``, of which none is overfull unless it holds a single key."""
     ranges = _measured(keys, [0])
-    total = ranges[0].size
-    n_ranges = max(n_shards, min(MAX_RANGES, max(n_shards * RANGES_PER_SHARD, total // RANGE_SIZE)))
-    target = total / n_ranges
     for attempt in count():
         overfull = [int(each.size > OVERFULL * target and each.n_keys > 1) for each in ranges]
         if not any(overfull):
@@ -119,8 +129,8 @@ def _balanced_ranges(keys: DataFrame, n_shards: int) -> list[KeyRange]:
         drawn = _top_bits(F.xxhash64(F.lit(attempt), "key"), 53) / float(1 << 53) < chance
         sample = keys.where(drawn & (F.get(_numbers(overfull), _range_index(ranges)) == 1)).select("key", "size")
         starts = [each.start for each in ranges]
-        by_range = groupby(sorted(sample.collect()), lambda row: starts[bisect_right(starts, row.key) - 1])
-        cuts = {cut for start, rows in by_range for cut in _quantile_cuts(start, rows, target)}
+        by_range = groupby(sorted(sample.collect()), lambda row: bisect_right(starts, row.key))
+        cuts = {cut for _, rows in by_range for cut in _quantile_cuts(rows, target)}
         ranges = _measured(keys, sorted(cuts.union(starts)))
 
 
@@ -132,23 +142,18 @@ def _measured(keys: DataFrame, starts: list[int]) -> list[KeyRange]:
     return ranges
 
 
-def _quantile_cuts(start: int, sample: Iterable[tuple[int, int]], target: float) -> Iterator[int]:
-    """Where to cut the range at ``start`` so that, judged by its sorted sample, each part holds ``target``.
-
-    A cut moves back to where its group begins, unless the part would then be empty.
-    """
+def _quantile_cuts(sample: Iterable[tuple[int, int]], target: float) -> Iterator[int]:
+    """Where to cut a range so that, judged by its sorted sample, each part holds ``target`` or one larger key."""
     held = 0.0
     for key, size in sample:
         stands_for = max(size, target / SAMPLES_PER_RANGE)
+        held += stands_for
         if size >= target:
             yield from (key, key + 1)
-            start, held = key + 1, 0.0
-        elif held + stands_for > target:
-            group_start = key >> _MEMBER_BITS << _MEMBER_BITS
-            start, held = group_start if group_start > start else key, stands_for
-            yield start
-        else:
-            held += stands_for
+            held = 0.0
+        elif held > target:
+            yield key
+            held = stands_for
 
 
 def _placements(ranges: list[KeyRange], n_shards: int) -> Iterator[tuple[int, int]]:

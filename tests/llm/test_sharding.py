@@ -49,3 +49,5 @@ def test_the_query_balances_bytes_and_checksums_whole_texts(spark, medium_dir):
     assert_gapless(sharded)
     sizes = sharded.groupby("shard")["size"].sum()
     assert len(sizes) == 24 and (sizes - sizes.mean()).abs().max() <= sharded["size"].max()
+    copies = sharded.groupby("text_crc32").agg(total=("size", "sum"), n_shards=("shard", "nunique"))
+    assert (copies[copies.total <= sharded["size"].max()].n_shards == 1).all()
