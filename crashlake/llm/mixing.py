@@ -41,7 +41,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 class Mix:
     """What ``plan_mix`` decided, as stored tables of ids and sizes."""
 
-    entries: DataFrame  # one row per document
+    sizes: DataFrame  # one row per input row
     sources: DataFrame  # source, weight, source_size, target
     schedule: DataFrame  # one row per document and epoch within the budget
 
@@ -51,9 +51,8 @@ class Mix:
         ``target`` is the source's share of the budget, and ``taken`` the row's tokens in the mix.
         """
         uses = self.schedule.groupBy(_IDENTITY).agg(F.count("*").alias("epochs"))
-        described = enrich(self.entries, (self.sources, ["source"]), spread_by="doc_id")
+        rows = lookup(enrich(self.sizes, (self.sources, ["source"]), spread_by="doc_id"), uses, _IDENTITY, "left")
         epochs = F.zeroifnull("epochs")
-        rows = lookup(described, uses, _IDENTITY, "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
         taken = (epochs * F.col("size")).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "source", epochs.alias("epochs"))
 
@@ -89,16 +88,16 @@ def plan_mix(
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("A mix needs at least one epoch and a budget that is not negative.")
     size = word_count() if size is None else F.zeroifnull(size).cast("bigint")
-    sized = docs.select("doc_id", _digest(), "source", size.alias("size"))
-    entries = pin(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows"), F.sum("size").alias("tokens")))
-    totals = entries.groupBy("source").agg(F.sum("tokens").alias("source_size"))
+    sizes = pin(docs.select("doc_id", _digest(), "source", size.alias("size")))
+    entries = sizes.groupBy(*_IDENTITY, "source").agg(F.sum("size").alias("tokens"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = pin(lookup(totals, weights.where(F.col("weight") > 0), ["source"], "left").fillna({"weight": 0.0}))
 
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     capacity = F.col("source_size") * max_epochs
     target = F.least(capacity.cast("double"), F.col("weight") * _closing_time(sources, capacity, budget))
-    return Mix(entries, sources.withColumn("target", target), _schedule(entries, sources, budget, max_epochs, seed))
+    return Mix(sizes, sources.withColumn("target", target), _schedule(entries, sources, budget, max_epochs, seed))
 
 
 def _digest() -> Column:
@@ -125,7 +124,7 @@ def _closing_time(sources: DataFrame, capacity: Column, budget: float) -> float:
 def _schedule(entries: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
     served = sources.where(F.col("weight") > 0).select("source", "weight")
     queued = (
-        enrich(entries.drop("size", "n_rows"), (served, ["source"]), spread_by="doc_id")
+        enrich(entries, (served, ["source"]), spread_by="doc_id")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *_IDENTITY))
     )
