@@ -84,8 +84,8 @@ class KeyedTable:
         spark, manifests = self.lake.spark, self.manifests()
         if manifests and manifests[-1].batch_id > batch_id:
             raise ValueError(f"{self.store.root} is ahead of the stream's checkpoint; restore the two together.")
-        n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))) if self.keys else 1
-        empty = Manifest(INITIAL_BATCH - 1, 1, n_buckets, [])
+        n_buckets = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+        empty = Manifest(INITIAL_BATCH - 1, 1, n_buckets if self.keys else 1, [])
         return max([empty, *(manifest for manifest in manifests if manifest.batch_id < batch_id)])
 
 
