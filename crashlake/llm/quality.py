@@ -10,7 +10,6 @@ n-gram thus costs one row per block instead of one per occurrence. The texts are
 """
 
 from collections.abc import Iterable, Iterator
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.kneser_ney import ALPHABET, MAX_ORDER, gram_probabilities
@@ -40,6 +39,7 @@ MIN_TRUSTED = 3
 # The text of one block, on average. Small corpora get smaller blocks, to occupy all cores.
 BLOCK_BYTES = 32 << 20
 MIN_BLOCK_BYTES = 1 << 20
+BLOCKS_PER_CORE = 4
 
 # Quantiles are read from a histogram of all log perplexities with this many bins per unit.
 BINS_PER_NAT = 1000
@@ -106,29 +106,30 @@ def _judged(
 
 
 def _thresholds(scores: DataFrame, quantile: float, tolerance: float) -> DataFrame:
-    histogram = scores.groupBy("lang", (F.floor(F.log("perplexity") * BINS_PER_NAT) + 1).alias("bin")).agg(
-        F.count("*").alias("n"), F.sum("fold").alias("n_second_fold")
-    )
-    language = Window.partitionBy("lang")
-    reached = F.sum("n").over(language.orderBy("bin")) >= quantile * F.sum("n").over(language)
-    threshold = tolerance * F.exp(F.min(F.when(F.col("reached"), F.col("bin"))) / BINS_PER_NAT)
-    smaller_fold = F.least(F.sum("n_second_fold"), F.sum("n") - F.sum("n_second_fold"))
-    by_language = histogram.withColumn("reached", reached).groupBy("lang")
-    return by_language.agg(F.when(smaller_fold >= MIN_TRUSTED, threshold).alias("threshold"))
+    """Spark's exact quantile keeps a count for each distinct value, so the values are rounded up to bins first."""
+    binned = scores.withColumn("bin", F.floor(F.log("perplexity") * BINS_PER_NAT) + 1)
+    reached = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY bin)")
+    is_calibrated = F.least(F.sum("fold"), F.sum(1 - F.col("fold"))) >= MIN_TRUSTED
+    threshold = F.when(is_calibrated, tolerance * F.exp(reached / BINS_PER_NAT))
+    return binned.groupBy("lang").agg(threshold.alias("threshold"))
 
 
 def _perplexities(texts: DataFrame, trusted: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """The stored perplexity of every text, and whether it is trusted."""
     spark = texts.sparkSession
     catalogue = pin(texts.select("doc_id", *_MODEL, (F.length("text") + MAX_ORDER + 1).alias("size")))
-    in_slice = F.pmod(F.hash("doc_id"), F.lit(_n_slices(catalogue, block_bytes))).alias("slice")
-    trusted = pin(catalogue.join(trusted, "doc_id", "left_semi").select(*_MODEL, in_slice, "doc_id"))
+    slicing = pin(_slicing(catalogue, block_bytes))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        counted = enrich(rows, (slicing, _MODEL), spread_by="doc_id")
+        return counted.withColumn("slice", F.pmod(F.hash("doc_id"), "n_slices")).drop("n_slices")
 
     @F.pandas_udf("binary")
     def compressed(plain: pd.Series) -> pd.Series:
         return plain.map(zstandard.ZstdCompressor().compress)
 
-    blocks = texts.withColumns({"text": compressed("text"), "slice": in_slice})
+    trusted = pin(sliced(catalogue).join(trusted, "doc_id", "left_semi").select(*_BLOCK, "doc_id"))
+    blocks = sliced(texts.withColumn("text", compressed("text")))
     blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_BLOCK)
     # Both passes read this one shuffle. What does not fit in memory, or is lost, is fetched or computed again.
     blocks.persist(StorageLevel.MEMORY_ONLY).count()
@@ -141,11 +142,11 @@ def _perplexities(texts: DataFrame, trusted: DataFrame, order: int, block_bytes:
         blocks.unpersist()
 
 
-def _n_slices(catalogue: DataFrame, block_bytes: int) -> int:
-    """Into how many blocks the texts of each model are dealt."""
-    largest = catalogue.groupBy(_MODEL).agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 1
-    cores = catalogue.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(largest / block_bytes), min(cores, largest // MIN_BLOCK_BYTES))
+def _slicing(catalogue: DataFrame, block_bytes: int) -> DataFrame:
+    """Into how many blocks, ``n_slices``, the texts of each model are dealt."""
+    per_core = (catalogue.agg(F.sum("size")).first()[0] or 0) // catalogue.sparkSession.sparkContext.defaultParallelism
+    block_bytes = min(block_bytes, max(MIN_BLOCK_BYTES, per_core // BLOCKS_PER_CORE))
+    return catalogue.groupBy(_MODEL).agg(F.ceil(F.sum("size") / block_bytes).cast("int").alias("n_slices"))
 
 
 def _log_probabilities(blocks: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
@@ -160,13 +161,19 @@ def _log_probabilities(blocks: DataFrame, trusted: DataFrame, order: int) -> Dat
 
     schema = "language bigint, fold int, slice int, gram bigint, count bigint"
     grams = pin(blocks.groupBy(_BLOCK).cogroup(trusted.groupBy(_BLOCK)).applyInArrow(count_grams, schema))
-    asked = grams.withColumn("count", F.lit(0))
-    seen = grams.where(F.col("count") > 0).withColumn("fold", 1 - F.col("fold"))
-    counts = asked.unionByName(seen).groupBy(*_MODEL, "gram").agg(F.sum("count").alias("count"))
-    answers = grams.join(gram_probabilities(counts, _MODEL, order), [*_MODEL, "gram"])
+    answers = grams.join(gram_probabilities(_other_folds_counts(grams), _MODEL, order), [*_MODEL, "gram"])
     return answers.select(*_BLOCK, "gram", F.log("probability").cast("float").alias("log_probability"))
 
 
+def _other_folds_counts(grams: DataFrame) -> DataFrame:
+    """Each fold's model: the n-grams that the other fold's trusted texts hold, and at count 0 the rest of its own."""
+    sums = F.array(*[F.sum(F.when(F.col("fold") == fold, F.col("count"))) for fold in (0, 1)])
+    both = grams.groupBy("language", "gram").agg(sums.alias("sums"))
+    folds = both.select("*", F.posexplode("sums").alias("fold", "own"))
+    counted = folds.withColumn("count", F.zeroifnull(F.get("sums", 1 - F.col("fold"))))
+    return counted.where(F.isnotnull("own") | (F.col("count") > 0))
+
+
 def _scored(blocks: DataFrame, answers: DataFrame, order: int) -> DataFrame:
     identity = ["doc_id", "digest", "lang", "fold"]
 
