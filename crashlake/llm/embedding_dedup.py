@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, through one small-world graph per shard.
 
 Equal vectors are counted and searched once. The distinct vectors of a label are dealt into shards of
-bounded size, each shard's graph is built once and stored, and every shard queries its own graph and those
+bounded size, each shard's graph is built once, and every shard queries its own graph and those
 of its label's earlier shards, which covers each pair once. A task holds two shards, and returns counts and
 one link per vector instead of pairs. The searches grow with the square of a label's number of shards.
 """
@@ -49,18 +49,19 @@ def embedding_groups(
     double precision, and a cosine that equals the bound counts.
 
     A row links with nothing if its id or label is null, or its vector null, empty, zero, or not finite in
-    every component. Vectors of different lengths never link. Rows that share an id count as one, the least
-    by label and vector. Other columns are not read.
+    every component. Vectors of different lengths never link. Rows that share an id count as one, a usable
+    one chosen by its hash. Other columns are not read.
     """
-    content = F.struct("label", F.col("embedding").cast("array<double>").alias("vector"))
-    rows = embeddings.groupBy("vec_id").agg(F.min(content).alias("content")).select("vec_id", "content.*")
-    is_finite = F.forall("vector", lambda x: F.isnotnull(x) & (F.abs(x) < float("inf")))
-    usable = F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & F.exists("vector", lambda x: x != 0)
-    rows = pin(rows.withColumn("value", F.when(usable, F.sha2(F.to_json(F.struct("label", "vector")), 256))))
-    copies = rows.where(F.isnotnull("value")).groupBy("value", "label", "vector")
+    is_finite = F.forall("embedding", lambda x: F.isnotnull(x) & (F.abs(x) < float("inf")))
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & F.exists("embedding", lambda x: x != 0)
+    value = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))).alias("value")
+    vectors = embeddings.select("vec_id", value, "label", F.size("embedding").alias("n_dimensions"), "embedding")
+    chosen = vectors.groupBy("vec_id").agg(F.max(F.struct("value", *_GROUP)).alias("chosen"))
+    rows = pin(chosen.select("vec_id", "chosen.*"))
+    copies = rows.where(F.isnotnull("value")).groupBy("value", *_GROUP)
     distinct = pin(copies.agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("n_copies")))
 
-    found = pin(_search_all(_graphs(distinct, shard_vectors), min_cosine, min_recall))
+    found = pin(_search_all(_graphs(distinct, vectors, shard_vectors), min_cosine, min_recall))
     totals = found.groupBy("id").agg(F.sum("n_partners").alias("n_partners"), F.min("recall").alias("audited_recall"))
     counted = distinct.select("value", "id", "n_copies").join(totals, "id")
     classes = pin(with_leader(counted, "id", found.select(F.col("id").alias("a"), F.col("root").alias("b")), "id"))
@@ -74,23 +75,28 @@ def embedding_groups(
     )
 
 
-def _graphs(distinct: DataFrame, shard_vectors: int) -> DataFrame:
-    """The stored graphs, as one row per node with its unit vector and its neighbours on each of its layers."""
-    vectors = distinct.drop("value").withColumn("n_dimensions", F.size("vector"))
-    sizes = pin(vectors.groupBy(_GROUP).agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("n_shards")))
-    dealt = enrich(vectors, (sizes, _GROUP), spread_by="id").withColumn("shard", F.pmod(F.hash("id"), "n_shards"))
+def _graphs(distinct: DataFrame, vectors: DataFrame, shard_vectors: int) -> DataFrame:
+    """The graphs, as one row per node with its embedding and its neighbours on each of its layers."""
+    sizes = pin(distinct.groupBy(_GROUP).agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("n_shards")))
+    dealt = enrich(distinct, (sizes, _GROUP), spread_by="id").withColumn("shard", F.pmod(F.hash("id"), "n_shards"))
+    one_of_each = vectors.groupBy("value").agg(F.any_value("embedding").alias("embedding"))
+    dealt = dealt.join(one_of_each, "value").drop("value")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id").sample(frac=1, random_state=0)
-        scaled = np.stack(shard["vector"])
-        scaled /= np.abs(scaled).max(axis=1, keepdims=True)
-        units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        layers = build_graph(units).layers
+        layers = build_graph(_units(shard)).layers
         neighbours = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(shard))]
-        return shard.assign(vector=list(units), node=range(len(shard)), neighbours=neighbours)
+        return shard.assign(node=range(len(shard)), neighbours=neighbours)
 
     nodes = dealt.withColumns({"node": F.lit(0), "neighbours": F.lit(None).cast("array<array<int>>")})
-    return pin(_one_by_one(dealt, [*_GROUP, "shard"]).applyInPandas(build, nodes.schema.toNullable()))
+    return _one_by_one(dealt, [*_GROUP, "shard"]).applyInPandas(build, nodes.schema.toNullable())
+
+
+def _units(rows: pd.DataFrame) -> np.ndarray:
+    """The embeddings at length one, in double precision. They are scaled first, so that no square overflows."""
+    scaled = np.stack(rows["embedding"], dtype=np.float64)
+    scaled /= np.abs(scaled).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _one_by_one(rows: DataFrame, keys: list[str]) -> GroupedData:
@@ -100,24 +106,22 @@ def _one_by_one(rows: DataFrame, keys: list[str]) -> GroupedData:
 
 def _search_all(graphs: DataFrame, min_cosine: float, min_recall: float) -> DataFrame:
     """Per vector and search: the rows that it links to, the ``root`` of its group there, and the recall."""
-    pair = [*_GROUP, "searched", "asking"]
-    searched = graphs.withColumn("searched", F.col("shard"))
-    searched = searched.withColumn("asking", F.explode(F.sequence("shard", F.col("n_shards") - 1)))
-    asking = graphs.drop("neighbours").withColumn("asking", F.col("shard"))
-    asking = asking.withColumn("searched", F.explode(F.sequence(F.lit(0), "shard")))
+    sent = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    sent = sent.withColumns({"searched": F.least("shard", "other"), "asking": F.greatest("shard", "other")})
 
-    def query(key: tuple, nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        nodes, queries = nodes.sort_values("node"), queries.sort_values("node")
-        return _search_shard(nodes, queries, key[-2] == key[-1], min_cosine, min_recall)
+    def query(key: tuple, both: pd.DataFrame) -> pd.DataFrame:
+        *_, searched, asking = key
+        nodes, queries = (both[both["shard"] == shard].sort_values("node") for shard in (searched, asking))
+        return _search_shard(nodes, queries, searched == asking, min_cosine, min_recall)
 
-    both = _one_by_one(searched, pair).cogroup(_one_by_one(asking.toDF(*asking.columns), pair))
-    return both.applyInPandas(query, "id bigint, root bigint, n_partners bigint, recall double")
+    searches = _one_by_one(sent, [*_GROUP, "searched", "asking"])
+    return searches.applyInPandas(query, "id bigint, root bigint, n_partners bigint, recall double")
 
 
 def _search_shard(
     nodes: pd.DataFrame, queries: pd.DataFrame, is_own: bool, min_cosine: float, min_recall: float
 ) -> pd.DataFrame:
-    units, asked, links = np.stack(nodes["vector"]), np.stack(queries["vector"]), list(nodes["neighbours"])
+    units, asked, links = _units(nodes), _units(queries), list(nodes["neighbours"])
     layers = [np.stack([node[level] for node in links if level < len(node)]) for level in range(len(links[0]))]
     graph = Graph(units.astype(np.float32), layers)
     audit = audited_beam(graph, units, units if is_own else np.vstack([units, asked]), min_cosine, min_recall)
