@@ -41,20 +41,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         return texts.map(own_text)
 
     identified = messages.select("conv_id", "turn", "role", text_digest(), decodable_text().alias("text"))
-    parsed = pin(identified.select(*_MESSAGE, hashed("text").alias("passages")).distinct())
-    in_time = [F.isnull("turn"), "turn", "role", "digest"]
-    numbered = pin(scan_groups(parsed, ["conv_id"], in_time, number=position(), turn_before=previous("turn")))
+    distinct, in_time = identified.select(_MESSAGE).distinct(), [F.isnull("turn"), "turn", "role", "digest"]
+    numbered = pin(scan_groups(distinct, ["conv_id"], in_time, number=position(), turn_before=previous("turn")))
+    parsed = lookup(identified.withColumn("passages", hashed("text")), numbered, _MESSAGE)
+    quoted = _quoted_messages(pin(parsed.select("conv_id", "number", "turn", "passages")))
 
-    linked = lookup(numbered.drop("passages"), _quoted_messages(numbered), ["conv_id", "number"], "left").select(
+    linked = lookup(numbered, quoted, ["conv_id", "number"], "left").select(
         *_MESSAGE,
         "number",
         F.coalesce("answered.original", F.nullif(F.col("number") - 1, F.lit(0))).alias("parent"),
         F.when(F.isnull("answered"), F.col("turn_before")).otherwise(F.col("answered.turn")).alias("reply_to"),
         F.coalesce("quoted_turns", F.array()).alias("quoted_turns"),
     )
-    return lookup(identified, in_reply_order(pin(linked)), _MESSAGE).select(
-        "conv_id", "turn", "role", unquoted("text").alias("text"), "position", "reply_to", "quoted_turns"
-    )
+    threaded = lookup(identified.withColumn("text", unquoted("text")), in_reply_order(linked), _MESSAGE)
+    return threaded.select("conv_id", "turn", "role", "text", "position", "reply_to", "quoted_turns")
 
 
 def format_chats(threaded: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> DataFrame:
@@ -74,9 +74,9 @@ def format_chats(threaded: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT
     )
 
 
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
+def _quoted_messages(parsed: DataFrame) -> DataFrame:
     """For each message with a known quotation, the ``quoted_turns`` and the one that it ``answered``."""
-    found = numbered.select("conv_id", "number", "turn", F.inline("passages"))
+    found = parsed.select("conv_id", "number", "turn", F.inline("passages"))
     said = found.where(F.col("depth") == 0).groupBy("conv_id", "hash")
     originals = pin(said.agg(F.min("number").alias("original"), F.min_by("turn", "number").alias("turn")))
     quotations = found.where(F.col("depth") > 0).drop("turn")

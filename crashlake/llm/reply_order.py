@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.lookup import enrich, lookup
-from crashlake.operators.ordered import max_before, previous, scan_groups
+from crashlake.operators.ordered import following, max_before, previous, scan_groups
 from crashlake.scratch import pin, unpin
 
+# The tour enters run r at step 2r and leaves it at 2r + 1. Nothing follows once it has left the first run.
+_LAST_STEP = 3
+
 
 def in_reply_order(messages: DataFrame) -> DataFrame:
     """Add ``position``, from 0: every message is followed by its replies, earliest first, each with its own.
 
-    ``messages`` has ``conv_id``, a gapless ``number`` in order of time, and the earlier number of the
+    ``messages`` has ``conv_id``, a gapless ``number`` from 1 in order of time, and the earlier number of the
     ``parent``, which is null for the first message only.
 
     Messages that each answer the one before stay together, so such a *run* is ordered as one node. The
@@ -20,7 +23,7 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     opens_run = F.when(~F.col("parent").eqNullSafe(F.col("number") - 1), F.col("number"))
     placed = scan_groups(messages, ["conv_id"], ["number"], run=max_before(opens_run))
     placed = pin(placed.withColumn("run", F.coalesce(opens_run, "run")))
-    offsets = pin(_run_offsets(placed.select("conv_id", "number", "parent", "run")))
+    offsets = _run_offsets(placed.select("conv_id", "number", "parent", "run"))
     positioned = enrich(placed, (offsets, ["conv_id", "run"]), spread_by="number")
     return positioned.select(*messages.columns, (F.col("offset") + F.col("number") - F.col("run")).alias("position"))
 
@@ -41,17 +44,18 @@ def _run_offsets(messages: DataFrame) -> DataFrame:
     runs = enrich(pin(runs), (trunks, ["conv_id", "parent"]), spread_by="run", how="left")
     # Coming back up a run, the tour meets the branches of its later messages first.
     in_turn = [-F.col("parent"), F.col("run")]
-    runs = pin(scan_groups(runs, ["conv_id", "trunk"], in_turn, elder=previous("run")))
-    by_trunk = runs.groupBy("conv_id", F.col("trunk").alias("run"))
-    runs = lookup(runs, by_trunk.agg(F.max_by("run", F.struct(*in_turn)).alias("youngest")), ["conv_id", "run"], "left")
+    runs = scan_groups(runs, ["conv_id", "trunk"], in_turn, elder=previous("run"), younger=following("run"))
 
     def step(name: Column, before: Column, length: Column) -> Column:
-        return F.struct(name.alias("step"), before.alias("before"), length.alias("length"), length.alias("total"))
+        return F.struct(name.alias("step"), before.alias("before"), length.cast("bigint").alias("length"))
 
     entry = step(_entering("run"), F.coalesce(_leaving("elder"), _entering("trunk")), F.col("length"))
-    leave = step(_leaving("run"), F.coalesce(_leaving("youngest"), _entering("run")), F.lit(0).cast("bigint"))
-    steps = F.when(F.isnull("trunk"), F.array(entry)).otherwise(F.array(entry, leave))
-    entries = _running_totals(runs.select("conv_id", F.inline(steps))).where(F.col("length") > 0)
+    own_exit = step(_leaving("run"), _entering("run"), F.lit(0))
+    trunk_exit = step(F.when(F.isnull("younger"), _leaving("trunk")), _leaving("run"), F.lit(0))
+    offers = runs.select("conv_id", F.inline(F.array(entry, own_exit, trunk_exit))).where(F.col("step") != _LAST_STEP)
+    # A run with branches is left after the last of them, whose number is greater than its own.
+    steps = offers.groupBy("conv_id", "step").agg(F.max("before").alias("before"), F.max("length").alias("length"))
+    entries = _running_totals(steps.withColumn("total", F.col("length"))).where(F.col("length") > 0)
     offset = F.col("total") - F.col("length")
     return entries.select("conv_id", F.shiftright("step", 1).alias("run"), offset.alias("offset"))
 
