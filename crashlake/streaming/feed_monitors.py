@@ -51,7 +51,9 @@ def daily_revisions_writer(feed: DataFrame, lake: Lakehouse) -> DataStreamWriter
         )
     )
 
-    def publish(all_days: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Only computing the batch advances the stream's state, so do that even if the table has it already.
+        all_days = pin(batch)
         daily_revisions(lake).update(all_days, batch_id).replace(all_days)
 
     return per_batch_writer(daily, lake, "daily_revisions", publish).outputMode("complete")
