@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from crashlake.llm.kneser_ney import ALPHABET, MAX_ORDER, gram_probabilities
 from crashlake.llm.rows import CARRIED, carried, text_bytes, whole_text
 from crashlake.operators.lookup import enrich, lookup
+from crashlake.operators.ordered import scan_groups, sum_before
 from crashlake.scratch import pin
 
 ORDER = 5
@@ -48,7 +49,6 @@ BINS_PER_NAT = 1000
 BEGIN, END = b"\xfe", b"\xff"
 
 _MODEL = ["language", "fold"]
-_BLOCK = [*_MODEL, "slice"]
 _CHUNK = 1 << 21
 
 
@@ -116,21 +116,19 @@ def _thresholds(scores: DataFrame, quantile: float, tolerance: float) -> DataFra
 
 def _perplexities(texts: DataFrame, trusted: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """The stored perplexity of every text, and whether it is trusted."""
-    spark = texts.sparkSession
     catalogue = pin(texts.select("doc_id", *_MODEL, (F.length("text") + MAX_ORDER + 1).alias("size")))
-    slicing = pin(_slicing(catalogue, block_bytes))
+    block_ranges = pin(_block_ranges(catalogue, block_bytes))
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        counted = enrich(rows, (slicing, _MODEL), spread_by="doc_id")
-        return counted.withColumn("slice", F.pmod(F.hash("doc_id"), "n_slices")).drop("n_slices")
+    def with_block(rows: DataFrame) -> DataFrame:
+        block = (F.col("first_block") + F.pmod(F.hash("doc_id"), "n_blocks")).cast("int").alias("block")
+        return enrich(rows, (block_ranges, _MODEL), spread_by="doc_id").select(*rows.columns, block)
 
     @F.pandas_udf("binary")
     def compressed(plain: pd.Series) -> pd.Series:
         return plain.map(zstandard.ZstdCompressor().compress)
 
-    trusted = pin(sliced(catalogue).join(trusted, "doc_id", "left_semi").select(*_BLOCK, "doc_id"))
-    blocks = sliced(texts.withColumn("text", compressed("text")))
-    blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_BLOCK)
+    trusted = pin(with_block(catalogue).join(trusted, "doc_id", "left_semi").select("block", "doc_id"))
+    blocks = _dealt(with_block(texts.withColumn("text", compressed("text"))))
     # Both passes read this one shuffle. What does not fit in memory, or is lost, is fetched or computed again.
     blocks.persist(StorageLevel.MEMORY_ONLY).count()
     try:
@@ -142,27 +140,33 @@ def _perplexities(texts: DataFrame, trusted: DataFrame, order: int, block_bytes:
         blocks.unpersist()
 
 
-def _slicing(catalogue: DataFrame, block_bytes: int) -> DataFrame:
-    """Into how many blocks, ``n_slices``, the texts of each model are dealt."""
+def _block_ranges(catalogue: DataFrame, block_bytes: int) -> DataFrame:
+    """For each model, the ``n_blocks`` consecutive blocks from ``first_block`` on that its texts are dealt into."""
     per_core = (catalogue.agg(F.sum("size")).first()[0] or 0) // catalogue.sparkSession.sparkContext.defaultParallelism
     block_bytes = min(block_bytes, max(MIN_BLOCK_BYTES, per_core // BLOCKS_PER_CORE))
-    return catalogue.groupBy(_MODEL).agg(F.ceil(F.sum("size") / block_bytes).cast("int").alias("n_slices"))
+    counted = catalogue.groupBy(_MODEL).agg(F.ceil(F.sum("size") / block_bytes).alias("n_blocks"))
+    return scan_groups(counted, [], _MODEL, first_block=sum_before("n_blocks"))
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """The blocks, given to the tasks in turn. Hashing so few, large groups would load some tasks many times over."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
 
 
 def _log_probabilities(blocks: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
     """For every block and n-gram in it, its ``log_probability`` in the model of the other fold."""
 
-    def count_grams(key: tuple[pa.Scalar, ...], block: pa.Table, trusted_ids: pa.Table) -> pa.Table:
+    def count_grams(block: pa.Table, trusted_ids: pa.Table) -> pa.Table:
         is_trusted = pc.is_in(block["doc_id"], trusted_ids["doc_id"].combine_chunks())
         trained = _gram_counts(block["text"].filter(is_trusted), order)
         counts = trained.add(0 * _gram_counts(block["text"].filter(pc.invert(is_trusted)), order), fill_value=0)
-        place = {name: pa.repeat(value, len(counts)) for name, value in zip(_BLOCK, key)}
+        place = {name: pa.repeat(block[name][0], len(counts)) for name in (*_MODEL, "block")}
         return pa.table({**place, "gram": counts.index.to_numpy(np.int64), "count": counts.to_numpy(np.int64)})
 
-    schema = "language bigint, fold int, slice int, gram bigint, count bigint"
-    grams = pin(blocks.groupBy(_BLOCK).cogroup(trusted.groupBy(_BLOCK)).applyInArrow(count_grams, schema))
+    schema = "language bigint, fold int, block int, gram bigint, count bigint"
+    grams = pin(blocks.groupBy("block").cogroup(_dealt(trusted).groupBy("block")).applyInArrow(count_grams, schema))
     answers = grams.join(gram_probabilities(_other_folds_counts(grams), _MODEL, order), [*_MODEL, "gram"])
-    return answers.select(*_BLOCK, "gram", F.log("probability").cast("float").alias("log_probability"))
+    return answers.select("block", "gram", F.log("probability").cast("float").alias("log_probability"))
 
 
 def _other_folds_counts(grams: DataFrame) -> DataFrame:
@@ -187,7 +191,7 @@ def _scored(blocks: DataFrame, answers: DataFrame, order: int) -> DataFrame:
         return pa.table({**{name: block[name] for name in identity}, **results})
 
     schema = blocks.select(*identity, F.lit(0).cast("bigint").alias("n_symbols"), F.lit(0.0).alias("perplexity")).schema
-    return blocks.groupBy(_BLOCK).cogroup(answers.groupBy(_BLOCK)).applyInArrow(score, schema.toNullable())
+    return blocks.groupBy("block").cogroup(_dealt(answers).groupBy("block")).applyInArrow(score, schema.toNullable())
 
 
 def _gram_counts(texts: Iterable[pa.Scalar], order: int) -> pd.Series:
