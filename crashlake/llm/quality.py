@@ -49,7 +49,9 @@ BINS_PER_NAT = 1000
 BEGIN, END = b"\xfe", b"\xff"
 
 _MODEL = ["language", "fold"]
-_CHUNK = 1 << 21
+
+# The most n-grams that a task spells out at a time, give or take one piece of a text.
+_CHUNK = 1 << 18
 
 
 def classify_quality(
@@ -195,10 +197,15 @@ def _scored(blocks: DataFrame, answers: DataFrame, order: int) -> DataFrame:
 
 
 def _gram_counts(texts: Iterable[pa.Scalar], order: int) -> pd.Series:
-    counts = pd.Series(index=pd.Index([], dtype=np.int64), dtype=np.int64)
+    def merged(tallies: list[pd.Series]) -> pd.Series:
+        return pd.concat(tallies).groupby(level=0, sort=False).sum()
+
+    counts, recent = pd.Series(index=pd.Index([], dtype=np.int64), dtype=np.int64), []
     for grams, _ in _gram_chunks(texts, order):
-        counts = pd.concat([counts, pd.Series(grams).value_counts(sort=False)]).groupby(level=0).sum()
-    return counts
+        recent.append(pd.Series(grams).value_counts(sort=False))
+        if sum(map(len, recent)) > max(_CHUNK, len(counts)):
+            counts, recent = merged([counts, *recent]), []
+    return merged([counts, *recent])
 
 
 def _gram_chunks(texts: Iterable[pa.Scalar], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
