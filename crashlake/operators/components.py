@@ -29,7 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     while passes:
-        labels = pin(_relabel(passes.pop(), ["component"], labels))
+        merges, later = passes.pop(), labels
+        labels = pin(_relabel(merges, ["component"], later))
+        unpin(merges)
+        unpin(later)
     return labels
 
 

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -90,6 +90,13 @@ def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["n_rows"]
 
 
+def pin_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``pin`` what ``build`` returns, and free all the scratch space that it took on the way, also on failure."""
+    enclosing = copy_context()
+    with scratch_scope():
+        return enclosing.run(pin, build())
+
+
 def unpin(table: DataFrame) -> None:
     """Free the space of a table that ``pin`` returned and that nothing will read again."""
     _remove_fresh_folder(table.sparkSession, _pinned_folders.pop(table))

@@ -9,7 +9,7 @@ import pytest
 from pyarrow import parquet
 
 from crashlake.schemas import INT, TEXT, columns
-from crashlake.scratch import SHARED_FOLDER_SETTING, pin, scratch_scope, shared_folder
+from crashlake.scratch import SHARED_FOLDER_SETTING, pin, pin_result, scratch_scope, shared_folder
 from crashlake.sources.drifted import read_drifted
 from crashlake.sources.filesystem import exists
 from crashlake.sources.lakehouse import DATABASE_SETTING, Lakehouse
@@ -135,6 +135,21 @@ def test_a_scope_removes_only_what_its_own_thread_made_in_the_shared_folder(spar
     assert earlier.count() == foreign.count() == 3
 
 
+def test_a_pinned_result_outlives_its_intermediate_tables_but_not_the_enclosing_scope(spark):
+    intermediate_files = []
+
+    def build():
+        intermediate = pin(spark.range(5))
+        intermediate_files.extend(intermediate.inputFiles())
+        return intermediate.where("id > 2")
+
+    with scratch_scope():
+        result = pin_result(build)
+        assert intermediate_files and not any(exists(spark, file) for file in intermediate_files)
+        assert sorted(tuples(result)) == [(3,), (4,)]
+    assert not any(exists(spark, file) for file in result.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster", "local-cluster[3,2,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
