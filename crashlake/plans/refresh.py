@@ -26,9 +26,9 @@ def _curation_stage(read_raw: Reader, lake: Lakehouse) -> Stage:
     return Stage("curated", lambda: store_curated(read_raw(), lake), curated_store(lake).read)
 
 
-def model_stages(read_curated: Reader, lake: Lakehouse) -> list[Stage]:
+def model_stages(read_curated: Reader, lake: Lakehouse, gathered: bool = True) -> list[Stage]:
     def stage(layer: str, model: Model, read_upstream: Reader) -> Stage:
-        return Stage(layer, lambda: model.write(read_upstream(), lake), partial(model.read, lake))
+        return Stage(layer, lambda: model.write(read_upstream(), lake, gathered), partial(model.read, lake))
 
     staging = stage("staging", STAGING, read_curated)
     dimensions = [stage(model.name, model, staging.read) for model in DIMENSIONS]

@@ -37,7 +37,7 @@ class Release:
     def stages(self, reports: DataFrame | None = None) -> list[Stage]:
         """Raw, staging, and then the fact and the dimensions. Without ``reports`` they can only be read."""
         raw = Stage("raw", partial(land_reports, reports, self.lake), partial(read_landed_reports, self.lake))
-        return [raw, *model_stages(lambda: curate(raw.read()), self.lake)]
+        return [raw, *model_stages(lambda: curate(raw.read()), self.lake, gathered=False)]
 
     def totals(self) -> DataFrame:
         """The ``layer``, ``edition``, ``n_rows`` and, for the fact, ``fatalities`` of what readers get."""

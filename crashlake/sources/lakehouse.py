@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from crashlake.scratch import at_scope_end, fresh_folder
 from crashlake.sources.catalog import ExternalTable, create_database, sql_name, sql_text
 from crashlake.sources.editions import Editions
-from crashlake.sources.filesystem import qualified
+from crashlake.sources.filesystem import qualified, read_text, write_text
 from crashlake.sources.partitioned import PartitionedStore
 
 DATABASE_SETTING = "spark.crashlake.database"
 
+# Lies beside a table's files. A table in year folders has no file to infer its columns from while it is empty.
+SCHEMA_FILE = "_schema.ddl"
+
 
 def _database_of(root: str) -> str:
     return f"crashlake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
@@ -74,19 +77,37 @@ class Lakehouse:
 
     def stored_table(self, name: str) -> DataFrame:
         """A table's rows by its folder, which also works where the catalog ends with the session."""
-        return self.spark.read.parquet(self.editions(name).current())
+        folder, reader = self.editions(name).current(), self.spark.read
+        declared = read_text(self.spark, f"{folder}/{SCHEMA_FILE}")
+        return (reader.schema(declared) if declared else reader).parquet(folder)
 
-    def replace_table(self, name: str, rows: DataFrame, description: str) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame, description: str, by_year: bool = False) -> DataFrame:
         """Make ``rows`` the whole content of a described catalog table and return it.
 
         They are written beside the earlier content, which they may read and which stays in force on failure.
+        ``by_year`` partitions the table by its last column, ``year``, by which the rows should be gathered already.
         """
+        schema = rows.schema.toNullable()
+        declared = schema.toDDL()
         with self.editions(name).replacement() as folder:
-            rows.write.parquet(folder, mode="overwrite", compression="snappy")
+            if by_year:
+                PartitionedStore(self.spark, folder, schema).replace_all(rows, gathered=True)
+            else:
+                rows.write.parquet(folder, mode="overwrite", compression="snappy")
+            write_text(self.spark, f"{folder}/{SCHEMA_FILE}", declared)
         create_database(self.spark, self.database, self.folder("managed"))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.table_name(name)} ({rows.schema.toNullable().toDDL()}) USING PARQUET "
-            f"LOCATION {sql_text(folder)} COMMENT {sql_text(description)}"
-        )
+        declare = self._declare_by_year if by_year else self._declare
+        declare(name, f"({declared}) USING PARQUET LOCATION {sql_text(folder)} COMMENT {sql_text(description)}")
         return self.table(name)
+
+    def _declare(self, name: str, definition: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.table_name(name)} {definition}")
+
+    def _declare_by_year(self, name: str, definition: str) -> None:
+        """The years are registered under a spare name, so that no reader finds the table with only some of them."""
+        spare = f"{name}_next"
+        self._declare(spare, f"{definition} PARTITIONED BY (year)")
+        self.spark.sql(f"ALTER TABLE {self.table_name(spare)} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        self.spark.sql(f"ALTER TABLE {self.table_name(spare)} RENAME TO {self.table_name(name)}")

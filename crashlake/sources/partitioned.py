@@ -24,6 +24,18 @@ def folder_number(key: str) -> Column:
     return F.when(F.col(key).between(0, 10**FOLDER_DIGITS - 1), F.lpad(digits, FOLDER_DIGITS, "0")).otherwise(digits)
 
 
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """Gather a small partition into one task and split a large one over many, even if its rows are copies.
+
+    Adaptive execution splits by compressed bytes, and copies compress to next to nothing. A random number
+    therefore crosses the shuffle with each row, which bounds the rows of a task without a pass to count
+    them. It has no say in where a row goes or what it holds, so a retried task sends the same rows.
+    """
+    weighted = rows.withColumn("_ballast", F.rand(seed=0)).hint("rebalance", key)
+    # Always true. Unless something reads the number, Spark drops it before the shuffle.
+    return weighted.withColumn(key, F.when(F.col("_ballast") < 1, F.col(key))).drop("_ballast")
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
     """Rows under ``root`` in one folder per value, null included, of the schema's last column.
@@ -82,9 +94,12 @@ class PartitionedStore:
         """A hash of each partition's file names as its ``version``. Every write picks new names."""
         return self.files().groupBy(self.key).agg(F.bit_xor(F.xxhash64("path")).alias("version"))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, so that partitions which they lack vanish."""
-        self._write(self._balanced(rows), "static")
+    def replace_all(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make ``rows`` the whole content, so that partitions which they lack vanish.
+
+        Rows that are already ``gathered`` by partition, like those of another such store, are not shuffled.
+        """
+        self._write(rows.select(self.schema.names) if gathered else self._balanced(rows), "static")
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows``, which need no partition column, the content of one partition."""
@@ -110,11 +125,8 @@ class PartitionedStore:
         return {partition for (partition,) in noted.get["keys"]}
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather a small partition into one file and split a large one over many tasks.
-
-        The shuffle also reads all input before any stored file is replaced, so a damaged input destroys nothing.
-        """
-        return rows.select(self.schema.names).hint("rebalance", self.key)
+        """The shuffle reads all input before any stored file is replaced, so a damaged input destroys nothing."""
+        return gathered_by(rows.select(self.schema.names), self.key)
 
     def _write(self, balanced: DataFrame, overwrite_mode: str) -> None:
         named = balanced.withColumn(self.key, folder_number(self.key))

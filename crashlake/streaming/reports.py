@@ -8,7 +8,7 @@ from crashlake.functions.derived import maker_of
 from crashlake.schemas import CURATED, DATE, LONG, TEXT, columns, joined
 from crashlake.scratch import pin
 from crashlake.sources.lakehouse import Lakehouse
-from crashlake.sources.partitioned import folder_number
+from crashlake.sources.partitioned import folder_number, gathered_by
 from crashlake.sources.tables import read_if_present
 from crashlake.streaming.arrivals import catch_up, stream_table
 from crashlake.streaming.keyed_table import KeyedTable
@@ -21,7 +21,7 @@ LIVE_AIRCRAFT = columns(full_type=TEXT, aircraft_maker=TEXT, n_crashes=LONG, fir
 
 def curated_reports_writer(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Append curated reports to year folders. The file sink's own log hides the files of failed batches."""
-    curated = curate(reports, keep=["report_id"]).hint("rebalance", "year").withColumn("year", folder_number("year"))
+    curated = gathered_by(curate(reports, keep=["report_id"]), "year").withColumn("year", folder_number("year"))
     writer = checkpointed(curated, lake, "streamed_reports").format("parquet").partitionBy("year")
     return writer.options(path=lake.folder("streamed_reports"), compression="snappy")
 

@@ -38,5 +38,5 @@ def describe_model(model: Model, lake: Lakehouse) -> DataFrame:
 def describe_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the five models and list their columns, types, fill and descriptions from the catalog."""
     lake = Lakehouse.at(spark, out_dir)
-    build_models(curate(read_table(spark, data_dir, "crash_reports")), lake)
+    build_models(curate(read_table(spark, data_dir, "crash_reports")), lake, gathered=False)
     return reduce(DataFrame.unionByName, [describe_model(model, lake) for model in (STAGING, *MARTS)])

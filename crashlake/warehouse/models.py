@@ -1,7 +1,8 @@
 """The star schema: a staging table, the crash fact and its three dimensions.
 
-Staging and the fact are projections, written without a shuffle. They inherit the year order of the
-curated files, so Parquet statistics let a reader skip the years that it does not ask for.
+Staging and the fact are projections, written without a shuffle. Rows from the curated store come gathered
+by year, so their fact is stored in year folders, and a reader opens only the years that it asks for. A fact
+straight from the reports is stored flat, since every task would otherwise write a small file for every year.
 """
 
 from collections.abc import Callable, Sequence
@@ -66,16 +67,19 @@ class Model:
     description: str
     build: Callable[..., DataFrame]
     documented_columns: tuple[str, ...] | None = None
+    read_by_year: bool = False
 
-    def write(self, upstream: DataFrame, lake: Lakehouse, **options) -> DataFrame:
-        return lake.replace_table(self.name, self.build(upstream, **options), self.description)
+    def write(self, upstream: DataFrame, lake: Lakehouse, gathered: bool = False, **options) -> DataFrame:
+        """Replace the table. One that is read by year gets year folders if ``upstream`` is ``gathered`` by year."""
+        rows = self.build(upstream, **options)
+        return lake.replace_table(self.name, rows, self.description, by_year=self.read_by_year and gathered)
 
     def read(self, lake: Lakehouse) -> DataFrame:
         return lake.stored_table(self.name)
 
 
 STAGING = Model("stage_crashes", "Curated crash records that have a year", staging_rows, tuple(CURATED.names))
-FACT = Model("fact_crashes", "One row per reported crash, with its country and head counts", fact_rows)
+FACT = Model("fact_crashes", "One row per reported crash, with its country and head counts", fact_rows, read_by_year=True)
 DIM_AIRCRAFT = Model("dim_aircraft", "Every aircraft type that crashed, with its maker", aircraft_members)
 DIM_OPERATOR = Model("dim_operator", "Every operator with each country that it crashed in", operator_members)
 DIM_DATE = Model("dim_date", "Every day with a crash, split into year, month and day", date_members)
@@ -93,14 +97,14 @@ class Star(NamedTuple):
     dates: DataFrame
 
 
-def build_star(staging: DataFrame, lake: Lakehouse) -> Star:
+def build_star(staging: DataFrame, lake: Lakehouse, gathered: bool = False) -> Star:
     """Write the fact and the dimensions. They do not depend on each other, so their jobs run side by side."""
-    return Star(*side_by_side(lake.spark, [partial(mart.write, staging, lake) for mart in MARTS]))
+    return Star(*side_by_side(lake.spark, [partial(mart.write, staging, lake, gathered) for mart in MARTS]))
 
 
-def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = None) -> Star:
-    """Write staging, then the fact and the dimensions from it."""
-    return build_star(STAGING.write(curated, lake, min_year=min_year), lake)
+def build_models(curated: DataFrame, lake: Lakehouse, min_year: int | None = None, gathered: bool = True) -> Star:
+    """Write staging, then the fact and the dimensions from it. Records from year folders are ``gathered``."""
+    return build_star(STAGING.write(curated, lake, min_year=min_year), lake, gathered)
 
 
 def build_models_from_table(source_table: str, lake: Lakehouse, min_year: int | None = None) -> Star:

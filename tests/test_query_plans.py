@@ -9,7 +9,7 @@ from crashlake.quality.profiling import stand_in_counts
 from crashlake.sources.tables import read_table
 from crashlake.warehouse.curation import curated_store, store_curated
 from crashlake.warehouse.deliveries import curated_deliveries, unloadable_landings
-from crashlake.warehouse.models import DIMENSIONS, fact_rows, read_staging_rows, staging_rows
+from crashlake.warehouse.models import DIMENSIONS, FACT, fact_rows, read_staging_rows, staging_rows
 from tests.support import final_plan
 
 
@@ -37,6 +37,14 @@ def test_a_year_bound_prunes_folders(spark, odd_dir, lake):
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2008", plan)
 
 
+@pytest.mark.parametrize("name", ["full_refresh", "build_models_since_year"])
+def test_a_year_of_the_refreshed_fact_is_read_from_its_own_folder(spark, odd_dir, lake, name):
+    JOBS[name](spark, odd_dir, lake.root)
+    for fact in (FACT.read(lake), lake.table(FACT.name)):
+        assert not fact.where("year = 2009").isEmpty()
+        assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2009", final_plan(fact.where("year = 2009")))
+
+
 @pytest.mark.parametrize(
     "name, needed",
     [

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from crashlake.schemas import INT, TEXT, columns
 from crashlake.scratch import SHARED_FOLDER_SETTING, pin, pin_result, scratch_scope, shared_folder
@@ -48,6 +49,18 @@ def test_rows_lie_in_one_snappy_file_per_small_year(store):
     assert store.partitions_of(store.files()) == {1990, 1991, 1992, None}
 
 
+def test_a_year_of_copies_is_split_however_well_it_compresses(spark, tmp_path):
+    session, task_bytes, n_copies = spark.newSession(), 1 << 20, 400_000
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
+    store = Lakehouse.at(session, str(tmp_path)).store("notes", NOTES)
+    rows = session.range(-10, n_copies, numPartitions=20).selectExpr("'copy' AS note", "if(id < 0, 1990, 1991) AS year")
+    store.replace_all(rows)
+    files = tuples(store.read().groupBy("year", F.input_file_name()).count())
+    assert [n_rows for year, _, n_rows in files if year == 1990] == [10]
+    assert sum(n_rows for year, _, n_rows in files if year == 1991) == n_copies
+    assert max(n_rows for *_, n_rows in files) <= task_bytes / 6
+
+
 def test_a_full_replacement_removes_vanished_years(store):
     store.replace_all(notes(store.spark, [("z", 1991)]))
     assert tuples(store.read()) == [("z", 1991)]
@@ -107,6 +120,18 @@ def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     assert sum(row.num_rows for row in list_objects(spark, lake.folder("notes")).collect()) == 1
 
 
+def test_a_table_may_change_its_layout_and_hold_any_year_or_none(any_spark, tmp_path):
+    lake = Lakehouse.at(any_spark, str(tmp_path / "the team's lake"))
+    odd_years = STORED | {("early", 999), ("late", 12345)}
+    for rows, by_year in [(STORED, False), (odd_years, True), (set(), True), (STORED, False)]:
+        lake.replace_table("notes", notes(any_spark, rows), "Notes", by_year)
+        for table in (lake.table("notes"), lake.stored_table("notes")):
+            assert (table.schema, set(tuples(table))) == (NOTES, rows)
+        assert [(each.name, each.description) for each in any_spark.catalog.listTables(lake.database)] == [
+            ("notes", "Notes")
+        ]
+
+
 def test_a_relative_root_is_made_absolute_for_the_catalog(spark):
     root = Lakehouse.at(spark, "relative/lake/").root
     assert root.startswith("file:/") and root.endswith("/relative/lake")
