@@ -1,18 +1,21 @@
 """Cutting benchmark passages out of training text, by streaming it through a suffix automaton of the items.
 
-The corpus is never shuffled. A benchmark too large for one automaton is divided, and the corpus passes
-through each part in turn.
+With one automaton the corpus is read once and never shuffled. A larger benchmark is divided and the corpus
+is read once per part. All passes but the last store only the positions of their leaks, and no text.
 """
 
 import re
+from collections.abc import Iterable
+from functools import partial, reduce
 from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.llm.rows import CARRIED, carried, text_bytes, whole_text
+from crashlake.llm.rows import CARRIED, ROW, carried, text_bytes, whole_text
 from crashlake.llm.suffix_automaton import SuffixAutomaton, build_automaton
+from crashlake.operators.lookup import enrich
 from crashlake.operators.ordered import scan_groups, sum_before
 from crashlake.scratch import pin
 
@@ -55,10 +58,13 @@ def find_contamination(
     """
     if window_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("A leak must be at least one word long and cover at most a whole item.")
+    *earlier_parts, last_part = _benchmark_parts(benchmark, max_automaton_bytes)
+    scan = partial(_scan, window_words=window_words, item_coverage=item_coverage)
     nothing = F.lit(None).cast(f"struct<{_FINDINGS}>")
     rows = docs.select("text", nothing.alias("found"), carried(docs, replaced=_RESULTS))
-    for index, items in enumerate(_benchmark_parts(benchmark, max_automaton_bytes)):
-        rows = (pin(rows) if index else rows).withColumn("found", _scan(items, window_words, item_coverage))
+    if earlier_parts:
+        rows = _with_leaks(rows, map(scan, earlier_parts))
+    rows = rows.withColumn("found", scan(last_part))
 
     bounds = F.col("found.bounds")
     starts, ends = F.filter(bounds, lambda _, at: at % 2 == 0), F.filter(bounds, lambda _, at: at % 2 == 1)
@@ -102,6 +108,19 @@ def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [parted.where(F.col("part") == part).drop("part") for part in parts]
 
 
+def _with_leaks(rows: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """``rows`` with what all ``scans`` have ``found`` in their text, which is stored once per text that leaks."""
+    rows = rows.withColumn("digest", F.sha2(text_bytes(), 256))
+
+    def leaks(scan: Column) -> DataFrame:
+        scanned = rows.withColumn("found", scan).select("digest", "found.bounds", "found.item_ids")
+        return pin(scanned.where(F.size("bounds") > 0).distinct())
+
+    found = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("bounds", "item_ids")])
+    by_text = pin(reduce(DataFrame.unionByName, map(leaks, scans)).groupBy("digest").agg(found.alias("found")))
+    return enrich(rows.drop("found"), (by_text, ["digest"]), spread_by=F.to_json(ROW), how="left")
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 

@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from crashlake.llm.decontamination import find_contamination, remove_contamination
 from crashlake.llm.queries import benchmark_contamination
 from crashlake.llm.suffix_automaton import build_automaton
+from crashlake.scratch import shared_folder
 from crashlake.specs import spec_sql
 from tests.llm.support import ODD_TEXTS, numbered, prose, with_clashing_columns
-from tests.support import assert_same_table, frame_of, tuples
+from tests.support import assert_same_table, data_files, frame_of, local_path, tuples
 
 QUESTION = "Which of the twelve rivers runs north, and why does it freeze?"
 ITEMS = {"item_id": [10, 9, 9, 7, 8, None], "text": [QUESTION, QUESTION, "Größe zählt", None, "?!", "lost name"]}
@@ -52,6 +53,17 @@ def test_leaks_are_counted_and_cut_however_the_benchmark_is_divided(spark, max_a
     assert len(rows) == 2 * len(expected) and all(expected[text] == tuple(rest) for text, *rest in rows)
 
 
+def test_a_divided_benchmark_stores_no_copy_of_the_corpus(contrary_spark):
+    texts = [f"{prose(1, 60_000)} {QUESTION}", prose(2, 60_000), *["lost name, größe zählt"] * 300]
+    scratch = local_path(shared_folder(contrary_spark))
+    earlier_files = data_files(str(scratch))
+    benchmark = frame_of(contrary_spark, **ITEMS)
+    found = find_contamination(numbered(contrary_spark, texts), benchmark, max_automaton_bytes=40)
+    assert dict(tuples(found.select("doc_id", "n_hit"))) == dict(enumerate([12, 0, *[4] * 300]))
+    stored = sum((scratch / name).stat().st_size for name in data_files(str(scratch)).keys() - earlier_files.keys())
+    assert 0 < stored < len(texts[0]) / 10
+
+
 def test_a_coverage_limit_catches_most_of_a_short_item(spark):
     docs = numbered(spark, ["the twelve rivers runs north and", "the twelve rivers runs north"])
     found = find_contamination(docs, frame_of(spark, item_id=[1], text=[QUESTION]), item_coverage=0.5)
