@@ -5,6 +5,7 @@ as an address with accents or ``[at]``, or a phone number without its country. I
 overlapping windows, whose findings are then reconciled over the whole text. Nothing is shuffled.
 """
 
+import json
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -15,7 +16,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.lstm_crf import OUTSIDE, Tagger, decode, emissions, fit, symbols_of
@@ -23,6 +24,7 @@ from crashlake.llm.pii_patterns import KINDS, Span, is_valid, shaped_spans
 from crashlake.llm.rows import CARRIED, carried, decodable_text
 from crashlake.llm.spans import SPANS
 from crashlake.scratch import pin, scratch_scope
+from crashlake.sources.filesystem import read_text, write_text
 
 WINDOW = 384
 OVERLAP = 48
@@ -77,6 +79,17 @@ def train_tagger(labelled: DataFrame, max_examples_per_kind: int = MAX_EXAMPLES_
     return fit(symbols, tags, len(KINDS), seed=seed)
 
 
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Store the weights as one small JSON file, so that later corpora are scanned alike without training again."""
+    write_text(spark, path, json.dumps({name: weights.tolist() for name, weights in tagger._asdict().items()}))
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    if not (stored := read_text(spark, path)):
+        raise FileNotFoundError(f"There is no tagger at {path}")
+    return Tagger(**{name: np.array(weights, np.float32) for name, weights in json.loads(stored).items()})
+
+
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``docs`` with the personal data in ``text`` as ``spans``, which replaces its namesake.
 

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crashlake.llm.lstm_crf import Tagger, decode, loss_and_gradients, untrained
-from crashlake.llm.pii import WINDOW, find_pii, label_by_patterns, reconcile, train_tagger
+from crashlake.llm.pii import WINDOW, find_pii, label_by_patterns, load_tagger, reconcile, save_tagger, train_tagger
 from crashlake.llm.pii_patterns import KINDS, Span, is_valid, shaped_spans
+from crashlake.llm.redaction import redact
 from crashlake.llm.spans import summarise_spans
 from tests.llm.support import ODD_TEXTS, listed_spans, numbered, prose, sha256, with_clashing_columns
 
@@ -117,3 +118,16 @@ def test_pieces_are_fused_checked_and_decided_by_confidence():
     text = "ring 4111 1111 1111 1111 or 12"
     pieces = [(Span("card", 5, 16), 1.0), (Span("card", 12, 24), 9.0), (Span("phone", 5, 19), 5.0)]
     assert reconcile(text, [*pieces, (Span("phone", 28, 30), 9.0)]) == [Span("card", 5, 24)]
+
+
+def test_a_stored_tagger_is_the_same_and_its_findings_can_be_redacted(spark, tagger, tmp_path):
+    path = str(tmp_path / "tagger.json")
+    with pytest.raises(FileNotFoundError):
+        load_tagger(spark, path)
+    save_tagger(spark, tagger, path)
+    loaded = load_tagger(spark, path)
+    assert all(map(np.array_equal, loaded, tagger))
+    texts = [f"{prose(1, 12)} {invented(kind, 999)} {prose(2, 12)}" for kind in KINDS]
+    marked = [f"{prose(1, 12)} [{kind.upper()}] {prose(2, 12)}" for kind in KINDS]
+    redacted = redact(find_pii(numbered(spark, texts + ODD_TEXTS), loaded)).collect()
+    assert {row.doc_id: row.text for row in redacted} == dict(enumerate(marked + ODD_TEXTS))
