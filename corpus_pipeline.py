@@ -1,17 +1,24 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the documents that the one before kept, and all but the last return the same columns.
+To write the shards, run ``spark-submit corpus_pipeline.py --data-dir TABLES --out-dir CORPUS``.
 """
 
+import argparse
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.llm.decontamination import remove_contamination
 from crashlake.llm.quality import drop_low_quality
 from crashlake.llm.queries import N_SHARDS, production_mix, trusted_documents
 from crashlake.llm.rows import read_corpus
-from crashlake.llm.sharding import assign_shards
+from crashlake.llm.sharding import assign_shards, write_shards
 from crashlake.llm.simhash import drop_near_duplicates
-from crashlake.scratch import pin, unpin
+from crashlake.scratch import pin_result, scratch_scope, unpin
+from crashlake.session import build_session
+from crashlake.sources.editions import Editions
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +59,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` in ``sf_dir``, storing each result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir)
     for index, (_, stage) in enumerate(STAGES):
-        earlier, docs = docs, pin(stage(spark, docs, sf_dir))
+        earlier, docs = docs, pin_result(partial(stage, spark, docs, sf_dir))
         if index:
             unpin(earlier)
     return docs
+
+
+def build_shards(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """``run``, with each stage's result kept under its name in ``out_dir``. Returns the folder of the shards.
+
+    Call it again with the same ``out_dir`` after a stop, and it goes on after the last complete stage; take
+    a new one for new data. Every attempt writes a folder of its own, so nothing is overwritten or read half done.
+    """
+    folder = f"{data_dir}/documents.parquet"
+    for name, stage in STAGES:
+        results = Editions(spark, f"{out_dir}/{name}")
+        if not results.history():
+            attempt = uuid.uuid4().hex
+            with scratch_scope():
+                docs = stage(spark, spark.read.parquet(folder), data_dir)
+                if stage is shard:
+                    write_shards(docs, f"{results.root}/{attempt}")
+                else:
+                    docs.write.parquet(f"{results.root}/{attempt}")
+            results.put_in_force(attempt)
+        folder = results.current()
+    return folder
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards and print their folder.")
+    parser.add_argument("--data-dir", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--out-dir", required=True, help="where each stage's result is kept; the same again to resume")
+    arguments = parser.parse_args()
+    print(build_shards(build_session(), arguments.data_dir, arguments.out_dir))
+
+
+if __name__ == "__main__":
+    main()

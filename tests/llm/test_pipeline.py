@@ -7,10 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build_shards, run
 from crashlake.llm import queries
 from crashlake.llm.rows import read_corpus
+from crashlake.scratch import shared_folder
+from crashlake.sources.filesystem import subfolders
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, document, documents, prose, with_clashing_columns
 from tests.support import bag
 
@@ -37,13 +40,35 @@ def planted_dir(tmp_path_factory):
 
 
 def test_planted_cases_are_caught_and_clean_documents_reach_the_shards(spark, planted_dir):
+    earlier_tables = set(subfolders(spark, shared_folder(spark)))
     sharded = run(spark, planted_dir).collect()
+    assert len(set(subfolders(spark, shared_folder(spark))) - earlier_tables) == 1
     wanted = {row["doc_id"]: row["text"] for row in CLEAN} | {73: f"{prose(70, 120)} …"}
     assert {row.doc_id: row.text for row in sharded} == wanted
     assert set(Counter(row.doc_id for row in sharded).values()) == {1, 2}
     assert len({(row.shard, row.slot) for row in sharded}) == len(sharded)
 
 
+def test_a_stopped_build_goes_on_after_its_last_complete_stage(spark, planted_dir, tmp_path, monkeypatch):
+    calls = Counter()
+
+    def first(spark, docs, sf_dir):
+        calls["first"] += 1
+        return docs.where("doc_id < 50")
+
+    def failing_once(spark, docs, sf_dir):
+        calls["second"] += 1
+        return docs.where(F.isnull(F.assert_true((F.col("doc_id") < 40) | F.lit(calls["second"] > 1), "stopped")))
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", first), ("second", failing_once), STAGES[-1]])
+    with pytest.raises(Exception, match="stopped"):
+        build_shards(spark, planted_dir, str(tmp_path))
+    folder = build_shards(spark, planted_dir, str(tmp_path))
+    assert build_shards(spark, planted_dir, str(tmp_path)) == folder and calls == {"first": 1, "second": 2}
+    assert sorted(row.doc_id for row in spark.read.parquet(folder).collect()) == list(range(50))
+    assert subfolders(spark, folder) == sorted(f"shard={shard}" for shard in range(queries.N_SHARDS))
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_a_stage_passes_on_odd_rows_with_their_columns_and_accepts_none(spark, planted_dir, name, stage):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
