@@ -4,7 +4,7 @@ Passages are joined to the messages that first said them by their hashes alone.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.quotes import own_text, passages
@@ -12,10 +12,13 @@ from crashlake.llm.reply_order import in_reply_order
 from crashlake.llm.rows import decodable_text, text_digest
 from crashlake.operators.lookup import enrich, lookup
 from crashlake.operators.ordered import position, previous, scan_groups
-from crashlake.scratch import pin
+from crashlake.scratch import pin, pin_result
 
 MESSAGES_PER_CHAT = 512
 
+# Anyone may say a shorter passage, such as "Thank you.", so having said it first does not make one its source.
+DISTINCTIVE_WORDS = 3
+
 _MESSAGE = ["conv_id", "turn", "role", "digest"]
 
 
@@ -27,12 +30,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     the latest; a message without any answers the one before it. ``position`` counts from 0 in reply order,
     where every message is followed by its replies.
 
+    A passage of fewer than ``DISTINCTIVE_WORDS`` links if exactly one earlier message said it, unless it is
+    just a line of a wrapped sentence that links as a whole.
+
     A null text is empty, and null is a conversation and a role like any other. Null turns come last, and
     messages of one turn are ordered by role and by a hash of their text. Repeated rows are one message and
     get the same result. A quotation of something unknown is removed all the same. Other columns are not read.
     """
 
-    @F.pandas_udf("array<struct<depth: int, hash: bigint, n_words: int>>")
+    @F.pandas_udf("array<struct<depth: int, hash: bigint, n_words: int, whole: bigint>>")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([[passage._asdict() for passage in passages(text)] for text in texts], dtype=object)
 
@@ -77,12 +83,26 @@ def format_chats(threaded: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT
 def _quoted_messages(parsed: DataFrame) -> DataFrame:
     """For each message with a known quotation, the ``quoted_turns`` and the one that it ``answered``."""
     found = parsed.select("conv_id", "number", "turn", F.inline("passages"))
-    said = found.where(F.col("depth") == 0).groupBy("conv_id", "hash")
-    originals = pin(said.agg(F.min("number").alias("original"), F.min_by("turn", "number").alias("turn")))
+    originals = pin_result(lambda: _originals(found.where(F.col("depth") == 0)))
     quotations = found.where(F.col("depth") > 0).drop("turn")
-    links = enrich(quotations, (originals, ["conv_id", "hash"]), spread_by="number").where("original < number")
+    offered = enrich(quotations, (originals, ["conv_id", "hash"]), spread_by="number").where("original < number")
+    distinctive = F.col("n_words") >= DISTINCTIVE_WORDS
+    certain = offered.where(distinctive | F.isnull("said_again") | (F.col("said_again") >= F.col("number")))
+    is_whole = F.col("hash") == F.col("whole")
+    whole_links = F.bool_or(is_whole).over(Window.partitionBy("conv_id", "number", "depth", "whole"))
+    marked = certain.repartition("conv_id", "number").withColumn("whole_links", whole_links)
+    links = marked.where(distinctive | is_whole | ~F.col("whole_links"))
     quoted = links.groupBy("conv_id", "number", "depth", "original", "turn").agg(F.sum("n_words").alias("n_words"))
     return quoted.groupBy("conv_id", "number").agg(
         F.max(F.struct(-F.col("depth"), "n_words", "original", "turn")).alias("answered"),
         F.sort_array(F.collect_set("turn")).alias("quoted_turns"),
     )
+
+
+def _originals(said: DataFrame) -> DataFrame:
+    """For each passage, the ``original`` message and its ``turn``; for a short one also where it is ``said_again``."""
+    keys = ["conv_id", "hash"]
+    firsts = pin(said.groupBy(keys).agg(F.min("number").alias("original"), F.min_by("turn", "number").alias("turn")))
+    short = said.where(F.col("n_words") < DISTINCTIVE_WORDS).select(*keys, "number")
+    repeats = enrich(short, (firsts, keys), spread_by="number").where("original < number")
+    return lookup(firsts, repeats.groupBy(keys).agg(F.min("number").alias("said_again")), keys, "left")

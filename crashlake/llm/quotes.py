@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-# A shorter passage, such as "Thank you.", says nothing about whom it quotes.
-MIN_PASSAGE_WORDS = 3
+# Thai, Lao, Burmese, Khmer, kana and Han put no spaces between words, so each of their letters counts as one.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
 _MARKERS = re.compile(r"(?:[ \t]*>)+ ?")
 _CODE_FENCE = re.compile(r"\s*(```|~~~)")
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n[ \t\r]*\n")
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
 
 # How mail programs announce a quotation in English, German, French and Spanish, and an appended message.
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|said|schrieb\b.{0,100}|a écrit|escribió) ?:\s*$")
@@ -30,6 +30,7 @@ class Passage(NamedTuple):
     depth: int
     hash: int
     n_words: int
+    whole: int  # for a quoted line that is a piece of a sentence, that sentence's hash; else its own
 
 
 def own_text(text: str) -> str:
@@ -47,15 +48,28 @@ def own_text(text: str) -> str:
 def passages(text: str) -> list[Passage]:
     """The distinct sentences and lines at each depth, hashed without case, punctuation and spacing.
 
-    Sentences survive a quotation that was wrapped anew, and lines one that has no full stops.
+    Sentences survive a quotation that was wrapped anew, and lines one that has no full stops. One word is enough.
     """
-    found = set()
+    found = {}
     for depth, lines in _runs(text):
-        for passage in {*lines, *_SENTENCE_END.split("\n".join(lines))}:
-            words = _WORD.findall(unicodedata.normalize("NFKC", passage).casefold())
-            if len(words) >= MIN_PASSAGE_WORDS:
-                found.add(Passage(depth, xxh64_intdigest(" ".join(words).encode()) >> 1, len(words)))
-    return sorted(found)
+        sentences = {sentence: _passage(depth, sentence) for sentence in _SENTENCE_END.split("\n".join(lines))}
+        wholes = {
+            _passage(depth, piece).hash: passage.hash
+            for sentence, passage in sentences.items()
+            if depth and "\n" in sentence
+            for piece in sentence.split("\n")
+        }
+        for line in set(lines) - sentences.keys():
+            passage = _passage(depth, line)
+            found.setdefault((depth, passage.hash), passage._replace(whole=wholes.get(passage.hash, passage.hash)))
+        found |= {(depth, passage.hash): passage for passage in sentences.values()}
+    return sorted(passage for passage in found.values() if passage.n_words)
+
+
+def _passage(depth: int, text: str) -> Passage:
+    words = _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    hashed = xxh64_intdigest(" ".join(words).encode()) >> 1
+    return Passage(depth, hashed, len(words), hashed)
 
 
 def _runs(text: str) -> Iterator[tuple[int, list[str]]]:

@@ -80,3 +80,18 @@ def test_odd_messages_each_appear_once_and_long_conversations_go_on_in_parts(spa
     assert [(chat.conv_id, chat.part, chat.n_messages) for chat in chats] == [(None, 0, 1), (1, 0, 6), (1, 1, 5)]
     contents = [message.content for chat in chats[1:] for message in chat.messages]
     assert contents == [*(text or "" for text in ODD_TEXTS), "tie", "tie", "last"]
+
+
+def test_short_and_unspaced_quotations_link_unless_their_source_is_in_doubt(spark):
+    expected = {
+        ("Which version?", "Hello there.", "> Which version?\nThe new one."): (0, [0]),
+        ("Why?", "Hello there.", "> Why?\nWhy? Because."): (0, [0]),
+        ("你用的是哪个版本？", "大家好。", "> 你用的是\n> 哪个版本？\n最新的。"): (0, [0]),
+        ("你用的是哪个版本？", "你用的是哪个版本？", "大家好。", "> 你用的是哪个版本？\n最新的。"): (0, [0]),
+        ("Thank you.", "Thank you.", "Hello there.", "> Thank you.\nWelcome."): (2, []),
+        ("Shall we meet on Friday?", "On Friday.", "> Shall we meet\n> on Friday?\nYes."): (0, [0]),
+        ("maps\nboots\nrope", "Hello there.", "> maps\n> boots\nI have both."): (0, [0]),
+    }
+    rows = [(conv_id, turn, "user", text) for conv_id, turns in enumerate(expected) for turn, text in enumerate(turns)]
+    found = {row[:2]: row[-2:] for row in link_quotations(messages(spark, rows * 2)).collect()}
+    assert {turns: found[conv_id, len(turns) - 1] for conv_id, turns in enumerate(expected)} == expected
