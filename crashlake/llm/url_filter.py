@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.basics import row_digest
 from crashlake.llm.rows import CARRIED, ROW, carried
-from crashlake.operators.lookup import enrich
+from crashlake.operators.lookup import enrich, lookup
 from crashlake.scratch import pin, pin_counted
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,11 +22,6 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.02
 MIN_BLOCKED = 3
 MIN_CONFIDENCE = 0.8
-MAX_RULE_TOKENS = 3
-
-# FP-growth lists every subset of a frequent basket, so a long URL is mined as overlapping baskets of this
-# size. That only proposes combinations: their support and confidence are counted over whole URLs.
-BASKET_TOKENS = 10
 
 _ADDRESS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _RESULTS = ["host", "path", "rule", "verdict", "mined_rule", "confidence"]
@@ -67,21 +62,28 @@ def mine_url_rules(
     ``support`` is the share of the blocked rows that a rule covers, which must number ``min_blocked`` or more.
     ``confidence`` is the share of blocked rows among those it covers, counted with one allowed row more, so
     that a few coincidences make no rule. A rule that extends another is redundant and left out. ``key`` is
-    its place in the index.
+    its place in the index. A rule may have any number of tokens, from anywhere in a URL.
 
     Rows with a null label are ignored, a null URL has no tokens, and repeated rows count each time. Without
     blocked rows there are no rules.
     """
     tokenised = labelled.where(F.isnotnull("blocked")).select(url_tokens().alias("url_tokens"), "blocked")
-    urls = pin(tokenised.groupBy("url_tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")))
+    totals = tokenised.groupBy("url_tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    urls = pin(totals.withColumn("url_id", row_digest("url_tokens")))
     n_blocked = urls.agg(F.sum("n_blocked")).first()[0] or 0
     least_blocked = max(min_blocked, min_support * n_blocked)
-    candidates = pin(_indexed(_frequent_combinations(tokenised.where("blocked"), least_blocked), urls))
-
-    covered = _matches(urls.withColumn("url_id", row_digest("url_tokens")), candidates).groupBy("tokens", "key")
-    counted = covered.agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
     confidence = F.col("n_blocked") / (F.col("n") + 1)
-    strong = counted.where((F.col("n_blocked") >= least_blocked) & (confidence >= min_confidence))
+    is_strong = confidence >= min_confidence
+
+    frequent = pin(_token_counts(urls).where(F.col("n_blocked") >= least_blocked))
+    blocked = tokenised.where("blocked").select(row_digest("url_tokens").alias("url_id"))
+    # A token that is a rule alone makes every longer rule with it redundant.
+    combined = _frequent_combinations(blocked, urls, frequent.where(~is_strong), least_blocked)
+    alone = frequent.where(is_strong).select(F.array("key").alias("tokens"))
+    candidates = pin(_indexed(alone.unionByName(combined), frequent))
+
+    covered = _matches(urls, candidates).groupBy("tokens", "key")
+    strong = covered.agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked")).where(is_strong)
     support = F.try_divide("n_blocked", F.lit(n_blocked))
     rules = pin(strong.select("tokens", "key", support.alias("support"), confidence.alias("confidence")))
     as_urls = rules.select(F.col("tokens").alias("longer"), F.col("tokens").alias("url_tokens"))
@@ -115,18 +117,40 @@ def _address_part(index: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, index)
 
 
-def _frequent_combinations(blocked: DataFrame, min_count: float) -> DataFrame:
-    stride = BASKET_TOKENS // 2
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("url_tokens") - stride, F.lit(1)), F.lit(stride))
-    slices = F.transform(firsts, lambda first: F.slice("url_tokens", first, BASKET_TOKENS))
-    baskets, n_baskets = pin_counted(blocked.select(F.explode(slices).alias("items")))
+def _token_counts(urls: DataFrame) -> DataFrame:
+    """Each token as ``key``, with its rows and a 128-bit ``cover`` that is equal for tokens of the very same URLs."""
+    cover = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "url_id")) for seed in (0, 1)])
+    postings = urls.withColumn("key", F.explode("url_tokens")).groupBy("key")
+    return postings.agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"), cover.alias("cover"))
+
+
+def _frequent_combinations(blocked: DataFrame, urls: DataFrame, tokens: DataFrame, min_count: float) -> DataFrame:
+    """The sets of two or more ``tokens``, no two of one cover, that ``min_count`` of the ``blocked`` rows hold.
+
+    FP-growth lists every subset of a frequent basket. Tokens of one cover are interchangeable and no rule
+    needs two of them, so they are mined as one item and spelled out afterwards.
+    """
+    merged = pin(tokens.groupBy("cover").agg(F.min("key").alias("item"), F.collect_list("key").alias("members")))
+    items = merged.select("item", F.explode("members").alias("key"))
+    postings = urls.where("n_blocked > 0").select("url_id", F.explode("url_tokens").alias("key"))
+    held = enrich(postings, (items, ["key"]), spread_by="url_id").groupBy("url_id")
+    contents = pin(held.agg(F.collect_set("item").alias("items")).where(F.size("items") > 1))
+    baskets, n_baskets = pin_counted(lookup(blocked, contents, ["url_id"]).select("items"))
     # Half a basket less, so that rounding cannot raise the count that FP-growth derives from the share.
-    frequent = FPGrowth(minSupport=min(1.0, (min_count - 0.5) / max(1, n_baskets))).fit(baskets).freqItemsets
-    return frequent.where(F.size("items") <= MAX_RULE_TOKENS).select(F.sort_array("items").alias("tokens"))
+    share = min(1.0, max(0.0, min_count - 0.5) / max(1, n_baskets))
+    frequent = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    frequent = frequent.where((F.size("items") > 1) & (F.col("freq") >= min_count))
+
+    def extended(sets: Column, members: Column) -> Column:
+        return F.flatten(F.transform(sets, lambda chosen: F.transform(members, lambda x: F.array_append(chosen, x))))
+
+    choices = frequent.withColumn("item", F.explode("items")).join(merged, "item").groupBy("items")
+    choices = choices.agg(F.collect_list("members").alias("choices"))
+    spelled = F.aggregate("choices", F.array(F.array()).cast("array<array<string>>"), extended)
+    return choices.select(F.explode(spelled).alias("tokens")).select(F.sort_array("tokens").alias("tokens"))
 
 
-def _indexed(combinations: DataFrame, urls: DataFrame) -> DataFrame:
-    frequencies = urls.select(F.explode("url_tokens").alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
+def _indexed(combinations: DataFrame, frequencies: DataFrame) -> DataFrame:
     keyed = combinations.withColumn("key", F.explode("tokens")).join(frequencies, "key")
     return keyed.groupBy("tokens").agg(F.min(F.struct("n", "key"))["key"].alias("key"))
 

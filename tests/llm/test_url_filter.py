@@ -72,3 +72,21 @@ def test_a_much_repeated_url_of_many_words_is_mined_to_its_end(spark):
     words = [first + second for first in "abcdefgh" for second in "abcdefgh"]
     labelled = frame_of(spark, url=["http://x/" + "/".join(words)] * 30, blocked=[True] * 30)
     assert {f"path:{word}" for word in words} < {key for (key,) in tuples(mine_url_rules(labelled).select("key"))}
+
+
+def test_rules_span_whole_urls_and_have_any_number_of_tokens(spark):
+    path = "/".join(first + second for first in "abcdefgh" for second in "abcde")
+    rows = [
+        (f"http://{host}.example.org/{filler}?{query}", host == "free" and query == "pills=cheap")
+        for host in ("free", "news")
+        for filler in (path[:32], path)
+        for query in ("pills=cheap", "maps")
+    ]
+    words = ["four", "one", "three", "two"]
+    rows += [("http://x/" + "/".join(some), size == 4) for size in (3, 4) for some in combinations(words, size)]
+    rules = mine_url_rules(frame_of(spark, **dict(zip(["url", "blocked"], zip(*rows * 10)))))
+    assert {tuple(rule.tokens): (rule.support, rule.confidence) for rule in rules.collect()} == {
+        ("host:free", "query:pills"): pytest.approx((2 / 3, 20 / 21)),
+        ("host:free", "query:cheap"): pytest.approx((2 / 3, 20 / 21)),
+        tuple(f"path:{word}" for word in words): pytest.approx((1 / 3, 10 / 11)),
+    }
