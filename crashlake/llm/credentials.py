@@ -20,7 +20,7 @@ from crashlake.scratch import pin
 # The most characters between two parts of one credential.
 MAX_GAP = 200
 
-IDENTIFIER, SECRET, ENDPOINT, SCOPE_END = "identifier", "secret", "endpoint", "scope_end"
+IDENTIFIER, SECRET, ENDPOINT, SCOPE_END, QUERY = "identifier", "secret", "endpoint", "scope_end", "query"
 
 
 class Part(NamedTuple):
@@ -30,33 +30,48 @@ class Part(NamedTuple):
     role: str
     pattern: str
     value_check: str = ""
+    by_shape: bool = False  # known by its looks alone, without a name or a place that tells its role
 
 
 BASE_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = (IDENTIFIER, SECRET, ENDPOINT)
 
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"""([^\s"',;<>]{3,})"""
+_CHARACTER = r"""[^\s"',;<>]"""
 
 # The names of settings that hold each part.
 _IDENTIFIER_NAMES = "user_?(?:name|id)?|uid|login|(?:account|client|app|key|tenant)_?(?:id|sid|name)"
 _SECRET_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|account|secret)_?key"
 _ENDPOINT_NAMES = "host(?:name)?|server|endpoint"
 
+# A value ends where the next parameter begins. A password may itself hold "&x=", so outside a list of
+# parameters only the name of another part ends it.
+_NAME = r"[\w.%\[\]-]"
+_NEXT_PARAMETER = rf"[?&]{_NAME}++="
+_NEXT_PART = rf"[?&]{_NAME}*?(?<![a-z])(?:{_IDENTIFIER_NAMES}|{_SECRET_NAMES}|{_ENDPOINT_NAMES})="
+_UP_TO_PARAMETER = rf"(?:(?!{_NEXT_PARAMETER}){_CHARACTER}){{3,}}+"
+_UP_TO_PART = rf"(?:(?!{_NEXT_PART}){_CHARACTER}){{3,}}+"
+_LISTED = rf"[?&]{_NAME}{{1,99}}="
+_VALUE = f"({_UP_TO_PARAMETER})"
+_SECRET_VALUE = f"((?<={_LISTED}){_UP_TO_PARAMETER}|(?<!{_LISTED}){_UP_TO_PART})"
+
 # Values that stand for a secret without being one.
 _NO_PLACEHOLDER = r"^(?!(?i:none|null|true|false|x+|\*+)$)[^${%]"
 
+_LOOKS_RANDOM = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
+
 PARTS = (
     Part("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_SET_TO}([A-Za-z0-9+/_.=-]+)", ".{12}"),
     Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})"),
-    Part("hex", SECRET, "([0-9a-f]{16,})"),
+    Part("hex", SECRET, "([0-9a-f]{16,})", by_shape=True),
     Part(IDENTIFIER, IDENTIFIER, rf"(?i)(?<![a-z])(?:{_IDENTIFIER_NAMES}){_SET_TO}{_VALUE}"),
     Part(IDENTIFIER, IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)"),
-    Part(SECRET, SECRET, rf"(?i)(?<![a-z])(?:{_SECRET_NAMES}){_SET_TO}{_VALUE}", _NO_PLACEHOLDER),
+    Part(SECRET, SECRET, rf"(?i)(?<![a-z])(?:{_SECRET_NAMES}){_SET_TO}{_SECRET_VALUE}", _NO_PLACEHOLDER),
     Part(SECRET, SECRET, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", _NO_PLACEHOLDER),
-    Part(SECRET, SECRET, "(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{24,}={0,2})", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+    Part(SECRET, SECRET, "(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{24,}={0,2})", _LOOKS_RANDOM, by_shape=True),
     Part(ENDPOINT, ENDPOINT, rf"(?i)(?<![a-z])(?:{_ENDPOINT_NAMES}){_SET_TO}(?![a-z]++://){_VALUE}"),
-    Part(ENDPOINT, ENDPOINT, rf"://(?:[^\s/@]*+@)?{_VALUE}"),
+    Part(ENDPOINT, ENDPOINT, rf"://(?:[^\s/@]*+@)?{_VALUE}", by_shape=True),
+    Part(QUERY, QUERY, rf"(\?{_NAME}++={_CHARACTER}*+)"),
     Part(SCOPE_END, SCOPE_END, r"(\n)(?=[\t\r\x20]*+(?:\n|\[[\w\x20.-]++\]))"),
 )
 
@@ -67,12 +82,16 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with the secrets in each text as ``spans``, which replaces its namesake.
 
     Base spans, of the ``BASE_KINDS``, are always reported. Weak ones, whose kind is their role, need a
-    complementary part at most ``max_gap`` characters away, and do not count inside another part; of two at
-    the very same place the one listed first stays. Null and empty texts have no spans. Parts of different
-    rows never link, even under one id, and repeated rows get the same spans.
+    complementary part at most ``max_gap`` characters away, or around or within them. A part does not count
+    inside one of its own role, nor inside any if only its shape tells what it is; of two at the very same
+    place the one listed first is the outer. A random word in a URL's query may be the id of a page, so it
+    links with identifiers only.
+
+    Null and empty texts have no spans. Parts of different rows never link, even under one id, and repeated
+    rows get the same spans.
     """
     parts = pin(_parts(docs))
-    reported = parts.where("base").unionByName(_confirmed(parts.where("outermost"), max_gap))
+    reported = parts.where("base").unionByName(_confirmed(parts.where("counts"), max_gap))
     in_order = F.sort_array(F.collect_set(F.struct("start", "part", "kind", "end", "base")))
     spans = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"], span["base"]))
     found = reported.groupBy(_TEXT).agg(spans.cast(SPANS).alias("spans"))
@@ -95,7 +114,15 @@ def _parts(docs: DataFrame) -> DataFrame:
     reading = Window.partitionBy(*_TEXT).orderBy("start", F.desc("end"), "part")
     kind = F.get(F.lit([part.kind for part in PARTS]), F.col("part"))
     role = F.get(F.lit([part.role for part in PARTS]), F.col("part"))
-    reached = F.max("end").over(reading.rowsBetween(Window.unboundedPreceding, -1))
+    by_shape = F.get(F.lit([part.by_shape for part in PARTS]), F.col("part"))
+
+    def inside(*roles: str) -> Column:
+        ends = F.when(role.isin(*roles), F.col("end"))
+        return F.zeroifnull(F.max(ends).over(reading.rowsBetween(Window.unboundedPreceding, -1))) >= F.col("end")
+
+    absorbed = F.when(by_shape, inside(*WEAK_KINDS))
+    for own in WEAK_KINDS:
+        absorbed = absorbed.when(role == own, inside(own))
     return placed.select(
         *_TEXT,
         "part",
@@ -104,9 +131,10 @@ def _parts(docs: DataFrame) -> DataFrame:
         kind.alias("kind"),
         kind.isin(*BASE_KINDS).alias("base"),
         (role == SECRET).alias("is_secret"),
-        (F.zeroifnull(reached) < F.col("end")).alias("outermost"),
+        (~absorbed).alias("counts"),
+        (by_shape & inside(QUERY)).alias("may_be_page_id"),
         F.count_if(role == SCOPE_END).over(reading).alias("scope"),
-    ).where(F.col("kind") != SCOPE_END)
+    ).where(~F.col("kind").isin(SCOPE_END, QUERY))
 
 
 def _match_lengths(index: int) -> Column:
@@ -131,17 +159,21 @@ def _match_lengths(index: int) -> Column:
 def _confirmed(parts: DataFrame, max_gap: int) -> DataFrame:
     """The weak parts that have a complement nearby, by an interval join.
 
-    Positions are cut into bins of the greatest gap. A part is filed under the bins of its two ends and
+    Positions are cut into bins of the greatest gap. A part is filed under the bins that it lies in and
     looks into those that its reach touches, so it meets a bounded number of others however long its scope is.
     """
 
-    def bins(*positions: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(*[F.floor(position / (max_gap + 1)) for position in positions])))
+    def bins(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / (max_gap + 1)), F.floor(last / (max_gap + 1))))
+
+    def is_page_of(one: str, other: str) -> Column:
+        return F.col(f"{one}.may_be_page_id") & (F.col(f"{other}.kind") == ENDPOINT)
 
     start, end = F.col("start"), F.col("end")
-    weak = parts.where(~F.col("base")).withColumn("bin", bins(start - max_gap, start, end, end + max_gap)).alias("weak")
+    weak = parts.where(~F.col("base")).withColumn("bin", bins(start - max_gap, end + max_gap)).alias("weak")
     others = parts.withColumn("bin", bins(start, end)).alias("other")
     nearby = [F.col(f"weak.{key}").eqNullSafe(F.col(f"other.{key}")) for key in (*_TEXT, "scope", "bin")]
     gap = F.greatest(F.col("other.start") - F.col("weak.end"), F.col("weak.start") - F.col("other.end"))
     complementary = F.col("weak.is_secret") != F.col("other.is_secret")
-    return weak.join(others, [*nearby, complementary, gap.between(0, max_gap)], "left_semi").drop("bin")
+    just_a_page = is_page_of("weak", "other") | is_page_of("other", "weak")
+    return weak.join(others, [*nearby, complementary, ~just_a_page, gap <= max_gap], "left_semi").drop("bin")

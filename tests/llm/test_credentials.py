@@ -59,3 +59,23 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     assert len(rows) == 3 * len(expected)
     for row in rows:
         assert [(span.kind, row.text[span.start : span.end]) for span in row.spans] == expected[row.text]
+
+
+def test_a_part_does_not_swallow_its_complements(spark):
+    ann, hunter, site = ("identifier", "ann"), ("secret", "hunter2"), ("endpoint", "db.example.org/app")
+    # Made up for the test: JDBC URLs, query strings and form bodies.
+    expected = {
+        "jdbc:mysql://db.example.org/app?user=root&password=hunter2": [site, ("identifier", "root"), hunter],
+        "user=ann&pwd=hunter2": [ann, hunter],
+        "pwd=hunter2&db_user=ann&lang=en": [hunter, ann],
+        "https://db.example.org/app?ssl=1&pwd=hunter2&lang=en": [site, hunter],
+        "https://db.example.org/app?token=abcdefghijkl": [site, ("assign", "token=abcdefghijkl")],
+        f"https://db.example.org/app?user=ann&sig={RANDOM_WORD}": [ann, ("secret", RANDOM_WORD)],
+        "user=ann pwd=hun?ter&x=2": [ann, ("secret", "hun?ter&x=2")],
+        "user=ann|pwd=hunter2": [("identifier", "ann|pwd=hunter2"), hunter],
+        "user=ann&pwd=" + "a𝒳" * 20_000: [ann, ("secret", "a𝒳" * 20_000)],
+        "https://db.example.org/app?user=ann&pwd=&lang=en": [],
+        f"user=ann client_id={RANDOM_WORD}": [],
+    }
+    rows = find_secrets(numbered(spark, expected)).collect()
+    assert {row.text: [(span.kind, row.text[span.start : span.end]) for span in row.spans] for row in rows} == expected
