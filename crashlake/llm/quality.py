@@ -9,6 +9,7 @@ its distinct n-grams, these are joined to the count tables, and the answers retu
 n-gram thus costs one row per block instead of one per occurrence. The texts are shuffled once, compressed.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,11 +29,14 @@ from crashlake.scratch import pin
 
 ORDER = 5
 QUANTILE = 0.95
-TOLERANCE = 1.5
+TOLERANCE = 1.0
 
-# The surprise that any document may hold beyond its language's threshold: about that of one long number.
+# Thresholds rise above the quantile only as far as it takes to keep this share of the trusted documents.
+MIN_KEPT = 0.99
+
+# The surprise that any document may hold beyond its language's threshold: about that of two long numbers.
 # It keeps short texts, whose perplexity swings with a single word, and hardly matters for long ones.
-SPARE_NATS = 64.0
+SPARE_NATS = 128.0
 
 # With fewer trusted documents in either fold, a language has no threshold.
 MIN_TRUSTED = 3
@@ -65,9 +69,10 @@ def classify_quality(
     """Judge every row of ``docs`` (``doc_id``, ``lang``, ``text``); ``trusted`` lists the ``doc_id`` of good ones.
 
     Returns ``doc_id``, ``lang``, ``n_symbols``, the ``perplexity`` per symbol, the language's ``threshold``
-    and ``keep``. The threshold is ``tolerance`` times the ``quantile`` of the perplexities of all trusted
-    documents of the language, so a clean corpus loses no fixed share. A document is kept unless it exceeds
-    the threshold by more than ``SPARE_NATS`` in all. To train on other text, add it to both arguments.
+    and ``keep``. A document is kept unless it exceeds the threshold by more than ``SPARE_NATS`` in all. The
+    threshold is the ``quantile`` of the perplexities of all trusted documents of the language, times one factor
+    for all languages: ``tolerance``, or if that keeps under ``MIN_KEPT`` of the trusted documents, the least
+    that keeps so many. To train on other text, add it to both arguments.
 
     Null and empty texts are scored by their end mark alone and never kept. Null is a language of its own.
     A language with too few trusted documents has a null threshold and keeps its other texts. Equal texts of
@@ -109,11 +114,21 @@ def _judged(
 
 def _thresholds(scores: DataFrame, quantile: float, tolerance: float) -> DataFrame:
     """Spark's exact quantile keeps a count for each distinct value, so the values are rounded up to bins first."""
-    binned = scores.withColumn("bin", F.floor(F.log("perplexity") * BINS_PER_NAT) + 1)
-    reached = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY bin)")
+
+    def binned(rows: DataFrame, nats: Column) -> DataFrame:
+        return rows.withColumn("bin", F.floor(nats * BINS_PER_NAT) + 1)
+
+    def reached(share: float) -> Column:
+        return F.expr(f"percentile_disc({float(share)}) WITHIN GROUP (ORDER BY bin)") / BINS_PER_NAT
+
     is_calibrated = F.least(F.sum("fold"), F.sum(1 - F.col("fold"))) >= MIN_TRUSTED
-    threshold = F.when(is_calibrated, tolerance * F.exp(reached / BINS_PER_NAT))
-    return binned.groupBy("lang").agg(threshold.alias("threshold"))
+    languages = binned(scores, F.log("perplexity")).groupBy("lang")
+    levels = pin(languages.agg(F.when(is_calibrated, reached(quantile)).alias("level")))
+    texts = enrich(scores.where(F.col("n_symbols") > len(END)), (levels, ["lang"]), spread_by="doc_id")
+    needed = F.log("perplexity") - F.col("level") - SPARE_NATS / F.col("n_symbols")
+    margin = binned(texts, needed).agg(reached(MIN_KEPT)).first()[0]
+    factor = tolerance if margin is None else max(tolerance, math.exp(margin))
+    return levels.select("lang", (factor * F.exp("level")).alias("threshold"))
 
 
 def _perplexities(texts: DataFrame, trusted: DataFrame, order: int, block_bytes: int) -> DataFrame:

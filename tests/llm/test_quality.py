@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake.llm.kneser_ney import FALLBACK_DISCOUNTS, gram_probabilities
-from crashlake.llm.quality import classify_quality, drop_low_quality
+from crashlake.llm.quality import SPARE_NATS, classify_quality, drop_low_quality
 from crashlake.llm.queries import perplexity_quality
 from crashlake.llm.rows import read_corpus, whole_text
 from tests.llm.support import ODD_DOCUMENTS, document, documents, prose, with_clashing_columns
@@ -19,6 +19,10 @@ def grams_of(text, order):
     return [marked[start : start + order] for start in range(len(marked) - order + 1)]
 
 
+def quantile_of(values, share):
+    return sorted(values)[math.ceil(share * len(values)) - 1]
+
+
 class TextbookModel:
     """One order of the model, which holds the next lower one."""
 
@@ -84,6 +88,20 @@ def test_the_query_agrees_with_the_labels_and_takes_its_thresholds_from_the_good
     judged = perplexity_quality(spark, medium_dir).join(read_corpus(spark, medium_dir, "labels"), "doc_id").toPandas()
     kept = judged.groupby("quality").keep.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.25
-    for _, good in judged[judged.quality == 1].groupby("lang"):
-        quantile = sorted(good.perplexity)[math.ceil(0.95 * len(good)) - 1]
-        assert list(good.threshold.unique()) == pytest.approx([1.5 * quantile], rel=2e-3)
+    good = judged[judged.quality == 1]
+    quantiles = good.groupby("lang").perplexity.transform(quantile_of, 0.95)
+    factor = max(1, quantile_of(good.perplexity / quantiles / (SPARE_NATS / good.n_symbols).map(math.exp), 0.99))
+    assert (good.groupby("lang").threshold.nunique() == 1).all()
+    assert list(good.threshold) == pytest.approx(list(factor * quantiles), rel=2e-3)
+
+
+def test_long_junk_a_little_above_the_quantile_is_dropped(spark):
+    # Deliberately corrupted, made up for the test: every so many words are in capitals.
+    words = prose("junk", 2000).split()
+    junk = [" ".join(word if n % step else word.upper() for n, word in enumerate(words)) for step in (15, 30, 60)]
+    texts = [*(prose(n, 150) for n in range(60)), *junk]
+    docs = documents(spark, (document(doc_id, text) for doc_id, text in enumerate(texts)))
+    judged = classify_quality(docs, frame_of(spark, doc_id=range(60))).toPandas()
+    good, bad = judged[judged.doc_id < 60], judged[judged.doc_id >= 60]
+    assert bad.perplexity.min() < 1.5 * quantile_of(good.perplexity, 0.95)
+    assert good.keep.all() and not bad.keep.any()
