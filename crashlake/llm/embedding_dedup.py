@@ -28,6 +28,7 @@ AUDIT_QUERIES = 200
 
 _GROUP = ["label", "n_dimensions"]
 _BATCH_FLOATS = 1 << 21
+_ROUNDING = 1e-12
 
 
 class Audit(NamedTuple):
@@ -124,7 +125,7 @@ def _search_shard(
     units, asked, links = _units(nodes), _units(queries), list(nodes["neighbours"])
     layers = [np.stack([node[level] for node in links if level < len(node)]) for level in range(len(links[0]))]
     graph = Graph(units.astype(np.float32), layers)
-    audit = audited_beam(graph, units, units if is_own else np.vstack([units, asked]), min_cosine, min_recall)
+    audit = audited_beam(graph, units, asked, min_cosine, min_recall)
     linked = partners(graph, units, asked, min_cosine, audit.beam)
     if is_own:
         linked = np.triu(linked | linked.T, 1)
@@ -144,37 +145,46 @@ def _search_shard(
     return pd.DataFrame(found)[is_query | (n_partners > 0)]
 
 
-def audited_beam(graph: Graph, units: np.ndarray, pool: np.ndarray, min_cosine: float, min_recall: float) -> Audit:
-    """Double the beam until sampled queries find, on average, ``min_recall`` of what brute force finds them.
+def audited_beam(graph: Graph, units: np.ndarray, queries: np.ndarray, min_cosine: float, min_recall: float) -> Audit:
+    """Double the beam until sampled ``queries`` find, on average, ``min_recall`` of what brute force finds them.
 
-    ``pool`` holds the shard's own ``units`` too. They must find themselves, which audits the graph even
-    where duplicates are too rare to be sampled.
+    A query without a partner must find its nearest neighbour, which audits the graph even where duplicates
+    are too rare to be sampled. Where the queries are the shard's own ``units``, finding oneself does not count.
     """
-    probes = pool[:: 1 + len(pool) // AUDIT_QUERIES]
-    truth = probes @ units.T >= min_cosine
-    probes, truth = probes[truth.any(axis=1)], truth[truth.any(axis=1)]
+    sampled = np.arange(0, len(queries), 1 + len(queries) // AUDIT_QUERIES)
+    cosines = queries[sampled] @ units.T
+    if np.array_equal(queries, units):
+        cosines[np.arange(len(sampled)), sampled] = -np.inf
+    has_neighbour = np.isfinite(cosines).any(axis=1)
+    probes, cosines = queries[sampled[has_neighbour]], cosines[has_neighbour]
+    bounds = np.minimum(min_cosine, cosines.max(axis=1, keepdims=True) - _ROUNDING)
+    truth = cosines >= bounds
     beam = FIRST_BEAM
     while True:
-        shares = (partners(graph, units, probes, min_cosine, beam) & truth).sum(axis=1) / truth.sum(axis=1)
+        shares = (partners(graph, units, probes, bounds, beam) & truth).sum(axis=1) / truth.sum(axis=1)
         recall = float(shares.mean()) if len(shares) else 1.0
         if recall >= min_recall or beam > MAX_BEAM:
             return Audit(beam, recall)
         beam *= 2
 
 
-def partners(graph: Graph, units: np.ndarray, queries: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
+def partners(
+    graph: Graph, units: np.ndarray, queries: np.ndarray, min_cosine: float | np.ndarray, beam: int
+) -> np.ndarray:
     """By query and node, whether the search found the node and its cosine holds in double precision.
 
     The beam never caps the partners: a query that fills half of it with them is compared with the whole
-    shard, and so is every query once the beam has outgrown ``MAX_BEAM``.
+    shard, and so is every query once the beam has outgrown ``MAX_BEAM``. ``min_cosine`` may be a column
+    with a bound for each query.
     """
+    bounds = np.broadcast_to(min_cosine, (len(queries), 1))
     linked = np.zeros((len(queries), len(units)), bool)
     for batch in np.array_split(np.arange(len(queries)), 1 + len(queries) * beam * units.shape[1] // _BATCH_FLOATS):
         if beam <= MAX_BEAM:
             found = search(graph, queries[batch], beam)
-            close = similarities(units, queries[batch], found) >= min_cosine
+            close = similarities(units, queries[batch], found) >= bounds[batch]
             linked[batch[np.nonzero(close)[0]], found[close]] = True
             batch = batch[2 * close.sum(axis=1) >= beam]
         for crowded in np.array_split(batch, 1 + len(batch) // MAX_BATCH):
-            linked[crowded] = queries[crowded] @ units.T >= min_cosine
+            linked[crowded] = queries[crowded] @ units.T >= bounds[crowded]
     return linked

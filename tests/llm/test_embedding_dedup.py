@@ -66,3 +66,20 @@ def test_unusable_rows_link_with_nothing(any_spark):
     found = tuples(embedding_groups(with_clashing_columns(embeddings(any_spark, rows))).drop("audited_recall"))
     assert len(found) == len(set(found))
     assert set(found) == alone | {(30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)}
+
+
+def test_the_audit_measures_nearest_neighbours_and_gives_nothing_for_finding_oneself(monkeypatch):
+    choose = np.random.default_rng(0)
+    vectors, strangers = unit(choose.normal(size=(1000, 24))), unit(choose.normal(size=(150, 24)))
+    graph = build_graph(vectors)
+    graph.layers[0][:, 4:] = NO_NODE
+    nearest = (strangers @ vectors.T).argmax(axis=1, keepdims=True)
+    recall = (search(graph, strangers, FIRST_BEAM) == nearest).any(axis=1).mean()
+    assert recall < 0.99 and audited_beam(graph, vectors, strangers, 0.98, 0).recall == pytest.approx(recall)
+    assert audited_beam(graph, vectors, strangers, 0.98, 0.99).beam > FIRST_BEAM
+
+    def only_itself(graph, queries, beam):
+        return (queries @ vectors.T).argmax(axis=1, keepdims=True)
+
+    monkeypatch.setattr("crashlake.llm.embedding_dedup.search", only_itself)
+    assert audited_beam(graph, vectors, vectors, 0.98, 0).recall == 0
