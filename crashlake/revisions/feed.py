@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crashlake.functions.instants import seconds_between, utc_month
 from crashlake.operators.medians import exact_median
 from crashlake.operators.ordered import max_before, scan_groups
+from crashlake.operators.prefilter import split_candidates
 from crashlake.operators.top import latest_row
 from crashlake.schemas import RAW_COLUMNS
 from crashlake.sources.tables import read_table
@@ -42,12 +43,16 @@ def deciding_revisions(feed: DataFrame) -> DataFrame:
 
 
 def revised_edition(reports: DataFrame, feed: DataFrame) -> DataFrame:
-    """The raw reports that remain after ``feed``. A corrected one keeps the columns that revisions lack."""
+    """The raw reports that remain after ``feed``. A corrected one keeps the columns that revisions lack.
+
+    Most reports are never revised, and their narratives are most of the data, so they bypass the join.
+    """
     new_values = F.struct(*RAW_COLUMNS).alias("new")
     changes = deciding_revisions(feed).select("report_id", is_upsert().alias("kept"), new_values)
-    remaining = reports.join(changes, "report_id", "full").where(F.isnull("kept") | F.col("kept"))
+    candidates, untouched = split_candidates(reports, feed.where(is_usable()), "report_id")
+    remaining = candidates.join(changes, "report_id", "full").where(F.isnull("kept") | F.col("kept"))
     values = {name: F.when(F.col("kept"), F.col("new")[name]).otherwise(F.col(name)) for name in RAW_COLUMNS}
-    return remaining.withColumns(values).select(reports.columns)
+    return remaining.withColumns(values).select(reports.columns).unionByName(untouched)
 
 
 def monthly_lateness(feed: DataFrame) -> DataFrame:

@@ -20,11 +20,14 @@ DIALECT = {
 # A file with quoted line breaks cannot be split, so its size is the size of the task that reads it.
 MAX_RECORDS_PER_FILE = 500_000
 
+# Gzip, because tools other than Spark open it too. Readers know it by the file name.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
-def write_raw_csv(rows: DataFrame, folder: str) -> None:
+
+def write_raw_csv(rows: DataFrame, folder: str, compressed: bool = False) -> None:
     """Replace the content of ``folder``. CSV cannot tell empty text from null: both read back as null."""
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.options(**(FAST_GZIP if compressed else {})).csv(folder, mode="overwrite")
 
 
 def read_raw_csv(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The raw layer: the published dataset as header CSV."""
+"""The raw layer: the published dataset as header CSV, in gzip files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ RAW_FOLDER = "raw"
 def land_reports(reports: DataFrame, lake: Lakehouse) -> None:
     """Land ``reports`` beside the last landing, which stays in force until they are complete."""
     with lake.editions(RAW_FOLDER).replacement() as folder:
-        write_raw_csv(reports, folder)
+        write_raw_csv(reports, folder, compressed=True)
 
 
 def landing_folder(lake: Lakehouse) -> str:

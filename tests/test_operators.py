@@ -14,6 +14,7 @@ from crashlake.operators.controls import CountMismatch, check_same_counts
 from crashlake.operators.lookup import enrich, lookup
 from crashlake.operators.medians import exact_median, with_histogram_median
 from crashlake.operators.ordered import following, max_before, position, previous, scan_groups, sum_after, sum_before
+from crashlake.operators.prefilter import split_candidates
 from crashlake.operators.sampling import stratified_sample
 from crashlake.operators.surrogate_keys import with_surrogate_key
 from crashlake.operators.top import first_rows, later_than
@@ -151,3 +152,14 @@ def test_control_totals_notice_a_row_in_the_wrong_group(spark):
     check_same_counts(source, stored)
     with pytest.raises(CountMismatch):
         check_same_counts(source, stored, ["year"])
+
+
+@pytest.mark.parametrize("n_words, most_in_vain", [(1, N_ROWS), (64, N_ROWS // 20), (4_096, 3)])
+def test_a_filter_of_any_size_misses_no_partner_and_loses_no_row(any_spark, n_words, most_in_vain):
+    ids = [None, None, 10, 10, 2**63 - 1, *range(-1_000, N_ROWS - 1_000)]
+    wanted = [None, 10, *range(-1_000, N_ROWS - 1_000, 10)]
+    partners = frame_of(any_spark, id=wanted).select(F.col("id").cast("int"))
+    candidates, others = map(bag, split_candidates(frame_of(any_spark, id=ids), partners, "id", n_words))
+    assert candidates + others == Counter(zip(ids))
+    assert others.keys().isdisjoint(zip(wanted))
+    assert len(candidates.keys() - set(zip(wanted))) <= most_in_vain

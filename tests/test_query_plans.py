@@ -6,11 +6,12 @@ import pytest
 
 from crashlake.jobs import JOBS
 from crashlake.quality.profiling import stand_in_counts
+from crashlake.revisions.feed import read_reports_and_feed, revised_edition
 from crashlake.sources.tables import read_table
 from crashlake.warehouse.curation import curated_store, store_curated
 from crashlake.warehouse.deliveries import curated_deliveries, unloadable_landings
 from crashlake.warehouse.models import DIMENSIONS, FACT, fact_rows, read_staging_rows, staging_rows
-from tests.support import final_plan
+from tests.support import final_plan, report, revision, write_tables
 
 
 def columns_read(plan):
@@ -85,3 +86,13 @@ def test_values_are_counted_and_the_top_ones_fetched_without_shuffling_their_tex
     cells = read_table(spark, small_dir, "crash_reports").unpivot([], ["summary"], "column_name", "value")
     assert shuffled_columns(stand_in_counts(cells)) == {"column_name", "stand_in", "length", "count"}
     assert not {"summary", "value"} & shuffled_columns(JOBS["profile_raw_columns"](spark, small_dir))
+
+
+def test_reports_without_a_revision_reach_the_revised_edition_unshuffled(wide_spark, tmp_path, capsys):
+    feed = [revision(number, 100 * number, day=1) for number in range(20)]
+    data_dir = write_tables(tmp_path, crash_reports=map(report, range(2_000)), report_revisions=feed)
+    edition = revised_edition(*read_reports_and_feed(wide_spark, data_dir))
+    assert len(edition.collect()) == 2_000
+    edition.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == len(feed)

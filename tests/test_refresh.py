@@ -1,5 +1,8 @@
 """Whole refreshes: repeating them, failing in the middle, and resuming."""
 
+import csv
+import gzip
+import io
 from dataclasses import replace
 
 import pytest
@@ -16,7 +19,7 @@ from crashlake.specs import spec_sql
 from crashlake.warehouse.catalog_table import curated_table
 from crashlake.warehouse.curation import curate_reports, curated_store, read_year_partition
 from crashlake.warehouse.keyed_star import keyed_fact
-from crashlake.warehouse.landing import land_raw_csv, read_landed_reports
+from crashlake.warehouse.landing import land_raw_csv, landing_folder, read_landed_reports
 from crashlake.warehouse.models import DIM_DATE, FACT, MARTS, STAGING, build_models_since_year, fact_crashes
 from tests.support import (
     arrow_table,
@@ -118,6 +121,16 @@ def test_a_release_is_whole_or_absent_and_can_be_taken_back(spark, odd_dir, dama
         roll_back_release(spark, lake.root)
 
 
+def test_a_release_lands_compressed_csv_that_other_tools_can_read(spark, lake, tmp_path):
+    summary = ' Made up for the test: "fog", ice\nand a crosswind near Zürich '
+    data_dir = write_tables(tmp_path / "wordy", crash_reports=[report(n, summary=summary) for n in range(500)])
+    release = Releases(lake).publish(read_table(spark, data_dir, "crash_reports"), edition=1)
+    (file,) = local_path(landing_folder(release.lake)).glob("part-*")
+    assert file.stat().st_size < 500 * len(summary) / 3
+    records = csv.DictReader(io.StringIO(gzip.decompress(file.read_bytes()).decode()))
+    assert [(int(row["report_id"]), row["summary"]) for row in records] == [(n, summary) for n in range(500)]
+
+
 def test_a_year_bound_reaches_the_dimensions(spark, odd_dir, lake):
     build_models_since_year(spark, odd_dir, lake.root, min_year=2009)
     assert sorted(tuples(DIM_DATE.read(lake).select("year"))) == [(2009,), (2011,)]

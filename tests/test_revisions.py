@@ -2,7 +2,7 @@
 
 import pytest
 
-from crashlake.revisions.feed import read_reports_and_feed
+from crashlake.revisions.feed import read_reports_and_feed, revised_edition
 from crashlake.revisions.merge import ReportStore
 from crashlake.revisions.operator_dimension import merge_dim_operator
 from crashlake.specs import spec_sql
@@ -77,3 +77,21 @@ def test_new_operators_get_higher_keys_and_stored_keys_never_change(any_spark, o
     assert keys == tuple(range(1, len(keys) + 1))
     assert list(is_new) == sorted(is_new) and any(is_new)
     assert bag(merge_dim_operator(any_spark, odd_dir, str(tmp_path))) == bag(merged)
+
+
+def test_the_revised_edition_keeps_repeats_missing_ids_and_the_columns_that_revisions_lack(any_spark):
+    untouched = [report(1, summary="Fog"), report(1, summary="Fog"), report(None), report(4)]
+    reports = [*untouched, report(2, summary="Ice"), report(2, summary="Hail"), report(3)]
+    feed = [
+        revision(1, 2, 5, operator=None),
+        revision(2, 2, 4, "delete"),
+        revision(3, 3, 5, "delete"),
+        revision(4, 4, 5, "unknown", operator="Ignored"),
+        revision(5, 5, 5),
+        revision(6, None, 5, operator="Nameless"),
+        revision(7, 7, 5, "delete"),
+    ]
+    corrected = [report(2, operator=None, summary=summary) for summary in ("Ice", "Hail")]
+    expected = [*untouched, *corrected, report(5), report(None, operator="Nameless")]
+    edition = revised_edition(frame(any_spark, "crash_reports", reports), frame(any_spark, "report_revisions", feed))
+    assert_same_table(edition.toArrow(), frame(any_spark, "crash_reports", expected).toArrow())
