embedding_duplicates: stop sorting the beam at every step

Symptom: A shard whose recall audit asks for a wide beam held up the whole search stage, and CPU grew as the input to the power 1.63.
Evidence: On 51,282 vectors the search stage took 133 task seconds, 35 of them for one shard. Most of a search went into copying and sorting the whole beam after each step, which is quadratic in its width.
Fix: Nodes that a step meets are put behind the beam and sorted in about 16 times per search. The same nodes are expanded in the same order, ties included, so graphs, links and recall are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 584 -> 480 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 25173 -> 11311 s, shuffle 3.34 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 464 -> 86 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 589 -> 447 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,9 @@ MAX_BATCH = 512
 
 NO_NODE = -1
 
+# A search takes about as many steps as its beam is wide, and sorts the beam about this often.
+_SORTS_PER_SEARCH = 16
+
 
 class Graph(NamedTuple):
     vectors: np.ndarray
@@ -51,25 +54,50 @@ def similarities(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) ->
 def _search_layer(
     vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Expand each query's best unexpanded node until all in its beam are expanded."""
-    nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
-    cosines, pending = similarities(vectors, queries, nodes), nodes != NO_NODE
-    active = np.arange(len(queries))
+    """Expand each query's best unexpanded node until all in its beam are expanded.
+
+    What a step meets is put behind the beam and sorted into it a few steps later, the later the wider the beam.
+    Sorting at every step would find the same nodes, at a cost that grows with the square of the beam.
+    """
+    found = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
+    degree = neighbours.shape[1]
+    room = (0, 0), (0, degree * (1 + beam // _SORTS_PER_SEARCH))
+    nodes = np.pad(found, room, constant_values=NO_NODE)
+    cosines = np.pad(similarities(vectors, queries, found), room, constant_values=-np.inf)
+    # The cosines of the nodes that are not expanded yet, and minus infinity for all others.
+    pending = cosines.copy()
+    active, n_steps = np.arange(len(queries)), 0
     # The extra column is the one that NO_NODE points at.
     seen = np.zeros((len(queries), len(neighbours) + 1), bool)
     seen[active[:, None], entries] = True
-    while len(active := active[pending[active].any(axis=1)]):
-        best = np.where(pending[active], cosines[active], -np.inf).argmax(axis=1)
-        pending[active, best] = False
-        met = neighbours[nodes[active, best]]
-        met = np.where(seen[active[:, None], met], NO_NODE, met)
-        seen[active[:, None], met] = True
-        pooled = np.hstack([cosines[active], similarities(vectors, queries[active], met)])
-        kept = np.arange(len(active))[:, None], np.argsort(-pooled, axis=1, kind="stable")[:, :beam]
-        cosines[active] = pooled[kept]
-        nodes[active] = np.hstack([nodes[active], met])[kept]
-        pending[active] = np.hstack([pending[active], met != NO_NODE])[kept]
-    return nodes
+    while len(active):
+        for free in range(beam, nodes.shape[1], degree):
+            rows, best = _best_in_beam(cosines[:, :free], pending[:, :free], beam, n_steps)
+            pending[rows, best] = -np.inf
+            asking, met, new = active[rows], neighbours[nodes[rows, best]], slice(free, free + degree)
+            met = np.where(seen[asking[:, None], met], NO_NODE, met)
+            seen[asking[:, None], met] = True
+            nodes[rows, new] = met
+            cosines[rows, new] = pending[rows, new] = similarities(vectors, queries[asking], met)
+            n_steps += 1
+        kept = np.arange(len(active))[:, None], np.argsort(-cosines, axis=1, kind="stable")[:, :beam]
+        nodes[:, :beam], cosines[:, :beam], pending[:, :beam] = nodes[kept], cosines[kept], pending[kept]
+        cosines[:, beam:] = pending[:, beam:] = -np.inf
+        if (done := np.isneginf(pending.max(axis=1))).any():
+            found[active[done]] = nodes[done, :beam]
+            active, nodes, cosines, pending = active[~done], nodes[~done], cosines[~done], pending[~done]
+    return found
+
+
+def _best_in_beam(cosines: np.ndarray, pending: np.ndarray, beam: int, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose best pending node is among their ``beam`` closest, and its column. The earlier wins a tie."""
+    best = pending.argmax(axis=1)
+    cosine = pending[np.arange(len(best)), best]
+    in_beam = cosine > -np.inf
+    # Only expanded nodes can be ahead of it, and every step has expanded at most one.
+    if n_steps >= beam:
+        in_beam &= ((cosines >= cosine[:, None]) & (pending == -np.inf)).sum(axis=1) < beam
+    return np.flatnonzero(in_beam), best[in_beam]
 
 
 def _insert(graph: Graph, batch: np.ndarray) -> None:

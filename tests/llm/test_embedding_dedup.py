@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from crashlake.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_groups
-from crashlake.llm.hnsw import NO_NODE, build_graph, search
+from crashlake.llm.hnsw import NO_NODE, Graph, build_graph, search
 from tests.llm.support import with_clashing_columns
 from tests.support import components_by_search, tuples
 
@@ -28,6 +28,38 @@ def test_the_graph_alone_finds_the_nearest_neighbours():
     assert [len(layer) for layer in graph.layers] == [3000, 250, 20] and recall >= 0.95
 
 
+@pytest.mark.parametrize("beam", [1, 5, 32, 100, 400])
+def test_a_search_finds_what_sorting_at_every_step_finds_also_among_ties(beam):
+    choose = np.random.default_rng(0)
+    vectors, queries = choose.integers(-2, 3, size=(2, 300, 6)).astype(np.float32)
+    neighbours = np.stack([choose.choice(300, 8, replace=False) for _ in vectors])
+    neighbours[::3, 5:] = NO_NODE
+
+    def step_by_step(query):
+        nodes, seen, expanded, cosines = [0], {0, NO_NODE}, set(), vectors @ query
+        while pending := [node for node in nodes if node not in expanded]:
+            expanded.add(pending[0])
+            met = [node for node in neighbours[pending[0]] if node not in seen]
+            seen.update(met)
+            nodes = sorted(nodes + met, key=lambda node: -cosines[node])[:beam]
+        return nodes + [NO_NODE] * (beam - len(nodes))
+
+    assert search(Graph(vectors, [neighbours]), queries[:40], beam).tolist() == list(map(step_by_step, queries[:40]))
+
+
+def test_the_sorting_of_a_search_grows_with_its_beam_and_not_with_the_square(monkeypatch):
+    vectors = unit(np.random.default_rng(0).normal(size=(2000, 24)))
+    graph, argsort = build_graph(vectors), np.argsort
+
+    def n_sorted(beam):
+        sizes = []
+        monkeypatch.setattr(np, "argsort", lambda values, **how: sizes.append(values.size) or argsort(values, **how))
+        search(graph, vectors[:20], beam)
+        return sum(sizes)
+
+    assert n_sorted(512) / n_sorted(64) == pytest.approx(512 / 64, rel=0.25)
+
+
 def test_a_poor_graph_gets_a_wider_beam():
     vectors = unit(np.random.default_rng(0).normal(size=(1000, 24)))
     graph = build_graph(vectors)
