embedding_duplicates: deal shards and searches to tasks in turn

Symptom: A few tasks built or searched several shards one after another while other tasks had none.
Evidence: Hashing put 10 shards into 5 of 12 build tasks, one of which got 14,953 of the 51,282 vectors. The longest search task held two shards.
Fix: Shards and searches are numbered, largest label first, and sent to the task of that number. Minor labels start at their hash, so the labels ordered in one place are bounded by the number of tasks. The shards themselves and all results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 584 -> 480 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 25173 -> 11311 s, shuffle 3.34 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 464 -> 86 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 589 -> 447 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.clusters import unite, with_leader
 from crashlake.llm.hnsw import MAX_BATCH, Graph, build_graph, search, similarities
 from crashlake.operators.lookup import enrich
-from crashlake.scratch import pin
+from crashlake.scratch import pin, pin_counted
 
 MIN_COSINE = 0.98
 SHARD_VECTORS = 8_192
@@ -30,6 +30,9 @@ _GROUP = ["label", "n_dimensions"]
 _BATCH_FLOATS = 1 << 21
 _ROUNDING = 1e-12
 
+# A label with less than this share of one task's vectors cannot hold a task up.
+_MINOR_SHARE = 0.05
+
 
 class Audit(NamedTuple):
     beam: int
@@ -60,9 +63,11 @@ def embedding_groups(
     chosen = vectors.groupBy("vec_id").agg(F.max(F.struct("value", *_GROUP)).alias("chosen"))
     rows = pin(chosen.select("vec_id", "chosen.*"))
     copies = rows.where(F.isnotnull("value")).groupBy("value", *_GROUP)
-    distinct = pin(copies.agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("n_copies")))
+    first_id = F.min("vec_id").cast("bigint").alias("id")
+    distinct, n_distinct = pin_counted(copies.agg(first_id, F.count("*").alias("n_copies")))
 
-    found = pin(_search_all(_graphs(distinct, vectors, shard_vectors), min_cosine, min_recall))
+    sizes = pin(_numbered_shards(distinct, n_distinct, shard_vectors))
+    found = pin(_search_all(_graphs(distinct, vectors, sizes), min_cosine, min_recall))
     totals = found.groupBy("id").agg(F.sum("n_partners").alias("n_partners"), F.min("recall").alias("audited_recall"))
     counted = distinct.select("value", "id", "n_copies").join(totals, "id")
     classes = pin(with_leader(counted, "id", found.select(F.col("id").alias("a"), F.col("root").alias("b")), "id"))
@@ -76,21 +81,52 @@ def embedding_groups(
     )
 
 
-def _graphs(distinct: DataFrame, vectors: DataFrame, shard_vectors: int) -> DataFrame:
+def _numbered_shards(distinct: DataFrame, n_distinct: int, shard_vectors: int) -> DataFrame:
+    """Per label: ``n_shards``, and the numbers of its ``first_shard`` and its ``first_search``.
+
+    The numbers run on from label to label, the largest first. A minor label starts at its hash instead, so
+    the labels that are put in one order are bounded by the number of tasks.
+    """
+    n_shards = F.ceil(F.col("count") / shard_vectors)
+    is_minor = F.col("count") < _MINOR_SHARE * n_distinct / _n_tasks(distinct)
+    start = F.when(is_minor, F.hash(*_GROUP)).otherwise(0)
+    earlier = Window.partitionBy(start).orderBy(F.desc("count"), *_GROUP).rowsBetween(Window.unboundedPreceding, -1)
+
+    def first_of(n_each: Column) -> Column:
+        return start + F.zeroifnull(F.sum(n_each).over(earlier))
+
+    return distinct.groupBy(_GROUP).count().select(
+        *_GROUP,
+        n_shards.cast("int").alias("n_shards"),
+        first_of(n_shards).alias("first_shard"),
+        first_of(_n_searches(n_shards)).alias("first_search"),
+    )
+
+
+def _n_searches(n_shards: Column) -> Column:
+    """The searches among so many shards: one for each pair of them, and one for each with itself."""
+    return (n_shards.cast("bigint") * (n_shards + 1) / 2).cast("bigint")
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _graphs(distinct: DataFrame, vectors: DataFrame, sizes: DataFrame) -> DataFrame:
     """The graphs, as one row per node with its embedding and its neighbours on each of its layers."""
-    sizes = pin(distinct.groupBy(_GROUP).agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("n_shards")))
     dealt = enrich(distinct, (sizes, _GROUP), spread_by="id").withColumn("shard", F.pmod(F.hash("id"), "n_shards"))
     one_of_each = vectors.groupBy("value").agg(F.any_value("embedding").alias("embedding"))
     dealt = dealt.join(one_of_each, "value").drop("value")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id").sample(frac=1, random_state=0)
+        shard = shard.drop(columns="task").sort_values("id").sample(frac=1, random_state=0)
         layers = build_graph(_units(shard)).layers
         neighbours = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(shard))]
         return shard.assign(node=range(len(shard)), neighbours=neighbours)
 
     nodes = dealt.withColumns({"node": F.lit(0), "neighbours": F.lit(None).cast("array<array<int>>")})
-    return _one_by_one(dealt, [*_GROUP, "shard"]).applyInPandas(build, nodes.schema.toNullable())
+    shards = _one_by_one(dealt, [*_GROUP, "shard"], F.col("first_shard") + F.col("shard"))
+    return shards.applyInPandas(build, nodes.schema.toNullable())
 
 
 def _units(rows: pd.DataFrame) -> np.ndarray:
@@ -100,9 +136,15 @@ def _units(rows: pd.DataFrame) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _one_by_one(rows: DataFrame, keys: list[str]) -> GroupedData:
-    """Groups that are small but costly, which adaptive execution would pack into few tasks by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(keys)
+def _one_by_one(rows: DataFrame, keys: list[str], number: Column) -> GroupedData:
+    """Groups that are small but costly, dealt to the tasks in turn by their ``number``.
+
+    Adaptive execution would pack them into few tasks by their size, and a hash would give some tasks several
+    while others get none.
+    """
+    n_tasks = _n_tasks(rows)
+    placed = rows.withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int"))
+    return placed.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
 
 def _search_all(graphs: DataFrame, min_cosine: float, min_recall: float) -> DataFrame:
@@ -115,7 +157,8 @@ def _search_all(graphs: DataFrame, min_cosine: float, min_recall: float) -> Data
         nodes, queries = (both[both["shard"] == shard].sort_values("node") for shard in (searched, asking))
         return _search_shard(nodes, queries, searched == asking, min_cosine, min_recall)
 
-    searches = _one_by_one(sent, [*_GROUP, "searched", "asking"])
+    number = F.col("first_search") + _n_searches(F.col("asking")) + F.col("searched")
+    searches = _one_by_one(sent, [*_GROUP, "searched", "asking"], number)
     return searches.applyInPandas(query, "id bigint, root bigint, n_partners bigint, recall double")
 
 

@@ -1,8 +1,12 @@
 """Graph search against comparing every pair."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from crashlake.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_groups
 from crashlake.llm.hnsw import NO_NODE, Graph, build_graph, search
@@ -89,6 +93,36 @@ def test_links_and_groups_equal_brute_force(spark, shard_vectors):
     assert min(row[4] for row in found) >= 0.99
 
 
+def test_no_task_gets_a_second_shard_or_search_while_another_has_none(wide_spark, monkeypatch):
+    apply, groups_per_task = GroupedData.applyInPandas, []
+
+    def watched(groups, function, schema):
+        groups_per_task.append(Counter(tuples(groups.count().select(F.spark_partition_id()))))
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", watched)
+    labels = [0] * 120 + list(range(1, 41)) * 10
+    vectors = np.random.default_rng(0).normal(size=(len(labels), 32))
+    found = embedding_groups(embeddings(wide_spark, zip(range(len(labels)), vectors, labels)), shard_vectors=20)
+    assert found.where("kept AND n_links = 0").count() == len(labels)
+    assert [list(counts.values()) for counts in groups_per_task] == [[1] * (6 + 40), [1] * (21 + 40)]
+
+
+def test_minor_labels_beside_a_large_one_keep_their_links(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 32))
+    rows = [(vec_id, vector, -1) for vec_id, vector in enumerate(vectors)]
+    rows += [(1000 * scale + label, scale * vectors[label], label) for label in range(30) for scale in (1, 2)]
+    found = embedding_groups(embeddings(spark, rows), shard_vectors=250).select("vec_id", "n_links", "component_id")
+    expected = [(vec_id, 0, vec_id) if label < 0 else (vec_id, 1, 1000 + label) for vec_id, _, label in rows]
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, 1), (1, None, 1), (2, [1.0], None)]])
+def test_without_a_usable_vector_every_id_stands_alone(any_spark, rows):
+    expected = sorted({(vec_id, 0, vec_id, True, None) for vec_id, *_ in rows})
+    assert sorted(tuples(embedding_groups(embeddings(any_spark, rows)))) == expected
+
+
 def test_unusable_rows_link_with_nothing(any_spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2)]
