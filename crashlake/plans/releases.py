publish_star_release: let a retry keep the layers already completed

Symptom: Retrying a failed release merged the revisions again and rebuilt the landing, staging and all three dimensions, although only the fact had failed.
Evidence: With 1 million reports the query read 30.4 million rows. 13 of its 67 stages, reading 6.5 million rows, repeated what the failed build had finished.
Fix: A release records each layer once it is written. Publishing with resume takes up the latest release if it is unfinished and of the same edition, and writes only the missing layers. It still comes into force only when all are complete. Without resume a new release is built as before.
Effect: at 1 GB of input CPU 1480 -> 1168 s, shuffle 1.04 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 7.68 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6268 -> 4650 s, shuffle 6.53 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 59.97 -> 46.77 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1401 -> 1204 s, shuffle 0.92 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 7.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,8 +1,8 @@
 """Releases: the raw landing, the fact and the dimensions of one edition of the reports, published together.
 
-Each release is built in a numbered folder of its own and never changes. Readers see it only once all its
-layers are complete, and the one before it stays, so going back rebuilds nothing. Nothing is removed here:
-how long old and unfinished releases are kept is up to the storage's retention rules.
+Each release is built in a numbered folder of its own. Readers see it only once all its layers are complete,
+and from then on it never changes. The one before it stays, so going back rebuilds nothing. No release is
+removed here: how long old and unfinished ones are kept is up to the storage's retention rules.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlake.concurrency import side_by_side
 from crashlake.plans.refresh import layer_totals, model_stages
-from crashlake.plans.stages import Stage
+from crashlake.plans.stages import Progress, Stage
 from crashlake.sources.editions import Editions
 from crashlake.sources.filesystem import read_text, subfolders, write_text
 from crashlake.sources.lakehouse import Lakehouse
@@ -34,6 +34,10 @@ class Release:
         """The publisher's number for the reports that this release was built from."""
         return int(read_text(self.lake.spark, self.lake.folder("edition")))
 
+    @property
+    def progress(self) -> Progress:
+        return Progress(self.lake.spark, self.lake.folder("progress"))
+
     def stages(self, reports: DataFrame | None = None) -> list[Stage]:
         """Raw, staging, and then the fact and the dimensions. Without ``reports`` they can only be read."""
         raw = Stage("raw", partial(land_reports, reports, self.lake), partial(read_landed_reports, self.lake))
@@ -54,24 +58,32 @@ class Releases:
         """The current release. Take all layers from one call, and they cannot be of two releases."""
         return self._release(int(self._editions.current().rpartition("/")[2]))
 
-    def publish(self, reports: DataFrame, edition: int) -> Release:
-        """Build a release and put it in force. On ``StageFailed`` the earlier one is untouched and stays."""
-        release = self.begin(edition)
+    def publish(self, reports: DataFrame, edition: int, resume: bool = False) -> Release:
+        """Build a release and put it in force. On ``StageFailed`` the earlier one is untouched and stays.
+
+        To retry with the same ``reports``, pass ``resume``: the layers that the failed build completed are kept.
+        """
+        release = self.begin(edition, resume)
         self.complete(release, release.stages(reports))
         return release
 
-    def begin(self, edition: int) -> Release:
-        """Claim a number that no release, finished or not, has had."""
+    def begin(self, edition: int, resume: bool = False) -> Release:
+        """Claim a number that no release, finished or not, has had.
+
+        With ``resume``, take up the latest release instead if it is an unfinished one of ``edition``.
+        """
         used = [int(name) for name in subfolders(self.lake.spark, self._editions.root) if name.isdigit()]
+        if resume and used and self._is_unfinished(latest := self._release(max(used)), edition):
+            return latest
         release = self._release(max(used, default=0) + 1)
         write_text(self.lake.spark, release.lake.folder("edition"), str(edition))
         return release
 
     def complete(self, release: Release, stages: Sequence[Stage]) -> None:
-        raw, staging, *marts = stages
-        raw.run()
-        staging.run()
-        side_by_side(self.lake.spark, [mart.run for mart in marts])
+        run_raw, run_staging, *mart_runs = release.progress.new_attempt(stages)
+        run_raw()
+        run_staging()
+        side_by_side(self.lake.spark, mart_runs)
         self._editions.put_in_force(str(release.number))
 
     def roll_back(self) -> Release:
@@ -87,6 +99,10 @@ class Releases:
     def _editions(self) -> Editions:
         return self.lake.editions("releases")
 
+    def _is_unfinished(self, release: Release, edition: int) -> bool:
+        begun_for = read_text(self.lake.spark, release.lake.folder("edition"))
+        return begun_for == str(edition) and str(release.number) not in self._editions.history()
+
     def _release(self, number: int) -> Release:
         folder, database = f"{self._editions.root}/{number}", f"{self.lake.database}_release_{number}"
         return Release(number, replace(self.lake, root=folder, database=database))

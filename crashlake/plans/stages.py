@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +55,24 @@ class Progress:
         }
 
     def run_remaining(self, stages: Sequence[Stage]) -> None:
-        """Make a new attempt. A layer is marked after its write, so unfinished output is written again."""
+        """Make a new attempt, one stage after the other."""
+        for run in self.new_attempt(stages):
+            run()
+
+    def new_attempt(self, stages: Sequence[Stage]) -> list[Callable[[], None]]:
+        """For each stage, a call that runs it unless it is complete.
+
+        A layer is marked after its write, so unfinished output is written again.
+        """
         completed = self.completed()
         attempt = max(self.attempts(), default=0) + 1
         make_folder(self.spark, f"{self.folder}/{attempt}")
-        for stage in stages:
+
+        def run(stage: Stage) -> None:
             if stage.layer in completed:
                 log.info("Stage '%s' was completed by attempt %d", stage.layer, completed[stage.layer])
-                continue
+                return
             stage.run()
             make_folder(self.spark, f"{self.folder}/{attempt}/{stage.layer}")
+
+        return [partial(run, stage) for stage in stages]

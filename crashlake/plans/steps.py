@@ -101,10 +101,13 @@ def refresh_models(
     return build_models_from_table(source_table or own.name, lake, min_year).fact
 
 
-def publish_release(spark: SparkSession, source: str, out_dir: str, edition: int) -> DataFrame:
-    """Publish Parquet reports as a release of landing, fact and dimensions: all of them, or on failure none."""
+def publish_release(spark: SparkSession, source: str, out_dir: str, edition: int, resume: bool = False) -> DataFrame:
+    """Publish Parquet reports as a release of landing, fact and dimensions: all of them, or on failure none.
+
+    After a failure, ``resume`` keeps the layers that were completed. Use it only if the reports are still the same.
+    """
     reports = spark.read.schema(INPUT_TABLES["crash_reports"]).parquet(source)
-    return Releases(Lakehouse.at(spark, out_dir)).publish(reports, edition).totals()
+    return Releases(Lakehouse.at(spark, out_dir)).publish(reports, edition, resume).totals()
 
 
 def roll_back_release(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from tests.support import (
     assert_same_table,
     bag,
     data_files,
+    frame,
     local_path,
     report,
     run_sql,
@@ -121,6 +122,53 @@ def test_a_release_is_whole_or_absent_and_can_be_taken_back(spark, odd_dir, dama
         roll_back_release(spark, lake.root)
 
 
+def fail_in_the_fact(releases, reports, edition):
+    release = releases.begin(edition)
+
+    def write_some_and_fail():
+        with release.lake.editions(FACT.name).replacement() as folder:
+            FACT.build(STAGING.read(release.lake)).limit(1).write.parquet(folder)
+            raise OSError("made up for the test")
+
+    stages = release.stages(reports)
+    failing = [replace(stage, write=write_some_and_fail) if stage.layer == "fact" else stage for stage in stages]
+    with pytest.raises(StageFailed, match="'fact'"):
+        releases.complete(release, failing)
+    return release
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [report(1), report(1), report(None, operator=None), report(2, date="?"), report(3, type="")]]
+)
+def test_a_resumed_release_writes_only_its_unfinished_layer_and_equals_a_whole_build(spark, lake, rows):
+    def layers(release):
+        return [bag(stage.read()) for stage in release.stages()]
+
+    def files(release):
+        return set(local_path(release.lake.root).rglob("part-*"))
+
+    reports = frame(spark, "crash_reports", rows)
+    whole = Releases(lake).publish(reports, edition=1, resume=True)
+    failed = fail_in_the_fact(Releases(lake), reports, edition=2)
+    left = files(failed)
+    assert Releases(lake).in_force() == whole
+
+    resumed = Releases(lake).publish(reports, edition=2, resume=True)
+    assert Releases(lake).in_force() == resumed and layers(resumed) == layers(whole)
+    assert files(resumed) & left == {file for file in left if FACT.name not in file.parts}
+    assert all(FACT.name in file.parts for file in files(resumed) - left)
+    assert Releases(lake).roll_back() == whole
+
+
+@pytest.mark.parametrize("edition, resume", [(1, False), (2, True)])
+def test_only_an_unfinished_release_of_the_same_edition_is_resumed_and_only_on_request(spark, lake, edition, resume):
+    one, two = (frame(spark, "crash_reports", map(report, range(n))) for n in (1, 2))
+    fail_in_the_fact(Releases(lake), one, edition=1)
+    fresh = Releases(lake).publish(two, edition, resume)
+    again = Releases(lake).publish(one, edition, resume=True)
+    assert [(release.number, FACT.read(release.lake).count()) for release in (fresh, again)] == [(2, 2), (3, 1)]
+
+
 def test_a_release_lands_compressed_csv_that_other_tools_can_read(spark, lake, tmp_path):
     summary = ' Made up for the test: "fog", ice\nand a crosswind near Zürich '
     data_dir = write_tables(tmp_path / "wordy", crash_reports=[report(n, summary=summary) for n in range(500)])
