personal_data: decode in full only windows that can hold a span

Symptom: Scanning for personal data took 646 CPU seconds a GB, 523 of them in Python.
Evidence: Viterbi decoding was about 30% of the scan's Python profile. It tried all 81 tag transitions at every character, although nearly every window ends up without a span.
Fix: A pass over three merged tags bounds the best path of each window from above. Only windows whose bound beats the path without spans are decoded over all tags. The bound also holds under rounding, so the tags are the same, and the network still reads every character.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 536 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4004 -> 3082 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 13.12 GB, longest task 84 -> 59 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 336 -> 301 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -17,6 +17,9 @@ N_FEATURES = 5
 
 _FORBIDDEN = -30.0
 
+# The tags that are outside a span, begin one and continue one.
+_ROLES = slice(OUTSIDE, 1), slice(1, None, 2), slice(2, None, 2)
+
 
 class Tagger(NamedTuple):
     embedding: np.ndarray  # symbol, feature
@@ -58,20 +61,42 @@ def emissions(tagger: Tagger, symbols: np.ndarray, tape: list | None = None) ->
 
 def decode(tagger: Tagger, scores: np.ndarray) -> np.ndarray:
     """The best tags by position and window (Viterbi). A window may begin or end in the middle of a span."""
-    best, all_outside = scores.copy(), scores[0, OUTSIDE]
-    for step in range(1, len(scores)):
-        best[step] += (best[step - 1, :, None] + tagger.transitions[:, :, None]).max(axis=0)
-        all_outside = scores[step, OUTSIDE] + (all_outside + tagger.transitions[OUTSIDE, OUTSIDE])
+    all_outside = scores[0, OUTSIDE]
+    for outside in scores[1:, OUTSIDE]:
+        all_outside = outside + (all_outside + tagger.transitions[OUTSIDE, OUTSIDE])
 
     # Where no path beats the one that stays outside, there is nothing to trace back.
-    tags, eventful = np.full(scores[:, 0].shape, OUTSIDE, np.uint8), best[-1].max(axis=0) > all_outside
-    best, onward = best[:, :, eventful], 0
+    doubtful = np.flatnonzero(_upper_bound(scores, tagger.transitions) > all_outside)
+    best = scores.take(doubtful, axis=2)
+    _add_best_paths(best, tagger.transitions)
+    eventful = best[-1].max(axis=0) > all_outside[doubtful]
+    best, paths, onward = best[:, :, eventful], np.empty((len(scores), eventful.sum()), np.uint8), 0
     for step in reversed(range(len(scores))):
-        tags[step, eventful] = chosen = (best[step] + onward).argmax(axis=0)
-        onward = tagger.transitions[:, chosen]
+        paths[step] = chosen = (best[step] + onward).argmax(axis=0)
+        onward = tagger.transitions.take(chosen, axis=1)
+    tags = np.full(scores[:, 0].shape, OUTSIDE, np.uint8)
+    tags[:, doubtful[eventful]] = paths
     return tags
 
 
+def _upper_bound(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """By window, a total that no path exceeds: that of the best path if all kinds are merged into one.
+
+    A merged tag or transition scores the most of those it stands for. Sums are taken in the same order as for
+    the real tags, so rounding cannot break the bound.
+    """
+    best = np.stack([scores[:, role].max(axis=1) for role in _ROLES], axis=1)
+    _add_best_paths(best, np.array([[transitions[earlier, later].max() for later in _ROLES] for earlier in _ROLES]))
+    return best[-1].max(axis=0)
+
+
+def _add_best_paths(scores: np.ndarray, transitions: np.ndarray) -> None:
+    """Turn each score, in place, into the total of the best path that ends with its position and tag."""
+    moves = transitions[:, :, None]
+    for earlier, later in zip(scores[:, :, None], scores[1:]):
+        later += (earlier + moves).max(axis=0)
+
+
 def fit(
     symbols: np.ndarray,
     tags: np.ndarray,

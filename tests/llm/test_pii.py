@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -14,7 +15,16 @@ from crashlake.llm.pii import WINDOW, find_pii, label_by_patterns, load_tagger,
 from crashlake.llm.pii_patterns import KINDS, Span, is_valid, shaped_spans
 from crashlake.llm.redaction import redact
 from crashlake.llm.spans import summarise_spans
-from tests.llm.support import ODD_TEXTS, listed_spans, numbered, prose, sha256, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    document,
+    documents,
+    listed_spans,
+    numbered,
+    prose,
+    sha256,
+    with_clashing_columns,
+)
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -82,6 +92,43 @@ def test_decoding_finds_the_best_of_all_tag_sequences():
     assert list(map(tuple, decode(network, scores).T)) == best and 0 < best.count((0,) * 5) < 60
 
 
+def plain_viterbi(scores, transitions):
+    best = [scores[0]]
+    for score in scores[1:]:
+        best.append(score + (best[-1][:, None] + transitions).max(axis=0))
+    tags = [best.pop().argmax()]
+    while best:
+        tags.append((best.pop() + transitions[:, tags[-1]]).argmax())
+    return tags[::-1]
+
+
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("n_steps, n_windows", [(30, 400), (1, 50), (30, 1), (30, 0)])
+def test_ruling_windows_out_loses_no_span_of_any_kind(n_steps, n_windows):
+    choose = np.random.default_rng(0)
+    network = untrained(4, 2, choose)
+    network.transitions[:] += choose.normal(size=(9, 9))
+    scores = choose.standard_normal((n_steps, 9, n_windows), np.float32)
+    scores[:, 0] += np.linspace(8, 0, n_windows)
+    expected = [plain_viterbi(scores[:, :, window], network.transitions) for window in range(n_windows)]
+    assert decode(network, scores).T.tolist() == expected
+
+
+def test_windows_of_plain_text_get_no_table_of_best_paths():
+    network, scores = untrained(4, 2, np.random.default_rng(0)), np.zeros((WINDOW, 9, 200), np.float32)
+    scores[:, 0], scores[10, 3, 7] = 5, 9
+    assert np.argwhere(decode(network, scores)).tolist() == [[10, 7]]
+    assert peak_bytes(decode, network, scores) < scores.nbytes
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"a@.+- (0é", "a.b", "255", "256.", "1.", "0000", "4111 1111 1111"]), max_size=14))
 def test_the_fast_patterns_match_what_the_plain_ones_do(pieces):
@@ -102,6 +149,15 @@ def test_base_spans_are_summarised_in_code_points(spark, tagger):
         assert set(listed_spans(spans, list(KINDS)).split(",")) <= set(row.spans.split(","))
 
 
+def test_null_and_repeated_rows_are_scanned_like_any_other(spark, tagger):
+    text = f"{prose(1, 12)} {invented('ip', 7).replace('.', '[.]')} {prose(2, 12)}"
+    rows = [document(1, text), document(1, text), document(None, text), document(2, None), document(3, "")]
+    (alone,) = find_pii(documents(spark, rows[:1]), tagger).collect()
+    assert [(span.kind, span.base) for span in alone.spans] == [("ip", False)]
+    assert [row.spans for row in find_pii(documents(spark, rows), tagger).collect()] == [alone.spans] * 3 + [[], []]
+    assert find_pii(documents(spark, []), tagger).collect() == []
+
+
 def test_disguised_data_is_found_whole_wherever_the_windows_cut_it(spark, tagger):
     disguises = {"email": ("@", "[at]"), "ip": (r"\.", "[.]"), "card": (r"(\d{4})\B", r"\1/"), "phone": (r"\+1 ", "")}
     texts, wanted = [], set()
