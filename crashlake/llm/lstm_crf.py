personal_data: update the tagger's state in place

Symptom: The scan still took 430 Python CPU seconds a GB, most of them in the network's loop over characters.
Evidence: The loop was about 60% of the scan's first profile, and its matrix products only a fifth of that. Each step allocated new arrays and worked on strided gates, and each batch kept the features of all its characters.
Fix: Gates are contiguous, the state is updated in place, and features are looked up step by step. The arithmetic is unchanged, so scores and trained weights are the same bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 536 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4004 -> 3082 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 13.12 GB, longest task 84 -> 59 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 336 -> 301 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -34,31 +34,50 @@ def symbols_of(text: str) -> np.ndarray:
 
 
 def emissions(tagger: Tagger, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """The score of every position, tag and window. ``tape`` collects what the gradients need of each step."""
+    """The score of every position, tag and window. ``tape`` collects what the gradients need of each step.
+
+    The state is updated in place. Its arrays go by unit, direction and window, so that each gate is contiguous.
+    """
     (n_steps, n_windows), n_features = symbols.shape, tagger.embedding.shape[1]
-    n_hidden = tagger.readout.shape[2] - 1
-    features = tagger.embedding.take(symbols, axis=0)
-    inputs = np.zeros((2, n_features + n_hidden + 1, n_windows), features.dtype)
-    inputs[:, -1] = 1
-    memory = np.zeros((2, n_hidden, n_windows), features.dtype)
-    scores = np.zeros((n_steps, len(tagger.transitions), n_windows), features.dtype)
-    for step in range(n_steps):
-        inputs[0, :n_features], inputs[1, :n_features] = features[step].T, features[~step].T
-        units = (tagger.recurrent @ inputs).reshape(2, 4, n_hidden, n_windows)
-        np.clip(units[:, :3], 0, 1, out=units[:, :3])
-        units[:, 3] /= 1 + np.abs(units[:, 3])
-        write, keep, read, candidate = units.swapaxes(0, 1)
-        earlier_memory, memory = memory, keep * memory + write * candidate
-        squashed = memory / (1 + np.abs(memory))
+    n_hidden, embedding = tagger.readout.shape[2] - 1, tagger.embedding.T.copy()
+    inputs = np.zeros((n_features + n_hidden + 1, 2, n_windows), embedding.dtype)
+    inputs[-1] = 1
+    features, hidden = inputs[:n_features], inputs[n_features:-1]
+    units = np.empty((4 * n_hidden, 2, n_windows), embedding.dtype)
+    write, keep, read, candidate = np.split(units, 4)
+    gates, memory = units[: 3 * n_hidden], np.zeros_like(hidden)
+    scores = np.zeros((n_steps, len(tagger.transitions), n_windows), embedding.dtype)
+    for step, from_both_ends in enumerate(np.ascontiguousarray(np.stack([symbols, symbols[::-1]], axis=1))):
+        embedding.take(from_both_ends, axis=1, out=features, mode="clip")
+        np.matmul(tagger.recurrent, _by_direction(inputs), out=_by_direction(units))
+        gates.clip(0, 1, out=gates)
         if tape is not None:
-            tape.append((inputs.copy(), units, earlier_memory, squashed))
-        np.multiply(read, squashed, out=inputs[:, n_features:-1])
-        forward, backward = tagger.readout @ inputs[:, n_features:]
+            step_inputs, earlier_memory = _by_direction(inputs).copy(), _by_direction(memory).copy()
+        # The earlier hidden state has been used, so its array is free until the new one is written.
+        _softsign(candidate, out=candidate, spare=hidden)
+        memory *= keep
+        memory += np.multiply(write, candidate, out=hidden)
+        _softsign(memory, out=hidden, spare=hidden)
+        if tape is not None:
+            step_units = _by_direction(units).copy().reshape(2, 4, n_hidden, n_windows)
+            tape.append((step_inputs, step_units, earlier_memory, _by_direction(hidden).copy()))
+        hidden *= read
+        forward, backward = tagger.readout @ _by_direction(inputs[n_features:])
         scores[step] += forward
         scores[~step] += backward
     return scores
 
 
+def _by_direction(state: np.ndarray) -> np.ndarray:
+    return state.swapaxes(0, 1)
+
+
+def _softsign(values: np.ndarray, out: np.ndarray, spare: np.ndarray) -> None:
+    np.abs(values, out=spare)
+    spare += 1
+    np.divide(values, spare, out=out)
+
+
 def decode(tagger: Tagger, scores: np.ndarray) -> np.ndarray:
     """The best tags by position and window (Viterbi). A window may begin or end in the middle of a span."""
     all_outside = scores[0, OUTSIDE]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crashlake.llm.lstm_crf import Tagger, decode, loss_and_gradients, untrained
+from crashlake.llm.lstm_crf import Tagger, decode, emissions, loss_and_gradients, untrained
 from crashlake.llm.pii import WINDOW, find_pii, label_by_patterns, load_tagger, reconcile, save_tagger, train_tagger
 from crashlake.llm.pii_patterns import KINDS, Span, is_valid, shaped_spans
 from crashlake.llm.redaction import redact
@@ -129,6 +129,27 @@ def test_windows_of_plain_text_get_no_table_of_best_paths():
     assert peak_bytes(decode, network, scores) < scores.nbytes
 
 
+@pytest.mark.parametrize("n_windows", [0, 1, 37])
+def test_scores_are_those_of_a_plain_lstm_run_each_way(n_windows):
+    choose = np.random.default_rng(0)
+    network = Tagger(*(part.astype(float) * 2 for part in untrained(2, 3, choose)))
+    symbols, expected = choose.integers(129, size=(11, n_windows)), np.zeros((11, 5, n_windows))
+    for recurrent, readout, steps in zip(network.recurrent, network.readout, [range(11), range(11)[::-1]]):
+        hidden, memory, bias = *np.zeros((2, 3, n_windows)), np.ones(n_windows)
+        for step in steps:
+            *gates, candidate = np.split(recurrent @ np.vstack([network.embedding[symbols[step]].T, hidden, bias]), 4)
+            write, keep, read = np.clip(gates, 0, 1)
+            memory = keep * memory + write * candidate / (1 + abs(candidate))
+            hidden = read * memory / (1 + abs(memory))
+            expected[step] += readout @ np.vstack([hidden, bias])
+    assert emissions(network, symbols) == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_network_holds_little_besides_its_scores():
+    network, symbols = untrained(4, 8, np.random.default_rng(0)), np.zeros((WINDOW, 200), np.uint8)
+    assert peak_bytes(emissions, network, symbols) < 1.25 * emissions(network, symbols).nbytes
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"a@.+- (0é", "a.b", "255", "256.", "1.", "0000", "4111 1111 1111"]), max_size=14))
 def test_the_fast_patterns_match_what_the_plain_ones_do(pieces):
